@@ -55,6 +55,11 @@ def slot_start(number: ColumnOrName, width: timedelta) -> Column:
     return from_micros(as_column(number) * micros_in(width))
 
 
+def floor_time(time: ColumnOrName, width: timedelta) -> Column:
+    """The beginning of the slot of ``width``, such as the half hour, that ``time`` falls in."""
+    return slot_start(slot_number(time, width), width)
+
+
 def to_seconds(time: ColumnOrName) -> Column:
     """Seconds since the epoch, with the clock's fraction of a second dropped."""
     time = as_column(time)
@@ -89,6 +94,12 @@ def on_any_date(time: str, dates: Collection[date | None]) -> Column:
     return F.expr(" OR ".join([*spans, f"{time} IS NULL" if None in dates else "false"]))
 
 
+def hours_of_dates(first: date, last: date) -> Column:
+    """An array with the beginning of every hour of ``first`` to ``last``."""
+    offsets = F.sequence(F.lit(0), F.lit((last + DAY - first) // HOUR - 1))
+    return F.transform(offsets, lambda offset: moment(first) + F.make_dt_interval(hours=offset))
+
+
 def parse_time(text: ColumnOrName, allow_fraction: bool = True) -> Column:
     """A real time written exactly ``YYYY-MM-DD HH:MM:SS[.ffffff]``; null for any other text."""
     text = as_column(text)

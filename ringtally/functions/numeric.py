@@ -1,4 +1,4 @@
-"""Exact whole-number arithmetic."""
+"""Exact arithmetic, and small helpers for aggregates and conditions."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -57,3 +57,12 @@ def at_least_zero(value: ColumnOrName) -> Column:
 def is_true(condition: Column) -> Column:
     """The condition with null read as false, which makes it safe to negate."""
     return F.coalesce(condition, F.lit(False))
+
+
+def most_frequent(value: str, count: str) -> Column:
+    """Over counted values, the non-null one with the highest count; the least of them on a tie.
+
+    Unlike ``F.mode``, this holds one candidate per group instead of a map of all its values.
+    """
+    candidate = f"named_struct('rarity', -{count}, 'value', {value})"
+    return F.expr(f"min({candidate}) FILTER (WHERE {value} IS NOT NULL)")["value"]

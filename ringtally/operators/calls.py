@@ -5,12 +5,13 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringtally.functions.clock import moment
+from ringtally.functions.clock import HOUR, floor_time, moment
 from ringtally.functions.tickets import (
     IN_PROGRESS,
     INBOUND,
     OUTBOUND,
     caller_digits,
+    handle_time,
     label,
     was_answered,
 )
@@ -27,6 +28,11 @@ def inbound_calls(tickets: DataFrame) -> DataFrame:
     return finished_calls(tickets).where(F.col("direction") == INBOUND)
 
 
+def queued_calls(tickets: DataFrame) -> DataFrame:
+    """Inbound calls with a usable waiting time."""
+    return inbound_calls(tickets).where(F.col("queue_time") >= 0)
+
+
 def outbound_calls(tickets: DataFrame) -> DataFrame:
     """Finished calls that the centre made."""
     return finished_calls(tickets).where(F.col("direction") == OUTBOUND)
@@ -37,6 +43,12 @@ def answered_calls(tickets: DataFrame) -> DataFrame:
     return finished_calls(tickets).where(was_answered())
 
 
+def handled_calls(tickets: DataFrame, min_seconds: int = 0) -> DataFrame:
+    """Answered calls with a usable handle time, which is added as ``handle_sec``."""
+    timed = answered_calls(tickets).withColumn("handle_sec", handle_time())
+    return timed.where(F.col("handle_sec") >= min_seconds)
+
+
 def with_known_caller(calls: DataFrame) -> DataFrame:
     """The calls that can be placed in a customer's history, with the number as ``caller``."""
     traceable = F.col("start_time").isNotNull() & F.col("source_number").rlike("[0-9]")
@@ -74,3 +86,9 @@ def with_labels(tickets: DataFrame) -> DataFrame:
 def with_date_hour(rows: DataFrame, column: str = "start_time") -> DataFrame:
     """Add ``call_date`` and ``call_hour``. A call belongs wholly to the hour it starts in."""
     return rows.withColumns({"call_date": F.to_date(column), "call_hour": F.hour(column)})
+
+
+def hourly_counts(calls: DataFrame) -> DataFrame:
+    """The number of ``calls`` per ``client_id`` and ``hour_start``."""
+    hour_start = floor_time("start_time", HOUR).alias("hour_start")
+    return calls.groupBy("client_id", hour_start).agg(F.count("*").alias("calls"))

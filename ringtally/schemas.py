@@ -6,7 +6,9 @@ from ringtally.functions.ranges import ALL_RANGES, COARSE_RANGES, FINE_RANGES, A
 
 BIGINT = T.LongType()
 INT = T.IntegerType()
+DOUBLE = T.DoubleType()
 TEXT = T.StringType()
+BINARY = T.BinaryType()
 DATE = T.DateType()
 WALL_CLOCK = T.TimestampNTZType()
 MEAN = T.DecimalType(38, 6)
