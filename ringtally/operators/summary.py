@@ -48,9 +48,9 @@ _PER_CALL = {
 MEASURES = (*_PER_CALL, OVERSIZED)
 
 
-def call_measures(tickets: DataFrame) -> DataFrame:
-    """One row per finished call: its summary key and what it adds to each measure."""
-    return _measure(finished_calls(tickets), was_answered())
+def call_measures(tickets: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per finished call: its summary key, its measures, and the columns in ``keep``."""
+    return _measure(finished_calls(tickets), was_answered(), keep)
 
 
 def case_blind_measures(tickets: DataFrame) -> DataFrame:
@@ -104,12 +104,13 @@ def case_blind_summary(
     return finish_summary(totals, clients).selectExpr(*layout.names)
 
 
-def _measure(calls: DataFrame, answered: Column) -> DataFrame:
+def _measure(calls: DataFrame, answered: Column, keep: Sequence[str] = ()) -> DataFrame:
     inputs = {"_answered": answered, "_handle": handle_time(), "_acw": after_call_work()}
     oversized = sum(exceeds_decimal_seconds(name).cast("int") for name in ("_handle", "_acw"))
+    measures = [f"{sql} AS {name}" for name, sql in _PER_CALL.items()]
     return (
         with_date_hour(with_labels(calls))
         .withColumns(inputs)
         .withColumn(OVERSIZED, oversized)
-        .selectExpr(*SUMMARY_KEY, *(f"{sql} AS {n}" for n, sql in _PER_CALL.items()), OVERSIZED)
+        .selectExpr(*SUMMARY_KEY, *measures, OVERSIZED, *keep)
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ringtally.functions.clock import look_back
+from ringtally.functions.clock import DAY, look_back
 from ringtally.functions.numeric import is_true
 from ringtally.operators.calls import since
 from ringtally.operators.clients import count_per_account
@@ -90,15 +90,14 @@ def window_refresh(
     hours, duplicates or stale groups. It fills every column that the target has.
     """
     cutoff = look_back(now, hours=hours_back).replace(minute=0, second=0, microsecond=0)
-    first_day = cutoff.date().isoformat()
     recent = since(tickets, "start_time", cutoff)
     rows_read = _count_read(recent, clients)
     with target.revise() as revision:
         if not rows_read:
             return _skipped(revision, run_name)
         in_window = is_true(F.col("call_hour") >= cutoff.hour)
-        revision.retain([first_day], lambda stored: stored.where(~in_window))
-        revision.drop(day for day in revision.stored_partitions if day and day > first_day)
+        revision.retain([cutoff.date()], lambda stored: stored.where(~in_window))
+        revision.drop(revision.partitions_from(cutoff.date() + DAY))
         fresh = _add_summary(revision, recent, clients, target.schema)
         return _report(revision, run_name, rows_read, fresh)
 

@@ -22,6 +22,9 @@ from ringtally.session import work_folder
 from ringtally.sources.tables import read_clients, read_stored_summary, read_tickets
 from ringtally.sources.versioned import VersionedTable
 
+# A time so far ahead that a refresh finds no calls.
+IDLE_TIME = datetime(2030, 1, 1)
+
 
 def empty_target(spark: SparkSession, layout: StructType = STORED_SUMMARY) -> VersionedTable:
     """A new summary table in the shared work folder."""
@@ -128,7 +131,7 @@ def load_run_audit(
     spark: SparkSession,
     data_dir: str,
     now: datetime = AS_OF,
-    idle_time: datetime = datetime(2030, 1, 1),
+    idle_time: datetime = IDLE_TIME,
 ) -> DataFrame:
     """The audit records of a full load, a refresh, and a refresh at a time without calls."""
     tickets, clients = _sources(spark, data_dir)

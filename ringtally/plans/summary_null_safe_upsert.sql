@@ -1,12 +1,5 @@
 WITH loaded AS (FROM ({{operators/tickets_per_account}}) WHERE start_time::DATE = DATE '2024-03-18'),
 fresh AS ({{operators/fine_summary}})
-FROM stored_summary s
-WHERE NOT EXISTS (
-    FROM fresh f
-    WHERE (s.client_id, s.direction, s.marker_type, s.agent_id, s.call_date, s.call_hour)
-        IS NOT DISTINCT FROM (f.client_id, f.direction, f.marker_type, f.agent_id, f.call_date, f.call_hour)
-        AND coalesce(s.agent_name, 'N/A') = f.agent_name
-        AND coalesce(s.campaign_name, 'N/A') = f.campaign_name
-)
+FROM stored_summary s WHERE NOT EXISTS (FROM fresh f WHERE {{plans/same_summary_key_null_safe}})
 UNION ALL BY NAME
 FROM fresh

@@ -70,3 +70,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows`` computed once and in full, then read by ``spark`` from files until the block ends.
+
+    This is how to use the output of a stateful micro-batch more than once: every state partition
+    commits exactly one time, and the work that follows is planned from real sizes.
+    """
+    with scratch_folder(spark, "staged") as folder:
+        rows.write.parquet(folder / "rows")
+        yield spark.read.schema(rows.schema).parquet(folder / "rows")

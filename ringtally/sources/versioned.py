@@ -204,14 +204,14 @@ class Revision:
         """The rows of the next version."""
         return self._rows_before - self.rows_deleted + self.rows_inserted
 
-    @property
-    def stored_partitions(self) -> set[str | None]:
-        """The partitions that have stored rows."""
-        return {_partition_of(folder) for folder in self._stored}
+    def partitions_from(self, first: date) -> set[str]:
+        """In a table partitioned by date, the dates from ``first`` on that have stored rows."""
+        days = {_partition_of(folder) for folder in self._stored}
+        return {day for day in days if day and day >= first.isoformat()}
 
-    def stored(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
-        """The stored rows, optionally of some partitions only."""
-        return self._table.read_folders(_within(self._stored, partitions))
+    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
+        """The rows of the next version so far, optionally of some partitions only."""
+        return self._table.read_folders(_within(self.folders, partitions))
 
     def add(self, rows: DataFrame, totals: Sequence[str] = ()) -> Written:
         """Write ``rows`` and include them; see :meth:`VersionedTable.write_folders`."""
