@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringtally.operators.calls import finished_calls, with_known_caller
+from ringtally.operators.skew import spread
 
 
 def audience_overlap(tickets: DataFrame, tile_size: int = 128) -> DataFrame:
@@ -38,7 +39,7 @@ def audience_overlap(tickets: DataFrame, tile_size: int = 128) -> DataFrame:
 
 
 def _shared_callers(campaign_sets: DataFrame, tile_size: int) -> DataFrame:
-    return (
+    tiles = (
         campaign_sets.selectExpr("*", f"explode(sequence(1, size(campaigns), {tile_size})) AS a")
         .selectExpr("*", f"explode(sequence(a, size(campaigns), {tile_size})) AS b")
         .selectExpr(
@@ -47,7 +48,9 @@ def _shared_callers(campaign_sets: DataFrame, tile_size: int) -> DataFrame:
             f"slice(campaigns, a, {tile_size}) AS tile_a",
             f"slice(campaigns, b, {tile_size}) AS tile_b",
         )
-        .repartition(int(campaign_sets.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    )
+    return (
+        spread(tiles)
         .withColumn("campaign_a", F.explode("tile_a"))
         .withColumn("campaign_b", F.explode("tile_b"))
         .where("campaign_a < campaign_b")

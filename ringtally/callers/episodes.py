@@ -2,59 +2,45 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringtally.callers.follow_ups import CUSTOMER
-from ringtally.functions.clock import DAY, MINUTE, slot_number
-from ringtally.functions.tickets import was_answered
-from ringtally.operators.calls import finished_calls, with_known_caller
-from ringtally.operators.joins import join_null_safe
-
-_SLOT = 10 * MINUTE
+from ringtally.functions.clock import DAY, from_micros, micros_in
+from ringtally.functions.numeric import is_true, sum_where
+from ringtally.functions.tickets import answered_by
+from ringtally.operators.calls import CUSTOMER, caller_history, finished_calls
+from ringtally.operators.ordered import Fold, Ordering
 
 
 def find_episodes(tickets: DataFrame, gap: timedelta = DAY) -> DataFrame:
     """One row per run of a customer's calls that start at most ``gap`` after each other.
 
     It gives the calls, the answered ones, the different agents, and the attempts that failed
-    before the first answer. Calls within one short slot cannot be ``gap`` apart, so episodes are
-    found among a customer's slots, whose number the calendar bounds, and joined back to the calls.
+    strictly before the first answer.
     """
-    calls = with_known_caller(finished_calls(tickets)).select(
-        *CUSTOMER,
-        slot_number("start_time", min(gap, _SLOT)).alias("slot"),
-        "start_time",
-        F.when(was_answered(), F.col("agent_id")).alias("answered_by"),
+    at, unanswered = F.col("at"), F.col("agent").isNull()
+    # At one instant the answered calls come first, so the others there are not "before" them.
+    tick = 2 * at + unanswered.cast("int")
+    calls = caller_history(finished_calls(tickets), agent=answered_by()).withColumn("tick", tick)
+    order = Ordering.of(calls, CUSTOMER, "tick")
+    looking_back = order.with_earlier(
+        order.count_copies(calls),
+        previous_call=Fold(F.max, at),
+        previous_answer=Fold(F.max, F.when(~unanswered, at)),
     )
-    episode = (*CUSTOMER, "first_start")
-    failed = F.col("first_answer").isNull() | (F.col("start_time") < F.col("first_answer"))
+    opening = F.when(~is_true(at - F.col("previous_call") <= micros_in(gap)), at)
+    failed = unanswered & ~is_true(F.col("previous_answer") >= F.col("episode"))
     return (
-        join_null_safe(calls, _episode_of_each_slot(calls, gap), [*CUSTOMER, "slot"])
-        .groupBy(*episode)
+        order.with_earlier(looking_back, previous_opening=Fold(F.max, opening))
+        .withColumn("episode", F.coalesce(opening, "previous_opening"))
+        .groupBy(*CUSTOMER, "episode")
         .agg(
-            F.max("start_time").alias("last_start"),
-            F.count("*").alias("calls"),
-            F.count("answered_by").alias("answered_calls"),
-            F.count_distinct("answered_by").alias("agents"),
-            F.count_if(failed).alias("failed_before_answer"),
+            from_micros("episode").alias("first_start"),
+            from_micros(F.max(at)).alias("last_start"),
+            F.sum("copies").alias("calls"),
+            sum_where("copies", ~unanswered).alias("answered_calls"),
+            F.count_distinct("agent").alias("agents"),
+            sum_where("copies", failed).alias("failed_before_answer"),
         )
-    )
-
-
-def _episode_of_each_slot(calls: DataFrame, gap: timedelta) -> DataFrame:
-    slots = calls.groupBy(*CUSTOMER, "slot").agg(
-        F.min("start_time").alias("earliest"),
-        F.max("start_time").alias("latest"),
-        F.min(F.when(F.col("answered_by").isNotNull(), F.col("start_time"))).alias("answer"),
-    )
-    in_order = Window.partitionBy(*CUSTOMER).orderBy("slot")
-    continues = F.col("earliest") - F.lag("latest").over(in_order) <= F.lit(gap)
-    opening = F.when(continues, None).otherwise(F.col("earliest"))
-    whole_episode = Window.partitionBy(*CUSTOMER, "first_start")
-    return (
-        slots.withColumn("opening", opening)
-        .withColumn("first_start", F.max("opening").over(in_order))
-        .withColumn("first_answer", F.min("answer").over(whole_episode))
-        .select(*CUSTOMER, "slot", "first_start", "first_answer")
+        .drop("episode")
     )

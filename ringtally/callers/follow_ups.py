@@ -5,32 +5,31 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ringtally.functions.clock import DAY, WEEK, from_micros, micros_in, to_micros
-from ringtally.functions.tickets import INBOUND, OUTBOUND, outcome_code, was_answered
+from ringtally.functions.clock import DAY, WEEK, from_micros, micros_in
+from ringtally.functions.numeric import sum_where
+from ringtally.functions.tickets import INBOUND, OUTBOUND, answered_by, outcome_code, was_answered
 from ringtally.operators.calls import (
+    CUSTOMER,
+    caller_history,
     finished_calls,
     inbound_calls,
     outbound_calls,
-    with_known_caller,
 )
-from ringtally.operators.joins import join_null_safe
-from ringtally.operators.ordered import Fold, with_dense_rank, with_earlier, with_later
-
-CUSTOMER = ("client_id", "caller")
+from ringtally.operators.ordered import Fold, Ordering
 
 
 def first_call_resolution(tickets: DataFrame, within: timedelta = 3 * DAY) -> DataFrame:
     """Per client and agent, how many answered inbound calls the customer followed with another."""
-    answered_by = F.when(was_answered(), F.col("agent_id")).alias("agent_id")
-    calls = _on_timeline(inbound_calls(tickets)).groupBy(*CUSTOMER, "at", answered_by).count()
+    calls = caller_history(inbound_calls(tickets), agent_id=answered_by())
+    order = Ordering.of(calls, CUSTOMER, "at")
     followed = F.col("next_at") - F.col("at") <= micros_in(within)
     return (
-        with_later(calls, CUSTOMER, "at", {"next_at": Fold(F.min, "at")})
+        order.with_later(order.count_copies(calls), next_at=Fold(F.min, "at"))
         .where(F.col("agent_id").isNotNull())
         .groupBy("client_id", "agent_id")
         .agg(
-            F.sum("count").alias("answered_calls"),
-            F.sum(F.when(followed, F.col("count")).otherwise(0)).alias("followed_calls"),
+            F.sum("copies").alias("answered_calls"),
+            sum_where("copies", followed).alias("followed_calls"),
         )
         .selectExpr("*", "(answered_calls - followed_calls) / answered_calls AS resolution_rate")
     )
@@ -42,49 +41,40 @@ def recovery_of_abandoned(tickets: DataFrame, within: timedelta = DAY) -> DataFr
     ``outcome`` is ``called_back`` if the centre made that contact, ``called_again`` if the customer
     did, and ``lost`` if there was none in time.
     """
-    answered = was_answered()
-    abandoned = ~answered & (F.col("direction") == INBOUND)
-    calls = _on_timeline(finished_calls(tickets))
-    instants = (
-        calls.where(answered | abandoned)
-        .groupBy(*CUSTOMER, "at")
-        .agg(
-            F.bool_or(abandoned).alias("abandoned"),
-            F.min(F.when(answered, F.col("at"))).alias("reached"),
-            F.min(F.when(answered & (F.col("direction") == OUTBOUND), F.col("at"))).alias("dialed"),
-        )
+    direction, at = F.col("direction"), F.col("at")
+    calls = caller_history(
+        finished_calls(tickets).where(was_answered() | (direction == INBOUND)),
+        answered=was_answered(),
+        outbound=direction == OUTBOUND,
     )
-    next_contact = {"next_reached": Fold(F.min, "reached"), "next_dialed": Fold(F.min, "dialed")}
-    recovered = (
-        with_later(instants, CUSTOMER, "at", next_contact)
-        .where(F.col("abandoned") & (F.col("next_reached") - F.col("at") <= micros_in(within)))
-        .select(*CUSTOMER, "at", *next_contact)
+    order = Ordering.of(calls, CUSTOMER, "at")
+    looking_ahead = order.with_later(
+        order.count_copies(calls),
+        reached=Fold(F.min, F.when(F.col("answered"), at)),
+        called_back=Fold(F.min, F.when(F.col("answered") & F.col("outbound"), at)),
     )
-    outcome = F.expr("""CASE
-        WHEN next_reached IS NULL THEN 'lost'
-        WHEN next_reached = next_dialed THEN 'called_back'
-        ELSE 'called_again' END""")
-    return join_null_safe(calls.where(abandoned), recovered, [*CUSTOMER, "at"], "left").select(
+    in_time = F.col("reached") - at <= micros_in(within)
+    how = F.when(F.col("reached") == F.col("called_back"), "called_back").otherwise("called_again")
+    return order.restore_copies(looking_ahead.where("NOT answered")).select(
         *CUSTOMER,
-        "start_time",
-        from_micros("next_reached").alias("recovered_at"),
-        outcome.alias("outcome"),
+        from_micros(at).alias("start_time"),
+        F.when(in_time, from_micros("reached")).alias("recovered_at"),
+        F.when(in_time, how).otherwise("lost").alias("outcome"),
     )
 
 
 def outcome_transitions(tickets: DataFrame, within: timedelta = WEEK) -> DataFrame:
-    """Per client, how often one outcome is followed by another on the customer's next call."""
-    coded = (
-        _on_timeline(finished_calls(tickets))
-        .select(*CUSTOMER, "at", outcome_code().alias("code"))
-        .where(F.col("code").isNotNull())
-        .distinct()
-    )
-    previous = {"previous": Fold(F.max, F.struct("at", "code"))}
+    """Per client, how often one outcome is followed by another on the customer's next call.
+
+    Calls of one customer with the same start and outcome count once.
+    """
+    coded = caller_history(finished_calls(tickets), code=outcome_code()).where("code IS NOT NULL")
+    order = Ordering.of(coded, CUSTOMER, "at")
+    call, previous = F.struct("at", "code"), F.col("previous")
     from_same_code = F.sum("transitions").over(Window.partitionBy("client_id", "from_code"))
     return (
-        with_earlier(coded, CUSTOMER, "at", previous, tie_break=["code"])
-        .where(F.col("at") - F.col("previous.at") <= micros_in(within))
+        order.with_preceding(order.count_copies(coded), "code", previous=Fold(F.max, call))
+        .where((previous != call) & (F.col("at") - previous["at"] <= micros_in(within)))
         .selectExpr("client_id", "previous.code AS from_code", "code AS to_code")
         .groupBy("client_id", "from_code", "to_code")
         .agg(F.count("*").alias("transitions"))
@@ -94,20 +84,13 @@ def outcome_transitions(tickets: DataFrame, within: timedelta = WEEK) -> DataFra
 
 def contact_rate_by_attempt(tickets: DataFrame) -> DataFrame:
     """Per client and dialing mode, the contact rate of a campaign's n-th attempt on a number."""
-    target = ("campaign_id", "caller")
-    dials = (
-        _on_timeline(outbound_calls(tickets))
-        .groupBy(*target, "at", "client_id", "marker_type")
-        .agg(F.count("*").alias("calls"), F.count_if(was_answered()).alias("contacts"))
+    dials = caller_history(
+        outbound_calls(tickets), "campaign_id", "marker_type", answered=was_answered()
     )
+    order = Ordering.of(dials, ["campaign_id", "caller"], "at")
     return (
-        with_dense_rank(dials, target, "at", "attempt")
+        order.with_dense_rank(order.count_copies(dials), "attempt")
         .groupBy("client_id", "marker_type", "attempt")
-        .agg(F.sum("calls").alias("calls"), F.sum("contacts").alias("contacts"))
+        .agg(F.sum("copies").alias("calls"), sum_where("copies", "answered").alias("contacts"))
         .withColumn("contact_rate", F.col("contacts") / F.col("calls"))
     )
-
-
-def _on_timeline(calls: DataFrame) -> DataFrame:
-    """Calls with a known ``caller``, and their start in microseconds as ``at``."""
-    return with_known_caller(calls).withColumn("at", to_micros("start_time"))

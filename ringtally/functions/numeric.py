@@ -59,6 +59,11 @@ def is_true(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def sum_where(value: ColumnOrName, condition: ColumnOrName) -> Column:
+    """The sum of ``value`` over the group's rows that meet ``condition``; 0 if none does."""
+    return F.sum(F.when(as_column(condition), as_column(value)).otherwise(0))
+
+
 def most_frequent(value: str, count: str) -> Column:
     """Over counted values, the non-null one with the highest count; the least of them on a tie.
 

@@ -1,5 +1,7 @@
 """The business definitions that read a single ticket."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,6 +35,11 @@ def was_answered() -> Column:
     return is_true(has_agent() & (F.col("answer_time") != ZERO_DATE))
 
 
+def answered_by() -> Column:
+    """The agent who answered the call; null if nobody did."""
+    return F.when(was_answered(), F.col("agent_id"))
+
+
 def handle_time() -> Column:
     """Seconds from the start to the end of the call; may be negative."""
     return seconds_between("start_time", "end_time")
@@ -58,6 +65,16 @@ def outcome_code() -> Column:
     return F.nullif(F.upper(_locale_free(F.trim("typification_code"))).cast("string"), F.lit(""))
 
 
+def fingerprint(columns: Sequence[str]) -> list[Column]:
+    """128 bits, in two columns, that tell rows apart without shuffling their long texts.
+
+    Among a trillion different rows, the chance that any two share them is about 1 in 10^15.
+    """
+    # The hash skips nulls, so where they are is hashed as well.
+    values = ", ".join(f"{name}, {name} IS NULL" for name in columns)
+    return [F.expr(f"xxhash64({half}, {values}) AS fingerprint_{half}") for half in (1, 2)]
+
+
 def fold_case(text: ColumnOrName) -> Column:
     """Text as a case-insensitive database compares it: lower case, no trailing spaces."""
     return F.lower(_locale_free(F.rtrim(text))).cast("string")

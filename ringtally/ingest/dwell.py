@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from ringtally.functions.clock import SECONDS_PER_HOUR, moment, seconds_between
 from ringtally.functions.tickets import DELETE_OP
-from ringtally.operators.ordered import Fold, with_earlier, with_later
+from ringtally.operators.ordered import Fold, Ordering
 
 DELETED_STATE = "(deleted)"
 NO_STATE = "(none)"
 
-# No window holds more changes of one ticket than this.
-_CHANGE_IDS_PER_BLOCK = 1_000_000
+_CHANGE_IDS_PER_BLOCK = 250_000
 
 
 def status_stays(changes: DataFrame, now: datetime | None = None) -> DataFrame:
@@ -25,15 +24,15 @@ def status_stays(changes: DataFrame, now: datetime | None = None) -> DataFrame:
     state = F.when(F.col("op") == DELETE_OP, DELETED_STATE).otherwise(
         F.coalesce("status", F.lit(NO_STATE))
     )
-    steps = changes.select("ticket_id", "change_id", "changed_at", state.alias("state")).distinct()
-    previous = {"previous": Fold(F.max, F.struct("change_id", "state"))}
-    following = {"following": Fold(F.min, F.struct("change_id", "state", "changed_at"))}
-    entries = with_earlier(steps, ["ticket_id"], "change_id", previous, _CHANGE_IDS_PER_BLOCK).where(
+    steps = changes.select("ticket_id", "change_id", "changed_at", state.alias("state"))
+    order = Ordering.of(steps, ["ticket_id"], "change_id", _CHANGE_IDS_PER_BLOCK)
+    step = F.struct("change_id", "state", "changed_at")
+    entries = order.with_preceding(order.count_copies(steps), previous=Fold(F.max, step)).where(
         "state IS DISTINCT FROM previous.state"
     )
     left_at = F.coalesce("following.changed_at", moment(now or datetime.now()))
     return (
-        with_later(entries, ["ticket_id"], "change_id", following, _CHANGE_IDS_PER_BLOCK)
+        order.with_later(entries, following=Fold(F.min, step))
         .withColumn("seconds", seconds_between("changed_at", left_at))
         .groupBy("state", F.col("following.state").alias("next_state"))
         .agg(

@@ -7,7 +7,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringtally.functions.numeric import most_frequent
+from ringtally.functions.numeric import most_frequent, sum_where
 from ringtally.functions.tickets import fold_case, outcome_code
 from ringtally.models.evaluation import Evaluation, evaluate
 from ringtally.operators.calls import finished_calls
@@ -66,11 +66,11 @@ class OutcomeCodeModel:
 
     def score(self, tickets: DataFrame) -> DataFrame:
         """Each different note with its calls, those of them without a code, and a suggestion."""
-        uncoded = F.when(F.col("code").isNull(), F.col("calls")).otherwise(0)
+        uncoded = sum_where("calls", F.col("code").isNull())
         notes = (
             _count_notes(tickets)
             .groupBy(NOTE)
-            .agg(F.sum("calls").alias("calls"), F.sum(uncoded).alias("uncoded_calls"))
+            .agg(F.sum("calls").alias("calls"), uncoded.alias("uncoded_calls"))
         )
         return self._suggest(notes).select(*SUGGESTION.names)
 

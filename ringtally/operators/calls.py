@@ -2,10 +2,10 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringtally.functions.clock import HOUR, floor_time, moment
+from ringtally.functions.clock import HOUR, floor_time, moment, to_micros
 from ringtally.functions.tickets import (
     IN_PROGRESS,
     INBOUND,
@@ -17,6 +17,9 @@ from ringtally.functions.tickets import (
 )
 from ringtally.schemas import LABELS
 
+# The same number calling two clients is two customers.
+CUSTOMER = ("client_id", "caller")
+
 
 def finished_calls(tickets: DataFrame) -> DataFrame:
     """The tickets that count as calls: those with a status that is not "in progress"."""
@@ -55,6 +58,14 @@ def with_known_caller(calls: DataFrame) -> DataFrame:
     return calls.where(traceable).withColumn("caller", caller_digits())
 
 
+def caller_history(calls: DataFrame, *columns: str, **derived: Column) -> DataFrame:
+    """Calls with a known caller, narrowed to customer, start (``at``, in microseconds) and more."""
+    named = {"at": to_micros("start_time"), **derived}
+    return with_known_caller(calls).select(
+        *CUSTOMER, *columns, *(value.alias(name) for name, value in named.items())
+    )
+
+
 def since(rows: DataFrame, column: str, cutoff: date | datetime) -> DataFrame:
     """The rows whose time is at or after ``cutoff``. There is no upper limit."""
     return rows.where(F.col(column) >= moment(cutoff))

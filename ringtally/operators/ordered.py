@@ -1,25 +1,25 @@
-"""Running totals and neighbours within a key, without sorting a whole key in one task.
+"""Running totals and neighbours within a key, without sorting a hot key in one task.
 
-A window partitioned by key alone sends a switchboard number, or the largest client, to a single
-task. Here a key's rows are cut into blocks along a whole-number position, usually the time. Blocks
-are reduced to one row each, a short window over those rows gives what each block inherits from the
-ones before it, and every block then runs its own window, starting from that inherited value.
-
-Rows at one position always share a block, so collapse copies with an aggregation first.
+A window partitioned by key sends a switchboard number, or the largest client, to a single task.
+So the rows of hot keys are cut into blocks along their position, usually the time. Each block is
+reduced to one row, a short window over those rows gives what each block inherits from the ones
+before it, and every block then runs its own window, starting from that inherited value. All other
+keys are a single block, and when no key is hot the plan is one plain window.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ringtally.functions.clock import MINUTE, micros_in
 from ringtally.functions.numeric import ColumnOrName, as_column, whole_quotient
+from ringtally.operators.skew import hot_key_condition, spread
 
-# The default block for positions in microseconds.
-TIME_BLOCK = micros_in(10 * MINUTE)
-
+_TIME_BLOCK = micros_in(10 * MINUTE)
+_COPIES_PER_CHUNK = 10_000
 _POSITION = "_position"
 _BLOCK = "_block"
 
@@ -31,83 +31,103 @@ class Fold(NamedTuple):
     value: ColumnOrName
 
 
-def with_earlier(
-    rows: DataFrame,
-    keys: Sequence[str],
-    position: ColumnOrName,
-    folds: Mapping[str, Fold],
-    block_width: int = TIME_BLOCK,
-    tie_break: Sequence[str] = (),
-) -> DataFrame:
-    """Add each fold, taken over the key's rows strictly before this one; null if there are none.
-
-    Rows at the same position do not see each other unless ``tie_break`` orders them. Rows with a
-    null position are left out, and null keys group together.
-    """
-    blocked = _in_blocks(rows, position, block_width).withColumns(
-        {name: as_column(fold.value) for name, fold in folds.items()}
-    )
-    totals = blocked.groupBy(*keys, _BLOCK).agg(
-        *(fold.aggregate(name).alias(name) for name, fold in folds.items())
-    )
-    inherited = _inherited(totals, keys, {name: fold.aggregate for name, fold in folds.items()})
-    in_block = Window.partitionBy(*keys, _BLOCK).orderBy(_POSITION, *tie_break)
-    frame = in_block.rowsBetween if tie_break else in_block.rangeBetween
-    earlier = frame(Window.unboundedPreceding, -1)
-    return _without_blocks(
-        blocked.unionByName(inherited, allowMissingColumns=True).withColumns(
-            {name: fold.aggregate(name).over(earlier) for name, fold in folds.items()}
+@dataclass(frozen=True)
+class Ordering:
+    """The order of rows within each key. Null keys group together."""
+
+    keys: Sequence[str]
+    position: Column
+    block_width: int
+    is_hot: Column | None
+
+    @classmethod
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], position: str, block_width: int = _TIME_BLOCK
+    ) -> "Ordering":
+        """Look for hot keys in ``rows``. ``position`` is a whole number that is never null.
+
+        The default block is ten minutes for a position in microseconds.
+        """
+        return cls(keys, F.col(position), block_width, hot_key_condition(rows, keys))
+
+    def count_copies(self, rows: DataFrame) -> DataFrame:
+        """Add ``copies``, the number of input rows that each row stands for.
+
+        No block can split rows at one position, so the equal rows of hot keys are merged.
+        """
+        singles = rows.withColumn("copies", F.lit(1).cast("bigint"))
+        if self.is_hot is None:
+            return singles
+        merged = rows.where(self.is_hot).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+        return singles.where(~self.is_hot).unionByName(merged)
+
+    def restore_copies(self, rows: DataFrame) -> DataFrame:
+        """Undo :meth:`count_copies`, sharing a row with very many copies among the tasks."""
+        if self.is_hot is None:
+            return rows.drop("copies")
+        chunks = rows.selectExpr("*", f"explode(sequence(1, copies, {_COPIES_PER_CHUNK})) AS _from")
+        in_chunk = f"explode(sequence(_from, least(copies, _from + {_COPIES_PER_CHUNK - 1}))) AS _n"
+        return spread(chunks).selectExpr("*", in_chunk).drop("copies", "_from", "_n")
+
+    def with_earlier(self, rows: DataFrame, **folds: Fold) -> DataFrame:
+        """Add each fold over the key's rows at smaller positions; null if there are none."""
+        frame = self._window().rangeBetween(Window.unboundedPreceding, -1)
+        return self._fold(rows, folds, frame)
+
+    def with_later(self, rows: DataFrame, **folds: Fold) -> DataFrame:
+        """Add each fold over the key's rows at greater positions; null if there are none."""
+        return replace(self, position=-self.position).with_earlier(rows, **folds)
+
+    def with_preceding(self, rows: DataFrame, *tie_break: str, **folds: Fold) -> DataFrame:
+        """Like :meth:`with_earlier`, but rows at one position also follow one another.
+
+        They do so by ``tie_break``, and beyond that in any order.
+        """
+        frame = self._window(*tie_break).rowsBetween(Window.unboundedPreceding, -1)
+        return self._fold(rows, folds, frame)
+
+    def with_dense_rank(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add ``name``: 1 plus the number of the key's different smaller positions."""
+        placed, rank = self._place(rows), F.dense_rank().over(self._window())
+        if self.is_hot is not None:
+            placed = self._with_heads(placed, {name: Fold(F.sum, F.count_distinct(_POSITION))})
+            # The head row brings the inherited count, but takes up the first rank itself.
+            rank += F.zeroifnull(F.max(name).over(self._window()) - 1)
+        return self._unplace(placed.withColumn(name, rank.cast("int")))
+
+    def _fold(self, rows: DataFrame, folds: Mapping[str, Fold], frame: WindowSpec) -> DataFrame:
+        placed = self._place(rows).withColumns({n: as_column(f.value) for n, f in folds.items()})
+        if self.is_hot is not None:
+            per_block = {n: Fold(f.aggregate, f.aggregate(n)) for n, f in folds.items()}
+            placed = self._with_heads(placed, per_block)
+        folded = {name: fold.aggregate(name).over(frame) for name, fold in folds.items()}
+        return self._unplace(placed.withColumns(folded))
+
+    def _with_heads(self, placed: DataFrame, per_block: Mapping[str, Fold]) -> DataFrame:
+        """Add a row that brings each hot block what it inherits. With no position, it sorts first.
+
+        Here a fold's value is the aggregate that reduces one block.
+        """
+        blocks = Window.partitionBy(*self.keys).orderBy(_BLOCK)
+        earlier = blocks.rowsBetween(Window.unboundedPreceding, -1)
+        heads = (
+            placed.where(self.is_hot)
+            .groupBy(*self.keys, _BLOCK)
+            .agg(*(as_column(fold.value).alias(name) for name, fold in per_block.items()))
+            .withColumns({n: fold.aggregate(n).over(earlier) for n, fold in per_block.items()})
         )
-    )
-
-
-def with_later(
-    rows: DataFrame,
-    keys: Sequence[str],
-    position: ColumnOrName,
-    folds: Mapping[str, Fold],
-    block_width: int = TIME_BLOCK,
-) -> DataFrame:
-    """Like :func:`with_earlier`, over the key's rows strictly after this one."""
-    return with_earlier(rows, keys, -as_column(position), folds, block_width)
-
-
-def with_dense_rank(
-    rows: DataFrame,
-    keys: Sequence[str],
-    position: ColumnOrName,
-    name: str,
-    block_width: int = TIME_BLOCK,
-) -> DataFrame:
-    """Add ``name``: 1 plus the number of different earlier positions of the key."""
-    blocked = _in_blocks(rows, position, block_width)
-    in_block = Window.partitionBy(*keys, _BLOCK).orderBy(_POSITION)
-    totals = blocked.groupBy(*keys, _BLOCK).agg(F.count_distinct(_POSITION).alias(name))
-    # Where a block inherits a count, the row that brings it takes up the first rank.
-    rank = F.dense_rank().over(in_block) + F.coalesce(F.max(name).over(in_block) - 1, F.lit(0))
-    return _without_blocks(
-        blocked.unionByName(
-            _inherited(totals, keys, {name: F.sum}), allowMissingColumns=True
-        ).withColumn(name, rank.cast("int"))
-    )
-
-
-def _in_blocks(rows: DataFrame, position: ColumnOrName, block_width: int) -> DataFrame:
-    return (
-        rows.withColumn(_POSITION, as_column(position))
-        .where(F.col(_POSITION).isNotNull())
-        .withColumn(_BLOCK, whole_quotient(_POSITION, block_width))
-    )
-
-
-def _inherited(
-    totals: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Callable[[str], Column]]
-) -> DataFrame:
-    """One row per block that inherits anything. It has no position, so it sorts first."""
-    earlier = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    folded = {name: aggregate(name).over(earlier) for name, aggregate in aggregates.items()}
-    return totals.withColumns(folded).dropna("all", subset=list(folded))
-
-
-def _without_blocks(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col(_POSITION).isNotNull()).drop(_POSITION, _BLOCK)
+        return placed.unionByName(heads.dropna("all", subset=[*per_block]), allowMissingColumns=True)
+
+    def _window(self, *tie_break: str) -> WindowSpec:
+        block = [] if self.is_hot is None else [_BLOCK]
+        return Window.partitionBy(*self.keys, *block).orderBy(_POSITION, *tie_break)
+
+    def _place(self, rows: DataFrame) -> DataFrame:
+        placed = rows.withColumn(_POSITION, self.position)
+        if self.is_hot is None:
+            return placed
+        block = whole_quotient(_POSITION, self.block_width)
+        return placed.withColumn(_BLOCK, F.when(self.is_hot, block))
+
+    def _unplace(self, placed: DataFrame) -> DataFrame:
+        return placed.where(F.col(_POSITION).isNotNull()).drop(_POSITION, _BLOCK)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringtally.functions.numeric import floor_quotient
+from ringtally.operators.ordered import Fold
 
 
 def split_spans(spans: DataFrame, width: int, slot: str) -> DataFrame:
@@ -17,10 +18,24 @@ def split_spans(spans: DataFrame, width: int, slot: str) -> DataFrame:
     )
 
 
-def span_boundaries(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key and ``instant``, the number of spans that have ``begun`` and ``ended`` just then."""
+def span_boundaries(spans: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A row for the ``instant`` where each span ``begins``, and one for where it ends.
+
+    ``tick`` orders them: at one instant ends come first, so spans that only touch never overlap.
+    ``change`` is the effect on the number of open spans. An empty span has a beginning that changes
+    nothing, and no end.
+    """
+    boundaries = """stack(2,
+        `begin`, true, int(`end` > `begin`),
+        `end`, false, -int(`end` > `begin`)
+    ) AS (instant, begins, change)"""
     return (
-        spans.selectExpr(*keys, "stack(2, `begin`, 1, 0, `end`, 0, 1) AS (instant, begun, ended)")
-        .groupBy(*keys, "instant")
-        .agg(F.sum("begun").alias("begun"), F.sum("ended").alias("ended"))
+        spans.selectExpr(*columns, boundaries)
+        .where("begins OR change <> 0")
+        .selectExpr("*", "2 * instant + int(begins) AS tick")
     )
+
+
+def open_spans() -> Fold:
+    """The number of open spans, as a fold over boundaries with their ``copies``."""
+    return Fold(F.sum, F.col("change") * F.col("copies"))

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringtally.functions.clock import parse_time
-from ringtally.functions.tickets import LABEL_LENGTH, NO_AGENT, ZERO_DATE
+from ringtally.functions.numeric import sum_where
+from ringtally.functions.tickets import LABEL_LENGTH, NO_AGENT, ZERO_DATE, fingerprint
 from ringtally.operators.calls import finished_calls
 from ringtally.schemas import LABELS, TICKET
 
@@ -24,16 +25,21 @@ def ticket_rules() -> dict[str, Column]:
 
 
 def count_faults(tickets: DataFrame) -> DataFrame:
-    """Per client, the tickets that break each of :func:`ticket_rules` or repeat another row."""
+    """Per client, the tickets that break each of :func:`ticket_rules` or repeat another row.
+
+    The rules are tested at the scan, so only their outcomes and a fingerprint are shuffled.
+    """
+    rules = ticket_rules()
+    outcomes = (broken.alias(name) for name, broken in rules.items())
     failures = {
-        "repeated_row": F.col("copies") - 1,
-        **{n: F.when(broken, F.col("copies")).otherwise(0) for n, broken in ticket_rules().items()},
+        "repeated_row": F.sum("count") - F.count("*"),
+        **{name: sum_where("count", name) for name in rules},
     }
     return (
-        tickets.groupBy(*TICKET.names)
-        .agg(F.count("*").alias("copies"))
+        tickets.groupBy("client_id", *fingerprint(TICKET.names), *outcomes)
+        .count()
         .groupBy("client_id")
-        .agg(F.sum("copies").alias("tickets"), *(F.sum(c).alias(n) for n, c in failures.items()))
+        .agg(F.sum("count").alias("tickets"), *(total.alias(n) for n, total in failures.items()))
         .unpivot(["client_id", "tickets"], list(failures), "rule_name", "failures")
         .selectExpr(
             "client_id", "rule_name", "tickets", "failures", "failures / tickets AS failure_rate"

@@ -1,17 +1,18 @@
 """How many calls are in progress, or waiting, at the same moment.
 
 Calls are never compared pairwise. Each adds one where it begins and takes one off where it ends,
-and a running total over those instants gives the number at any moment.
+and a running total over those boundaries gives the number at any moment.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringtally.functions.clock import DAY, SECOND, from_micros, micros_in, to_micros
+from ringtally.functions.numeric import sum_where
 from ringtally.functions.tickets import was_answered
 from ringtally.operators.calls import finished_calls, queued_calls
-from ringtally.operators.ordered import Fold, with_earlier
-from ringtally.operators.spans import span_boundaries, split_spans
+from ringtally.operators.ordered import Ordering
+from ringtally.operators.spans import open_spans, span_boundaries, split_spans
 
 
 def daily_peaks(tickets: DataFrame) -> DataFrame:
@@ -23,57 +24,44 @@ def daily_peaks(tickets: DataFrame) -> DataFrame:
     spans = (
         finished_calls(tickets)
         .where(F.col("end_time") > F.col("start_time"))
-        .select(
-            "client_id", to_micros("start_time").alias("begin"), to_micros("end_time").alias("end")
-        )
+        .withColumns({"begin": to_micros("start_time"), "end": to_micros("end_time")})
     )
     keys = ("client_id", "day")
     boundaries = span_boundaries(split_spans(spans, micros_in(DAY), "day"), keys)
-    change = F.col("begun") - F.col("ended")
-    in_progress = F.zeroifnull("open_before") + change
-    peak = F.max(F.struct(in_progress.alias("calls"), (-F.col("instant")).alias("earliness")))
+    order = Ordering.of(boundaries, keys, "tick")
     return (
-        with_earlier(boundaries, keys, "instant", {"open_before": Fold(F.sum, change)})
-        .where("begun > 0")
+        order.with_preceding(order.count_copies(boundaries), open_before=open_spans())
+        .where("begins")
+        .groupBy(*keys, (F.zeroifnull("open_before") + F.col("copies")).alias("in_progress"))
+        .agg(F.sum("copies").alias("calls"), F.min("instant").alias("first_reached"))
         .groupBy("client_id", F.date_from_unix_date("day").alias("call_date"))
         .agg(
-            F.sum("begun").alias("calls_active"),
-            peak["calls"].alias("peak_calls"),
-            from_micros(-peak["earliness"]).alias("peak_at"),
+            F.sum("calls").alias("calls_active"),
+            F.max("in_progress").alias("peak_calls"),
+            from_micros(F.max_by("first_reached", "in_progress")).alias("peak_at"),
         )
     )
 
 
 def abandonment_by_depth(tickets: DataFrame) -> DataFrame:
     """Abandonment and mean wait per client and number of callers ahead in the campaign's queue."""
-    # On a doubled time axis, leaving sorts before joining at the same instant.
-    calls = (
+    waits = (
         queued_calls(tickets)
         .dropna(subset=["campaign_id", "queue_date"])
-        .withColumn("joins", 2 * to_micros("queue_date") + 1)
-        .withColumn("gave_up", (~was_answered()).cast("int"))
-    )
-    events = (
-        calls.selectExpr(
-            "campaign_id",
-            f"""stack(2,
-                joins, int(queue_time > 0), client_id, 1, gave_up, queue_time,
-                joins - 1 + bigint(queue_time) * {2 * micros_in(SECOND)}, -int(queue_time > 0),
-                NULL, 0, 0, 0
-            ) AS (tick, change, client_id, calls, abandoned, waited)""",
-        )
-        .where("calls > 0 OR change <> 0")
-        .groupBy("campaign_id", "tick", "client_id")
-        .agg(*(F.sum(name).alias(name) for name in ("change", "calls", "abandoned", "waited")))
+        .withColumns({"begin": to_micros("queue_date"), "gave_up": ~was_answered()})
+        .withColumn("end", F.col("begin") + F.col("queue_time").cast("bigint") * micros_in(SECOND))
     )
+    boundaries = span_boundaries(waits, ["campaign_id", "client_id", "gave_up", "queue_time"])
+    order = Ordering.of(boundaries, ["campaign_id"], "tick")
+    calls, abandoned = F.sum("copies"), sum_where("copies", "gave_up")
     return (
-        with_earlier(events, ["campaign_id"], "tick", {"ahead": Fold(F.sum, "change")})
-        .where("calls > 0")
+        order.with_earlier(order.count_copies(boundaries), ahead=open_spans())
+        .where("begins")
         .groupBy("client_id", F.zeroifnull("ahead").alias("queue_depth"))
         .agg(
-            F.sum("calls").alias("calls"),
-            F.sum("abandoned").alias("abandoned"),
-            (F.sum("abandoned") / F.sum("calls")).alias("abandonment_rate"),
-            (F.sum("waited") / F.sum("calls")).alias("avg_wait_sec"),
+            calls.alias("calls"),
+            abandoned.alias("abandoned"),
+            (abandoned / calls).alias("abandonment_rate"),
+            (F.sum(F.col("queue_time") * F.col("copies")) / calls).alias("avg_wait_sec"),
         )
     )

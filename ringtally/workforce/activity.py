@@ -4,12 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringtally.functions.clock import HOUR, SECONDS_PER_HOUR, slot_start, to_seconds
-from ringtally.functions.numeric import at_least_zero, whole_quotient
+from ringtally.functions.numeric import at_least_zero, sum_where, whole_quotient
+from ringtally.functions.tickets import fingerprint
 from ringtally.operators.calls import answered_calls
-from ringtally.operators.ordered import Fold, with_earlier
-from ringtally.operators.spans import span_boundaries, split_spans
+from ringtally.operators.ordered import Fold, Ordering
+from ringtally.operators.spans import open_spans, span_boundaries, split_spans
+from ringtally.schemas import TICKET
 
-_SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
+_TICKS_PER_BLOCK = 100_000
 
 
 def hourly_occupancy(tickets: DataFrame) -> DataFrame:
@@ -42,34 +44,33 @@ def hourly_occupancy(tickets: DataFrame) -> DataFrame:
 def overlapping_talks(tickets: DataFrame) -> DataFrame:
     """The agents whose talks overlap, with the pairs, calls and seconds involved.
 
-    No pair is ever formed. With n talks open, a new one adds n pairs, and every second adds
-    n(n-1)/2 shared seconds, so one sweep over the beginnings and ends gives all figures.
+    Repeated tickets count once. No pair is ever formed: n open talks are n(n-1)/2 pairs, so one
+    sweep over the beginnings and ends gives all figures.
     """
-    begun, ended, instant = F.col("begun"), F.col("ended"), F.col("instant")
-    swept = with_earlier(
-        span_boundaries(_talks(tickets.distinct()), ["agent_id"]),
-        ["agent_id"],
-        instant,
-        {
-            "open": Fold(F.sum, begun - ended),
-            "last_begin": Fold(F.max, F.when(begun > 0, instant)),
-            "last_instant": Fold(F.max, instant),
-        },
-        block_width=_SECONDS_PER_DAY,
+    talks = _talks(tickets).select("agent_id", "begin", "end", *fingerprint(TICKET.names)).distinct()
+    boundaries = span_boundaries(talks, ["agent_id"])
+    order = Ordering.of(answered_calls(tickets), ["agent_id"], "tick", _TICKS_PER_BLOCK)
+    swept = order.with_preceding(
+        order.count_copies(boundaries),
+        open_before=open_spans(),
+        previous_tick=Fold(F.max, "tick"),
+        previous_beginning=Fold(F.max, F.when(F.col("begins"), F.col("tick"))),
     )
-    open_before = F.zeroifnull("open")
-    going_on = open_before - ended
-    # A talk is alone if it is the only open one and nothing happened since it began.
-    ends_alone = (ended == 1) & (open_before == 1) & (F.col("last_begin") == F.col("last_instant"))
-    # Each pair adds the instant at which it stops overlapping and takes off the one where it began.
-    pairs_closed = _pairs(open_before) - _pairs(going_on + begun)
+    open_before = F.zeroifnull("open_before")
+    new_pairs = _pairs(open_before + F.col("change") * F.col("copies")) - _pairs(open_before)
+    # A talk was alone if it ends as the only open one, straight after a beginning: its own.
+    after_beginning = F.col("previous_beginning") == F.col("previous_tick")
+    alone = F.count_if(~F.col("begins") & (open_before == 1) & after_beginning)
+    # Each pair takes off the instant at which it forms, and adds the one at which it parts.
+    shared_seconds = -F.sum(F.col("instant").cast("decimal(12,0)") * new_pairs)
+    calls = sum_where("copies", "begins")
     return (
         swept.groupBy("agent_id")
         .agg(
-            F.sum(begun).alias("calls"),
-            F.sum(begun * going_on + _pairs(begun)).alias("overlapping_pairs"),
-            (F.sum(begun) - F.count_if(ends_alone)).alias("calls_involved"),
-            F.sum(instant.cast("decimal(12,0)") * pairs_closed).cast("bigint").alias("overlap_sec"),
+            calls.alias("calls"),
+            sum_where(new_pairs, "begins").alias("overlapping_pairs"),
+            (calls - alone).alias("calls_involved"),
+            shared_seconds.cast("bigint").alias("overlap_sec"),
         )
         .where("overlapping_pairs > 0")
     )
