@@ -33,10 +33,11 @@ def whole_mean(total: str, count: str) -> Column:
 def six_decimal_mean(total: str, count: str) -> Column:
     """``total / count`` cut toward zero at six decimals; null when ``count`` is 0.
 
-    Spark's own decimal average rounds half up, which differs in the last digit.
+    Spark's own decimal average rounds half up, which differs in the last digit. Quotient and
+    remainder are scaled separately, so large totals do not overflow.
     """
-    millionths = f"CAST({total} AS DECIMAL(20, 0)) * 1000000 div nullif({count}, 0)"
-    return F.expr(f"CAST(({millionths}) * 0.000001 AS DECIMAL(38, 6))")
+    millionths = f"{total} div {count} * 1000000 + {total} % {count} * 1000000 div {count}"
+    return F.expr(f"CAST(if({count} = 0, NULL, {millionths}) * 0.000001 AS DECIMAL(38, 6))")
 
 
 def as_decimal_seconds(seconds: ColumnOrName) -> Column:

@@ -107,13 +107,12 @@ def _with_words(notes: DataFrame) -> DataFrame:
 
 def _fit_if_useful(notes: DataFrame, codes: list[str]) -> NaiveBayesModel | None:
     """Each note counts once per code: new notes resemble rare ones, not the stock wordings."""
-    labelled = notes.withColumn("label", F.array_position(F.lit(codes), F.col("code")) - 1)
-    examples = _with_words(labelled.where("label >= 0"))
+    label, bayes = F.col("label"), NaiveBayes(smoothing=0.1)
+    numbered = notes.withColumn("label", F.array_position(F.lit(codes), F.col("code")) - 1)
+    examples = numbered.where(label >= 0)
     held_out = F.pmod(F.xxhash64(NOTE), F.lit(_VALIDATION_FOLDS)) == 0
-    trial = NaiveBayes(smoothing=0.1).fit(examples.where(~held_out))
-    label = F.col("label")
-    judged = trial.transform(examples.where(held_out))
+    # Held-out notes are blanked instead of left out: the classifier renumbers if a label is absent.
+    blanked = examples.withColumn(NOTE, F.when(held_out, "").otherwise(F.col(NOTE)))
+    judged = bayes.fit(_with_words(blanked)).transform(_with_words(examples.where(held_out)))
     check = evaluate(judged, "accuracy on held-out notes", label == F.col("prediction"), label == 0)
-    if check.cases and check.model > check.baseline:
-        return NaiveBayes(smoothing=0.1).fit(examples)
-    return None
+    return bayes.fit(_with_words(examples)) if check.cases and check.model > check.baseline else None

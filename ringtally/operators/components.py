@@ -8,13 +8,14 @@ minimum per node and a join, so the neighbours of a hub are never gathered in on
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ringtally.operators.joins import join_null_safe
 from ringtally.session import cut_lineage
 
 
 def link_to_least(members: DataFrame, group: str, node: str) -> DataFrame:
     """Edges that connect all nodes of each group: a star around the least, instead of all pairs."""
     centres = members.groupBy(group).agg(F.min(node).alias("_centre"))
-    return members.join(centres, group).select(node, "_centre")
+    return join_null_safe(members, centres, [group]).select(node, "_centre")
 
 
 def with_component(rows: DataFrame, node: str, edges: DataFrame, name: str) -> DataFrame:
@@ -39,14 +40,14 @@ def _contract(edges: DataFrame) -> DataFrame:
 def _large_star(graph: DataFrame) -> DataFrame:
     """Move the lower end of each edge to that end's own least neighbour."""
     parents = graph.groupBy("high").agg(F.min("low")).toDF("low", "parent")
-    moved = graph.join(parents, "low", "left").selectExpr("high", "coalesce(parent, low) AS low")
-    return moved.distinct()
+    joined = join_null_safe(graph, parents, ["low"], "left")
+    return joined.selectExpr("high", "coalesce(parent, low) AS low").distinct()
 
 
 def _small_star(graph: DataFrame) -> DataFrame:
     """Attach each node, and all its lower neighbours, to the least of them."""
     parents = graph.groupBy("high").agg(F.min("low").alias("parent"))
-    joined = graph.join(parents, "high")
+    joined = join_null_safe(graph, parents, ["high"])
     return joined.selectExpr("if(low = parent, high, low) AS high", "parent AS low").distinct()
 
 

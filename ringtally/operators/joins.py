@@ -12,7 +12,11 @@ from ringtally.schemas import LABELS, SUMMARY_KEY
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Like ``left.join(right, keys, how)``, but null equals null. The keys come from ``left``."""
+    """Like ``left.join(right, keys, how)``, but null equals null. The keys come from ``left``.
+
+    This is also the way to join totals back to their rows. A plain join would reuse the partitions
+    of the aggregate, and adaptive execution splits a hot key only if both sides are shuffled anew.
+    """
     renamed = {key: f"_right_{key}" for key in keys}
     matches = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

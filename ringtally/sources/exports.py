@@ -3,7 +3,7 @@
 A line holds the ticket columns in order, separated by tabs, without quoting or trimming.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField
 
@@ -15,8 +15,32 @@ HEADER_LINE = 1
 NULL_FIELD = "\\N"
 
 
+def read_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """The text files in ``path`` as export lines, numbered from 1 within each file name.
+
+    A large file is read in splits. A line's number is its place in its split plus the lines of the
+    file's earlier splits, so no file passes through a single task.
+    """
+    split = ("file_name", "split_start")
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
+        "_metadata.file_name",
+        "_metadata.file_block_start AS split_start",
+        "monotonically_increasing_id() AS place",
+        "value AS raw_line",
+    )
+    up_to_split = Window.partitionBy("file_name").orderBy("split_start")
+    offsets = (
+        lines.groupBy(*split)
+        .agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
+        .select(*split, (F.sum("lines").over(up_to_split) - F.col("last_place")).alias("shift"))
+    )
+    return lines.join(offsets, [*split], "left").selectExpr(
+        "file_name", "place + shift AS line_no", "raw_line"
+    )
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add ``reject_reason`` and the ticket columns, which are all null in a rejected line.
+    """Add ``reject_reason`` and the ticket columns, which hold a ticket only where it is null.
 
     The reason is the first that applies of ``field_count``, ``bad_integer`` and ``bad_timestamp``.
     Nothing is repaired or guessed: ``1.0``, ``+1`` and ``2024-02-30`` are all rejected.
@@ -31,11 +55,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .withColumns(texts)
         .withColumns({field.name: _typed(field) for field in TICKET})
         .withColumn("reject_reason", F.expr(reason))
-        .selectExpr(
-            *lines.columns,
-            "reject_reason",
-            *(f"if(reject_reason IS NULL, {name}, NULL) AS {name}" for name in TICKET.names),
-        )
+        .selectExpr(*lines.columns, "reject_reason", *TICKET.names)
     )
 
 

@@ -34,6 +34,15 @@ class Folder:
         """Whether a file or folder of that name exists."""
         return self._fs.exists(self._child(name))
 
+    def size(self) -> int:
+        """The bytes of all files in and below this folder."""
+        return self._fs.getContentSummary(self._hadoop_path(self.path)).getLength()
+
+    def make_folder(self, name: str) -> str:
+        """Make sure that a subfolder exists, and return its path."""
+        self._fs.mkdirs(self._child(name))
+        return self / name
+
     def move(self, name: str, new_name: str) -> None:
         """Rename within this folder, refusing to replace anything."""
         destination = self._child(new_name)
@@ -65,9 +74,9 @@ class Folder:
     def temporary_child(self, prefix: str) -> Iterator["Folder"]:
         """Make a uniquely named subfolder, and remove just that one when the block ends."""
         name = f"{prefix}-{uuid.uuid4().hex}"
-        self._fs.mkdirs(self._child(name))
+        child = Folder(self._spark, self.make_folder(name))
         try:
-            yield Folder(self._spark, self / name)
+            yield child
         finally:
             self._fs.delete(self._child(name), True)
 

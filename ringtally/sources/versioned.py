@@ -39,6 +39,7 @@ class Version:
     """One published state of a table. Number 0 is the empty table before any write."""
 
     number: int = 0
+    columns: list[str] = field(default_factory=list)
     row_count: int = 0
     folders: list[str] = field(default_factory=list)
     progress: dict = field(default_factory=dict)
@@ -72,6 +73,7 @@ class VersionedTable:
         read_options: dict[str, str] | None = None,
     ):
         self.spark = spark
+        self.path = str(path)
         self.schema = schema
         self._partition_by = [partition_by] if partition_by else []
         self._file_format = file_format
@@ -81,8 +83,11 @@ class VersionedTable:
         self._versions = Folder(spark, f"{path}/versions")
 
     def current(self) -> Version:
-        """The latest published version."""
-        return self._version(self._versions.count("*.json"))
+        """The latest published version, provided that it has the declared columns."""
+        version = self._version(self._versions.count("*.json"))
+        if version.number and (differing := set(version.columns) ^ set(self.schema.names)):
+            raise ValueError(f"{self.path} was written in another layout: {sorted(differing)}")
+        return version
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The current rows. Given ``partitions``, no other folder is even listed."""
@@ -124,7 +129,13 @@ class VersionedTable:
         yield revision
         if (revision.folders, revision.progress) == (base.folders, base.progress):
             return
-        revised = Version(base.number + 1, revision.row_count, revision.folders, revision.progress)
+        revised = Version(
+            number=base.number + 1,
+            columns=self.schema.names,
+            row_count=revision.row_count,
+            folders=revision.folders,
+            progress=revision.progress,
+        )
         try:
             self._versions.create_json(_version_file(revised.number), asdict(revised))
         except FileExistsError as error:

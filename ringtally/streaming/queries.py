@@ -1,7 +1,7 @@
 """The streaming jobs, run on a data folder.
 
-Each replays a whole table through its job in several deliveries, with a restart between them, and
-returns the table that the job has written.
+Each replays a whole table through its job in several batches, and returns the table that the job
+has written.
 """
 
 from datetime import datetime
@@ -9,92 +9,72 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringtally.ingest.changes import ticket_state_table
-from ringtally.ingest.exports import ExportTables
 from ringtally.periods import AS_OF
-from ringtally.plans.loads import summary_table
-from ringtally.schemas import COARSE_SUMMARY, FINE_SUMMARY
 from ringtally.session import work_folder
 from ringtally.sources import tables
-from ringtally.sources.versioned import VersionedTable
-from ringtally.streaming import alerts, callbacks, landing, sessions, summaries, wallboard
-from ringtally.streaming.replay import StartJob, replay
+from ringtally.streaming.jobs import job_at
+from ringtally.streaming.replay import replay
 
 
 def stream_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly summary of the tickets that arrived at most two hours after their start."""
-    job = partial(
-        summaries.start_hourly_summary,
-        clients=tables.read_clients(spark, data_dir),
-        late_tickets_path=work_folder(spark, "late-tickets"),
-    )
-    target = summary_table(spark, work_folder(spark, "summary"), COARSE_SUMMARY)
-    return _replay_tickets(data_dir, job, target)
-
-
-def stream_restate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly summary of the change feed's current tickets."""
-    target = summary_table(spark, work_folder(spark, "summary"), FINE_SUMMARY)
-    job = partial(
-        summaries.start_restated_summary,
-        clients=tables.read_clients(spark, data_dir),
-        ticket_states=ticket_state_table(spark, work_folder(spark, "tickets")),
-        target=target,
-    )
-    replay(tables.read_ticket_changes(spark, data_dir), job)
-    return target.read()
-
-
-def stream_daily_call_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily figures of the whole call log, with late rows correcting earlier days."""
-    target = VersionedTable(spark, work_folder(spark, "daily"), summaries.DAILY_FIGURES)
-    job = partial(summaries.start_daily_figures, target=target)
-    replay(tables.read_call_log(spark, data_dir), job)
-    return target.read()
-
-
-def stream_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The manifest of what each export file delivered."""
-    loaded = ExportTables.at(spark, work_folder(spark, "exports"))
-    job = partial(landing.start_export_ingest, tables=loaded)
-    replay(tables.read_export_lines(spark, data_dir), job)
-    return loaded.manifest.read()
+    return _replay_tickets(spark, data_dir, "hourly-summary", tables.read_clients(spark, data_dir))
 
 
 def stream_ticket_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed tickets, each one once."""
-    target = landing.landed_table(spark, work_folder(spark, "landed"))
-    return _replay_tickets(data_dir, landing.start_ticket_landing, target).drop("arrival_date")
+    return _replay_tickets(spark, data_dir, "ticket-landing").drop("arrival_date")
 
 
 def stream_abandonment_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The half hours, checked every five minutes, in which a client lost 30% of its calls."""
-    target = alerts.alert_table(spark, work_folder(spark, "alerts"))
-    return _replay_tickets(data_dir, alerts.start_abandonment_alerts, target)
+    """The half hours, checked every five minutes, in which a client lost too many calls."""
+    return _replay_tickets(spark, data_dir, "abandonment-alerts")
 
 
 def stream_callback_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The abandoned callers whom nobody reached within an hour."""
-    target = callbacks.worklist_table(spark, work_folder(spark, "worklist"))
-    return _replay_tickets(data_dir, callbacks.start_callback_worklist, target).drop("slot_date")
+    return _replay_tickets(spark, data_dir, "callback-worklist").drop("slot_date")
 
 
 def stream_agent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The agents' working sessions, open ones included."""
-    target = sessions.session_table(spark, work_folder(spark, "sessions"))
-    return _replay_tickets(data_dir, sessions.start_agent_sessions, target).drop("end_date")
+    return _replay_tickets(spark, data_dir, "agent-sessions").drop("end_date")
+
+
+def stream_restate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly summary of the change feed's current tickets."""
+    changes = tables.read_ticket_changes(spark, data_dir)
+    return _replayed(changes, "restated-summary", tables.read_clients(spark, data_dir))
 
 
 def stream_live_wallboard(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Each client's waiting, dialing and running calls once the whole feed is in."""
-    board = VersionedTable(spark, work_folder(spark, "board"), wallboard.BOARD)
-    open_tickets = VersionedTable(spark, work_folder(spark, "open"), wallboard.OPEN_TICKET)
-    job = partial(wallboard.start_wallboard, open_tickets=open_tickets, board=board, now=now)
-    replay(tables.read_ticket_changes(spark, data_dir), job)
-    return board.read()
+    return _replayed(tables.read_ticket_changes(spark, data_dir), "wallboard", now=now)
+
+
+def stream_daily_call_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily figures of the whole call log, with late rows correcting earlier days."""
+    return _replayed(tables.read_call_log(spark, data_dir), "daily-figures")
+
+
+def stream_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manifest of what each export file delivered."""
+    return _replayed(tables.read_export_lines(spark, data_dir), "export-ingest")
+
+
+def _replay_tickets(
+    spark: SparkSession, data_dir: str, name: str, clients: DataFrame | None = None
+) -> DataFrame:
+    return _replayed(tables.read_tickets(spark, data_dir), name, clients, order_by="create_date")
 
 
-def _replay_tickets(data_dir: str, job: StartJob, target: VersionedTable) -> DataFrame:
-    tickets = tables.read_tickets(target.spark, data_dir)
-    replay(tickets, partial(job, target=target), order_by="create_date")
-    return target.read()
+def _replayed(
+    rows: DataFrame,
+    name: str,
+    clients: DataFrame | None = None,
+    order_by: str | None = None,
+    **options,
+) -> DataFrame:
+    job = job_at(rows.sparkSession, name, work_folder(rows.sparkSession, name), clients)
+    replay(rows, partial(job.start, **options), order_by)
+    return job.result.read()

@@ -1,42 +1,56 @@
 """Feeding a stored table through a streaming job, to load history or to try the job out."""
 
-from collections.abc import Callable, Sequence
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from ringtally.functions.clock import to_micros
-from ringtally.session import scratch_folder
-from ringtally.streaming.runtime import await_all, read_inbox
+from ringtally.functions.clock import to_seconds
+from ringtally.session import overridden, scratch_folder
+from ringtally.streaming.runtime import StartJob, read_inbox, running
 
-# Takes the stream, and ``checkpoint`` and ``interval`` by name, like every ``start_`` function.
-StartJob = Callable[..., StreamingQuery | Sequence[StreamingQuery]]
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_BYTES_PER_PARTITION = 32 * 2**20
 
 
 def replay(
     rows: DataFrame, start: StartJob, order_by: str | None = None, deliveries: int = 3
 ) -> None:
-    """Deliver all ``rows``, unchanged, to the job in several parts of similar size.
+    """Deliver all ``rows``, unchanged, to the job in several batches of similar size.
 
-    With ``order_by``, the parts follow that time column, nulls first; without, they are mixed.
-    The job catches up and stops after each part, and resumes from its checkpoint for the next.
+    With ``order_by``, the batches follow that time column, nulls first; without, they are mixed.
+    The table is copied once, without a shuffle, and the copy is removed afterwards.
     """
     spark = rows.sparkSession
     with scratch_folder(spark, "replay") as folder:
         numbered = rows.withColumn("delivery", _delivery_number(rows, order_by, deliveries))
         numbered.write.partitionBy("delivery").parquet(folder / "pending")
-        for name in (f"delivery={number}" for number in range(deliveries)):
-            if folder.contains(f"pending/{name}"):
-                folder.move(f"pending/{name}", f"inbox/{name}")
-                stream = read_inbox(spark, folder / "inbox", rows.schema)
-                await_all(start(stream, checkpoint=folder / "checkpoint", interval=None))
+        stream = read_inbox(spark, folder.make_folder("inbox"), rows.schema)
+        with (
+            overridden(spark, _stream_settings(spark, folder.size())),
+            running(start(stream, checkpoint=folder / "checkpoint", interval=timedelta(0))) as job,
+        ):
+            for name in (f"delivery={number}" for number in range(deliveries)):
+                if folder.contains(f"pending/{name}"):
+                    folder.move(f"pending/{name}", f"inbox/{name}")
+                    for query in job:
+                        query.processAllAvailable()
 
 
 def _delivery_number(rows: DataFrame, order_by: str | None, deliveries: int) -> Column:
     if order_by is None or deliveries == 1:
         return F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries))
-    time = to_micros(order_by)
+    time = to_seconds(order_by)
     fractions = [part / deliveries for part in range(1, deliveries)]
     edges = rows.agg(F.percentile_approx(time, fractions, 100)).first()[0] or []
     return sum((F.when(time > edge, 1).otherwise(0) for edge in edges), F.lit(0))
+
+
+def _stream_settings(spark: SparkSession, input_bytes: int) -> dict[str, str]:
+    """State partitions never merge, so a small input gets no more of them than it can use."""
+    useful = max(spark.sparkContext.defaultParallelism, input_bytes // _BYTES_PER_PARTITION)
+    return {
+        _PARTITIONS: str(min(useful, int(spark.conf.get(_PARTITIONS)))),
+        # An empty batch only evicts state, which the next delivery does anyway.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }

@@ -1,6 +1,7 @@
 """Reading an inbox as a stream, and running a handler on its micro-batches."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,11 @@ from pyspark.sql.types import StructType
 
 from ringtally.sources.versioned import Revision, VersionedTable
 
+# What starting a job returns.
+Started = StreamingQuery | Sequence[StreamingQuery]
+# Takes the stream, and ``checkpoint`` and ``interval`` by name, like every ``start_`` function.
+StartJob = Callable[..., Started]
+
 
 def read_inbox(
     spark: SparkSession, path: str, schema: StructType, max_files_per_batch: int | None = None
@@ -64,12 +70,19 @@ def once_per_batch(
     return stream_writer(rows, checkpoint, interval).foreachBatch(handle_once).start()
 
 
-def await_all(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
-    """Wait until a job's queries have ended. If one fails, stop the others and raise its error."""
+@contextmanager
+def running(started: Started) -> Iterator[list[StreamingQuery]]:
+    """A job's queries, all of which are stopped when the block ends."""
     queries = [started] if isinstance(started, StreamingQuery) else list(started)
     try:
-        while queries:
-            queries = [query for query in queries if not query.awaitTermination(1)]
+        yield queries
     finally:
         for query in queries:
             query.stop()
+
+
+def await_all(started: Started) -> None:
+    """Wait until a job's queries have ended. If one fails, stop the others and raise its error."""
+    with running(started) as active:
+        while active:
+            active = [query for query in active if not query.awaitTermination(1)]

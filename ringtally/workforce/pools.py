@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ringtally.operators.calls import answered_calls
 from ringtally.operators.components import link_to_least, with_component
+from ringtally.operators.joins import join_null_safe
 from ringtally.session import cut_lineage
 
 
@@ -28,9 +29,7 @@ def campaign_pools(tickets: DataFrame, min_calls: int = 3) -> DataFrame:
         F.count_distinct("campaign_id").alias("pool_campaigns"),
         F.count_distinct("agent_id").alias("pool_agents"),
     )
-    return (
-        pooled.groupBy("campaign_id", "pool_id")
-        .agg(F.count("*").alias("agents"))
-        .join(pools, "pool_id")
-        .select("campaign_id", "agents", "pool_id", "pool_campaigns", "pool_agents")
+    campaigns = pooled.groupBy("campaign_id", "pool_id").agg(F.count("*").alias("agents"))
+    return join_null_safe(campaigns, pools, ["pool_id"]).select(
+        "campaign_id", "agents", "pool_id", "pool_campaigns", "pool_agents"
     )

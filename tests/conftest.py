@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from ringtally.session import build_session
-from tests.rough_data import write_empty_tables, write_rough_tables
+from tests.rough_data import write_rough_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         {
             "spark.driver.memory": "8g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -46,10 +47,4 @@ def rough_dir(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
-    return write_empty_tables(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.fixture(scope="session", params=["sample_dir", "rough_dir", "empty_dir"])
-def data_dir(request):
-    """Each kind of data folder in turn."""
-    return request.getfixturevalue(request.param)
+    return write_tables(tmp_path_factory.mktemp("empty"))

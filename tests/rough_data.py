@@ -59,10 +59,6 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
-def write_empty_tables(folder: Path) -> str:
-    return write_tables(folder)
-
-
 def write_rough_tables(folder: Path, seed: int) -> str:
     rng = random.Random(seed)
     accounts = [(1, "One"), (1, ' A, "first" '), (2, None), (4, "Idle"), (5, ""), (None, "No id")]
