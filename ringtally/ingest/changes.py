@@ -42,8 +42,11 @@ def apply_changes(revision: Revision, changes: DataFrame) -> Hours:
     Finding the stored versions reads three narrow columns. Only the dates of those hours are read
     in full and rewritten, and changes that are not newer than the stored ones touch nothing.
     """
-    stored = revision.read().selectExpr(
-        "ticket_id", "change_id AS stored_change", "start_time AS stored_start"
+    # For a small delivery this semi join filters the table in place, instead of shuffling it.
+    stored = (
+        revision.read()
+        .join(changes.select("ticket_id").distinct(), "ticket_id", "left_semi")
+        .selectExpr("ticket_id", "change_id AS stored_change", "start_time AS stored_start")
     )
     newer = (
         latest_changes(changes)

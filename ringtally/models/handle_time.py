@@ -1,6 +1,8 @@
 """Predicting a call's handle time from its campaign, agent, direction and hour."""
 
+import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,13 +25,25 @@ PREDICTED_CALL = struct(
     predicted_sec=DOUBLE,
 )
 
-# The effects in the order in which they are fitted: their keys, and the number of calls at which
-# half of an observed difference is believed.
-_EFFECTS = {
-    "campaign": (("campaign_id",), 3),
-    "agent": (("agent_id",), 30),
-    "time": (("direction", "call_hour"), 1000),
-}
+
+class _Effect(NamedTuple):
+    """Something that makes calls longer or shorter."""
+
+    name: str
+    keys: tuple[str, ...]
+    # Half of an observed difference is believed at this many calls.
+    half_belief: int
+
+    def of(self, difference: Column, calls: Column) -> Column:
+        return (difference * calls / (calls + self.half_belief)).alias(self.name)
+
+
+_CAMPAIGN = _Effect("campaign_effect", ("campaign_id",), 3)
+# Fitted in this order, each on what the ones before leave unexplained.
+_CORRECTIONS = (
+    _Effect("agent_effect", ("agent_id",), 30),
+    _Effect("time_effect", ("direction", "call_hour"), 1000),
+)
 
 
 @dataclass(frozen=True)
@@ -41,41 +55,40 @@ class HandleTimeModel:
     """
 
     overall_median: int
-    campaign_medians: DataFrame
-    effects: dict[str, DataFrame]
+    effects: dict[_Effect, DataFrame]
 
     @classmethod
     def train(cls, tickets: DataFrame, path: str) -> "HandleTimeModel | None":
         """Learn from the answered calls and save to the new folder ``path``; None without calls."""
         spark, folder = tickets.sparkSession, Folder(tickets.sparkSession, path)
-        calls = handled_calls(tickets)
-        with cached(duration_histogram(calls, ["campaign_id"], "handle_sec")) as histograms:
+        calls, effects = handled_calls(tickets), {}
+
+        def keep(effect: _Effect, table: DataFrame) -> None:
+            table.write.parquet(folder / effect.name)
+            effects[effect] = spark.read.schema(table.schema).parquet(folder / effect.name)
+
+        with cached(duration_histogram(calls, _CAMPAIGN.keys, "handle_sec")) as histograms:
             merged = histograms.groupBy("seconds").agg(F.sum("calls").alias("calls"))
-            overall_median = _medians(merged, []).first().median_sec
-            if overall_median is None:
+            median = _medians(merged, ()).first().median_sec
+            if median is None:
                 return None
-            _medians(histograms, ["campaign_id"]).write.parquet(folder / "campaign_medians")
-
-        effects = {}
-        for name, (keys, half_belief) in _EFFECTS.items():
-            unexplained = F.log1p("handle_sec") - F.col("log_estimate")
-            belief = F.count("*") / (F.count("*") + half_belief)
-            effect = (F.percentile_approx(unexplained, 0.5, 1000) * belief).alias(f"{name}_effect")
-            estimated = _with_log_estimate(calls, overall_median, effects)
-            estimated.groupBy(*keys).agg(effect).write.parquet(folder / name)
-            effects[name] = spark.read.parquet(folder / name)
-        folder.create_json("model.json", {"overall_median": overall_median})
-        return cls(overall_median, spark.read.parquet(folder / "campaign_medians"), effects)
+            effect = _CAMPAIGN.of(F.log1p("median_sec") - math.log1p(median), F.col("calls"))
+            medians = _medians(histograms, _CAMPAIGN.keys)
+            keep(_CAMPAIGN, medians.select(*_CAMPAIGN.keys, "median_sec", effect))
+
+        unexplained = F.percentile_approx(F.log1p("handle_sec") - F.col("log_estimate"), 0.5, 1000)
+        for correction in _CORRECTIONS:
+            groups = _with_log_estimate(calls, median, effects).groupBy(*correction.keys)
+            keep(correction, groups.agg(correction.of(unexplained, F.count("*"))))
+        folder.create_json("model.json", {"overall_median": median})
+        return cls(median, effects)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "HandleTimeModel":
         """The model that :meth:`train` saved."""
         folder = Folder(spark, path)
-        return cls(
-            folder.read_json("model.json")["overall_median"],
-            spark.read.parquet(folder / "campaign_medians"),
-            {name: spark.read.parquet(folder / name) for name in _EFFECTS},
-        )
+        effects = {each: spark.read.parquet(folder / each.name) for each in (_CAMPAIGN, *_CORRECTIONS)}
+        return cls(folder.read_json("model.json")["overall_median"], effects)
 
     def predict(self, calls: DataFrame) -> DataFrame:
         """Add ``predicted_sec``. Only campaign, agent, direction and start time are read."""
@@ -91,24 +104,20 @@ class HandleTimeModel:
 
     def evaluate(self, tickets: DataFrame) -> Evaluation:
         """The mean absolute error on these calls, against that of the campaigns' medians."""
-        scored = join_null_safe(self.score(tickets), self.campaign_medians, ["campaign_id"], "left")
-        errors = (_error(estimate) for estimate in ("predicted_sec", "median_sec"))
-        filled = scored.fillna({"median_sec": self.overall_median})
-        return evaluate(filled, "handle time mean absolute error", *errors)
+        scored = join_null_safe(self.score(tickets), self.effects[_CAMPAIGN], _CAMPAIGN.keys, "left")
+        estimates = (F.col("predicted_sec"), F.coalesce("median_sec", F.lit(self.overall_median)))
+        errors = (F.abs(estimate - F.col("actual_sec")) for estimate in estimates)
+        return evaluate(scored, "handle time mean absolute error", *errors)
 
 
-def _medians(histogram: DataFrame, keys: list[str]) -> DataFrame:
-    return accumulate(histogram, keys).groupBy(*keys).agg(percentile(50).alias("median_sec"))
+def _medians(histogram: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    groups = accumulate(histogram, keys).groupBy(*keys)
+    return groups.agg(F.sum("calls").alias("calls"), percentile(50).alias("median_sec"))
 
 
-def _with_log_estimate(calls: DataFrame, median: int, effects: dict[str, DataFrame]) -> DataFrame:
-    rows, estimate = calls.withColumn("call_hour", F.hour("start_time")), F.log1p(F.lit(median))
-    for name, table in effects.items():
-        keys, _ = _EFFECTS[name]
-        rows = join_null_safe(rows, table, keys, "left")
-        estimate += F.zeroifnull(f"{name}_effect")
+def _with_log_estimate(calls: DataFrame, median: int, effects: dict[_Effect, DataFrame]) -> DataFrame:
+    rows, estimate = calls.withColumn("call_hour", F.hour("start_time")), F.lit(math.log1p(median))
+    for effect, table in effects.items():
+        rows = join_null_safe(rows, table, effect.keys, "left")
+        estimate += F.zeroifnull(effect.name)
     return rows.withColumn("log_estimate", estimate)
-
-
-def _error(estimate: str) -> Column:
-    return F.abs(F.col("actual_sec") - F.col(estimate))

@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 def fill_with_zeros(counts: DataFrame, keys: Sequence[str], axis: str, steps: Column) -> DataFrame:
     """Give every group a row for each value of ``axis`` in the array ``steps``.
 
-    ``counts`` has at most one row per group and step, so a group's rows fit in a map no longer
+    ``counts`` has at most one row per group and step, so a group's rows fit in a list no longer
     than ``steps``, and the input is read once. Its other columns are 0 in the added rows.
     """
     measures = [name for name in counts.columns if name not in (*keys, axis)]
-    by_step = F.map_from_entries(F.collect_list(F.struct(axis, F.struct(*measures))))
+    zeros = [F.lit(0).alias(name) for name in measures]
+    present = F.col("_present")
+    gaps = F.transform(
+        F.array_except(steps, present[axis]), lambda step: F.struct(step.alias(axis), *zeros)
+    )
     return (
         counts.groupBy(*keys)
-        .agg(by_step.alias("_by_step"))
-        .withColumn(axis, F.explode(steps))
-        .selectExpr(*keys, axis, *(f"coalesce(_by_step[{axis}].{n}, 0) AS {n}" for n in measures))
+        .agg(F.collect_list(F.struct(axis, *measures)).alias("_present"))
+        .select(*keys, F.inline(F.concat(present, gaps)))
     )

@@ -121,6 +121,11 @@ class VersionedTable:
         with self.revise() as revision:
             return revision.add(rows)
 
+    def compact(self, partitions: Iterable[Partition] | None = None) -> None:
+        """Merge the small files that many appends leave, in some partitions or in all."""
+        with self.revise() as revision:
+            revision.retain(partitions, lambda stored: stored)
+
     @contextmanager
     def revise(self) -> Iterator["Revision"]:
         """Collect changes and publish them together, unless the block fails or changes nothing."""

@@ -26,10 +26,10 @@ def replay(
         numbered = rows.withColumn("delivery", _delivery_number(rows, order_by, deliveries))
         numbered.write.partitionBy("delivery").parquet(folder / "pending")
         stream = read_inbox(spark, folder.make_folder("inbox"), rows.schema)
-        with (
-            overridden(spark, _stream_settings(spark, folder.size())),
-            running(start(stream, checkpoint=folder / "checkpoint", interval=timedelta(0))) as job,
-        ):
+        # A query keeps the settings that it was started with.
+        with overridden(spark, _stream_settings(spark, folder.size())):
+            started = start(stream, checkpoint=folder / "checkpoint", interval=timedelta(0))
+        with running(started) as job:
             for name in (f"delivery={number}" for number in range(deliveries)):
                 if folder.contains(f"pending/{name}"):
                     folder.move(f"pending/{name}", f"inbox/{name}")

@@ -11,31 +11,28 @@ from ringtally.operators.ordered import Fold, Ordering
 from ringtally.operators.spans import open_spans, span_boundaries, split_spans
 from ringtally.schemas import TICKET
 
-_TICKS_PER_BLOCK = 100_000
+# Positions here count seconds or half seconds, so a hot agent id is cut every hour or sooner.
+_BLOCK_WIDTH = SECONDS_PER_HOUR
 
 
 def hourly_occupancy(tickets: DataFrame) -> DataFrame:
     """The seconds of each clock hour that each agent spent talking or in after-call work.
 
-    Overlapping calls count once. Only the longest span that begins in a second matters, so no
-    window holds more than 3,600 rows, however many calls an agent id has.
+    Overlapping calls count once: each call keeps only the part that no earlier one covers. That
+    happens before calls are split into hours, so stuck calls cannot multiply each other's rows.
     """
-    busy = _talks(tickets).withColumn("end", F.col("end") + at_least_zero("post_call_time"))
-    longest = (
-        split_spans(busy, SECONDS_PER_HOUR, "hour")
-        .groupBy("agent_id", "hour", "begin")
-        .agg(F.max("end").alias("end"))
+    wrapped_up = F.col("end") + at_least_zero("post_call_time")
+    busy = _talks(tickets).select("agent_id", "begin", wrapped_up.alias("end"))
+    order = Ordering.of(busy, ["agent_id"], "begin", _BLOCK_WIDTH)
+    uncovered = (
+        order.with_preceding(order.count_copies(busy), covered_until=Fold(F.max, "end"))
+        .withColumn("begin", F.greatest("begin", "covered_until"))
+        .where(F.col("begin") < F.col("end"))
     )
-    earlier = (
-        Window.partitionBy("agent_id", "hour")
-        .orderBy("begin")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    not_yet_covered = at_least_zero(F.col("end") - F.greatest("begin", F.max("end").over(earlier)))
     return (
-        longest.withColumn("added", not_yet_covered)
+        split_spans(uncovered, SECONDS_PER_HOUR, "hour")
         .groupBy("agent_id", "hour")
-        .agg(F.sum("added").alias("busy_sec"))
+        .agg(F.sum(F.col("end") - F.col("begin")).alias("busy_sec"))
         .select("agent_id", slot_start("hour", HOUR).alias("hour_start"), "busy_sec")
         .withColumn("occupancy", F.col("busy_sec") / SECONDS_PER_HOUR)
     )
@@ -49,20 +46,19 @@ def overlapping_talks(tickets: DataFrame) -> DataFrame:
     """
     talks = _talks(tickets).select("agent_id", "begin", "end", *fingerprint(TICKET.names)).distinct()
     boundaries = span_boundaries(talks, ["agent_id"])
-    order = Ordering.of(answered_calls(tickets), ["agent_id"], "tick", _TICKS_PER_BLOCK)
+    order = Ordering.of(answered_calls(tickets), ["agent_id"], "tick", _BLOCK_WIDTH)
     swept = order.with_preceding(
         order.count_copies(boundaries),
         open_before=open_spans(),
-        previous_tick=Fold(F.max, "tick"),
-        previous_beginning=Fold(F.max, F.when(F.col("begins"), F.col("tick"))),
+        previous_instant=Fold(F.max, "instant"),
+        previous_beginning=Fold(F.max, F.when(F.col("begins"), F.col("instant"))),
     )
     open_before = F.zeroifnull("open_before")
     new_pairs = _pairs(open_before + F.col("change") * F.col("copies")) - _pairs(open_before)
     # A talk was alone if it ends as the only open one, straight after a beginning: its own.
-    after_beginning = F.col("previous_beginning") == F.col("previous_tick")
+    after_beginning = F.col("previous_beginning") == F.col("previous_instant")
     alone = F.count_if(~F.col("begins") & (open_before == 1) & after_beginning)
-    # Each pair takes off the instant at which it forms, and adds the one at which it parts.
-    shared_seconds = -F.sum(F.col("instant").cast("decimal(12,0)") * new_pairs)
+    shared_seconds = _pairs(open_before) * (F.col("instant") - F.col("previous_instant"))
     calls = sum_where("copies", "begins")
     return (
         swept.groupBy("agent_id")
@@ -70,7 +66,7 @@ def overlapping_talks(tickets: DataFrame) -> DataFrame:
             calls.alias("calls"),
             sum_where(new_pairs, "begins").alias("overlapping_pairs"),
             (calls - alone).alias("calls_involved"),
-            shared_seconds.cast("bigint").alias("overlap_sec"),
+            F.sum(shared_seconds).alias("overlap_sec"),
         )
         .where("overlapping_pairs > 0")
     )

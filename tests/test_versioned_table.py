@@ -59,6 +59,16 @@ def test_changes_appear_together_and_are_counted(spark, table):
     assert (revision.rows_deleted, revision.rows_inserted, table.current().row_count) == (2, 3, 5)
 
 
+def test_compaction_keeps_rows_and_progress(spark, table):
+    with table.revise() as revision:
+        revision.add(rows(spark, [(5, MONDAY)]))
+        revision.progress["batch"] = 7
+    table.compact([MONDAY])
+    assert len(table.read([MONDAY]).inputFiles()) == 1
+    assert values(table.read(), "n", "day") == [*STORED, (5, MONDAY)]
+    assert table.current().progress == {"batch": 7}
+
+
 def test_a_failing_write_leaves_the_table_whole(table):
     poisoned = table.read().withColumn("n", F.expr("if(n = 2, raise_error('lost'), n)"))
     with pytest.raises(PySparkException, match="lost"):
