@@ -1,5 +1,5 @@
 WITH inbound AS (FROM ({{operators/calls}}) WHERE direction = 'IN' AND caller IS NOT NULL),
-judged AS (
+marked AS (
     SELECT client_id, agent_id, EXISTS (
         FROM inbound n
         WHERE n.client_id IS NOT DISTINCT FROM c.client_id AND n.caller = c.caller
@@ -13,5 +13,5 @@ SELECT
     count(*) AS answered_calls,
     count(*) FILTER (followed) AS followed_calls,
     count(*) FILTER (NOT followed) / count(*) AS resolution_rate
-FROM judged
+FROM marked
 GROUP BY ALL

@@ -38,7 +38,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     """A subcommand for every job, and one under ``query`` for every ready-made query."""
-    parser = argparse.ArgumentParser(prog="ringtally", description="Call-centre analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="ringtally", description="Call-centre analytics.")
     commands = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:
         _add_function(commands, command.__name__.replace("_", "-"), command)

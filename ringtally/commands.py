@@ -16,8 +16,8 @@ from ringtally.models.abandonment import AbandonmentModel
 from ringtally.models.evaluation import Evaluation
 from ringtally.models.handle_time import HandleTimeModel
 from ringtally.models.outcome_codes import OutcomeCodeModel
-from ringtally.operators.calls import before, since
 from ringtally.operators.summary import call_measures
+from ringtally.operators.time_filters import before, since
 from ringtally.plans import loads, migration, restate
 from ringtally.plans.audit import LoadReport, RunLog
 from ringtally.plans.cycle import REFRESH_INTERVAL, run_due_loads
@@ -111,8 +111,9 @@ def repair(
 
 def adopt_summary(spark: SparkSession, data_dir: str, target: str) -> dict:
     """Start a summary table from the data folder's stored summary."""
-    written = loads.summary_table(spark, target).replace(tables.read_stored_summary(spark, data_dir))
-    return {"rows": written.row_count}
+    summary = loads.summary_table(spark, target)
+    summary.replace(tables.read_stored_summary(spark, data_dir))
+    return _row_counts(rows=summary)
 
 
 def migrate_summary(spark: SparkSession, data_dir: str, target: str, quarantine: str) -> dict:
@@ -135,6 +136,14 @@ def daily_report(
     return recent_days(tables.read_call_log(spark, data_dir), now, days_back)
 
 
+def partition_inputs(spark: SparkSession, data_dir: str, target: str) -> None:
+    """Make a data folder of date-partitioned tickets and call log, and the clients."""
+    tickets, call_log = tables.read_tickets(spark, data_dir), tables.read_call_log(spark, data_dir)
+    tables.write_by_date(tickets, "start_time", f"{target}/call_tickets.parquet")
+    tables.write_by_date(call_log, "fecha", f"{target}/call_log.parquet")
+    tables.read_clients(spark, data_dir).write.parquet(f"{target}/client_accounts.parquet")
+
+
 def load_exports(spark: SparkSession, files: str, target: str) -> dict:
     """Load a folder of exported text files into a ticket table, a quarantine and a manifest."""
     loaded = ExportTables.at(spark, target)
@@ -182,7 +191,7 @@ def stream(
 def train(
     spark: SparkSession, model: ModelName, data_dir: str, target: str, holdout_start: date
 ) -> Evaluation:
-    """Train a model on the calls before a date, save it, and judge it on the later calls."""
+    """Train a model on the calls before a date, save it, and evaluate it on the later calls."""
     tickets = tables.read_tickets(spark, data_dir)
     trained = _MODELS[model].train(before(tickets, "start_time", holdout_start), target)
     if trained is None:
@@ -209,6 +218,7 @@ COMMANDS = (
     migrate_summary,
     show_summary,
     daily_report,
+    partition_inputs,
     load_exports,
     merge_feed,
     export,

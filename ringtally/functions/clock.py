@@ -4,7 +4,6 @@
 zone and go wrong around a clock change. These helpers count from a zone-less epoch instead.
 """
 
-from collections.abc import Collection
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -80,20 +79,6 @@ def week_start(time: ColumnOrName) -> Column:
     return F.date_sub(day, F.weekday(day))
 
 
-def on_dates(time: str, first: date, last: date) -> Column:
-    """Whether ``time`` falls on ``first`` to ``last``, as comparisons that reach the scan."""
-    return F.expr(_span_condition(time, first, last))
-
-
-def on_any_date(time: str, dates: Collection[date | None]) -> Column:
-    """Like :func:`on_dates` for scattered dates. None among them stands for a null time."""
-    days = {day.toordinal() for day in dates if day}
-    firsts = sorted(date.fromordinal(day) for day in days if day - 1 not in days)
-    lasts = sorted(date.fromordinal(day) for day in days if day + 1 not in days)
-    spans = [_span_condition(time, *span) for span in zip(firsts, lasts, strict=True)]
-    return F.expr(" OR ".join([*spans, f"{time} IS NULL" if None in dates else "false"]))
-
-
 def hours_of_dates(first: date, last: date) -> Column:
     """An array with the beginning of every hour of ``first`` to ``last``."""
     offsets = F.sequence(F.lit(0), F.lit((last + DAY - first) // HOUR - 1))
@@ -115,7 +100,3 @@ def look_back(now: datetime | None = None, hours: int = 0, days: int = 0) -> dat
 def dates_between(first: date, last: date) -> list[date]:
     """Every date from ``first`` to ``last``, both included."""
     return [first + offset * DAY for offset in range((last - first).days + 1)]
-
-
-def _span_condition(time: str, first: date, last: date) -> str:
-    return f"{time} BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last} 23:59:59.999999'"

@@ -80,6 +80,11 @@ def fold_case(text: ColumnOrName) -> Column:
     return F.lower(_locale_free(F.rtrim(text))).cast("string")
 
 
+def words(text: Column) -> Column:
+    """The runs of letters and digits in the whole text."""
+    return F.array_remove(F.split(text, r"[^\p{L}\p{N}]+"), "")
+
+
 def _locale_free(text: Column) -> Column:
     """Under this collation, case mappings follow Unicode rather than the JVM's locale."""
     return F.collate(text, "UNICODE")

@@ -23,7 +23,7 @@ def ticket_state_table(spark: SparkSession, path: str) -> VersionedTable:
 def live_tickets(states: DataFrame) -> DataFrame:
     """The tickets whose latest change is not a delete."""
     alive = states.where(F.col("op") != DELETE_OP)
-    return alive.selectExpr("ticket_id", "change_id", "changed_at", *TICKET.names)
+    return alive.selectExpr("ticket_id", "change_id", "changed_at", *TICKET.names, "call_date")
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:

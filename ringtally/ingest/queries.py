@@ -4,10 +4,11 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ringtally.functions.clock import DAY
 from ringtally.ingest.changes import live_tickets, merge_changes, ticket_state_table
 from ringtally.ingest.dwell import status_stays
 from ringtally.ingest.exports import ExportTables, load_export_lines
-from ringtally.operators.calls import before, since
+from ringtally.operators.time_filters import before, between_dates, since
 from ringtally.periods import AS_OF
 from ringtally.session import work_folder
 from ringtally.sources.tables import read_export_lines, read_ticket_changes
@@ -32,10 +33,10 @@ def ticket_change_merge(
     for delivery in (
         before(feed, "changed_at", outage_start),
         since(feed, "changed_at", outage_end),
-        before(since(feed, "changed_at", outage_start), "changed_at", outage_end),
+        between_dates(feed, "changed_at", outage_start, outage_end - DAY),
     ):
         merge_changes(delivery, target)
-    return live_tickets(target.read())
+    return live_tickets(target.read()).drop("call_date")
 
 
 def ticket_status_dwell(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:

@@ -1,6 +1,6 @@
 WITH lines AS (
     SELECT DISTINCT file_name, line_no, string_split(raw_line, chr(9)) AS fields FROM ticket_export WHERE line_no <> 1
-), judged AS (
+), marked AS (
     SELECT *, CASE
         WHEN len(fields) IS DISTINCT FROM 22 THEN 'field_count'
         WHEN NOT list_bool_and([
@@ -45,4 +45,4 @@ SELECT
     try_cast(ticket[20] AS INT) AS post_call_time,
     nullif(ticket[21], '\N') AS typification_code,
     nullif(ticket[22], '\N') AS typification_desc
-FROM (SELECT *, CASE WHEN reject_reason IS NULL THEN fields END AS ticket FROM judged)
+FROM (SELECT *, CASE WHEN reject_reason IS NULL THEN fields END AS ticket FROM marked)

@@ -1,4 +1,4 @@
-"""Models that are learned from the tickets and judged on later calls than they learned from.
+"""Models that are learned from the tickets and tested on later calls than they learned from.
 
 Calls are reduced to counts per campaign, agent or text before any iteration. What a model learns
 per campaign or agent stays in tables and is joined, because those grow with the centre.

@@ -11,7 +11,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Evaluation:
-    """The mean of a metric for model and baseline; None when there was nothing to judge."""
+    """The mean of a metric for model and baseline; None when there were no cases."""
 
     metric: str
     cases: int

@@ -12,12 +12,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ringtally.functions.clock import DAY, WEEK, hours_of_dates, moment, on_dates, week_start
+from ringtally.functions.clock import DAY, WEEK, hours_of_dates, moment, week_start
 from ringtally.functions.numeric import at_least_zero
 from ringtally.models.evaluation import Evaluation, evaluate
 from ringtally.operators.calls import hourly_counts, inbound_calls
 from ringtally.operators.grid import fill_with_zeros
 from ringtally.operators.joins import join_null_safe
+from ringtally.operators.time_filters import between_dates
 from ringtally.session import cut_lineage
 
 _SMOOTH_ESTIMATES = ("client_pattern", "centre_pattern")
@@ -61,7 +62,7 @@ def evaluate_forecast(compared: DataFrame) -> Evaluation:
 
 
 def _inbound_per_hour(tickets: DataFrame, first: date, last: date) -> DataFrame:
-    return hourly_counts(inbound_calls(tickets).where(on_dates("start_time", first, last)))
+    return hourly_counts(between_dates(inbound_calls(tickets), "start_time", first, last))
 
 
 def _with_estimates(grid: DataFrame, other_weeks: Column) -> DataFrame:

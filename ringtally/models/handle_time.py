@@ -87,8 +87,10 @@ class HandleTimeModel:
     def load(cls, spark: SparkSession, path: str) -> "HandleTimeModel":
         """The model that :meth:`train` saved."""
         folder = Folder(spark, path)
-        effects = {each: spark.read.parquet(folder / each.name) for each in (_CAMPAIGN, *_CORRECTIONS)}
-        return cls(folder.read_json("model.json")["overall_median"], effects)
+        return cls(
+            folder.read_json("model.json")["overall_median"],
+            {each: spark.read.parquet(folder / each.name) for each in (_CAMPAIGN, *_CORRECTIONS)},
+        )
 
     def predict(self, calls: DataFrame) -> DataFrame:
         """Add ``predicted_sec``. Only campaign, agent, direction and start time are read."""
@@ -104,7 +106,8 @@ class HandleTimeModel:
 
     def evaluate(self, tickets: DataFrame) -> Evaluation:
         """The mean absolute error on these calls, against that of the campaigns' medians."""
-        scored = join_null_safe(self.score(tickets), self.effects[_CAMPAIGN], _CAMPAIGN.keys, "left")
+        medians = self.effects[_CAMPAIGN]
+        scored = join_null_safe(self.score(tickets), medians, _CAMPAIGN.keys, "left")
         estimates = (F.col("predicted_sec"), F.coalesce("median_sec", F.lit(self.overall_median)))
         errors = (F.abs(estimate - F.col("actual_sec")) for estimate in estimates)
         return evaluate(scored, "handle time mean absolute error", *errors)
@@ -115,7 +118,9 @@ def _medians(histogram: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     return groups.agg(F.sum("calls").alias("calls"), percentile(50).alias("median_sec"))
 
 
-def _with_log_estimate(calls: DataFrame, median: int, effects: dict[_Effect, DataFrame]) -> DataFrame:
+def _with_log_estimate(
+    calls: DataFrame, median: int, effects: dict[_Effect, DataFrame]
+) -> DataFrame:
     rows, estimate = calls.withColumn("call_hour", F.hour("start_time")), F.lit(math.log1p(median))
     for effect, table in effects.items():
         rows = join_null_safe(rows, table, effect.keys, "left")

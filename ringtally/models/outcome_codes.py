@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringtally.functions.numeric import most_frequent, sum_where
-from ringtally.functions.tickets import fold_case, outcome_code
+from ringtally.functions.tickets import fold_case, outcome_code, words
 from ringtally.models.evaluation import Evaluation, evaluate
 from ringtally.operators.calls import finished_calls
 from ringtally.schemas import BIGINT, TEXT, struct
@@ -52,7 +52,8 @@ class OutcomeCodeModel:
         if classifier:
             classifier.save(folder / "classifier")
         folder.create_json("model.json", {"codes": codes})
-        return cls(codes, spark.read.schema(_KNOWN_NOTES).parquet(folder / "known_notes"), classifier)
+        known_notes = spark.read.schema(_KNOWN_NOTES).parquet(folder / "known_notes")
+        return cls(codes, known_notes, classifier)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "OutcomeCodeModel":
@@ -100,9 +101,8 @@ def _count_notes(tickets: DataFrame) -> DataFrame:
 
 
 def _with_words(notes: DataFrame) -> DataFrame:
-    words = F.array_remove(F.split(fold_case(NOTE), r"[^\p{L}\p{N}]+"), "")
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS)
-    return hashing.transform(notes.withColumn("words", words))
+    return hashing.transform(notes.withColumn("words", words(fold_case(NOTE))))
 
 
 def _fit_if_useful(notes: DataFrame, codes: list[str]) -> NaiveBayesModel | None:
@@ -113,6 +113,7 @@ def _fit_if_useful(notes: DataFrame, codes: list[str]) -> NaiveBayesModel | None
     held_out = F.pmod(F.xxhash64(NOTE), F.lit(_VALIDATION_FOLDS)) == 0
     # Held-out notes are blanked instead of left out: the classifier renumbers if a label is absent.
     blanked = examples.withColumn(NOTE, F.when(held_out, "").otherwise(F.col(NOTE)))
-    judged = bayes.fit(_with_words(blanked)).transform(_with_words(examples.where(held_out)))
-    check = evaluate(judged, "accuracy on held-out notes", label == F.col("prediction"), label == 0)
-    return bayes.fit(_with_words(examples)) if check.cases and check.model > check.baseline else None
+    trial = bayes.fit(_with_words(blanked)).transform(_with_words(examples.where(held_out)))
+    check = evaluate(trial, "accuracy on held-out notes", label == F.col("prediction"), label == 0)
+    words_help = check.cases and check.model > check.baseline
+    return bayes.fit(_with_words(examples)) if words_help else None

@@ -1,7 +1,7 @@
 """The models, run on a data folder.
 
-They learn from the calls before ``holdout_start`` and are judged on the later ones. Each model and
-its ``evaluation.json`` are kept in the shared work folder, whose path is logged.
+They learn from the calls before ``holdout_start`` and are evaluated on the later ones. Each model
+and its ``evaluation.json`` are kept in the shared work folder, whose path is logged.
 """
 
 import logging
@@ -16,7 +16,7 @@ from ringtally.models.abandonment import SCORED_CALL, AbandonmentModel
 from ringtally.models.evaluation import Evaluation
 from ringtally.models.handle_time import PREDICTED_CALL, HandleTimeModel
 from ringtally.models.outcome_codes import SUGGESTION, OutcomeCodeModel
-from ringtally.operators.calls import before, since
+from ringtally.operators.time_filters import before, since
 from ringtally.periods import HOLDOUT_START
 from ringtally.session import work_folder
 from ringtally.sources.files import Folder

@@ -59,7 +59,8 @@ class Ordering:
         if self.is_hot is None:
             return singles
         merged = rows.where(self.is_hot).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-        return singles.where(~self.is_hot).unionByName(merged)
+        # Every reader of the result now needs the count, so all of them share this one shuffle.
+        return singles.where(~self.is_hot).unionByName(merged.where("copies > 0"))
 
     def restore_copies(self, rows: DataFrame) -> DataFrame:
         """Undo :meth:`count_copies`, sharing a row with very many copies among the tasks."""
@@ -115,8 +116,9 @@ class Ordering:
             .groupBy(*self.keys, _BLOCK)
             .agg(*(as_column(fold.value).alias(name) for name, fold in per_block.items()))
             .withColumns({n: fold.aggregate(n).over(earlier) for n, fold in per_block.items()})
+            .dropna("all", subset=list(per_block))
         )
-        return placed.unionByName(heads.dropna("all", subset=[*per_block]), allowMissingColumns=True)
+        return placed.unionByName(heads, allowMissingColumns=True)
 
     def _window(self, *tie_break: str) -> WindowSpec:
         block = [] if self.is_hot is None else [_BLOCK]

@@ -8,5 +8,5 @@ from datetime import date, datetime
 AS_OF = datetime(2024, 3, 18, 16, 20)
 FIRST_DAY = date(2024, 2, 5)
 LAST_FULL_DAY = date(2024, 3, 17)
-# Models learn from the calls before this Monday and are judged on the calls from then on.
+# Models learn from the calls before this Monday and are tested on the calls from then on.
 HOLDOUT_START = date(2024, 3, 11)

@@ -1,9 +1,7 @@
 WITH tickets AS ({{operators/tickets_per_account}}),
 fresh AS ({{plans/incremental_rows}}),
-idle AS (
-    WITH loaded AS (FROM tickets WHERE start_time >= TIMESTAMP '2029-12-31 22:00:00')
-    FROM ({{operators/coarse_summary}})
-), runs(run_name, rows_read, summary_rows, rows_deleted) AS (
+idle AS ({{plans/idle_rows}}),
+runs(run_name, rows_read, summary_rows, rows_deleted) AS (
     SELECT
         'full',
         (SELECT count(*) FROM tickets),

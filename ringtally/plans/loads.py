@@ -14,10 +14,10 @@ from pyspark.sql.types import StructType
 
 from ringtally.functions.clock import DAY, look_back
 from ringtally.functions.numeric import is_true
-from ringtally.operators.calls import since
 from ringtally.operators.clients import count_per_account
 from ringtally.operators.joins import without_summary_keys
 from ringtally.operators.summary import OVERSIZED, hourly_summary
+from ringtally.operators.time_filters import since
 from ringtally.plans.audit import LoadReport
 from ringtally.schemas import COARSE_SUMMARY, FINE_SUMMARY, STORED_SUMMARY
 from ringtally.sources.versioned import Revision, VersionedTable, Written

@@ -33,7 +33,7 @@ def to_coarse_layout(stored: DataFrame) -> DataFrame:
     return stored.withColumns(filled).selectExpr(*COARSE_SUMMARY.names)
 
 
-def judge_rows(stored: DataFrame) -> DataFrame:
+def classify_rows(stored: DataFrame) -> DataFrame:
     """The different rows in the coarse layout, each with its ``copies`` and a ``verdict``.
 
     The verdict is the first that applies: ``bad_totals`` (missing, or answered and unanswered do
@@ -61,15 +61,15 @@ def migrate_layout(stored: DataFrame, target: VersionedTable, quarantine: Versio
     """
     trusted = F.col("verdict") == TRUSTED
     with (
-        cached(judge_rows(stored)) as judged,
+        cached(classify_rows(stored)) as rows,
         target.revise() as migrated,
         quarantine.revise() as set_aside,
     ):
         migrated.clear()
         set_aside.clear()
         writes = (
-            migrated.add(judged.where(trusted).drop("verdict"), totals=["copies"]),
-            set_aside.add(judged.where(~trusted), totals=["copies"]),
+            migrated.add(rows.where(trusted).drop("verdict"), totals=["copies"]),
+            set_aside.add(rows.where(~trusted), totals=["copies"]),
         )
         accounted, expected = sum(write.totals["copies"] for write in writes), stored.count()
         if accounted != expected:

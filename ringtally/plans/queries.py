@@ -9,10 +9,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ringtally.functions.clock import MINUTE, moment, on_dates
+from ringtally.functions.clock import MINUTE, moment
 from ringtally.functions.numeric import is_true
 from ringtally.operators.clients import call_level_view
 from ringtally.operators.summary import case_blind_summary, hourly_summary
+from ringtally.operators.time_filters import on_dates
 from ringtally.periods import AS_OF
 from ringtally.plans import loads, migration, restate
 from ringtally.plans.audit import RunLog
@@ -85,7 +86,7 @@ def summary_null_safe_upsert(
 ) -> DataFrame:
     """The stored summary after the summary rows of one day were upserted into it."""
     tickets, clients = _sources(spark, data_dir)
-    batch = hourly_summary(tickets.where(on_dates("start_time", day, day)), clients)
+    batch = hourly_summary(on_dates(tickets, "start_time", [day]), clients)
     target = copy_of_stored_summary(spark, data_dir)
     loads.upsert_summary(batch, target)
     return target.read()

@@ -8,9 +8,10 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringtally.functions.clock import dates_between, on_any_date
-from ringtally.operators.calls import since, with_date_hour
+from ringtally.functions.clock import dates_between
+from ringtally.operators.calls import with_date_hour
 from ringtally.operators.summary import hourly_summary
+from ringtally.operators.time_filters import on_dates, since
 from ringtally.sources.versioned import Revision, VersionedTable
 
 log = logging.getLogger(__name__)
@@ -53,7 +54,7 @@ def restate_hours(
     """Replace all summary rows of ``hours`` by those that ``tickets`` now give for them."""
     if not hours.members:
         return
-    on_those_dates = tickets.where(on_any_date("start_time", hours.dates))
+    on_those_dates = on_dates(tickets, "start_time", hours.dates)
     in_those_hours = with_date_hour(on_those_dates).where(hours.contain_row())
     fresh = hourly_summary(in_those_hours, clients, revision.schema)
     untouched = revision.drop(hours.dates).where(~hours.contain_row())
@@ -113,7 +114,7 @@ def backfill_dates(
     finished = set(target.current().progress.get(marker, ()))
     remaining = [day for day in dates_between(first, last) if day.isoformat() not in finished]
     for step in batched(remaining, dates_per_step):
-        of_step = tickets.where(on_any_date("start_time", step))
+        of_step = on_dates(tickets, "start_time", step)
         finished.update(day.isoformat() for day in step)
         with target.revise() as revision:
             revision.drop(step)

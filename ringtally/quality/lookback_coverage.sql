@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH marked AS (
     SELECT *, start_time < first_seen - to_hours(hours_back) AS missed
     FROM (
         SELECT
@@ -15,5 +15,5 @@ SELECT
     count(*) FILTER (missed) AS missed_calls,
     missed_calls / calls AS missed_share,
     count(DISTINCT date_trunc('hour', start_time)) FILTER (missed) AS hours_affected
-FROM judged
+FROM marked
 GROUP BY client_id, hours_back

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ringtally.functions.clock import look_back
 from ringtally.functions.numeric import whole_mean
-from ringtally.operators.calls import since
+from ringtally.operators.time_filters import since
 
 DAYS_BACK = 30
 # The log's status for an answered call.

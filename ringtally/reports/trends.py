@@ -9,9 +9,10 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ringtally.functions.clock import WEEK, hours_of_dates, moment, on_any_date, on_dates
+from ringtally.functions.clock import WEEK, hours_of_dates, moment
 from ringtally.operators.calls import finished_calls, hourly_counts, inbound_calls, with_date_hour
 from ringtally.operators.grid import fill_with_zeros
+from ringtally.operators.time_filters import between_dates, on_dates
 
 
 def daily_trend(measures: DataFrame, first: date, last: date) -> DataFrame:
@@ -44,7 +45,7 @@ def pace_of_day(tickets: DataFrame, now: datetime | None = None, weeks: int = 4)
     same_weekdays = [today - back * WEEK for back in range(weeks + 1)]
     days_ago = F.datediff(F.lit(today), "call_date")
     hourly = (
-        with_date_hour(finished_calls(tickets).where(on_any_date("start_time", same_weekdays)))
+        with_date_hour(on_dates(finished_calls(tickets), "start_time", same_weekdays))
         .where(F.col("start_time") + F.make_dt_interval(days_ago) < moment(now))
         .groupBy("client_id", "call_hour")
         .agg(
@@ -71,7 +72,7 @@ def unusual_hours(
     and median absolute deviation keep the outliers themselves from masking each other, and
     ``min_spread`` keeps quiet hours from raising false alarms.
     """
-    counts = hourly_counts(inbound_calls(tickets).where(on_dates("start_time", first, last)))
+    counts = hourly_counts(between_dates(inbound_calls(tickets), "start_time", first, last))
     hours = fill_with_zeros(counts, ["client_id"], "hour_start", hours_of_dates(first, last))
     peers = Window.partitionBy("client_id", "call_hour", "is_weekend")
     deviation = F.col("calls") - F.col("typical_calls")

@@ -52,6 +52,9 @@ TICKET_CHANGE = struct(
 LINE_ID = struct(file_name=TEXT, line_no=BIGINT)
 EXPORT_LINE = struct(LINE_ID, raw_line=TEXT)
 
+# A table may be partitioned by the date of one of its times. That column then has this name.
+DATE_OF = {"start_time": "call_date", "create_date": "arrival_date", "fecha": "fecha_llamada"}
+
 _SUMMARY_KEY = struct(
     client_id=BIGINT,
     direction=TEXT,

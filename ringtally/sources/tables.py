@@ -3,9 +3,13 @@
 Every table is read with its declared schema: no job is spent on inference, columns that the
 library does not know are ignored, and a column of the wrong type fails at the scan. The jobs take
 DataFrames, so tables from a catalog or JDBC can be passed to them instead.
+
+A table may be one file, a folder of files, or a folder of date partitions as written by
+:func:`write_by_date`. It then also has its date column, and jobs read only the dates they need.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ringtally import schemas
@@ -41,5 +45,12 @@ def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "ticket_export", schemas.EXPORT_LINE)
 
 
+def write_by_date(rows: DataFrame, time: str, path: str) -> None:
+    """Write an input table to the new folder ``path``, partitioned by the date of ``time``."""
+    day = schemas.DATE_OF[time]
+    dated = rows.withColumn(day, F.to_date(time))
+    dated.hint("rebalance", day).write.partitionBy(day).parquet(path)
+
+
 def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")

@@ -17,6 +17,7 @@ from ringtally.operators import calls
 from ringtally.operators.clients import join_accounts
 from ringtally.operators.joins import without_summary_keys
 from ringtally.operators.summary import hourly_summary
+from ringtally.operators.time_filters import since
 from ringtally.periods import AS_OF
 from ringtally.plans import loads
 from ringtally.plans.queries import IDLE_TIME, copy_of_stored_summary
@@ -65,12 +66,12 @@ def decimal_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookback_hours(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The tickets that an incremental load reads."""
     cutoff = look_back(now, hours=loads.HOURS_BACK)
-    return calls.since(read_tickets(spark, data_dir), "start_time", cutoff)
+    return since(read_tickets(spark, data_dir), "start_time", cutoff)
 
 
 def lookback_days(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The call log rows that the daily report reads."""
-    return calls.since(read_call_log(spark, data_dir), "fecha", look_back(now, days=DAYS_BACK))
+    return since(read_call_log(spark, data_dir), "fecha", look_back(now, days=DAYS_BACK))
 
 
 def lookback_cutoff(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:

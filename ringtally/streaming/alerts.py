@@ -53,7 +53,7 @@ def start_abandonment_alerts(
 ) -> StreamingQuery:
     """Keep in ``target`` the windows in which a client lost too many inbound calls.
 
-    A window is judged whenever it gets calls, not hours later when it closes. So an alert appears
+    A window is checked whenever it gets calls, not hours later when it closes. So an alert appears
     at once, and is corrected or withdrawn if later tickets change the picture.
     """
     slot = slot_number("start_time", rule.step)
@@ -70,10 +70,10 @@ def start_abandonment_alerts(
         F.col("abandoned") * 100 >= F.col("calls") * rule.min_abandoned_percent
     )
 
-    def judge(batch: DataFrame) -> None:
+    def update(batch: DataFrame) -> None:
         with staged(target.spark, batch) as changed:
-            alerts = changed.where(alerting).selectExpr("*", "abandoned / calls AS abandonment_rate")
             unchanged = join_null_safe(target.read(), changed, _KEY, "left_anti")
-            target.replace(unchanged.unionByName(alerts))
+            target.replace(unchanged.unionByName(changed.where(alerting)))
 
-    return for_each_batch(windows.drop("window"), judge, checkpoint, interval)
+    rated = windows.drop("window").selectExpr("*", "abandoned / calls AS abandonment_rate")
+    return for_each_batch(rated, update, checkpoint, interval)

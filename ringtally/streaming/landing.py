@@ -40,8 +40,8 @@ def start_ticket_landing(
 def land_new_tickets(tickets: DataFrame, target: VersionedTable) -> None:
     """Append the different tickets that ``target`` lacks.
 
-    Copies share their arrival time, so only the batch's own dates are looked at, and within them
-    Parquet statistics skip what arrived before the batch's earliest ticket.
+    Copies share their arrival time, so only the batch's own dates are read, and of those only
+    what arrived since the batch's earliest ticket enters the join.
     """
     dated = tickets.withColumn("arrival_date", F.to_date("create_date"))
     earliest = dict(dated.groupBy("arrival_date").agg(F.min("create_date")).collect())

@@ -14,8 +14,8 @@ ALLOWED_LATENESS = 2 * HOUR
 def arrived_on_time(lateness: timedelta = ALLOWED_LATENESS) -> Column:
     """Whether the ticket arrived between the start of its call and ``lateness`` after it.
 
-    Lateness is judged by the ticket's own times and not left to the watermark, so results do not
-    depend on batch boundaries, and a ticket dated in the future cannot make others late.
+    Lateness follows from the ticket's own times and is not left to the watermark, so results
+    do not depend on batch boundaries, and a ticket dated in the future cannot make others late.
     """
     start = F.col("start_time")
     return is_true(F.col("create_date").between(start, start + F.lit(lateness)))

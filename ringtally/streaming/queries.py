@@ -76,5 +76,5 @@ def _replayed(
     **options,
 ) -> DataFrame:
     job = job_at(rows.sparkSession, name, work_folder(rows.sparkSession, name), clients)
-    replay(rows, partial(job.start, **options), order_by)
+    replay(rows.select(*job.input_schema.names), partial(job.start, **options), order_by)
     return job.result.read()

@@ -19,12 +19,13 @@ def replay(
     """Deliver all ``rows``, unchanged, to the job in several batches of similar size.
 
     With ``order_by``, the batches follow that time column, nulls first; without, they are mixed.
-    The table is copied once, without a shuffle, and the copy is removed afterwards.
+    The table is copied once, without a shuffle or a sort, and the copy is removed afterwards.
     """
     spark = rows.sparkSession
     with scratch_folder(spark, "replay") as folder:
         numbered = rows.withColumn("delivery", _delivery_number(rows, order_by, deliveries))
-        numbered.write.partitionBy("delivery").parquet(folder / "pending")
+        with overridden(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(deliveries + 1)}):
+            numbered.write.partitionBy("delivery").parquet(folder / "pending")
         stream = read_inbox(spark, folder.make_folder("inbox"), rows.schema)
         # A query keeps the settings that it was started with.
         with overridden(spark, _stream_settings(spark, folder.size())):

@@ -1,6 +1,6 @@
 """When agents are busy, and when they appear to be on several calls at once."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringtally.functions.clock import HOUR, SECONDS_PER_HOUR, slot_start, to_seconds
@@ -44,8 +44,8 @@ def overlapping_talks(tickets: DataFrame) -> DataFrame:
     Repeated tickets count once. No pair is ever formed: n open talks are n(n-1)/2 pairs, so one
     sweep over the beginnings and ends gives all figures.
     """
-    talks = _talks(tickets).select("agent_id", "begin", "end", *fingerprint(TICKET.names)).distinct()
-    boundaries = span_boundaries(talks, ["agent_id"])
+    talks = _talks(tickets).select("agent_id", "begin", "end", *fingerprint(TICKET.names))
+    boundaries = span_boundaries(talks.distinct(), ["agent_id"])
     order = Ordering.of(answered_calls(tickets), ["agent_id"], "tick", _BLOCK_WIDTH)
     swept = order.with_preceding(
         order.count_copies(boundaries),

@@ -11,14 +11,15 @@
 Names are matched through shared spelling variants, never by comparing them in pairs.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringtally.functions.numeric import is_true, most_frequent
-from ringtally.functions.tickets import MISSING_LABEL, NO_AGENT, fold_case
+from ringtally.functions.tickets import MISSING_LABEL, NO_AGENT, fold_case, words
 from ringtally.operators.calls import with_labels
 from ringtally.operators.components import link_to_least, with_component
 from ringtally.operators.joins import join_null_safe
+from ringtally.operators.summary import roll_up
 from ringtally.reports.kpis import kpis_by
 from ringtally.session import cut_lineage
 
@@ -44,18 +45,19 @@ def resolve_people(tickets: DataFrame) -> DataFrame:
     ``name`` or ``similar_name``; it is ``unresolved``, with a null person, where a guess would be
     needed. Names are cut and defaulted as in the summary, so the result can be joined to it.
     """
-    is_login = is_true(~F.col("agent_id").isin(*_PLACEHOLDER_IDS))
     activity = cut_lineage(
         with_labels(tickets)
         .groupBy("agent_id", "agent_name", "client_id", F.to_date("start_time").alias("day"))
-        .agg(F.count("*").alias("tickets"))
-        .withColumns({"name_key": _name_key(), "is_login": is_login})
-        .where("is_login OR name_key IS NOT NULL")
-    )
-    aliases = activity.groupBy("agent_id", "agent_name", "name_key", "is_login").agg(
-        F.sum("tickets").alias("tickets")
+        .count()
     )
-    logins = cut_lineage(_link_logins(_personal_logins(aliases.where("is_login")), activity))
+    is_login = is_true(~F.col("agent_id").isin(*_PLACEHOLDER_IDS))
+    aliases = cut_lineage(
+        activity.groupBy("agent_id", "agent_name")
+        .agg(F.sum("count").alias("tickets"))
+        .withColumn("name_key", _name_key())
+    ).where(is_login | F.col("name_key").isNotNull())
+    logins = _link_logins(cut_lineage(_personal_logins(aliases.where(is_login))), activity)
+
     people = logins.select("agent_id", "person_id").distinct()
     by_login = aliases.join(people, "agent_id").withColumn(
         "matched_by", F.expr("if(agent_id = person_id, 'login', 'linked_login')")
@@ -75,15 +77,15 @@ def resolve_people(tickets: DataFrame) -> DataFrame:
 
 def kpis_by_person(measures: DataFrame, people: DataFrame) -> DataFrame:
     """The operating figures of each person that :func:`resolve_people` found."""
+    alias = ["agent_id", "agent_name"]
     resolved = people.where(F.col("person_id").isNotNull())
-    attributed = join_null_safe(measures, resolved, ["agent_id", "agent_name"])
+    attributed = join_null_safe(roll_up(measures, alias), resolved, alias)
     return kpis_by(attributed, ["person_id", "person_name"])
 
 
 def _name_key() -> Column:
     plain = F.translate(fold_case("agent_name"), _ACCENTED, _PLAIN)
-    words = F.array_remove(F.split(plain, r"[^\p{L}\p{N}]+"), "")
-    key = F.array_join(F.sort_array(F.array_distinct(words)), " ")
+    key = F.array_join(F.sort_array(F.array_distinct(words(plain))), " ")
     return F.when(F.trim(plain) != MISSING_LABEL.lower(), F.nullif(key, F.lit("")))
 
 
@@ -92,52 +94,57 @@ def _with_variants(names: DataFrame) -> DataFrame:
     droppable = f"if(length(name_key) >= {_MIN_LENGTH_FOR_TYPOS}, length(name_key), 0)"
     return (
         names.where("name_key IS NOT NULL")
-        .withColumn("dropped", F.explode(F.expr(f"sequence(0, {droppable})")))
-        .withColumn("variant", F.expr("if(dropped = 0, name_key, overlay(name_key, '', dropped, 1))"))
+        .selectExpr("*", f"explode(sequence(0, {droppable})) AS dropped")
+        .selectExpr("*", "if(dropped = 0, name_key, overlay(name_key, '', dropped, 1)) AS variant")
     )
 
 
 def _personal_logins(aliases: DataFrame) -> DataFrame:
     """Each personal login with its established names; a null name if it never shows one."""
-    names = aliases.where("name_key IS NOT NULL").groupBy("agent_id", "name_key").sum("tickets")
-    names = names.toDF("agent_id", "name_key", "tickets")
+    names = (
+        aliases.where("name_key IS NOT NULL")
+        .groupBy("agent_id", "name_key")
+        .agg(F.sum("tickets").alias("tickets"))
+    )
     established = (
         names.join(names.groupBy("agent_id").agg(F.sum("tickets").alias("named")), "agent_id")
         .selectExpr("agent_id", "name_key", "tickets / named AS share")
         .where(F.col("share") >= _ESTABLISHED_SHARE)
+        .withColumn("covered", F.sum("share").over(Window.partitionBy("agent_id")))
+        .where(F.col("covered") >= _PERSONAL_SHARE)
     )
-    covered = established.groupBy("agent_id").agg(F.sum("share").alias("share"))
-    nameless = aliases.join(names, "agent_id", "left_anti").select("agent_id", "name_key")
-    return cut_lineage(
-        established.join(covered.where(F.col("share") >= _PERSONAL_SHARE), "agent_id", "left_semi")
-        .drop("share")
-        .unionByName(nameless.distinct())
-    )
+    nameless = aliases.join(names, "agent_id", "left_anti")
+    login = ("agent_id", "name_key")
+    return established.select(*login).unionByName(nameless.select(*login).distinct())
 
 
 def _link_logins(logins: DataFrame, activity: DataFrame) -> DataFrame:
     """Add ``person_id`` to the personal logins."""
     clients = activity.select("agent_id", "client_id").dropna().distinct()
     lookalikes = _with_variants(logins.join(clients, "agent_id")).select(
-        "agent_id", F.struct("client_id", "variant").alias("block")
+        "agent_id", F.concat_ws(" ", "client_id", "variant").alias("block")
     )
     edges = link_to_least(lookalikes, "block", "agent_id")
-    candidates = with_component(logins, "agent_id", edges, "group")
-    working_days = (
-        activity.join(candidates.select("agent_id", "group").distinct(), "agent_id")
-        .select("group", "agent_id", "day")
-        .dropna()
-        .distinct()
-    )
-    clashes = working_days.groupBy("group", "day").count().where("count > 1").groupBy("group").count()
-    least_used = working_days.groupBy("group", "agent_id").count().groupBy("group").min("count")
-    namesakes = (
-        clashes.toDF("group", "clashes")
-        .join(least_used.toDF("group", "days"), "group")
-        .where(F.col("clashes") > F.col("days") * _HAND_OVER_SHARE)
+    candidates = with_component(logins, "agent_id", edges, "circle")
+    return cut_lineage(
+        candidates.join(_namesakes(candidates, activity), "circle", "left").selectExpr(
+            "agent_id", "name_key", "if(shared_days IS NULL, circle, agent_id) AS person_id"
+        )
     )
-    return candidates.join(namesakes, "group", "left").selectExpr(
-        "agent_id", "name_key", "if(clashes IS NULL, `group`, agent_id) AS person_id"
+
+
+def _namesakes(candidates: DataFrame, activity: DataFrame) -> DataFrame:
+    """The circles of look-alike logins that are in use on the same days too often."""
+    several = candidates.where("agent_id <> circle").select("circle")
+    members = candidates.join(several, "circle", "left_semi").select("agent_id", "circle")
+    days = activity.select("agent_id", "day").dropna().join(members, "agent_id").distinct()
+    shared = days.groupBy("circle", "day").count().where("count > 1")
+    per_login = days.groupBy("circle", "agent_id").count()
+    return (
+        shared.groupBy("circle")
+        .agg(F.count("*").alias("shared_days"))
+        .join(per_login.groupBy("circle").agg(F.min("count").alias("fewest_days")), "circle")
+        .where(F.col("shared_days") > F.col("fewest_days") * _HAND_OVER_SHARE)
     )
 
 

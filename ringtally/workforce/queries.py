@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringtally.operators.summary import call_measures, roll_up
+from ringtally.operators.summary import call_measures
 from ringtally.periods import FIRST_DAY
 from ringtally.session import work_folder
 from ringtally.sources.tables import read_tickets
@@ -58,5 +58,4 @@ def agent_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 def person_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, rates and averages per person, across all their logins and names."""
     tickets = read_tickets(spark, data_dir)
-    per_alias = roll_up(call_measures(tickets), ["agent_id", "agent_name"])
-    return identity.kpis_by_person(per_alias, identity.resolve_people(tickets))
+    return identity.kpis_by_person(call_measures(tickets), identity.resolve_people(tickets))

@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ringtally.functions.clock import DAY, SECONDS_PER_HOUR, WEEK, on_dates
+from ringtally.functions.clock import DAY, SECONDS_PER_HOUR, WEEK
 from ringtally.functions.tickets import was_answered
 from ringtally.operators.calls import inbound_calls
+from ringtally.operators.time_filters import between_dates
 from ringtally.queues.service import TARGET_WAIT_SEC
 
 TARGET_LEVEL = 0.8
@@ -30,9 +31,9 @@ def agents_needed(
     """
     talk, wrap = F.col("talk_time"), F.col("post_call_time")
     service = F.when(was_answered() & (talk >= 0) & (wrap >= 0), talk.cast("bigint") + wrap)
+    last_day = first_day + weeks * WEEK - DAY
     hours = (
-        inbound_calls(tickets)
-        .where(on_dates("start_time", first_day, first_day + weeks * WEEK - DAY))
+        between_dates(inbound_calls(tickets), "start_time", first_day, last_day)
         .groupBy(
             "client_id",
             (F.weekday("start_time") + 1).alias("weekday"),
@@ -77,11 +78,10 @@ def least_staff(load: Column, wait_in_service_times: Column, target_level: float
         one_more = state(agents, load * at.blocking / (agents + load * at.blocking))
         return F.when(level(at) >= target_level, at).otherwise(one_more)
 
+    def result(at: Column) -> Column:
+        return F.struct(at.agents.cast("int").alias("agents"), level(at).alias("service_level"))
+
     margin = _REACH * (F.sqrt(load) + 1)
     start = F.greatest(F.floor(load - margin), F.lit(0))
-    return F.aggregate(
-        F.sequence(start + 1, F.ceil(load + margin)),
-        state(start, F.lit(1.0)),
-        add_agent_unless_enough,
-        lambda at: F.struct(at.agents.cast("int").alias("agents"), level(at).alias("service_level")),
-    )
+    candidates = F.sequence(start + 1, F.ceil(load + margin))
+    return F.aggregate(candidates, state(start, F.lit(1.0)), add_agent_unless_enough, result)

@@ -28,7 +28,12 @@ SCHEMAS = {
 _DAYS = [date(2024, 2, day) for day in (4, 5, 17, 19, 29)]
 _DAYS += [date(2024, 3, day) for day in (3, 4, 6, 7, 9, 10, 10, 11, 17, 18, 18, 18, 19)]
 _HOURS = [0, 1, 2, 3, 13, 14, 14, 15, 16, 23]
-_FAR_TIMES = [datetime(1900, 1, 1, 0, 0, 0, 700000), datetime(1969, 12, 31, 23, 59, 58, 300000)]
+_FAR_TIMES = [
+    datetime(1, 1, 2),
+    datetime(1900, 1, 1, 0, 0, 0, 700000),
+    datetime(1969, 12, 31, 23, 59, 58, 300000),
+    datetime(9999, 12, 1),
+]
 _NAMES = ["Ana", "ana ", "ANA", "Íñigo", "N/A", "", None, "📞" * 255 + "a", "📞" * 255 + "b"]
 _CAMPAIGNS = ["Sales", "Sales", "sales ", ' a,"b" ', "two\r\nlines\n", "\\", NO_AGENT, "", None]
 _NUMBERS = ["5550100"] * 4 + ["555-0100", "+5550101", "05550101", "5550102", "anonymous", "", None]

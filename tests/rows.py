@@ -48,11 +48,10 @@ def missed(start: str | datetime | None, seconds: float = 10, **columns) -> dict
     return call(start, seconds, **unanswered, is_answered=0) | columns
 
 
-def change(change_id: int, ticket_id: int, ticket: dict | None, changed_at: str = "12:00") -> dict:
+def change(change_id: int, ticket_id: int, ticket: dict | None) -> dict:
     """A change that sets the ticket or, given None, deletes it."""
-    op = "U" if ticket else "D"
-    header = {"change_id": change_id, "ticket_id": ticket_id, "op": op, "changed_at": at(changed_at)}
-    return header | (ticket or {})
+    header = {"change_id": change_id, "ticket_id": ticket_id, "changed_at": at("12:00")}
+    return header | ({"op": "U", **ticket} if ticket else {"op": "D"})
 
 
 def to_arrow(rows: list[dict], schema: StructType) -> pa.Table:

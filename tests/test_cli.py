@@ -36,14 +36,21 @@ def test_the_life_of_a_summary_table(spark, tmp_path, run):
     assert json.loads(run(f"full-load {paths}"))["rows_inserted"] == 4
     assert json.loads(run(f"incremental-load {paths} --now 2024-03-05T12:30"))["rows_after"] == 5
     assert json.loads(run(f"refresh {paths} --now 2024-03-05T12:30"))["rows_after"] == 4
-    assert json.loads(run(f"backfill {paths} --first 2024-03-05 --last 2024-03-05")) == ["2024-03-05"]
+    assert len(json.loads(run(f"backfill {paths} --first 2024-03-04 --last 2024-03-05"))) == 2
     assert json.loads(run(f"repair {paths} --last-load 2024-03-05T12:00")) == {"hours_restated": 1}
     run("show-summary --target @/summary --output @/copy")
     assert spark.read.parquet(str(tmp_path / "copy")).count() == 4
 
 
+def test_loads_work_on_partitioned_inputs(run):
+    run("partition-inputs --data-dir @/data --target @/dated")
+    report = run("refresh --data-dir @/dated --target @/summary --now 2024-03-05T12:30")
+    assert json.loads(report)["rows_read"] == len(TICKETS)
+
+
 def test_the_cycle_runs_only_what_is_due(run):
-    line = "cycle --data-dir @/data --target @/s --first-run 2024-03-05T12:00 --now 2024-03-05T12:04"
+    times = "--first-run 2024-03-05T12:00 --now 2024-03-05T12:04"
+    line = f"cycle --data-dir @/data --target @/summary {times}"
     assert [len(json.loads(run(line))) for _ in range(2)] == [1, 0]
 
 

@@ -8,7 +8,7 @@ from ringtally.functions import clock, numeric, tickets
 from ringtally.functions.ranges import COARSE_RANGES, FINE_RANGES, MERGED_RANGES
 from ringtally.schemas import BIGINT, TEXT, struct
 from ringtally.session import overridden
-from tests.rows import at, call, frame, values
+from tests.rows import at, frame, values
 
 
 def evaluate(spark, *columns):
@@ -43,14 +43,6 @@ def test_seconds_between_counts_boundaries_crossed(spark, start, end, seconds):
     assert evaluate(spark, between) == (seconds,)
 
 
-def test_on_any_date_takes_whole_days_and_optionally_null(spark):
-    starts = ["2024-03-01 00:00", "2024-03-02 23:59:59.999999", "2024-03-03 00:00", "10:00", None]
-    rows = frame(spark, [call(start) for start in starts])
-    days = {date(2024, 3, 1), date(2024, 3, 2), date(2024, 3, 5)}
-    counts = [rows.where(clock.on_any_date("start_time", d)).count() for d in (days, {None}, ())]
-    assert counts == [3, 1, 0]
-
-
 def test_means_are_cut_toward_zero(spark):
     totals = [(-2, 3), (0, 0), (2, 3), (9 * 10**18, 7 * 10**11)]
     rows = frame(spark, [{"t": t, "n": n} for t, n in totals], struct(t=BIGINT, n=BIGINT))

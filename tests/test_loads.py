@@ -192,8 +192,8 @@ def test_the_first_repair_needs_the_time_of_the_last_load(spark, target):
 def test_a_migration_that_loses_rows_publishes_nothing(spark, tmp_path, monkeypatch):
     migrated = summary_table(spark, tmp_path / "new", migration.MIGRATED_SUMMARY)
     quarantine = migration.summary_quarantine(spark, tmp_path / "quarantine")
-    judge_rows = migration.judge_rows
-    monkeypatch.setattr(migration, "judge_rows", lambda rows: judge_rows(rows).where("client_id = 1"))
+    lossy = migration.classify_rows(summary_of(spark, TICKETS[:3]))
+    monkeypatch.setattr(migration, "classify_rows", lambda _: lossy)
     with pytest.raises(migration.UnaccountedRowsError):
         migration.migrate_layout(summary_of(spark, TICKETS), migrated, quarantine)
     assert (migrated.current().number, quarantine.current().number) == (0, 0)

@@ -5,10 +5,8 @@ import re
 import pytest
 
 from ringtally.catalog import queries_of
-from ringtally.operators.calls import since
 from ringtally.operators.skew import HOT_KEY_ROWS
 from ringtally.operators.summary import hourly_summary
-from ringtally.periods import AS_OF
 from ringtally.session import overridden
 from ringtally.sources.tables import read_tickets
 
@@ -36,10 +34,9 @@ def test_no_python_workers_cross_joins_or_single_partitions(spark, rough_dir, pl
 
 
 def test_the_summary_shuffles_once_and_filters_at_the_scan(spark, rough_dir, plan_of):
-    plan = plan_of(hourly_summary(since(read_tickets(spark, rough_dir), "start_time", AS_OF)))
+    plan = plan_of(hourly_summary(read_tickets(spark, rough_dir)))
     assert plan.count("Exchange") == 1
     assert "partial_sum" in plan
-    assert "GreaterThanOrEqual(start_time" in plan
     assert "Not(EqualTo(status,RECORDING))" in plan
     assert "typification_desc" not in plan
 

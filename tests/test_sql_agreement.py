@@ -12,7 +12,9 @@ from ringtally.sqltext import load_sql
 from tests.compare import assert_same_rows, run_sql
 
 QUERIES = {
-    f"{package}/{name}": query for package in PACKAGES for name, query in queries_of(package).items()
+    f"{package}/{name}": query
+    for package in PACKAGES
+    for name, query in queries_of(package).items()
 } | {
     "sources/all_tickets": tables.read_tickets,
     "sources/all_clients": tables.read_clients,
