@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ringtally.functions.numeric import at_least_zero
 from ringtally.models.evaluation import Evaluation, evaluate
 from ringtally.operators.calls import handled_calls
-from ringtally.operators.histogram import accumulate, duration_histogram, percentile
+from ringtally.operators.histogram import accumulate, count_by_value, percentile
 from ringtally.operators.joins import join_null_safe
 from ringtally.schemas import BIGINT, DOUBLE, TEXT, WALL_CLOCK, struct
 from ringtally.session import cached
@@ -34,8 +34,9 @@ class _Effect(NamedTuple):
     # Half of an observed difference is believed at this many calls.
     half_belief: int
 
-    def of(self, difference: Column, calls: Column) -> Column:
-        return (difference * calls / (calls + self.half_belief)).alias(self.name)
+    def believed(self, difference: Column) -> Column:
+        """The part of a difference in log time that the row's number of calls supports."""
+        return (difference * F.col("calls") / (F.col("calls") + self.half_belief)).alias(self.name)
 
 
 _CAMPAIGN = _Effect("campaign_effect", ("campaign_id",), 3)
@@ -67,19 +68,20 @@ class HandleTimeModel:
             table.write.parquet(folder / effect.name)
             effects[effect] = spark.read.schema(table.schema).parquet(folder / effect.name)
 
-        with cached(duration_histogram(calls, _CAMPAIGN.keys, "handle_sec")) as histograms:
-            merged = histograms.groupBy("seconds").agg(F.sum("calls").alias("calls"))
-            median = _medians(merged, ()).first().median_sec
+        with cached(count_by_value(calls, _CAMPAIGN.keys, "handle_sec")) as histograms:
+            merged = histograms.groupBy("value").agg(F.sum("calls").alias("calls"))
+            median = _medians(merged, ()).first().median
             if median is None:
                 return None
-            effect = _CAMPAIGN.of(F.log1p("median_sec") - math.log1p(median), F.col("calls"))
+            effect = _CAMPAIGN.believed(F.log1p("median") - math.log1p(median))
             medians = _medians(histograms, _CAMPAIGN.keys)
-            keep(_CAMPAIGN, medians.select(*_CAMPAIGN.keys, "median_sec", effect))
+            keep(_CAMPAIGN, medians.select(*_CAMPAIGN.keys, "median", effect))
 
-        unexplained = F.percentile_approx(F.log1p("handle_sec") - F.col("log_estimate"), 0.5, 1000)
+        percent_off = F.rint(100 * (F.log1p("handle_sec") - F.col("log_estimate"))).cast("int")
         for correction in _CORRECTIONS:
-            groups = _with_log_estimate(calls, median, effects).groupBy(*correction.keys)
-            keep(correction, groups.agg(correction.of(unexplained, F.count("*"))))
+            keys, estimated = correction.keys, _with_log_estimate(calls, median, effects)
+            medians = _medians(count_by_value(estimated, keys, percent_off), keys)
+            keep(correction, medians.select(*keys, correction.believed(F.col("median") / 100)))
         folder.create_json("model.json", {"overall_median": median})
         return cls(median, effects)
 
@@ -108,14 +110,14 @@ class HandleTimeModel:
         """The mean absolute error on these calls, against that of the campaigns' medians."""
         medians = self.effects[_CAMPAIGN]
         scored = join_null_safe(self.score(tickets), medians, _CAMPAIGN.keys, "left")
-        estimates = (F.col("predicted_sec"), F.coalesce("median_sec", F.lit(self.overall_median)))
+        estimates = (F.col("predicted_sec"), F.coalesce("median", F.lit(self.overall_median)))
         errors = (F.abs(estimate - F.col("actual_sec")) for estimate in estimates)
         return evaluate(scored, "handle time mean absolute error", *errors)
 
 
 def _medians(histogram: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     groups = accumulate(histogram, keys).groupBy(*keys)
-    return groups.agg(F.sum("calls").alias("calls"), percentile(50).alias("median_sec"))
+    return groups.agg(F.sum("calls").alias("calls"), percentile(50).alias("median"))
 
 
 def _with_log_estimate(

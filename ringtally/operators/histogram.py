@@ -1,8 +1,8 @@
-"""Exact percentiles of durations in whole seconds.
+"""Exact percentiles of whole numbers that repeat a lot, such as durations in seconds.
 
-Calls are first counted per duration. That histogram combines before the shuffle, can be added up
-to any coarser group, and is as long as the number of different durations however many calls there
-are, so windows over it stay small.
+Calls are first counted per value. That histogram combines before the shuffle, can be added up to
+any coarser group, and is as long as the number of different values however many calls there are,
+so windows over it stay small.
 """
 
 from collections.abc import Sequence
@@ -13,15 +13,14 @@ from pyspark.sql import functions as F
 from ringtally.functions.numeric import ColumnOrName, as_column
 
 
-def duration_histogram(calls: DataFrame, keys: Sequence[str], seconds: ColumnOrName) -> DataFrame:
-    """The number of ``calls`` per group and duration in ``seconds``."""
-    durations = as_column(seconds).alias("seconds")
-    return calls.groupBy(*keys, durations).agg(F.count("*").alias("calls"))
+def count_by_value(calls: DataFrame, keys: Sequence[str], value: ColumnOrName) -> DataFrame:
+    """The histogram: the number of ``calls`` per group and ``value``."""
+    return calls.groupBy(*keys, as_column(value).alias("value")).agg(F.count("*").alias("calls"))
 
 
 def accumulate(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``calls_up_to`` each duration, that one included, and ``all_calls`` of the group."""
-    group = Window.partitionBy(*keys).orderBy("seconds")
+    """Add ``calls_up_to`` each value, that one included, and ``all_calls`` of the group."""
+    group = Window.partitionBy(*keys).orderBy("value")
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return histogram.withColumns(
         {"calls_up_to": F.sum("calls").over(group), "all_calls": F.sum("calls").over(whole)}
@@ -29,11 +28,11 @@ def accumulate(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def percentile(percent: int) -> Column:
-    """Over an accumulated histogram, the least duration that ``percent`` of calls don't exceed."""
-    return F.expr(f"min(seconds) FILTER (WHERE calls_up_to * 100 >= all_calls * {percent})")
+    """Over an accumulated histogram, the least value that ``percent`` of calls do not exceed."""
+    return F.expr(f"min(value) FILTER (WHERE calls_up_to * 100 >= all_calls * {percent})")
 
 
 def mean_up_to_percentile(percent: int) -> Column:
-    """Over an accumulated histogram, the mean of the durations up to :func:`percentile`."""
+    """Over an accumulated histogram, the mean of the values up to :func:`percentile`."""
     kept = f"FILTER (WHERE (calls_up_to - calls) * 100 < all_calls * {percent})"
-    return F.expr(f"sum(double(seconds) * calls) {kept} / sum(calls) {kept}")
+    return F.expr(f"sum(double(value) * calls) {kept} / sum(calls) {kept}")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ringtally.operators.calls import handled_calls, queued_calls
 from ringtally.operators.histogram import (
     accumulate,
-    duration_histogram,
+    count_by_value,
     mean_up_to_percentile,
     percentile,
 )
@@ -18,11 +18,11 @@ def handle_time_profile(tickets: DataFrame) -> DataFrame:
     """Per client and direction: percentiles, maximum, and the mean without the top percent."""
     keys = ("client_id", "direction")
     return (
-        accumulate(duration_histogram(handled_calls(tickets), keys, "handle_sec"), keys)
+        accumulate(count_by_value(handled_calls(tickets), keys, "handle_sec"), keys)
         .groupBy(*keys)
         .agg(
             *_calls_and_percentiles(),
-            F.max("seconds").alias("max_sec"),
+            F.max("value").alias("max_sec"),
             mean_up_to_percentile(PERCENTS[-1]).alias("trimmed_mean_sec"),
         )
     )
@@ -40,8 +40,8 @@ def waiting_time_profile(tickets: DataFrame) -> DataFrame:
         WHEN grouping(campaign_id) = 1 THEN 'client'
         ELSE 'campaign' END""")
     histograms = (
-        duration_histogram(queued_calls(tickets), path, "queue_time")
-        .groupingSets([("seconds", *path[:depth]) for depth in range(3)], "seconds", *path)
+        count_by_value(queued_calls(tickets), path, "queue_time")
+        .groupingSets([("value", *path[:depth]) for depth in range(3)], "value", *path)
         .agg(level.alias("level"), F.sum("calls").alias("calls"))
     )
     keys = ("level", *path)

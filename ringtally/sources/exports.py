@@ -10,6 +10,7 @@ from pyspark.sql.types import DataType, StructField
 from ringtally.functions.clock import parse_time
 from ringtally.functions.tickets import ZERO_DATE
 from ringtally.schemas import BIGINT, INT, TEXT, TICKET, WALL_CLOCK
+from ringtally.session import cut_lineage
 
 HEADER_LINE = 1
 NULL_FIELD = "\\N"
@@ -22,11 +23,14 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     file's earlier splits, so no file passes through a single task.
     """
     split = ("file_name", "split_start")
-    lines = spark.read.text(path, lineSep="\n").selectExpr(
-        "_metadata.file_name",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS place",
-        "value AS raw_line",
+    # Splits depend on the cores at hand, so a second reading could place the lines differently.
+    lines = cut_lineage(
+        spark.read.text(path, lineSep="\n").selectExpr(
+            "_metadata.file_name",
+            "_metadata.file_block_start AS split_start",
+            "monotonically_increasing_id() AS place",
+            "value AS raw_line",
+        )
     )
     up_to_split = Window.partitionBy("file_name").orderBy("split_start")
     offsets = (

@@ -167,6 +167,7 @@ class VersionedTable:
         unknown = set(rows.columns) - set(self.schema.names) - set(totals)
         if unknown:
             raise ValueError(f"the table has no columns {sorted(unknown)}")
+        # Starting from the table's own session also gives a stream's batch adaptive execution.
         padded = self._no_rows().unionByName(rows, allowMissingColumns=True)
         write = f"write=w{uuid.uuid4().hex}"
         observed = Observation()
@@ -178,12 +179,10 @@ class VersionedTable:
             .write.options(**self._write_options)
             .save(self._data / write, self._file_format, partitionBy=self._partition_by)
         )
-        figures = observed.get
-        row_count = figures.get("_rows", 0)
+        figures = {name: value or 0 for name, value in observed.get.items()}
+        row_count = figures.pop("_rows")
         folders = self._data.names(f"{write}/*=*") if self._partition_by else [write]
-        return Written(
-            folders if row_count else [], row_count, {n: figures.get(n) or 0 for n in totals}
-        )
+        return Written(folders if row_count else [], row_count, figures)
 
     def _version(self, number: int) -> Version:
         return Version(**self._versions.read_json(_version_file(number))) if number else Version()

@@ -31,6 +31,7 @@ ORDERED = [
     "ingest/ticket_status_dwell",
     "queues/peak_concurrent_calls",
     "queues/queue_depth_abandonment",
+    "workforce/agent_hourly_occupancy",
     "workforce/agent_overlapping_calls",
 ]
 
