@@ -5,8 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ringtally.functions.aggregates import sum_where
 from ringtally.functions.clock import DAY, from_micros, micros_in
-from ringtally.functions.numeric import is_true, sum_where
+from ringtally.functions.numeric import is_true
 from ringtally.functions.tickets import answered_by
 from ringtally.operators.calls import CUSTOMER, caller_history, finished_calls
 from ringtally.operators.ordered import Fold, Ordering

@@ -5,8 +5,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ringtally.functions.aggregates import sum_where
 from ringtally.functions.clock import DAY, WEEK, from_micros, micros_in
-from ringtally.functions.numeric import sum_where
 from ringtally.functions.tickets import INBOUND, OUTBOUND, answered_by, outcome_code, was_answered
 from ringtally.operators.calls import (
     CUSTOMER,

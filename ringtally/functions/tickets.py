@@ -1,12 +1,11 @@
 """The business definitions that read a single ticket."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ringtally.functions.clock import seconds_between
 from ringtally.functions.numeric import ColumnOrName, is_true
+from ringtally.functions.text import upper_case
 
 # What the phone platforms write for "no agent", "never answered" and "call still in progress".
 NO_AGENT = "\\N"
@@ -62,29 +61,4 @@ def caller_digits() -> Column:
 
 def outcome_code() -> Column:
     """The outcome that the agent chose, trimmed and in upper case; null if there is none."""
-    return F.nullif(F.upper(_locale_free(F.trim("typification_code"))).cast("string"), F.lit(""))
-
-
-def fingerprint(columns: Sequence[str]) -> list[Column]:
-    """128 bits, in two columns, that tell rows apart without shuffling their long texts.
-
-    Among a trillion different rows, the chance that any two share them is about 1 in 10^15.
-    """
-    # The hash skips nulls, so where they are is hashed as well.
-    values = ", ".join(f"{name}, {name} IS NULL" for name in columns)
-    return [F.expr(f"xxhash64({half}, {values}) AS fingerprint_{half}") for half in (1, 2)]
-
-
-def fold_case(text: ColumnOrName) -> Column:
-    """Text as a case-insensitive database compares it: lower case, no trailing spaces."""
-    return F.lower(_locale_free(F.rtrim(text))).cast("string")
-
-
-def words(text: Column) -> Column:
-    """The runs of letters and digits in the whole text."""
-    return F.array_remove(F.split(text, r"[^\p{L}\p{N}]+"), "")
-
-
-def _locale_free(text: Column) -> Column:
-    """Under this collation, case mappings follow Unicode rather than the JVM's locale."""
-    return F.collate(text, "UNICODE")
+    return F.nullif(upper_case(F.trim("typification_code")), F.lit(""))

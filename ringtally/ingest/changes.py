@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringtally.functions.tickets import DELETE_OP
-from ringtally.plans.restate import Hours
+from ringtally.operators.hours import Hours
 from ringtally.schemas import DATE, TICKET, TICKET_CHANGE, struct
 from ringtally.session import cached
 from ringtally.sources.versioned import Revision, VersionedTable

@@ -7,8 +7,9 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringtally.functions.numeric import most_frequent, sum_where
-from ringtally.functions.tickets import fold_case, outcome_code, words
+from ringtally.functions.aggregates import most_frequent, sum_where
+from ringtally.functions.text import fold_case, words
+from ringtally.functions.tickets import outcome_code
 from ringtally.models.evaluation import Evaluation, evaluate
 from ringtally.operators.calls import finished_calls
 from ringtally.schemas import BIGINT, TEXT, struct

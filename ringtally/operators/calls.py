@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ringtally.functions.clock import HOUR, floor_time, moment, to_micros
 from ringtally.functions.tickets import (
-    IN_PROGRESS,
     INBOUND,
+    IN_PROGRESS,
     OUTBOUND,
     caller_digits,
     handle_time,

@@ -59,7 +59,8 @@ class Ordering:
         if self.is_hot is None:
             return singles
         merged = rows.where(self.is_hot).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-        # Every reader of the result now needs the count, so all of them share this one shuffle.
+        # This filter drops nothing. It keeps the count from being pruned in just one of the two
+        # branches that read these rows, which would make Spark scan and shuffle them twice.
         return singles.where(~self.is_hot).unionByName(merged.where("copies > 0"))
 
     def restore_copies(self, rows: DataFrame) -> DataFrame:

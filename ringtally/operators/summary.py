@@ -19,12 +19,12 @@ from ringtally.functions.numeric import (
     six_decimal_mean,
 )
 from ringtally.functions.ranges import ALL_RANGES
+from ringtally.functions.text import fold_case
 from ringtally.functions.tickets import (
     IN_PROGRESS,
     NO_AGENT,
     ZERO_DATE,
     after_call_work,
-    fold_case,
     handle_time,
     was_answered,
 )

@@ -1,15 +1,15 @@
 """Recomputing parts of the stored summary: a range of dates, or the hours that tickets touched."""
 
 import logging
-from dataclasses import dataclass
 from datetime import date, datetime
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringtally.functions.clock import dates_between
 from ringtally.operators.calls import with_date_hour
+from ringtally.operators.hours import Hours
 from ringtally.operators.summary import hourly_summary
 from ringtally.operators.time_filters import on_dates, since
 from ringtally.sources.versioned import Revision, VersionedTable
@@ -19,44 +19,13 @@ log = logging.getLogger(__name__)
 _ARRIVALS_UP_TO = "arrivals_processed_up_to"
 
 
-@dataclass(frozen=True)
-class Hours:
-    """A set of clock hours as (date, hour); (None, None) holds the calls without a start time.
-
-    Its size follows the calendar, 24 per date at most, and not the number of tickets.
-    """
-
-    members: frozenset[tuple[date, int] | tuple[None, None]]
-
-    @classmethod
-    def of(cls, tickets: DataFrame) -> "Hours":
-        """The hours in which these tickets start."""
-        distinct = with_date_hour(tickets).select("call_date", "call_hour").distinct()
-        return cls(frozenset(tuple(row) for row in distinct.collect()))
-
-    @property
-    def dates(self) -> set[date | None]:
-        """The dates that the hours fall on."""
-        return {day for day, _ in self.members}
-
-    def contain_row(self) -> Column:
-        """Whether a row's ``call_date`` and ``call_hour`` are one of the hours. Never null."""
-        numbers = sorted((day - date.min).days * 24 + hour for day, hour in self.members if day)
-        number = f"datediff(call_date, DATE '{date.min}') * 24 + call_hour"
-        listed = f"{number} IN ({', '.join(map(str, numbers))})" if numbers else "false"
-        undated = (None, None) in self.members
-        return F.expr(f"if(call_date IS NULL, {undated}, coalesce({listed}, false))")
-
-
 def restate_hours(
     revision: Revision, tickets: DataFrame, clients: DataFrame | None, hours: Hours
 ) -> None:
     """Replace all summary rows of ``hours`` by those that ``tickets`` now give for them."""
     if not hours.members:
         return
-    on_those_dates = on_dates(tickets, "start_time", hours.dates)
-    in_those_hours = with_date_hour(on_those_dates).where(hours.contain_row())
-    fresh = hourly_summary(in_those_hours, clients, revision.schema)
+    fresh = hourly_summary(hours.select(tickets), clients, revision.schema)
     untouched = revision.drop(hours.dates).where(~hours.contain_row())
     revision.add(untouched.unionByName(fresh))
 

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ringtally.functions.aggregates import sum_where
 from ringtally.functions.clock import parse_time
-from ringtally.functions.numeric import sum_where
-from ringtally.functions.tickets import LABEL_LENGTH, NO_AGENT, ZERO_DATE, fingerprint
+from ringtally.functions.text import fingerprint
+from ringtally.functions.tickets import LABEL_LENGTH, NO_AGENT, ZERO_DATE
 from ringtally.operators.calls import finished_calls
 from ringtally.schemas import LABELS, TICKET
 

@@ -7,8 +7,8 @@ and a running total over those boundaries gives the number at any moment.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ringtally.functions.aggregates import sum_where
 from ringtally.functions.clock import DAY, SECOND, from_micros, micros_in, to_micros
-from ringtally.functions.numeric import sum_where
 from ringtally.functions.tickets import was_answered
 from ringtally.operators.calls import finished_calls, queued_calls
 from ringtally.operators.ordered import Ordering

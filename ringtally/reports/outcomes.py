@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ringtally.functions.numeric import most_frequent
+from ringtally.functions.aggregates import most_frequent
 from ringtally.functions.tickets import outcome_code
 from ringtally.operators.calls import answered_calls
 

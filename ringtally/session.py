@@ -18,6 +18,13 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every column expression dominates planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Refreshes and micro-batches repeat more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+# On one machine, small tasks are cheap and listing a folder is cheaper than starting a job.
+_LOCAL_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
 }
 
 
@@ -25,7 +32,8 @@ def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
     """A session with the recommended settings. Without ``master``, ``spark-submit`` decides."""
-    builder = SparkSession.builder.appName("ringtally").config(map=_SETTINGS | (settings or {}))
+    chosen = _SETTINGS | (_LOCAL_SETTINGS if _is_local(master) else {}) | (settings or {})
+    builder = SparkSession.builder.appName("ringtally").config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -53,8 +61,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        is_local = context.master == "local" or context.master.startswith("local[")
-        if not configured and not is_local:
+        if not configured and not _is_local(context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="ringtally-"))
     return context.getCheckpointDir()
@@ -98,3 +105,7 @@ def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     with scratch_folder(spark, "staged") as folder:
         rows.write.parquet(folder / "rows")
         yield spark.read.schema(rows.schema).parquet(folder / "rows")
+
+
+def _is_local(master: str | None) -> bool:
+    return (master or "").partition("[")[0] == "local"

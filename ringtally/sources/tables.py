@@ -2,7 +2,7 @@
 
 Every table is read with its declared schema: no job is spent on inference, columns that the
 library does not know are ignored, and a column of the wrong type fails at the scan. The jobs take
-DataFrames, so tables from a catalog or JDBC can be passed to them instead.
+DataFrames, so a table from a catalog or JDBC can be passed instead, through :func:`conform`.
 
 A table may be one file, a folder of files, or a folder of date partitions as written by
 :func:`write_by_date`. It then also has its date column, and jobs read only the dates they need.
@@ -45,6 +45,21 @@ def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "ticket_export", schemas.EXPORT_LINE)
 
 
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """A table from any other source in one of the declared schemas, plus its date column if any.
+
+    Times that arrive as text become null where they are not real times, like the all-zero date.
+    """
+    typed = [
+        F.col(field.name).try_cast(field.dataType)
+        if field.dataType == schemas.WALL_CLOCK
+        else F.col(field.name).cast(field.dataType)
+        for field in schema
+    ]
+    dates = [day for time, day in schemas.DATE_OF.items() if time in schema.names]
+    return rows.select(*typed, *(day for day in dates if day in rows.columns))
+
+
 def write_by_date(rows: DataFrame, time: str, path: str) -> None:
     """Write an input table to the new folder ``path``, partitioned by the date of ``time``."""
     day = schemas.DATE_OF[time]

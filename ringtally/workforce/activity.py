@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ringtally.functions.aggregates import sum_where
 from ringtally.functions.clock import HOUR, SECONDS_PER_HOUR, slot_start, to_seconds
-from ringtally.functions.numeric import at_least_zero, sum_where, whole_quotient
-from ringtally.functions.tickets import fingerprint
+from ringtally.functions.numeric import at_least_zero, whole_quotient
+from ringtally.functions.text import fingerprint
 from ringtally.operators.calls import answered_calls
 from ringtally.operators.ordered import Fold, Ordering
 from ringtally.operators.spans import open_spans, span_boundaries, split_spans

@@ -14,8 +14,10 @@ Names are matched through shared spelling variants, never by comparing them in p
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ringtally.functions.numeric import is_true, most_frequent
-from ringtally.functions.tickets import MISSING_LABEL, NO_AGENT, fold_case, words
+from ringtally.functions.aggregates import most_frequent
+from ringtally.functions.numeric import is_true
+from ringtally.functions.text import fold_case, words
+from ringtally.functions.tickets import MISSING_LABEL, NO_AGENT
 from ringtally.operators.calls import with_labels
 from ringtally.operators.components import link_to_least, with_component
 from ringtally.operators.joins import join_null_safe

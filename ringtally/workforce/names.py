@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ringtally.functions.numeric import most_frequent
+from ringtally.functions.aggregates import most_frequent
 from ringtally.functions.tickets import has_agent
 from ringtally.schemas import BIGINT, DATE, INT, TEXT, struct
 from ringtally.sources.versioned import VersionedTable

@@ -17,7 +17,6 @@ def spark(tmp_path_factory):
         {
             "spark.driver.memory": "8g",
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -1,3 +1,4 @@
+import math
 from collections import defaultdict
 from datetime import date
 
@@ -66,7 +67,7 @@ def test_caller_estimates_are_close_to_the_true_numbers(spark, request, folder):
     for row in estimates:
         days = callers[row.client_id]
         assert row.calls == len(days[row.call_date])
-        for name, span in (("callers_day", 1), ("callers_7d", 7), ("callers_to_date", 10**6)):
+        for name, span in (("callers_day", 1), ("callers_7d", 7), ("callers_to_date", math.inf)):
             true = {c for day in days if 0 <= (row.call_date - day).days < span for c in days[day]}
             assert row[name] == pytest.approx(len(true), rel=0.03, abs=1)
 

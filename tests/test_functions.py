@@ -4,7 +4,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ringtally.functions import clock, numeric, tickets
+from ringtally.functions import clock, numeric, text
 from ringtally.functions.ranges import COARSE_RANGES, FINE_RANGES, MERGED_RANGES
 from ringtally.schemas import BIGINT, TEXT, struct
 from ringtally.session import overridden
@@ -58,14 +58,14 @@ def test_means_are_cut_toward_zero(spark):
 
 
 def test_fold_case_keeps_accents_leading_spaces_and_tabs(spark):
-    folded = (tickets.fold_case(F.lit(text)) for text in (" ÍÑIGO  ", "A\t", "\\N"))
+    folded = (text.fold_case(F.lit(name)) for name in (" ÍÑIGO  ", "A\t", "\\N"))
     assert evaluate(spark, *folded) == (" íñigo", "a\t", "\\n")
 
 
 def test_fingerprint_tells_apart_nulls_in_different_places(spark):
     pairs = [("x", None), (None, "x"), ("x", ""), ("", "x"), ("x", None)]
     rows = frame(spark, [{"a": a, "b": b} for a, b in pairs], struct(a=TEXT, b=TEXT))
-    assert rows.select(*tickets.fingerprint(["a", "b"])).distinct().count() == 4
+    assert rows.select(*text.fingerprint(["a", "b"])).distinct().count() == 4
 
 
 def test_merged_ranges_are_made_of_fine_ones():

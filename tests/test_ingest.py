@@ -4,9 +4,10 @@ import pytest
 
 from ringtally.ingest.changes import live_tickets, merge_changes, ticket_state_table
 from ringtally.ingest.exports import ExportTables, load_export_lines
-from ringtally.schemas import EXPORT_LINE, TICKET, TICKET_CHANGE
+from ringtally.schemas import CALL_LOG, EXPORT_LINE, TICKET, TICKET_CHANGE
 from ringtally.session import overridden
 from ringtally.sources.exports import parse_lines, read_export_files
+from ringtally.sources.tables import conform
 from tests.faults import SimulatedStop, stopped_at_record
 from tests.rows import at, call, change, frame, values
 
@@ -48,6 +49,15 @@ def test_markers_become_null_except_where_they_carry_meaning(spark):
     }
 
 
+def test_a_table_of_text_conforms_to_the_declared_schema(spark):
+    as_text = spark.sql("""
+        VALUES ('2024-03-10 02:30:00', 'perdida', '7', 1), ('0000-00-00 00:00:00', '', NULL, 2)
+        AS log(fecha, estado, duracion_segundos, unknown_column)""")
+    typed = conform(as_text, CALL_LOG)
+    assert typed.dtypes == frame(spark, [], CALL_LOG).dtypes
+    assert typed.collect() == [(at("2024-03-10 02:30"), "perdida", 7), (None, "", None)]
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     files = {"a.tsv": [f"líne {n}" * (n % 3) for n in range(400)], "b.tsv": ["only\rone"]}
     for name, lines in files.items():
