@@ -3,34 +3,34 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringtally.operators.calls import finished_calls, with_known_caller
+from ringtally.operators.calls import CUSTOMER, finished_calls, with_known_caller
 from ringtally.operators.skew import spread
+from ringtally.session import cut_lineage
 
 
 def audience_overlap(tickets: DataFrame, tile_size: int = 128) -> DataFrame:
     """For each two campaigns of a client that share a customer: both sizes, overlap and Jaccard.
 
-    Customers are never paired, nor are campaigns paired per customer. Customers in a single
-    campaign drop out, and all those in the same set of campaigns become one weighted row. A set of
-    k campaigns yields k(k-1)/2 rows of the result, so no set is longer than about the square root
-    of the result. Long sets, such as a switchboard's, are cut into tiles that spread over tasks.
+    Customers are never paired, nor are campaigns paired per customer. All customers in the same
+    set of campaigns become one weighted row. A set of k campaigns accounts for k(k-1)/2 rows of the
+    result, so none is longer than about the square root of the result. Long sets, such as a
+    switchboard's, are cut into tiles that spread over the tasks.
     """
-    members = (
+    campaign_sets = cut_lineage(
         with_known_caller(finished_calls(tickets))
-        .select("client_id", "campaign_id", "caller")
         .dropna(subset=["client_id", "campaign_id"])
-        .distinct()
-    )
-    campaign_sets = (
-        members.groupBy("client_id", "caller")
-        .agg(F.sort_array(F.collect_list("campaign_id")).alias("campaigns"))
-        .where(F.size("campaigns") > 1)
+        .groupBy(*CUSTOMER)
+        .agg(F.sort_array(F.collect_set("campaign_id")).alias("campaigns"))
         .groupBy("client_id", "campaigns")
         .agg(F.count("*").alias("callers"))
     )
-    sizes = members.groupBy("client_id", "campaign_id").count()
+    sizes = (
+        campaign_sets.withColumn("campaign_id", F.explode("campaigns"))
+        .groupBy("client_id", "campaign_id")
+        .agg(F.sum("callers"))
+    )
     return (
-        _shared_callers(campaign_sets, tile_size)
+        _shared_callers(campaign_sets.where(F.size("campaigns") > 1), tile_size)
         .join(sizes.toDF("client_id", "campaign_a", "callers_a"), ["client_id", "campaign_a"])
         .join(sizes.toDF("client_id", "campaign_b", "callers_b"), ["client_id", "campaign_b"])
         .select("client_id", "campaign_a", "campaign_b", "callers_a", "callers_b", "shared_callers")

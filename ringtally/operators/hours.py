@@ -33,7 +33,8 @@ class Hours:
     def contain_row(self) -> Column:
         """Whether a row's ``call_date`` and ``call_hour`` are one of the hours. Never null."""
         numbers = sorted((day - date.min).days * 24 + hour for day, hour in self.members if day)
-        number = f"datediff(call_date, DATE '{date.min}') * 24 + call_hour"
+        # A list of ints would compile to a switch that is too large for the JIT; bigints to a set.
+        number = f"datediff(call_date, DATE '{date.min}') * 24L + call_hour"
         listed = f"{number} IN ({', '.join(map(str, numbers))})" if numbers else "false"
         undated = (None, None) in self.members
         return F.expr(f"if(call_date IS NULL, {undated}, coalesce({listed}, false))")

@@ -41,15 +41,15 @@ def classify_rows(stored: DataFrame) -> DataFrame:
     (another row has the same key), otherwise ``ok``.
     """
     rows = to_coarse_layout(stored).groupBy(*COARSE_SUMMARY.names).agg(F.count("*").alias("copies"))
-    # A count and a join instead of a window, because one key can have piled up without limit.
-    contested = rows.groupBy(*SUMMARY_KEY).count().where("count > 1")
+    # A sum and a join instead of a window, because one key can have piled up without limit.
+    piled_up = rows.groupBy(*SUMMARY_KEY).agg(F.sum("copies").alias("of_key")).where("of_key > 1")
     abandoned = " + ".join(each.column for each in COARSE_RANGES)
     verdict = f"""CASE
         WHEN (total_answered + total_unanswered = total_calls) IS NOT TRUE THEN 'bad_totals'
         WHEN ({abandoned} <= total_unanswered) IS NOT TRUE THEN 'bad_ranges'
-        WHEN count IS NOT NULL THEN 'conflict'
+        WHEN of_key > copies THEN 'conflict'
         ELSE '{TRUSTED}' END AS verdict"""
-    return join_null_safe(rows, contested, SUMMARY_KEY, "left").selectExpr(
+    return join_null_safe(rows, piled_up, SUMMARY_KEY, "left").selectExpr(
         *MIGRATED_SUMMARY.names, verdict
     )
 
