@@ -9,6 +9,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from ringtally import schemas
+from ringtally.callers import reach
 from ringtally.functions.clock import SECOND
 from ringtally.ingest.changes import merge_changes, ticket_state_table
 from ringtally.ingest.exports import ExportTables, load_export_lines
@@ -45,7 +46,8 @@ def full_load(
 ) -> LoadReport:
     """Rebuild the hourly summary from all tickets."""
     filled = schemas.ADDITIVE_SUMMARY if layout == "additive" else schemas.FINE_SUMMARY
-    return loads.full_load(*_load_inputs(spark, data_dir, target, layout), filled)
+    inputs = _load_inputs(spark, data_dir, target, layout)
+    return _logged(spark, target, loads.full_load(*inputs, filled, _stamped("full")))
 
 
 def refresh(
@@ -57,7 +59,9 @@ def refresh(
     layout: Layout = "stored",
 ) -> LoadReport:
     """Replace the most recent whole hours of the summary."""
-    return loads.window_refresh(*_load_inputs(spark, data_dir, target, layout), now, hours_back)
+    inputs = _load_inputs(spark, data_dir, target, layout)
+    report = loads.window_refresh(*inputs, now, hours_back, _stamped("window"))
+    return _logged(spark, target, report)
 
 
 def incremental_load(
@@ -68,7 +72,9 @@ def incremental_load(
     hours_back: int = loads.HOURS_BACK,
 ) -> LoadReport:
     """Merge the most recent calls into the summary by delete and insert."""
-    return loads.incremental_load(*_load_inputs(spark, data_dir, target), now, hours_back)
+    inputs = _load_inputs(spark, data_dir, target)
+    report = loads.incremental_load(*inputs, now, hours_back, _stamped("incremental"))
+    return _logged(spark, target, report)
 
 
 def cycle(
@@ -79,7 +85,7 @@ def cycle(
     now: datetime | None = None,
 ) -> list[LoadReport]:
     """Run the first full load and every five-minute refresh that is due."""
-    run_log = RunLog(spark, f"{target}/runs")
+    run_log = _run_log(spark, target)
     return run_due_loads(*_load_inputs(spark, data_dir, target), run_log, first_run, now)
 
 
@@ -129,6 +135,11 @@ def show_summary(spark: SparkSession, target: str, layout: Layout = "stored") ->
     return loads.summary_table(spark, target, _LAYOUTS[layout]).read()
 
 
+def show_runs(spark: SparkSession, target: str) -> DataFrame:
+    """Show what each load of a summary table read, deleted and inserted, newest first."""
+    return _run_log(spark, target).read().orderBy("run_name", ascending=False)
+
+
 def daily_report(
     spark: SparkSession, data_dir: str, now: datetime | None = None, days_back: int = DAYS_BACK
 ) -> DataFrame:
@@ -166,6 +177,19 @@ def export(spark: SparkSession, data_dir: str, target: str) -> list[str]:
     return extract.paths()
 
 
+def sketch_callers(spark: SparkSession, data_dir: str, target: str, first: date = date.min) -> dict:
+    """Store or renew the daily caller sketches of the dates from the first on."""
+    sketches = reach.sketch_table(spark, target)
+    tickets = since(tables.read_tickets(spark, data_dir), "start_time", first)
+    reach.store_daily_sketches(tickets, sketches)
+    return _row_counts(sketches=sketches)
+
+
+def count_callers(spark: SparkSession, sketches: str, first: date, last: date) -> DataFrame:
+    """Estimate each client's different callers over a span of days from stored sketches."""
+    return reach.reach_between(reach.sketch_table(spark, sketches).read(), first, last)
+
+
 def stream(
     spark: SparkSession,
     job: JobName,
@@ -217,11 +241,14 @@ COMMANDS = (
     adopt_summary,
     migrate_summary,
     show_summary,
+    show_runs,
     daily_report,
     partition_inputs,
     load_exports,
     merge_feed,
     export,
+    sketch_callers,
+    count_callers,
     stream,
     train,
     score,
@@ -237,5 +264,18 @@ def _load_inputs(
     return tables.read_tickets(spark, data_dir), clients, table
 
 
+def _run_log(spark: SparkSession, target: str) -> RunLog:
+    return RunLog(spark, f"{target}/runs")
+
+
+def _stamped(kind: str) -> str:
+    return f"{datetime.now():%Y%m%dT%H%M%S.%f}-{kind}"
+
+
+def _logged(spark: SparkSession, target: str, report: LoadReport) -> LoadReport:
+    _run_log(spark, target).record(report)
+    return report
+
+
 def _row_counts(**written: VersionedTable) -> dict[str, int]:
     return {name: table.current().row_count for name, table in written.items()}

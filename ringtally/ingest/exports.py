@@ -54,7 +54,7 @@ def load_export_lines(lines: DataFrame, tables: ExportTables) -> None:
     """
     with cached(lines.select("file_name").distinct()) as files:
         in_reach = _name_range(files)
-        known = tables.loaded_lines().where(in_reach)
+        known = tables.loaded_lines().where(in_reach).join(files, "file_name", "left_semi")
         new_lines = (
             lines.where(F.col("line_no") != HEADER_LINE)
             .distinct()

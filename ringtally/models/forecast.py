@@ -67,30 +67,27 @@ def _inbound_per_hour(tickets: DataFrame, first: date, last: date) -> DataFrame:
 
 def _with_estimates(grid: DataFrame, other_weeks: Column) -> DataFrame:
     """Add to every hour the three estimates that the other weeks give for it."""
-    slot = ["week", "weekday", "hour"]
-    parts = (week_start("hour_start"), F.weekday("hour_start"), F.hour("hour_start"))
-    hours = grid.withColumns(dict(zip(slot, parts, strict=True)))
-    centre = hours.groupBy(*slot).agg(F.sum("calls").alias("calls"))
-    weekly_calls = _in_other_weeks("client_id") / other_weeks
-    return hours.join(centre.select(*slot, _share_of_week().alias("share")), slot).withColumns(
+    weekday, hour = F.weekday("hour_start"), F.hour("hour_start")
+    history = {"all_calls": (), "weekday_calls": (weekday,), "hour_calls": (hour,)}
+    hours = grid.withColumns(
         {
-            "baseline_calls": _in_other_weeks("client_id", "weekday", "hour") / other_weeks,
-            "client_pattern": weekly_calls * _share_of_week("client_id"),
-            "centre_pattern": weekly_calls * F.col("share"),
+            "baseline_calls": _in_other_weeks(weekday, hour) / other_weeks,
+            **{name: _in_other_weeks(*same) for name, same in history.items()},
         }
     )
+    share = F.expr("zeroifnull(try_divide(double(weekday_calls) * hour_calls, pow(all_calls, 2)))")
+    centre = hours.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in history))
+    weekly_calls = F.col("all_calls") / other_weeks
+    return hours.join(centre.select("hour_start", share.alias("centre")), "hour_start").withColumns(
+        {"client_pattern": weekly_calls * share, "centre_pattern": weekly_calls * F.col("centre")}
+    )
 
 
-def _in_other_weeks(*keys: str) -> Column:
-    """The group's calls outside the row's own week. A group is at most the hours of the span."""
-    calls = F.sum("calls")
-    return calls.over(Window.partitionBy(*keys)) - calls.over(Window.partitionBy(*keys, "week"))
-
-
-def _share_of_week(*keys: str) -> Column:
-    total = _in_other_weeks(*keys)
-    weekday, hour = (F.try_divide(_in_other_weeks(*keys, by), total) for by in ("weekday", "hour"))
-    return F.zeroifnull(weekday * hour)
+def _in_other_weeks(*same: Column) -> Column:
+    """The client's calls outside the row's own week, in hours that match it in ``same``."""
+    alike = Window.partitionBy("client_id", *same)
+    own_week = Window.partitionBy("client_id", *same, week_start("hour_start"))
+    return F.sum("calls").over(alike) - F.sum("calls").over(own_week)
 
 
 def _best_blend(past: DataFrame) -> Column:

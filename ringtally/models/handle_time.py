@@ -55,7 +55,7 @@ class HandleTimeModel:
     calls and one saved table, and a key that training never saw has no effect.
     """
 
-    overall_median: int
+    overall_median: float
     effects: dict[_Effect, DataFrame]
 
     @classmethod
@@ -70,7 +70,7 @@ class HandleTimeModel:
 
         with cached(count_by_value(calls, _CAMPAIGN.keys, "handle_sec")) as histograms:
             merged = histograms.groupBy("value").agg(F.sum("calls").alias("calls"))
-            median = _medians(merged, ()).first().median
+            median = merged.agg(F.percentile("value", 0.5, F.col("calls"))).first()[0]
             if median is None:
                 return None
             effect = _CAMPAIGN.believed(F.log1p("median") - math.log1p(median))
@@ -121,7 +121,7 @@ def _medians(histogram: DataFrame, keys: tuple[str, ...]) -> DataFrame:
 
 
 def _with_log_estimate(
-    calls: DataFrame, median: int, effects: dict[_Effect, DataFrame]
+    calls: DataFrame, median: float, effects: dict[_Effect, DataFrame]
 ) -> DataFrame:
     rows, estimate = calls.withColumn("call_hour", F.hour("start_time")), F.lit(math.log1p(median))
     for effect, table in effects.items():

@@ -1,7 +1,7 @@
 """The models, run on a data folder.
 
-They learn from the calls before ``holdout_start`` and are evaluated on the later ones. Each model
-and its ``evaluation.json`` are kept in the shared work folder, whose path is logged.
+Those that predict learn from the calls before ``holdout_start`` and are evaluated on the later
+ones. Saved models and each ``evaluation.json`` are kept in a work folder, whose path is logged.
 """
 
 import logging
@@ -66,8 +66,11 @@ def best_time_to_call(
     spark: SparkSession, data_dir: str, holdout_start: date = HOLDOUT_START
 ) -> DataFrame:
     """The learned chance of an answer for each outbound campaign and hour of the day."""
-    training = before(read_tickets(spark, data_dir), "start_time", holdout_start)
-    return contact.learn_contact_chances(training).drop("all_hours_chance")
+    tickets = read_tickets(spark, data_dir)
+    chances = contact.learn_contact_chances(before(tickets, "start_time", holdout_start))
+    held_out = since(tickets, "start_time", holdout_start)
+    _keep(spark, work_folder(spark, "contact"), contact.evaluate_contact_chances(chances, held_out))
+    return chances.drop("all_hours_chance")
 
 
 def agent_handle_time_effects(spark: SparkSession, data_dir: str) -> DataFrame:

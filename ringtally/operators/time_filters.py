@@ -38,5 +38,10 @@ def on_dates(rows: DataFrame, time: str, dates: Collection[date | None]) -> Data
     return rows.where(f"{listed} OR {day} IS NULL" if None in dates else listed)
 
 
+def dates_in(rows: DataFrame, time: str) -> set[date | None]:
+    """The different dates that ``time`` falls on: one value per partition of a table by date."""
+    return {day for (day,) in rows.selectExpr(f"to_date({time})").distinct().collect()}
+
+
 def _date_of(rows: DataFrame, time: str) -> str:
     return DATE_OF[time] if DATE_OF.get(time) in rows.columns else f"to_date({time})"

@@ -11,8 +11,9 @@ from ringtally.functions.clock import MINUTE, slot_number, slot_start
 from ringtally.functions.tickets import was_answered
 from ringtally.operators.calls import inbound_calls
 from ringtally.operators.joins import join_null_safe
+from ringtally.operators.time_filters import dates_in
 from ringtally.plans.cycle import REFRESH_INTERVAL
-from ringtally.schemas import BIGINT, DOUBLE, WALL_CLOCK, struct
+from ringtally.schemas import BIGINT, DATE, DOUBLE, WALL_CLOCK, struct
 from ringtally.session import staged
 from ringtally.sources.versioned import VersionedTable
 from ringtally.streaming.lateness import ALLOWED_LATENESS, arrived_on_time, group_while_open
@@ -24,6 +25,7 @@ ALERT = struct(
     calls=BIGINT,
     abandoned=BIGINT,
     abandonment_rate=DOUBLE,
+    window_date=DATE,
 )
 _KEY = ("client_id", "window_start")
 
@@ -39,8 +41,8 @@ class AlertRule:
 
 
 def alert_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The table of alerts. It grows with clients and time, not with the number of calls."""
-    return VersionedTable(spark, path, ALERT)
+    """The table of alerts, partitioned by the date on which their window begins."""
+    return VersionedTable(spark, path, ALERT, partition_by="window_date")
 
 
 def start_abandonment_alerts(
@@ -71,9 +73,12 @@ def start_abandonment_alerts(
     )
 
     def update(batch: DataFrame) -> None:
-        with staged(target.spark, batch) as changed:
-            unchanged = join_null_safe(target.read(), changed, _KEY, "left_anti")
-            target.replace(unchanged.unionByName(changed.where(alerting)))
+        with staged(target.spark, batch) as changed, target.revise() as revision:
+            stored = revision.drop(dates_in(changed, "window_start"))
+            unchanged = join_null_safe(stored, changed, _KEY, "left_anti")
+            revision.add(unchanged.unionByName(changed.where(alerting)))
 
-    rated = windows.drop("window").selectExpr("*", "abandoned / calls AS abandonment_rate")
+    rated = windows.drop("window").selectExpr(
+        "*", "abandoned / calls AS abandonment_rate", "to_date(window_start) AS window_date"
+    )
     return for_each_batch(rated, update, checkpoint, interval)

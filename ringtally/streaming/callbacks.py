@@ -17,6 +17,7 @@ from ringtally.functions.numeric import is_true
 from ringtally.functions.tickets import INBOUND, was_answered
 from ringtally.operators.calls import finished_calls, with_known_caller
 from ringtally.operators.joins import join_null_safe
+from ringtally.operators.time_filters import dates_in
 from ringtally.plans.cycle import REFRESH_INTERVAL
 from ringtally.schemas import BIGINT, DATE, TEXT, WALL_CLOCK, struct
 from ringtally.session import staged
@@ -50,8 +51,8 @@ def start_callback_worklist(
 
     def update(batch: DataFrame) -> None:
         with staged(target.spark, batch) as changed, target.revise() as revision:
-            dates = [day for (day,) in changed.select(F.to_date("slot")).distinct().collect()]
-            revision.add(_still_unreached(revision.drop(dates), changed, grace))
+            listed = revision.drop(dates_in(changed, "slot"))
+            revision.add(_still_unreached(listed, changed, grace))
 
     return for_each_batch(_slot_states(tickets, grace, lateness), update, checkpoint, interval)
 

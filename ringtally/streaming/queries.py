@@ -28,7 +28,7 @@ def stream_ticket_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_abandonment_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The half hours, checked every five minutes, in which a client lost too many calls."""
-    return _replay_tickets(spark, data_dir, "abandonment-alerts")
+    return _replay_tickets(spark, data_dir, "abandonment-alerts").drop("window_date")
 
 
 def stream_callback_worklist(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,6 +40,8 @@ def test_the_life_of_a_summary_table(spark, tmp_path, run):
     assert json.loads(run(f"repair {paths} --last-load 2024-03-05T12:00")) == {"hours_restated": 1}
     run("show-summary --target @/summary --output @/copy")
     assert spark.read.parquet(str(tmp_path / "copy")).count() == 4
+    run("show-runs --target @/summary --output @/runs")
+    assert spark.read.parquet(str(tmp_path / "runs")).count() == 3
 
 
 def test_loads_work_on_partitioned_inputs(run):
@@ -77,6 +79,12 @@ def test_ingest_and_export_commands(tmp_path, run):
     assert json.loads(migrated) == {"migrated": 0, "quarantined": 1}
 
 
+def test_callers_are_counted_from_stored_sketches(run):
+    assert json.loads(run("sketch-callers --data-dir @/data --target @/s")) == {"sketches": 2}
+    shown = run("count-callers --sketches @/s --first 2024-03-01 --last 2024-03-31")
+    assert "|9|1|" in shown.replace(" ", "")
+
+
 def test_a_stream_can_run_until_it_has_caught_up(spark, tmp_path, run):
     (tmp_path / "inbox").mkdir()
     pq.write_table(to_arrow([{"fecha": at("10:00")}], CALL_LOG), tmp_path / "inbox" / "a.parquet")
