@@ -48,10 +48,13 @@ def apply_changes(revision: Revision, changes: DataFrame) -> Hours:
         .join(changes.select("ticket_id").distinct(), "ticket_id", "left_semi")
         .selectExpr("ticket_id", "change_id AS stored_change", "start_time AS stored_start")
     )
+    # A delete stays on its ticket's date, or all deletes would pile up in one partition.
+    filed_under = F.expr(f"if(op = '{DELETE_OP}', stored_start, start_time)")
     newer = (
         latest_changes(changes)
         .join(stored, "ticket_id", "left")
         .where("stored_change IS NULL OR change_id > stored_change")
+        .withColumn("start_time", filed_under)
     )
     with cached(newer):
         left = newer.where("stored_change IS NOT NULL").select("stored_start")

@@ -12,8 +12,6 @@ from ringtally.operators.ordered import Fold, Ordering
 DELETED_STATE = "(deleted)"
 NO_STATE = "(none)"
 
-_CHANGE_IDS_PER_BLOCK = 250_000
-
 
 def status_stays(changes: DataFrame, now: datetime | None = None) -> DataFrame:
     """Per state and next state, the number and length of the stays.
@@ -25,7 +23,7 @@ def status_stays(changes: DataFrame, now: datetime | None = None) -> DataFrame:
         F.coalesce("status", F.lit(NO_STATE))
     )
     steps = changes.select("ticket_id", "change_id", "changed_at", state.alias("state"))
-    order = Ordering.of(steps, ["ticket_id"], "change_id", _CHANGE_IDS_PER_BLOCK)
+    order = Ordering.of(steps, ["ticket_id"], "change_id")
     step = F.struct("change_id", "state", "changed_at")
     entries = order.with_preceding(order.count_copies(steps), previous=Fold(F.max, step)).where(
         "state IS DISTINCT FROM previous.state"

@@ -7,18 +7,20 @@ before it, and every block then runs its own window, starting from that inherite
 keys are a single block, and when no key is hot the plan is one plain window.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ringtally.functions.clock import MINUTE, micros_in
-from ringtally.functions.numeric import ColumnOrName, as_column, whole_quotient
-from ringtally.operators.skew import hot_key_condition, spread
+from ringtally.functions.numeric import ColumnOrName, as_column
+from ringtally.operators.skew import HotKeys, find_hot_keys, spread
+
+Aggregate = Callable[[str], Column]
 
-_TIME_BLOCK = micros_in(10 * MINUTE)
 _COPIES_PER_CHUNK = 10_000
 _POSITION = "_position"
 _BLOCK = "_block"
@@ -27,28 +29,26 @@ _BLOCK = "_block"
 class Fold(NamedTuple):
     """An aggregate that can be applied to its own results: ``F.sum``, ``F.min`` or ``F.max``."""
 
-    aggregate: Callable[[str], Column]
+    aggregate: Aggregate
     value: ColumnOrName
 
 
 @dataclass(frozen=True)
 class Ordering:
-    """The order of rows within each key. Null keys group together."""
+    """The order of rows within each key, by a whole-number ``position`` that is never null.
+
+    Null keys group together.
+    """
 
     keys: Sequence[str]
-    position: Column
-    block_width: int
-    is_hot: Column | None
+    position: str
+    hot: HotKeys | None
+    direction: int = 1
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, keys: Sequence[str], position: str, block_width: int = _TIME_BLOCK
-    ) -> "Ordering":
-        """Look for hot keys in ``rows``. ``position`` is a whole number that is never null.
-
-        The default block is ten minutes for a position in microseconds.
-        """
-        return cls(keys, F.col(position), block_width, hot_key_condition(rows, keys))
+    def of(cls, rows: DataFrame, keys: Sequence[str], position: str) -> "Ordering":
+        """The ordering for ``rows``. This scans them once, to look for hot keys."""
+        return cls(keys, position, find_hot_keys(rows, keys, position))
 
     def count_copies(self, rows: DataFrame) -> DataFrame:
         """Add ``copies``, the number of input rows that each row stands for.
@@ -56,16 +56,17 @@ class Ordering:
         No block can split rows at one position, so the equal rows of hot keys are merged.
         """
         singles = rows.withColumn("copies", F.lit(1).cast("bigint"))
-        if self.is_hot is None:
+        if not self.hot:
             return singles
-        merged = rows.where(self.is_hot).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+        is_hot = self.hot.condition
+        merged = rows.where(is_hot).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
         # This filter drops nothing. It keeps the count from being pruned in just one of the two
         # branches that read these rows, which would make Spark scan and shuffle them twice.
-        return singles.where(~self.is_hot).unionByName(merged.where("copies > 0"))
+        return singles.where(~is_hot).unionByName(merged.where("copies > 0"))
 
     def restore_copies(self, rows: DataFrame) -> DataFrame:
         """Undo :meth:`count_copies`, sharing a row with very many copies among the tasks."""
-        if self.is_hot is None:
+        if not self.hot:
             return rows.drop("copies")
         chunks = rows.selectExpr("*", f"explode(sequence(1, copies, {_COPIES_PER_CHUNK})) AS _from")
         in_chunk = f"explode(sequence(_from, least(copies, _from + {_COPIES_PER_CHUNK - 1}))) AS _n"
@@ -78,7 +79,7 @@ class Ordering:
 
     def with_later(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add each fold over the key's rows at greater positions; null if there are none."""
-        return replace(self, position=-self.position).with_earlier(rows, **folds)
+        return replace(self, direction=-1).with_earlier(rows, **folds)
 
     def with_preceding(self, rows: DataFrame, *tie_break: str, **folds: Fold) -> DataFrame:
         """Like :meth:`with_earlier`, but rows at one position also follow one another.
@@ -91,46 +92,50 @@ class Ordering:
     def with_dense_rank(self, rows: DataFrame, name: str) -> DataFrame:
         """Add ``name``: 1 plus the number of the key's different smaller positions."""
         placed, rank = self._place(rows), F.dense_rank().over(self._window())
-        if self.is_hot is not None:
-            placed = self._with_heads(placed, {name: Fold(F.sum, F.count_distinct(_POSITION))})
+        if self.hot:
+            totals = self._hot_blocks(placed).agg(F.count_distinct(_POSITION).alias(name))
+            placed = self._with_heads(placed, totals, {name: F.sum})
             # The head row brings the inherited count, but takes up the first rank itself.
             rank += F.zeroifnull(F.max(name).over(self._window()) - 1)
         return self._unplace(placed.withColumn(name, rank.cast("int")))
 
     def _fold(self, rows: DataFrame, folds: Mapping[str, Fold], frame: WindowSpec) -> DataFrame:
-        placed = self._place(rows).withColumns({n: as_column(f.value) for n, f in folds.items()})
-        if self.is_hot is not None:
-            per_block = {n: Fold(f.aggregate, f.aggregate(n)) for n, f in folds.items()}
-            placed = self._with_heads(placed, per_block)
-        folded = {name: fold.aggregate(name).over(frame) for name, fold in folds.items()}
-        return self._unplace(placed.withColumns(folded))
-
-    def _with_heads(self, placed: DataFrame, per_block: Mapping[str, Fold]) -> DataFrame:
-        """Add a row that brings each hot block what it inherits. With no position, it sorts first.
-
-        Here a fold's value is the aggregate that reduces one block.
-        """
+        aggregates = {name: fold.aggregate for name, fold in folds.items()}
+        values = {name: as_column(fold.value) for name, fold in folds.items()}
+        placed = self._place(rows).withColumns(values)
+        if self.hot:
+            reduced = (aggregate(name).alias(name) for name, aggregate in aggregates.items())
+            placed = self._with_heads(placed, self._hot_blocks(placed).agg(*reduced), aggregates)
+        return self._unplace(_over(placed, aggregates, frame))
+
+    def _hot_blocks(self, placed: DataFrame) -> GroupedData:
+        return placed.where(self.hot.condition).groupBy(*self.keys, _BLOCK)
+
+    def _with_heads(
+        self, placed: DataFrame, totals: DataFrame, aggregates: Mapping[str, Aggregate]
+    ) -> DataFrame:
+        """Add a row that brings each block what it inherits. With no position, it sorts first."""
         blocks = Window.partitionBy(*self.keys).orderBy(_BLOCK)
-        earlier = blocks.rowsBetween(Window.unboundedPreceding, -1)
-        heads = (
-            placed.where(self.is_hot)
-            .groupBy(*self.keys, _BLOCK)
-            .agg(*(as_column(fold.value).alias(name) for name, fold in per_block.items()))
-            .withColumns({n: fold.aggregate(n).over(earlier) for n, fold in per_block.items()})
-            .dropna("all", subset=list(per_block))
-        )
+        inherited = _over(totals, aggregates, blocks.rowsBetween(Window.unboundedPreceding, -1))
+        heads = inherited.dropna("all", subset=list(aggregates))
         return placed.unionByName(heads, allowMissingColumns=True)
 
     def _window(self, *tie_break: str) -> WindowSpec:
-        block = [] if self.is_hot is None else [_BLOCK]
+        block = [_BLOCK] if self.hot else []
         return Window.partitionBy(*self.keys, *block).orderBy(_POSITION, *tie_break)
 
     def _place(self, rows: DataFrame) -> DataFrame:
-        placed = rows.withColumn(_POSITION, self.position)
-        if self.is_hot is None:
+        placed = rows.withColumn(_POSITION, F.col(self.position) * self.direction)
+        if not self.hot:
             return placed
-        block = whole_quotient(_POSITION, self.block_width)
-        return placed.withColumn(_BLOCK, F.when(self.is_hot, block))
+        splits = [-math.inf, *self.hot.cuts, math.inf]
+        cut = Bucketizer(splits=splits, inputCol=self.position, outputCol=_BLOCK).transform(placed)
+        block = F.col(_BLOCK).cast("int") * self.direction
+        return cut.withColumn(_BLOCK, F.when(self.hot.condition, block))
 
     def _unplace(self, placed: DataFrame) -> DataFrame:
         return placed.where(F.col(_POSITION).isNotNull()).drop(_POSITION, _BLOCK)
+
+
+def _over(rows: DataFrame, aggregates: Mapping[str, Aggregate], frame: WindowSpec) -> DataFrame:
+    return rows.withColumns({name: of(name).over(frame) for name, of in aggregates.items()})

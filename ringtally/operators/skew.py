@@ -1,10 +1,13 @@
-"""Finding the keys that hold too many rows for one task."""
+"""Finding the keys that hold too many rows for one task, and where to cut them."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ringtally.session import cached
+
 # The session setting for the number of rows from which a key counts as hot.
 HOT_KEY_ROWS = "spark.ringtally.hotKeyRows"
 
@@ -12,22 +15,39 @@ _DEFAULT_HOT_KEY_ROWS = 500_000
 # A key just at the limit shows up this often in the sample, and is flagged from half of that on.
 _EXPECTED_HITS = 40
 _MAX_LISTED_KEYS = 1000
+_MAX_BLOCKS = 20_000
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """Which rows belong to hot keys, and ascending positions that cut them into even blocks."""
+
+    condition: Column
+    cuts: Sequence[float]
 
 
-def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for all rows of every hot key; None if no key is hot.
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], position: str) -> HotKeys | None:
+    """The hot keys according to a thin sample, or None if there are none.
 
-    This runs a small job that counts a thin sample. It may flag a few ordinary keys too, and flags
-    every key when the hot ones are too many to list, so use it to choose a plan and never a result.
+    A few ordinary keys may be flagged too, and all are when the hot ones are too many to list, so
+    use the answer to choose a plan and never a result.
     """
     limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _EXPECTED_HITS / limit)
+    enough = limit * fraction / 2
     key_hash = F.xxhash64(*keys)
-    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(key_hash.alias("key")).count()
-    hot = counts.where(F.col("count") >= limit * fraction / 2).take(_MAX_LISTED_KEYS + 1)
-    if len(hot) > _MAX_LISTED_KEYS:
-        return F.lit(True)
-    return key_hash.isin([row.key for row in hot]) if hot else None
+    with cached(rows.select(*keys, position).sample(fraction, seed=0)) as sample:
+        counts = sample.groupBy(key_hash.alias("key")).count()
+        hot = counts.where(F.col("count") >= enough).take(_MAX_LISTED_KEYS + 1)
+        if not hot:
+            return None
+        too_many = len(hot) > _MAX_LISTED_KEYS
+        condition = F.lit(True) if too_many else key_hash.isin([row.key for row in hot])
+        flagged = sample.where(condition)
+        blocks = min(int(flagged.count() / enough) + 1, _MAX_BLOCKS)
+        shares = [block / blocks for block in range(1, blocks)]
+        cuts = flagged.approxQuantile(position, shares, relativeError=0.5 / blocks)
+    return HotKeys(condition, sorted(set(cuts))) if cuts else None
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -46,6 +46,6 @@ class RunLog:
 
     def read(self) -> DataFrame:
         """All records, one row per run."""
-        if not self._folder.count("*.json"):
+        if not self._folder.last("*.json"):
             return self._spark.createDataFrame([], _RECORD)
         return self._spark.read.schema(_RECORD).json(self._folder.path)

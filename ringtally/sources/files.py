@@ -26,9 +26,10 @@ class Folder:
         paths = (status.getPath().toString() for status in self._matches(pattern))
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
-    def count(self, pattern: str) -> int:
-        """How many paths match a glob inside this folder."""
-        return len(self._matches(pattern))
+    def last(self, pattern: str) -> str | None:
+        """The greatest name in this folder that matches a glob, without fetching all the others."""
+        matches = self._matches(pattern)
+        return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def contains(self, name: str) -> bool:
         """Whether a file or folder of that name exists."""
@@ -84,4 +85,5 @@ class Folder:
         return self._hadoop_path(self / name)
 
     def _matches(self, pattern: str):
+        """Hadoop returns the matches sorted by path."""
         return self._fs.globStatus(self._child(pattern)) or []

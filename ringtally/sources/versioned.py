@@ -84,8 +84,11 @@ class VersionedTable:
 
     def current(self) -> Version:
         """The latest published version, provided that it has the declared columns."""
-        version = self._version(self._versions.count("*.json"))
-        if version.number and (differing := set(version.columns) ^ set(self.schema.names)):
+        newest = self._versions.last("*.json")
+        if newest is None:
+            return Version()
+        version = Version(**self._versions.read_json(newest))
+        if differing := set(version.columns) ^ set(self.schema.names):
             raise ValueError(f"{self.path} was written in another layout: {sorted(differing)}")
         return version
 
@@ -105,9 +108,8 @@ class VersionedTable:
         if keep_versions < 1:
             raise ValueError("the current version must be kept")
         pattern = "write=*/*=*" if self._partition_by else "write=*"
-        latest = self.current().number
-        kept = range(max(latest - keep_versions, 0) + 1, latest + 1)
-        in_use = {folder for number in kept for folder in self._version(number).folders}
+        kept = self._versions.names("*.json")[-keep_versions:]
+        in_use = {folder for name in kept for folder in self._versions.read_json(name)["folders"]}
         return [self._data / name for name in self._data.names(pattern) if name not in in_use]
 
     def replace(self, rows: DataFrame) -> Written:
@@ -142,7 +144,7 @@ class VersionedTable:
             progress=revision.progress,
         )
         try:
-            self._versions.create_json(_version_file(revised.number), asdict(revised))
+            self._versions.create_json(f"{revised.number:08d}.json", asdict(revised))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{error} was published by another job") from error
 
@@ -184,9 +186,6 @@ class VersionedTable:
         folders = self._data.names(f"{write}/*=*") if self._partition_by else [write]
         return Written(folders if row_count else [], row_count, figures)
 
-    def _version(self, number: int) -> Version:
-        return Version(**self._versions.read_json(_version_file(number))) if number else Version()
-
     def _no_rows(self) -> DataFrame:
         nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
         return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
@@ -267,10 +266,6 @@ class Revision:
         return sorted(taken)
 
 
-def _version_file(number: int) -> str:
-    return f"{number:08d}.json"
-
-
 def _partition_of(folder: str) -> str | None:
     """An unpartitioned table counts as having only the null partition."""
     value = folder.partition("/")[2].partition("=")[2]

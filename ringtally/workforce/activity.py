@@ -12,9 +12,6 @@ from ringtally.operators.ordered import Fold, Ordering
 from ringtally.operators.spans import open_spans, span_boundaries, split_spans
 from ringtally.schemas import TICKET
 
-# Positions here count seconds or half seconds, so a hot agent id is cut every hour or sooner.
-_BLOCK_WIDTH = SECONDS_PER_HOUR
-
 
 def hourly_occupancy(tickets: DataFrame) -> DataFrame:
     """The seconds of each clock hour that each agent spent talking or in after-call work.
@@ -24,7 +21,7 @@ def hourly_occupancy(tickets: DataFrame) -> DataFrame:
     """
     wrapped_up = F.col("end") + at_least_zero("post_call_time")
     busy = _talks(tickets).select("agent_id", "begin", wrapped_up.alias("end"))
-    order = Ordering.of(busy, ["agent_id"], "begin", _BLOCK_WIDTH)
+    order = Ordering.of(busy, ["agent_id"], "begin")
     uncovered = (
         order.with_preceding(order.count_copies(busy), covered_until=Fold(F.max, "end"))
         .withColumn("begin", F.greatest("begin", "covered_until"))
@@ -47,7 +44,7 @@ def overlapping_talks(tickets: DataFrame) -> DataFrame:
     """
     talks = _talks(tickets).select("agent_id", "begin", "end", *fingerprint(TICKET.names))
     boundaries = span_boundaries(talks.distinct(), ["agent_id"])
-    order = Ordering.of(answered_calls(tickets), ["agent_id"], "tick", _BLOCK_WIDTH)
+    order = Ordering.of(span_boundaries(talks, ["agent_id"]), ["agent_id"], "tick")
     swept = order.with_preceding(
         order.count_copies(boundaries),
         open_before=open_spans(),

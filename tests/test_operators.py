@@ -1,12 +1,15 @@
 """The general operators against brute-force versions, on generated inputs."""
 
+from bisect import bisect
+from collections import Counter
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ringtally.operators.components import with_component
 from ringtally.operators.ordered import Fold, Ordering
-from ringtally.operators.skew import HOT_KEY_ROWS, hot_key_condition
+from ringtally.operators.skew import HOT_KEY_ROWS, HotKeys, find_hot_keys
 from ringtally.schemas import BIGINT, TEXT, struct
 from ringtally.session import overridden
 from tests.rows import frame, values
@@ -23,7 +26,7 @@ few_examples = settings(max_examples=8, deadline=None, derandomize=True, databas
 
 def ordered(spark, rows, hot):
     table = frame(spark, [dict(zip(EVENT.names, row, strict=True)) for row in rows], EVENT)
-    return table, Ordering(["key"], F.col("position"), 5, F.expr(hot) if hot else None)
+    return table, Ordering(["key"], "position", hot and HotKeys(F.expr(hot), [-7, 0, 1, 6]))
 
 
 @few_examples
@@ -53,14 +56,20 @@ def test_copies_of_a_hot_row_are_merged_and_restored(spark):
     assert values(restored, "key", "count") == [("cold", 2), ("hot", 25_001)]
 
 
-def test_only_keys_with_many_rows_are_hot(spark):
-    a_third_null = spark.range(90_000).selectExpr("if(id < 30000, NULL, id) AS key")
-    assert hot_key_condition(a_third_null, ["key"]) is None
-    with overridden(spark, {HOT_KEY_ROWS: "10000"}):
-        hot = a_third_null.where(hot_key_condition(a_third_null, ["key"]))
-        assert values(hot.groupBy("key").count(), "key", "count") == [(None, 30_000)]
+def test_a_hot_key_is_found_and_cut_evenly_however_its_positions_lie(spark):
+    rows = spark.range(90_000).selectExpr("if(id < 30000, NULL, id) AS key", "id * id * id AS at")
+    assert find_hot_keys(rows, ["key"], "at") is None
+    with overridden(spark, {HOT_KEY_ROWS: "5000"}):
+        hot = find_hot_keys(rows, ["key"], "at")
+    flagged = values(rows.where(hot.condition), "key", "at")
+    assert Counter(key for key, _ in flagged) == {None: 30_000}
+    assert max(Counter(bisect(hot.cuts, at) for _, at in flagged).values()) < 5000
+
+
+def test_all_keys_are_flagged_when_too_many_are_hot(spark):
+    rows = spark.range(1500).selectExpr("id AS key", "id AS at")
     with overridden(spark, {HOT_KEY_ROWS: "1"}):
-        assert a_third_null.where(hot_key_condition(a_third_null, ["key"])).count() == 90_000
+        assert rows.where(find_hot_keys(rows, ["key"], "at").condition).count() == 1500
 
 
 @few_examples
