@@ -83,10 +83,15 @@ def cycle(
     target: str,
     first_run: datetime,
     now: datetime | None = None,
+    whole_hours: bool = False,
 ) -> list[LoadReport]:
-    """Run the first full load and every five-minute refresh that is due."""
-    run_log = _run_log(spark, target)
-    return run_due_loads(*_load_inputs(spark, data_dir, target), run_log, first_run, now)
+    """Run the first full load and every five-minute refresh that is due.
+
+    The refreshes merge by delete and insert, unless they are told to replace whole hours.
+    """
+    how = loads.window_refresh if whole_hours else loads.incremental_load
+    inputs = _load_inputs(spark, data_dir, target)
+    return run_due_loads(*inputs, _run_log(spark, target), first_run, now, refresh=how)
 
 
 def backfill(

@@ -1,4 +1,4 @@
-"""Row-level selections and derived columns of call tickets."""
+"""The selections of call tickets, and their derived columns, that many jobs start from."""
 
 from datetime import datetime
 
@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from ringtally.functions.clock import HOUR, floor_time, moment, to_micros
 from ringtally.functions.tickets import (
-    INBOUND,
     IN_PROGRESS,
+    INBOUND,
     OUTBOUND,
     caller_digits,
     handle_time,
     label,
     was_answered,
 )
+from ringtally.operators.time_filters import date_of
 from ringtally.schemas import LABELS
 
 # The same number calling two clients is two customers.
@@ -86,7 +87,8 @@ def with_labels(tickets: DataFrame) -> DataFrame:
 
 def with_date_hour(rows: DataFrame, column: str = "start_time") -> DataFrame:
     """Add ``call_date`` and ``call_hour``. A call belongs wholly to the hour it starts in."""
-    return rows.withColumns({"call_date": F.to_date(column), "call_hour": F.hour(column)})
+    day = F.expr(date_of(rows, column))
+    return rows.withColumns({"call_date": day, "call_hour": F.hour(column)})
 
 
 def hourly_counts(calls: DataFrame) -> DataFrame:

@@ -17,22 +17,22 @@ from ringtally.schemas import DATE_OF
 def since(rows: DataFrame, time: str, cutoff: date | datetime) -> DataFrame:
     """The rows whose ``time`` is at or after ``cutoff``. There is no upper limit."""
     start = f"TIMESTAMP_NTZ '{cutoff}'"
-    return rows.where(f"{time} >= {start} AND {_date_of(rows, time)} >= to_date({start})")
+    return rows.where(f"{time} >= {start} AND {date_of(rows, time)} >= to_date({start})")
 
 
 def before(rows: DataFrame, time: str, day: date) -> DataFrame:
     """The rows whose ``time`` falls before ``day``."""
-    return rows.where(f"{_date_of(rows, time)} < DATE '{day}'")
+    return rows.where(f"{date_of(rows, time)} < DATE '{day}'")
 
 
 def between_dates(rows: DataFrame, time: str, first: date, last: date) -> DataFrame:
     """The rows whose ``time`` falls on ``first`` to ``last``, both included."""
-    return rows.where(f"{_date_of(rows, time)} BETWEEN DATE '{first}' AND DATE '{last}'")
+    return rows.where(f"{date_of(rows, time)} BETWEEN DATE '{first}' AND DATE '{last}'")
 
 
 def on_dates(rows: DataFrame, time: str, dates: Collection[date | None]) -> DataFrame:
     """The rows whose ``time`` falls on one of ``dates``; None among them stands for a null time."""
-    day = _date_of(rows, time)
+    day = date_of(rows, time)
     literals = ", ".join(f"DATE '{each}'" for each in dates if each)
     listed = f"{day} IN ({literals})" if literals else "false"
     return rows.where(f"{listed} OR {day} IS NULL" if None in dates else listed)
@@ -43,5 +43,6 @@ def dates_in(rows: DataFrame, time: str) -> set[date | None]:
     return {day for (day,) in rows.selectExpr(f"to_date({time})").distinct().collect()}
 
 
-def _date_of(rows: DataFrame, time: str) -> str:
+def date_of(rows: DataFrame, time: str) -> str:
+    """SQL for the date of ``time``: the rows' own date column where they have one."""
     return DATE_OF[time] if DATE_OF.get(time) in rows.columns else f"to_date({time})"

@@ -1,5 +1,6 @@
 """The standing routine of the summary: one full load, then a refresh every few minutes."""
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -21,12 +22,14 @@ def run_due_loads(
     now: datetime | None = None,
     interval: timedelta = REFRESH_INTERVAL,
     hours_back: int = HOURS_BACK,
+    refresh: Callable[..., LoadReport] = incremental_load,
 ) -> list[LoadReport]:
     """Carry out, in order, every run up to ``now`` that has not finished yet.
 
-    The run at ``first_run`` is a full load and the later ones are incremental. Each sees only the
-    tickets that had arrived by its own time, so catching up after an outage gives the same table
-    as running on time. Call this from any scheduler; calling it too often does no harm.
+    The run at ``first_run`` is a full load; the later ones use ``refresh``, which may also be
+    ``window_refresh``. Each sees only the tickets that had arrived by its own time, so catching up
+    after an outage gives the same table as running on time. Call this from any scheduler; calling
+    it too often does no harm.
     """
     published = last_published_load(target)
     if published and not run_log.has(published.run_name):
@@ -39,7 +42,7 @@ def run_due_loads(
         if run_time == first_run:
             report = full_load(seen, clients, target, run_name=name)
         else:
-            report = incremental_load(seen, clients, target, run_time, hours_back, name)
+            report = refresh(seen, clients, target, run_time, hours_back, name)
         run_log.record(report)
         reports.append(report)
     return reports

@@ -51,9 +51,10 @@ def test_loads_work_on_partitioned_inputs(run):
 
 
 def test_the_cycle_runs_only_what_is_due(run):
-    times = "--first-run 2024-03-05T12:00 --now 2024-03-05T12:04"
+    times = "--first-run 2024-03-05T12:00 --now 2024-03-05T12:09 --whole-hours"
     line = f"cycle --data-dir @/data --target @/summary {times}"
-    assert [len(json.loads(run(line))) for _ in range(2)] == [1, 0]
+    assert [report["rows_after"] for report in json.loads(run(line))] == [2, 3]
+    assert json.loads(run(line)) == []
 
 
 def test_an_additive_table_is_not_refreshed_in_the_wrong_layout(run):
