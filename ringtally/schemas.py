@@ -20,6 +20,11 @@ def struct(*bases: T.StructType, **columns: T.DataType) -> T.StructType:
     return T.StructType(inherited + [T.StructField(name, kind) for name, kind in columns.items()])
 
 
+def subset(schema: T.StructType, *names: str) -> T.StructType:
+    """The named columns of ``schema``."""
+    return T.StructType([schema[name] for name in names])
+
+
 TICKET = struct(
     client_id=BIGINT,
     create_date=WALL_CLOCK,

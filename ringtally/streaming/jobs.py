@@ -15,10 +15,13 @@ from ringtally.sources.versioned import VersionedTable
 from ringtally.streaming import alerts, callbacks, landing, sessions, summaries, wallboard
 from ringtally.streaming.runtime import StartJob
 
+# What it takes to tell whether a ticket is a call, came on time, and was answered.
+_CALL_COLUMNS = ("create_date", "start_time", "status", "agent_id", "answer_time")
+
 
 @dataclass(frozen=True)
 class Job:
-    """What a job reads, how to start it, and the table that holds its result."""
+    """The columns that a job reads, how to start it, and the table that holds its result."""
 
     input_schema: StructType
     start: StartJob
@@ -59,32 +62,36 @@ def _export_ingest(spark: SparkSession, path: str) -> Job:
 
 
 def _ticket_landing(spark: SparkSession, path: str) -> Job:
-    return _on_tickets(landing.start_ticket_landing, landing.landed_table(spark, f"{path}/tickets"))
+    target = landing.landed_table(spark, f"{path}/tickets")
+    return Job(schemas.TICKET, partial(landing.start_ticket_landing, target=target), target)
 
 
 def _abandonment_alerts(spark: SparkSession, path: str) -> Job:
-    return _on_tickets(alerts.start_abandonment_alerts, alerts.alert_table(spark, f"{path}/alerts"))
+    target = alerts.alert_table(spark, f"{path}/alerts")
+    return _on_calls(alerts.start_abandonment_alerts, target, ["client_id", "direction"])
 
 
 def _callback_worklist(spark: SparkSession, path: str) -> Job:
     target = callbacks.worklist_table(spark, f"{path}/worklist")
-    return _on_tickets(callbacks.start_callback_worklist, target)
+    columns = ["client_id", "direction", "source_number"]
+    return _on_calls(callbacks.start_callback_worklist, target, columns)
 
 
 def _agent_sessions(spark: SparkSession, path: str) -> Job:
     target = sessions.session_table(spark, f"{path}/sessions")
-    return _on_tickets(sessions.start_agent_sessions, target)
+    return _on_calls(sessions.start_agent_sessions, target, ["end_time", "talk_time"])
 
 
 def _wallboard(spark: SparkSession, path: str) -> Job:
     board = VersionedTable(spark, f"{path}/board", wallboard.BOARD)
     open_tickets = VersionedTable(spark, f"{path}/open_tickets", wallboard.OPEN_TICKET)
     start = partial(wallboard.start_wallboard, open_tickets=open_tickets, board=board)
-    return Job(schemas.TICKET_CHANGE, start, board)
+    return Job(wallboard.STATUS_CHANGE, start, board)
 
 
-def _on_tickets(start: StartJob, target: VersionedTable) -> Job:
-    return Job(schemas.TICKET, partial(start, target=target), target)
+def _on_calls(start: StartJob, target: VersionedTable, columns: list[str]) -> Job:
+    read = schemas.subset(schemas.TICKET, *_CALL_COLUMNS, *columns)
+    return Job(read, partial(start, target=target), target)
 
 
 _SUMMARIES = {"hourly-summary": _hourly_summary, "restated-summary": _restated_summary}

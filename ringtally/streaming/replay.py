@@ -11,6 +11,8 @@ from ringtally.streaming.runtime import StartJob, read_inbox, running
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _BYTES_PER_PARTITION = 32 * 2**20
+# A delivery comes from few tasks of the copy; small row groups let all tasks read it.
+_ROW_GROUP_BYTES = 4 * 2**20
 
 
 def replay(
@@ -25,7 +27,8 @@ def replay(
     with scratch_folder(spark, "replay") as folder:
         numbered = rows.withColumn("delivery", _delivery_number(rows, order_by, deliveries))
         with overridden(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(deliveries + 1)}):
-            numbered.write.partitionBy("delivery").parquet(folder / "pending")
+            writer = numbered.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+            writer.partitionBy("delivery").parquet(folder / "pending")
         stream = read_inbox(spark, folder.make_folder("inbox"), rows.schema)
         # A query keeps the settings that it was started with.
         with overridden(spark, _stream_settings(spark, folder.size())):

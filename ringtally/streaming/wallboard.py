@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ringtally.functions.clock import HOUR, SECOND, moment
 from ringtally.functions.tickets import DELETE_OP, IN_PROGRESS
 from ringtally.ingest.changes import latest_changes
-from ringtally.schemas import BIGINT, TEXT, WALL_CLOCK, struct
+from ringtally.schemas import BIGINT, TICKET_CHANGE, WALL_CLOCK, struct, subset
 from ringtally.session import staged
 from ringtally.sources.versioned import VersionedTable
 from ringtally.streaming.runtime import for_each_batch
@@ -18,9 +18,8 @@ from ringtally.streaming.runtime import for_each_batch
 OPEN_STATUSES = {"queued": "QUEUED", "dialing": "DIALING", "in_progress": IN_PROGRESS}
 STUCK_AFTER = 2 * HOUR
 
-OPEN_TICKET = struct(
-    ticket_id=BIGINT, client_id=BIGINT, status=TEXT, start_time=WALL_CLOCK, changed_at=WALL_CLOCK
-)
+OPEN_TICKET = subset(TICKET_CHANGE, "ticket_id", "client_id", "status", "start_time", "changed_at")
+STATUS_CHANGE = subset(TICKET_CHANGE, "change_id", "op", *OPEN_TICKET.names)
 BOARD = struct(
     client_id=BIGINT, **dict.fromkeys(OPEN_STATUSES, BIGINT), oldest_start=WALL_CLOCK, stuck=BIGINT
 )
@@ -49,7 +48,7 @@ def start_wallboard(
             open_tickets.replace(unchanged.unionByName(opened))
         board.replace(count_open_tickets(open_tickets.read(), now or datetime.now()))
 
-    latest = latest_changes(changes.select(*OPEN_TICKET.names, "change_id", "op"))
+    latest = latest_changes(changes.select(*STATUS_CHANGE.names))
     return for_each_batch(latest, update, checkpoint, interval)
 
 
