@@ -82,6 +82,7 @@ def backfill_dates(
     marker = f"backfill {job_name or f'{first} to {last}'}"
     finished = set(target.current().progress.get(marker, ()))
     remaining = [day for day in dates_between(first, last) if day.isoformat() not in finished]
+    log.info("%s: %d dates finished earlier, %d to do", marker, len(finished), len(remaining))
     for step in batched(remaining, dates_per_step):
         of_step = on_dates(tickets, "start_time", step)
         finished.update(day.isoformat() for day in step)
