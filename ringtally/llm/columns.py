@@ -1,6 +1,6 @@
 """Column expressions and joins that several corpus operators share."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,21 @@ def valid_text(column: str | Column) -> Column:
     return F.make_valid_utf8(F.coalesce(column, F.lit("")))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once even if the body uses it inside a lambda."""
+    return F.transform(F.array(value), body)[0]
+
+
+def fingerprint(*columns: str | Column) -> list[Column]:
+    """The columns ``high`` and ``low`` of a 128-bit hash, by which equal values are recognised."""
+    return [F.xxhash64(F.lit(name), *columns).alias(name) for name in ("high", "low")]
+
+
+def reading_order(*rest: str | Column) -> Column:
+    """A struct that orders documents by ``doc_id``, null last, and then by ``row_key``."""
+    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key", *rest)
+
+
 def sum_arrays(column: str, length: int) -> Column:
     """The aggregate that adds arrays of one length, element by element."""
     return F.array(*(F.sum(F.col(column)[index]) for index in range(length)))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringtally.llm.batches import as_bytes, map_texts, slices
-from ringtally.llm.columns import sum_arrays, valid_text
+from ringtally.llm.columns import let, sum_arrays, valid_text
 from ringtally.llm.staging import broadcast_if_small, saved
 
 # Country suffixes, by the language that most of their pages are written in.
@@ -207,12 +207,10 @@ def _total(values: Column) -> Column:
 
 
 def _normalised(values: Column) -> Column:
-    """Shares of the total. Wrapping ``values`` in an array has Spark evaluate it only once."""
+    def shares(own: Column) -> Column:
+        return let(_total(own), lambda total: F.transform(own, lambda value: value / total))
 
-    def divide(own: Column) -> Column:
-        return F.zip_with(own, F.array_repeat(_total(own), F.size(own)), lambda a, b: a / b)
-
-    return F.transform(F.array(values), divide)[0]
+    return let(values, shares)
 
 
 def _trigrams(texts: pa.Array) -> list[np.ndarray]:
