@@ -9,16 +9,34 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringtally.llm.bpe import BytePairTokenizer, decoded_text, encode_documents
+from ringtally.llm.embedding_dedup import find_similar_vectors
 from ringtally.llm.html_text import extract_text
 from ringtally.llm.language import identify_languages, train_text_model
+from ringtally.llm.line_dedup import dedup_lines
 from ringtally.llm.mixing import cyclic_weights, plan_mix
+from ringtally.llm.near_dedup import find_near_duplicates
 from ringtally.llm.pseudo_likelihood import score_documents, train_masked_model
 from ringtally.llm.quality import judge_documents
 from ringtally.llm.secret_scan import BASE_RULES, BlobLedger
-from ringtally.llm.tables import read_documents, read_pages
+from ringtally.llm.tables import read_documents, read_embeddings, read_pages
 from ringtally.session import work_folder
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat, exactly or nearly, an earlier line."""
+    return dedup_lines(read_documents(spark, data_dir))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of every document, where documents that are 85% alike are linked."""
+    return find_near_duplicates(read_documents(spark, data_dir), threshold=0.85).drop("row_key")
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links and class of every vector, at a cosine of 0.93 within each label."""
+    return find_similar_vectors(read_embeddings(spark, data_dir))
+
+
 def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every page, with a text model trained on the labelled documents."""
     model = train_text_model(read_documents(spark, data_dir))
