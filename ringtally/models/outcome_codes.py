@@ -1,9 +1,11 @@
-"""Suggesting an outcome code from an agent's note."""
+"""Suggesting an outcome code from an agent's note.
+
+The classifier is naive Bayes, held as a table with one row per word and code that occur together.
+It is trained by grouping and applied by a join, so there is no limit on codes or on vocabulary.
+"""
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,8 @@ from ringtally.functions.text import fold_case, words
 from ringtally.functions.tickets import outcome_code
 from ringtally.models.evaluation import Evaluation, evaluate
 from ringtally.operators.calls import finished_calls
-from ringtally.schemas import BIGINT, TEXT, struct
+from ringtally.operators.joins import join_null_safe
+from ringtally.schemas import BIGINT, DOUBLE, TEXT, struct
 from ringtally.session import cached
 from ringtally.sources.files import Folder
 
@@ -20,9 +23,10 @@ NOTE = "typification_desc"
 SUGGESTION = struct(typification_desc=TEXT, calls=BIGINT, uncoded_calls=BIGINT, suggested_code=TEXT)
 
 _KNOWN_NOTES = struct(typification_desc=TEXT, usual_code=TEXT)
-# These two fix the classifier's size. Rarer codes are still suggested for notes seen in training.
-_CLASSES = 64
-_WORD_BUCKETS = 2**14
+# Logarithms: of the code's notes, of the chance of a word that it never had, and of how many times
+# likelier this word is than that.
+_WORD_WEIGHTS = struct(word=TEXT, guess=TEXT, prior=DOUBLE, unseen=DOUBLE, lift=DOUBLE)
+_SMOOTHING = 0.1
 _VALIDATION_FOLDS = 5
 
 
@@ -30,40 +34,38 @@ _VALIDATION_FOLDS = 5
 class OutcomeCodeModel:
     """A note seen in training gets its usual code; a new one is classified by its words.
 
-    ``codes`` are the commonest ones, most frequent first. There is no ``classifier`` if the words
-    did not beat that first code on notes held out from training.
+    A note without any known word gets the ``commonest`` code. There are no ``word_weights`` if the
+    words did not beat that code on notes held out from training.
     """
 
-    codes: list[str]
+    commonest: str
     known_notes: DataFrame
-    classifier: NaiveBayesModel | None
+    word_weights: DataFrame
 
     @classmethod
     def train(cls, tickets: DataFrame, path: str) -> "OutcomeCodeModel | None":
         """Learn from the coded calls and save to the new folder ``path``; None without any."""
-        spark, folder = tickets.sparkSession, Folder(tickets.sparkSession, path)
+        folder = Folder(tickets.sparkSession, path)
         with cached(_count_notes(tickets).where("code IS NOT NULL")) as notes:
             per_code = notes.groupBy("code").agg(F.sum("calls").alias("calls"))
-            codes = [row.code for row in per_code.orderBy(F.desc("calls"), "code").take(_CLASSES)]
-            if not codes:
+            commonest = per_code.agg(most_frequent("code", "calls")).first()[0]
+            if commonest is None:
                 return None
             usual = notes.groupBy(NOTE).agg(most_frequent("code", "calls").alias("usual_code"))
             usual.write.parquet(folder / "known_notes")
-            classifier = _fit_if_useful(notes, codes)
-        if classifier:
-            classifier.save(folder / "classifier")
-        folder.create_json("model.json", {"codes": codes})
-        known_notes = spark.read.schema(_KNOWN_NOTES).parquet(folder / "known_notes")
-        return cls(codes, known_notes, classifier)
+            examples = notes.where(F.lit(_words_help(notes, commonest)))
+            _fit(examples).write.parquet(folder / "word_weights")
+        folder.create_json("model.json", {"commonest": commonest})
+        return cls.load(tickets.sparkSession, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "OutcomeCodeModel":
         """The model that :meth:`train` saved."""
         folder = Folder(spark, path)
         return cls(
-            folder.read_json("model.json")["codes"],
+            folder.read_json("model.json")["commonest"],
             spark.read.schema(_KNOWN_NOTES).parquet(folder / "known_notes"),
-            NaiveBayesModel.load(folder / "classifier") if folder.contains("classifier") else None,
+            spark.read.schema(_WORD_WEIGHTS).parquet(folder / "word_weights"),
         )
 
     def score(self, tickets: DataFrame) -> DataFrame:
@@ -79,21 +81,14 @@ class OutcomeCodeModel:
     def evaluate(self, tickets: DataFrame) -> Evaluation:
         """The accuracy on these coded calls, against that of looking the note up."""
         scored = self._suggest(_count_notes(tickets).where("code IS NOT NULL"))
-        looked_up = F.coalesce("usual_code", F.lit(self.codes[0]))
+        looked_up = F.coalesce("usual_code", F.lit(self.commonest))
         hits = (F.col("code") == guess for guess in (F.col("suggested_code"), looked_up))
         return evaluate(scored, "outcome code accuracy", *hits, weight="calls")
 
     def _suggest(self, notes: DataFrame) -> DataFrame:
-        if self.classifier:
-            classified = self.classifier.transform(_with_words(notes))
-        else:
-            classified = notes.withColumn("prediction", F.lit(0))
-        by_words = F.get(F.lit(self.codes), F.col("prediction").cast("int"))
-        return (
-            classified.select(*notes.columns, by_words.alias("code_by_words"))
-            .join(self.known_notes, NOTE, "left")
-            .withColumn("suggested_code", F.coalesce("usual_code", "code_by_words"))
-        )
+        guessed = _with_guess(notes, self.word_weights, self.commonest)
+        suggested = F.coalesce("usual_code", "guess")
+        return guessed.join(self.known_notes, NOTE, "left").withColumn("suggested_code", suggested)
 
 
 def _count_notes(tickets: DataFrame) -> DataFrame:
@@ -101,20 +96,37 @@ def _count_notes(tickets: DataFrame) -> DataFrame:
     return noted.groupBy(NOTE, outcome_code().alias("code")).agg(F.count("*").alias("calls"))
 
 
-def _with_words(notes: DataFrame) -> DataFrame:
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS)
-    return hashing.transform(notes.withColumn("words", words(fold_case(NOTE))))
-
-
-def _fit_if_useful(notes: DataFrame, codes: list[str]) -> NaiveBayesModel | None:
+def _fit(notes: DataFrame) -> DataFrame:
     """Each note counts once per code: new notes resemble rare ones, not the stock wordings."""
-    label, bayes = F.col("label"), NaiveBayes(smoothing=0.1)
-    numbered = notes.withColumn("label", F.array_position(F.lit(codes), F.col("code")) - 1)
-    examples = numbered.where(label >= 0)
+    worded = notes.select(F.col("code").alias("guess"), words(fold_case(NOTE)).alias("words"))
+    counts = worded.select("guess", F.explode("words").alias("word")).groupBy("guess", "word").count()
+    vocabulary = max(counts.select("word").distinct().count(), 1)
+    codes = worded.groupBy("guess").agg(
+        F.ln(F.count("*")).alias("prior"),
+        F.ln(_SMOOTHING / (F.sum(F.size("words")) + _SMOOTHING * vocabulary)).alias("unseen"),
+    )
+    weights = join_null_safe(counts, codes, ["guess"])
+    return weights.withColumn("lift", F.log1p(F.col("count") / _SMOOTHING))[_WORD_WEIGHTS.names]
+
+
+def _with_guess(notes: DataFrame, word_weights: DataFrame, commonest: str) -> DataFrame:
+    """Add ``guess``: the likeliest of the codes that share a word with the note."""
+    # A long note is known by its digest, so that it is not copied for each of its words.
+    keyed = notes.withColumn("digest", F.unhex(F.sha2(NOTE, 256)))
+    texts = keyed.select("digest", NOTE).distinct()
+    worded = texts.select("digest", F.explode(words(fold_case(NOTE))).alias("word"))
+    known = worded.join(word_weights, "word", "left_semi").groupBy("digest").count()
+    matches = worded.join(word_weights, "word").groupBy("digest", "guess", "prior", "unseen")
+    scored = matches.agg(F.sum("lift").alias("lift")).join(known, "digest")
+    # Rounding lets a tie stay a tie in whatever order the sum was taken.
+    scored = scored.selectExpr("*", "round(prior + count * unseen + lift, 6) AS score")
+    guesses = scored.groupBy("digest").agg(most_frequent("guess", "score").alias("guess"))
+    return keyed.join(guesses, "digest", "left").drop("digest").fillna({"guess": commonest})
+
+
+def _words_help(notes: DataFrame, commonest: str) -> bool:
     held_out = F.pmod(F.xxhash64(NOTE), F.lit(_VALIDATION_FOLDS)) == 0
-    # Held-out notes are blanked instead of left out: the classifier renumbers if a label is absent.
-    blanked = examples.withColumn(NOTE, F.when(held_out, "").otherwise(F.col(NOTE)))
-    trial = bayes.fit(_with_words(blanked)).transform(_with_words(examples.where(held_out)))
-    check = evaluate(trial, "accuracy on held-out notes", label == F.col("prediction"), label == 0)
-    words_help = check.cases and check.model > check.baseline
-    return bayes.fit(_with_words(examples)) if words_help else None
+    trial = _with_guess(notes.where(held_out), _fit(notes.where(~held_out)), commonest)
+    hits = F.expr("code = guess"), F.col("code") == commonest
+    check = evaluate(trial, "accuracy on held-out notes", *hits)
+    return bool(check.cases) and check.model > check.baseline

@@ -78,6 +78,18 @@ def test_a_new_note_is_coded_by_its_words_however_late_they_come(spark, tmp_path
     assert [row[1:] for row in scored] == [("B1", 1), ("P2", 1), ("X9", 0)]
 
 
+def test_a_new_note_gets_its_code_however_many_codes_there_are(spark, tmp_path):
+    past = [
+        call("10:00", typification_desc=f"about topic{code} case {n}", typification_code=f"C{code}")
+        for code in range(300)
+        for n in range(6)
+    ]
+    later = [call("11:00", typification_desc=f"topic{code}, again") for code in range(300)]
+    scored = OutcomeCodeModel.train(frame(spark, past), str(tmp_path)).score(frame(spark, later))
+    expected = {(f"topic{code}, again", f"C{code}") for code in range(300)}
+    assert set(values(scored, "typification_desc", "suggested_code")) == expected
+
+
 @pytest.mark.parametrize("note", ["a", "b", "c", "d", "e", ""])
 def test_a_single_coded_note_is_enough_to_train(spark, tmp_path, note):
     past = frame(spark, [call("10:00", typification_desc=note, typification_code="B1")])
