@@ -3,8 +3,8 @@
 1. Names are compared without regard to case, accents, punctuation and word order.
 2. A login is personal if a few established names cover most of its tickets. Every name under a
    personal login, misspelt or changed, is the same person.
-3. Personal logins that serve the same client under names at most one typo apart are one person,
-   unless they keep working on the same days. Then they are namesakes and stay apart.
+3. A personal login that takes over from another under the same name, or an evident misspelling of
+   it, is the same person; see :mod:`ringtally.workforce.hand_overs`.
 4. Tickets under a shared, blank or mangled login go to the person who bears their name, provided
    that exactly one does.
 
@@ -19,11 +19,12 @@ from ringtally.functions.numeric import is_true
 from ringtally.functions.text import fold_case, words
 from ringtally.functions.tickets import MISSING_LABEL, NO_AGENT
 from ringtally.operators.calls import with_labels
-from ringtally.operators.components import link_to_least, with_component
+from ringtally.operators.components import with_component
 from ringtally.operators.joins import join_null_safe
 from ringtally.operators.summary import roll_up
 from ringtally.reports.kpis import kpis_by
 from ringtally.session import cut_lineage
+from ringtally.workforce.hand_overs import MatchingRules, find_hand_overs, with_variants
 
 # Ids that name nobody: the no-agent marker, the same with its backslash lost, and empty text.
 _PLACEHOLDER_IDS = (NO_AGENT, "N", "")
@@ -34,13 +35,9 @@ _PLAIN = "aaaaaeeeeiiiiooooouuuunc"
 _ESTABLISHED_SHARE = 0.15
 # A login is personal if its established names cover this share.
 _PERSONAL_SHARE = 0.6
-# Logins of one person may overlap on this share of the least used one's days, as in a hand-over.
-_HAND_OVER_SHARE = 0.2
-# In shorter names a single letter tells people apart.
-_MIN_LENGTH_FOR_TYPOS = 8
 
 
-def resolve_people(tickets: DataFrame) -> DataFrame:
+def resolve_people(tickets: DataFrame, rules: MatchingRules = MatchingRules()) -> DataFrame:
     """One row per agent id and name, with its ``person_id`` and ``person_name``.
 
     The person's id is the least of their logins. ``matched_by`` is ``login``, ``linked_login``,
@@ -58,13 +55,15 @@ def resolve_people(tickets: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("tickets"))
         .withColumn("name_key", _name_key())
     ).where(is_login | F.col("name_key").isNotNull())
-    logins = _link_logins(cut_lineage(_personal_logins(aliases.where(is_login))), activity)
+    personal = cut_lineage(_personal_logins(aliases.where(is_login)))
+    hand_overs = find_hand_overs(personal, aliases, activity, rules)
+    logins = cut_lineage(with_component(personal, "agent_id", hand_overs, "person_id"))
 
     people = logins.select("agent_id", "person_id").distinct()
     by_login = aliases.join(people, "agent_id").withColumn(
         "matched_by", F.expr("if(agent_id = person_id, 'login', 'linked_login')")
     )
-    by_name = _match_by_name(aliases.join(people, "agent_id", "left_anti"), logins)
+    by_name = _match_by_name(aliases.join(people, "agent_id", "left_anti"), logins, rules)
     person_names = (
         by_login.where("name_key IS NOT NULL")
         .groupBy("person_id")
@@ -78,11 +77,16 @@ def resolve_people(tickets: DataFrame) -> DataFrame:
 
 
 def kpis_by_person(measures: DataFrame, people: DataFrame) -> DataFrame:
-    """The operating figures of each person that :func:`resolve_people` found."""
+    """The operating figures of each person that :func:`resolve_people` found.
+
+    Calls that belong to nobody are in the rows ``(unresolved)`` and ``(no agent)``, which have no
+    ``person_id``, so the rows add up to all calls.
+    """
     alias = ["agent_id", "agent_name"]
-    resolved = people.where(F.col("person_id").isNotNull())
-    attributed = join_null_safe(roll_up(measures, alias), resolved, alias)
-    return kpis_by(attributed, ["person_id", "person_name"])
+    name = """CASE WHEN matched_by IS NULL THEN '(no agent)'
+        WHEN person_id IS NULL THEN '(unresolved)' ELSE person_name END"""
+    attributed = join_null_safe(roll_up(measures, alias), people, alias, "left")
+    return kpis_by(attributed.withColumn("person_name", F.expr(name)), ["person_id", "person_name"])
 
 
 def _name_key() -> Column:
@@ -91,16 +95,6 @@ def _name_key() -> Column:
     return F.when(F.trim(plain) != MISSING_LABEL.lower(), F.nullif(key, F.lit("")))
 
 
-def _with_variants(names: DataFrame) -> DataFrame:
-    """A row for the name and for each way to drop one letter. Names one typo apart share a row."""
-    droppable = f"if(length(name_key) >= {_MIN_LENGTH_FOR_TYPOS}, length(name_key), 0)"
-    return (
-        names.where("name_key IS NOT NULL")
-        .selectExpr("*", f"explode(sequence(0, {droppable})) AS dropped")
-        .selectExpr("*", "if(dropped = 0, name_key, overlay(name_key, '', dropped, 1)) AS variant")
-    )
-
-
 def _personal_logins(aliases: DataFrame) -> DataFrame:
     """Each personal login with its established names; a null name if it never shows one."""
     names = (
@@ -120,43 +114,14 @@ def _personal_logins(aliases: DataFrame) -> DataFrame:
     return established.select(*login).unionByName(nameless.select(*login).distinct())
 
 
-def _link_logins(logins: DataFrame, activity: DataFrame) -> DataFrame:
-    """Add ``person_id`` to the personal logins."""
-    clients = activity.select("agent_id", "client_id").dropna().distinct()
-    lookalikes = _with_variants(logins.join(clients, "agent_id")).select(
-        "agent_id", F.concat_ws(" ", "client_id", "variant").alias("block")
-    )
-    edges = link_to_least(lookalikes, "block", "agent_id")
-    candidates = with_component(logins, "agent_id", edges, "circle")
-    return cut_lineage(
-        candidates.join(_namesakes(candidates, activity), "circle", "left").selectExpr(
-            "agent_id", "name_key", "if(shared_days IS NULL, circle, agent_id) AS person_id"
-        )
-    )
-
-
-def _namesakes(candidates: DataFrame, activity: DataFrame) -> DataFrame:
-    """The circles of look-alike logins that are in use on the same days too often."""
-    several = candidates.where("agent_id <> circle").select("circle")
-    members = candidates.join(several, "circle", "left_semi").select("agent_id", "circle")
-    days = activity.select("agent_id", "day").dropna().join(members, "agent_id").distinct()
-    shared = days.groupBy("circle", "day").count().where("count > 1")
-    per_login = days.groupBy("circle", "agent_id").count()
-    return (
-        shared.groupBy("circle")
-        .agg(F.count("*").alias("shared_days"))
-        .join(per_login.groupBy("circle").agg(F.min("count").alias("fewest_days")), "circle")
-        .where(F.col("shared_days") > F.col("fewest_days") * _HAND_OVER_SHARE)
-    )
-
-
-def _match_by_name(orphans: DataFrame, logins: DataFrame) -> DataFrame:
+def _match_by_name(orphans: DataFrame, logins: DataFrame, rules: MatchingRules) -> DataFrame:
     """Add the only person with the same name or, if nobody has it, with a similar one."""
     bounds = (F.min("person_id").alias("least"), F.max("person_id").alias("greatest"))
     same = logins.groupBy("name_key").agg(*bounds).withColumn("matched_by", F.lit("name"))
+    strangers = orphans.select("name_key").distinct().join(same, "name_key", "left_anti")
     similar = (
-        _with_variants(orphans.select("name_key").distinct().join(same, "name_key", "left_anti"))
-        .join(_with_variants(logins).groupBy("variant").agg(*bounds), "variant")
+        with_variants(strangers, rules)
+        .join(with_variants(logins, rules).groupBy("variant").agg(*bounds), "variant")
         .groupBy("name_key")
         .agg(F.min("least").alias("least"), F.max("greatest").alias("greatest"))
         .withColumn("matched_by", F.lit("similar_name"))

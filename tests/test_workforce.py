@@ -97,6 +97,20 @@ def staff_tickets(spark):
             *shifts(None, "Luis Berocal", [3]),
             *shifts("N", "Inés Valcarce", [3]),
             missed("10:00"),
+            *shifts("B1", "Marta Quintana", range(1, 8)),
+            *shifts("B2", "Marta Quintana", range(8, 15)),
+            *shifts("B3", "Maria Quintana", range(8, 15)),
+            *shifts("B4", "Maria Quintana", range(1, 15)),
+            *shifts("C1", "Mario Torres", range(1, 8)),
+            *shifts("C2", "Maria Torres", range(8, 15)),
+            *shifts("D1", "Noa Iturbide", range(1, 29, 2)),
+            *shifts("D2", "Noa Iturbide", range(2, 29, 2)),
+            *(t for day in range(1, 9) for t in shifts(f"E{day}", "Iker Solano", [day])),
+            *(t for login in ("F1", "F2") for t in shifts(login, "Eva Ruiz", range(1, 8))),
+            *shifts("F3", "Eva Ruiz", range(8, 15)),
+            *shifts("G1", "Pablo Arrieta", range(1, 9)),
+            *shifts("G2", "Pablo Arrietq", range(9, 19)),
+            *shifts("G2", "Pablo Arrieta", [12]),
         ],
     )
 
@@ -120,6 +134,13 @@ def people(staff_tickets):
         pytest.param("", "luis berrocal", "A2", "name", id="blank login"),
         pytest.param(None, "Luis Berocal", "A2", "similar_name", id="misspelt without login"),
         pytest.param("N", "Inés Valcarce", None, "unresolved", id="ambiguous"),
+        pytest.param("B2", "Marta Quintana", "B1", "linked_login", id="beside a look-alike"),
+        pytest.param("B3", "Maria Quintana", "B3", "login", id="the look-alike"),
+        pytest.param("C2", "Maria Torres", "C2", "login", id="another name, not a typo"),
+        pytest.param("D2", "Noa Iturbide", "D2", "login", id="by turns for weeks"),
+        pytest.param("E8", "Iker Solano", "E1", "linked_login", id="a login every day"),
+        pytest.param("F3", "Eva Ruiz", "F3", "login", id="two possible predecessors"),
+        pytest.param("G2", "Pablo Arrietq", "G1", "linked_login", id="a ticket shows both"),
     ],
 )
 def test_aliases_resolve_to_people(people, agent_id, agent_name, person_id, matched_by):
@@ -129,10 +150,14 @@ def test_aliases_resolve_to_people(people, agent_id, agent_name, person_id, matc
 
 def test_a_persons_figures_cover_all_their_aliases(staff_tickets, people):
     figures = kpis_by_person(call_measures(staff_tickets), people)
-    assert values(figures, "person_id", "person_name", "total_calls")[:2] == [
+    rows = values(figures, "person_id", "person_name", "total_calls")
+    assert rows[:4] == [
+        (None, "(no agent)", 1),
+        (None, "(unresolved)", 9),
         ("A1", "Marta Quiroga", 21),
         ("A2", "Luis Berrocal", 16),
     ]
+    assert sum(row[2] for row in rows) == staff_tickets.count()
 
 
 def test_every_alias_appears_once_with_all_its_tickets(spark, rough_dir):
