@@ -1,6 +1,7 @@
 """Each step of the loads and of the daily report, run by itself on a data folder.
 
-They call the same operators as the jobs do, so what they show is what the jobs work with.
+They call the same operators as the jobs do, so what they show is what the jobs work with. The one
+exception is ``decimal_seconds``, which shows the values that the loads only count as oversized.
 """
 
 from collections.abc import Iterable
