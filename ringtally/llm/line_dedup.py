@@ -44,7 +44,7 @@ def dedup_lines(docs: DataFrame, **options) -> DataFrame:
 
 def drop_repeated_lines(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with the texts of `dedup_lines`, less the documents that lost every line."""
-    left = _rewritten(docs, **options).where(F.isnotnull("kept") | ~valid_text("doc.text").rlike(WORD))
+    left = _rewritten(docs, **options).where(F.isnotnull("kept") | ~_has_word(valid_text("doc.text")))
     return left.select(F.col("doc").withField("text", F.col("text")).alias("doc")).select("doc.*")
 
 
@@ -72,7 +72,7 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
     keyed = docs.select("doc_id", row_key(_IDENTITY), "text")
     lines = keyed.select("doc_id", "row_key", F.posexplode(_lines("text")).alias("line_no", "line"))
     return (
-        lines.where(F.col("line").rlike(WORD))
+        lines.where(_has_word(F.col("line")))
         .groupBy(*fingerprint("line"))
         .agg(
             F.min(reading_order("line_no")).alias("place"),
@@ -88,30 +88,28 @@ def _with_bands(lines: DataFrame, width: int, bands: int, rows: int) -> DataFram
     The shingles are grouped by the key that the lines are partitioned on already, so they stream
     through generated code into the minima and are never stored or shuffled.
     """
-    carried = ["high", "low", "copies", "doc_id", "row_key", "line_no"]
     wide = lines.select("high", "low", "copies", "place.*", _widened(F.col("line")).alias("chars"))
     starts = wide.select("*", F.explode(_starts(F.col("chars"), width)).alias("start"))
-    shingle = F.substring("chars", F.col("start"), width * _CHAR_BYTES)
-    hashed = starts.select(*carried, F.xxhash64(shingle).alias("hash"))
-    binned = hashed.withColumn("bin", F.pmod("hash", F.lit(bands * rows)))
-    minima = (F.expr(f"min(hash) FILTER (WHERE bin = {n}) AS bin_{n}") for n in range(bands * rows))
+    hashed = starts.withColumn("hash", _hash_at(F.col("chars"), F.col("start"), width))
+    binned = hashed.selectExpr(
+        "*", f"pmod(hash, {bands}) AS bin", f"pmod(shiftright(hash, 16), {rows}) AS row"
+    )
+    carried = ["copies", "doc_id", "row_key", "line_no"]
+    minima = binned.groupBy("high", "low", "row").agg(
+        *(F.expr(f"min(hash) FILTER (WHERE bin = {band}) AS bin_{band}") for band in range(bands)),
+        *(F.expr(f"min({name}) FILTER (WHERE start = 1) AS {name}") for name in carried),
+    )
 
-    def coordinate(band: int, row: int) -> Column:
+    def key(band: int) -> Column:
         lenders = [other for other in range(bands) if other != band]
-        random.Random(row * bands + band).shuffle(lenders)
-        return F.coalesce(*(f"bin_{row * bands + column}" for column in (band, *lenders)))
+        random.Random(band).shuffle(lenders)
+        coordinate = F.coalesce(*(f"bin_{number}" for number in (band, *lenders)))
+        return F.bit_xor(F.xxhash64(F.lit(band), coordinate))
 
-    keys = (F.xxhash64(F.lit(b), *(coordinate(b, row) for row in range(rows))) for b in range(bands))
-    return (
-        binned.groupBy(*carried)
-        .agg(*minima)
-        .select(
-            F.monotonically_increasing_id().alias("node"),
-            reading_order("line_no").alias("place"),
-            "copies",
-            F.array(*keys).alias("bands"),
-        )
-    )
+    keys = F.array(*map(key, range(bands))).alias("bands")
+    signed = minima.groupBy("high", "low").agg(keys, *(F.min(name).alias(name) for name in carried))
+    node, place = F.monotonically_increasing_id(), reading_order("line_no")
+    return signed.select(node.alias("node"), place.alias("place"), "copies", "bands")
 
 
 def _fetch_lines(docs: DataFrame, save: Save, suspects: DataFrame) -> DataFrame:
@@ -129,7 +127,7 @@ def _fetch_lines(docs: DataFrame, save: Save, suspects: DataFrame) -> DataFrame:
 def _rewritten(docs: DataFrame, **options) -> DataFrame:
     joined = join_decisions(docs, kept_lines(docs, **options), _IDENTITY, "left")
     split = joined.select("doc", "kept", _lines("doc.text").alias("lines"))
-    blank = F.transform("lines", lambda line, number: F.when(~line.rlike(WORD), number))
+    blank = F.transform("lines", lambda line, number: F.when(~_has_word(line), number))
     marked = split.withColumn("blank", F.array_compact(blank))
     staying = F.sort_array(F.concat("blank", F.coalesce("kept", F.array())))
     return marked.select(
@@ -145,6 +143,11 @@ def _lines(text: str) -> Column:
     return F.split(F.make_valid_utf8(text), "\n")
 
 
+def _has_word(text: Column) -> Column:
+    """Most texts begin with a word, which a comparison sees far sooner than the pattern."""
+    return (text >= "!") | text.rlike(WORD)
+
+
 def _widened(line: Column) -> Column:
     return F.encode(line, "UTF-32")
 
@@ -154,11 +157,14 @@ def _starts(chars: Column, width: int) -> Column:
     return F.sequence(F.lit(1), last, F.lit(_CHAR_BYTES))
 
 
+def _hash_at(chars: Column, start: Column, width: int) -> Column:
+    return F.xxhash64(F.substring(chars, start, width * _CHAR_BYTES))
+
+
 def _shingles(line: Column, width: int) -> Column:
-    """The shingles' bytes, typed as strings because Spark's set functions hash those."""
+    """Every shingle as a 64-bit hash. Two of a pair of lines collide with a chance of about 1e-14."""
 
-    def cut(chars: Column) -> Column:
-        size = width * _CHAR_BYTES
-        return F.transform(_starts(chars, width), lambda i: F.substring(chars, i, size).cast("string"))
+    def hashes(chars: Column) -> Column:
+        return F.transform(_starts(chars, width), lambda start: _hash_at(chars, start, width))
 
-    return let(_widened(line), cut)
+    return let(_widened(line), hashes)

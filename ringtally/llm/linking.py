@@ -89,13 +89,14 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity, save:
     for side in ("a", "b"):
         joined = joined.join(texts.selectExpr(f"node AS {side}", f"text AS text_{side}"), side)
     sets = joined.withColumns({f"set_{s}": similarity.shingles(F.col(f"text_{s}")) for s in "ab"})
-    sizes = sets.select(
-        *pairs.columns,
-        F.size(F.array_intersect("set_a", "set_b")).alias("shared"),
-        F.size(F.array_union("set_a", "set_b")).alias("total"),
-    )
-    # Filtering before the write would move the shingling into the join, where it would run twice.
-    return save(sizes).where(similarity.reached(F.col("shared"), F.col("total")))[pairs.columns]
+    counted = sets.withColumn("shared", F.size(F.array_intersect("set_a", "set_b")))
+    # Counting repeated shingles overstates the union, so most pairs pass without forming it.
+    at_most = F.size("set_a") + F.size("set_b") - F.col("shared")
+    exactly = F.size(F.array_union("set_a", "set_b"))
+    surely, truly = (similarity.reached(F.col("shared"), total) for total in (at_most, exactly))
+    # Filtering before the write would move the shingling into the join, and repeat it there.
+    judged = save(counted.select(*pairs.columns, (surely | truly).alias("similar")))
+    return judged.where("similar").drop("similar")
 
 
 def _mixed_buckets(labelled: DataFrame) -> DataFrame:
