@@ -7,7 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, is_dataclass
 from datetime import date, datetime
-from types import UnionType
+from types import NoneType
 from typing import Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -67,10 +67,14 @@ def _option_for(parameter: inspect.Parameter) -> dict:
     kind = parameter.annotation
     if kind is bool:
         return {"action": "store_true"}
+    if NoneType in get_args(kind):
+        kind = get_args(kind)[0]
     if get_origin(kind) is Literal:
         values = {"choices": get_args(kind)}
+    elif get_origin(kind) is list:
+        values = {"nargs": "+"}
     else:
-        values = {"type": _READERS[get_args(kind)[0] if isinstance(kind, UnionType) else kind]}
+        values = {"type": _READERS[kind]}
     if parameter.default is parameter.empty:
         return values | {"required": True}
     return values | {"default": parameter.default, "help": f"default: {parameter.default}"}

@@ -1,9 +1,12 @@
 """The jobs as commands: each takes paths and plain values, and keeps its tables where it is told.
 
 :mod:`ringtally.cli` turns every parameter into an option and prints what a command returns.
+The loads read the tickets and clients of a data folder, or else the tables that ``tickets`` and
+``clients`` give by catalog name or path. They work on a summary in whichever layout it has.
 """
 
 from datetime import date, datetime
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ringtally import schemas
 from ringtally.callers import reach
 from ringtally.functions.clock import SECOND
+from ringtally.ingest import retention
 from ringtally.ingest.changes import merge_changes, ticket_state_table
 from ringtally.ingest.exports import ExportTables, load_export_lines
 from ringtally.models.abandonment import AbandonmentModel
@@ -22,13 +26,17 @@ from ringtally.operators.time_filters import before, since
 from ringtally.plans import loads, migration, restate
 from ringtally.plans.audit import LoadReport, RunLog
 from ringtally.plans.cycle import REFRESH_INTERVAL, run_due_loads
+from ringtally.plans.multi_source import SourcesReport, combined_table, load_from_sources
+from ringtally.plans.publication import Publication
+from ringtally.reports import kpis
 from ringtally.reports.call_log import DAYS_BACK, recent_days
 from ringtally.reports.extract import export_daily_figures, extract_table
 from ringtally.sources import tables
 from ringtally.sources.exports import read_export_files
-from ringtally.sources.versioned import VersionedTable
+from ringtally.sources.references import is_catalog_name, open_table, read_table, read_ticket_table
+from ringtally.sources.versioned import KEEP_VERSIONS, VersionedTable
 from ringtally.streaming.jobs import JOB_NAMES, job_at
-from ringtally.streaming.runtime import await_all, read_inbox
+from ringtally.streaming.runtime import read_inbox, running
 
 _LAYOUTS = {"stored": schemas.STORED_SUMMARY, "additive": schemas.ADDITIVE_SUMMARY}
 _MODELS = {
@@ -36,52 +44,93 @@ _MODELS = {
     "handle-time": HandleTimeModel,
     "outcome-code": OutcomeCodeModel,
 }
+_REPORTS = {
+    "agents": kpis.kpis_by_agent,
+    "campaigns": partial(kpis.kpis_by, by=kpis.CAMPAIGN),
+    "days": partial(kpis.kpis_by, by=["client_id", "call_date"]),
+    "abandonment": kpis.abandonment_by_range,
+    "hours": kpis.calls_by_hour,
+    "drilldown": kpis.drilldown,
+}
+ReportName = Literal[*_REPORTS]
 Layout = Literal[*_LAYOUTS]
 ModelName = Literal[*_MODELS]
 JobName = Literal[*JOB_NAMES]
 
 
 def full_load(
-    spark: SparkSession, data_dir: str, target: str, layout: Layout = "stored"
+    spark: SparkSession,
+    target: str,
+    data_dir: str | None = None,
+    tickets: str | None = None,
+    clients: str | None = None,
+    layout: Layout | None = None,
 ) -> LoadReport:
-    """Rebuild the hourly summary from all tickets."""
-    filled = schemas.ADDITIVE_SUMMARY if layout == "additive" else schemas.FINE_SUMMARY
-    inputs = _load_inputs(spark, data_dir, target, layout)
+    """Rebuild the hourly summary from all tickets. The layout is needed only for a new table."""
+    inputs = _load_inputs(spark, target, data_dir, tickets, clients, layout)
+    held = inputs[-1].schema
+    filled = schemas.FINE_SUMMARY if held == schemas.STORED_SUMMARY else held
     return _logged(spark, target, loads.full_load(*inputs, filled, _stamped("full")))
 
 
+def combine(
+    spark: SparkSession, sources: list[str], target: str, clients: str | None = None
+) -> SourcesReport:
+    """Rebuild one summary from several ticket tables, each given as LABEL=TABLE.
+
+    A target without a slash is a catalog name; its files then lie in the warehouse folder.
+    """
+    labelled = dict(source.split("=", 1) for source in sources if "=" in source)
+    if len(labelled) < len(sources):
+        raise ValueError("give each source as LABEL=TABLE, with a label of its own")
+    read = {label: read_ticket_table(spark, table) for label, table in labelled.items()}
+    accounts = read_table(spark, clients, schemas.CLIENT) if clients else None
+    if not is_catalog_name(target):
+        return load_from_sources(read, accounts, combined_table(spark, target, read))
+    folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/ringtally/{target}"
+    summary = combined_table(spark, f"{folder}/table", read)
+    loaded = load_from_sources(read, accounts, summary)
+    Publication(summary, f"{folder}/current", target).publish()
+    return loaded
+
+
 def refresh(
     spark: SparkSession,
-    data_dir: str,
     target: str,
+    data_dir: str | None = None,
+    tickets: str | None = None,
+    clients: str | None = None,
     now: datetime | None = None,
     hours_back: int = loads.HOURS_BACK,
-    layout: Layout = "stored",
 ) -> LoadReport:
     """Replace the most recent whole hours of the summary."""
-    inputs = _load_inputs(spark, data_dir, target, layout)
-    report = loads.window_refresh(*inputs, now, hours_back, _stamped("window"))
-    return _logged(spark, target, report)
+    inputs = _load_inputs(spark, target, data_dir, tickets, clients)
+    loaded = loads.window_refresh(*inputs, now, hours_back, _stamped("window"))
+    return _logged(spark, target, loaded)
 
 
 def incremental_load(
     spark: SparkSession,
-    data_dir: str,
     target: str,
+    data_dir: str | None = None,
+    tickets: str | None = None,
+    clients: str | None = None,
     now: datetime | None = None,
     hours_back: int = loads.HOURS_BACK,
 ) -> LoadReport:
     """Merge the most recent calls into the summary by delete and insert."""
-    inputs = _load_inputs(spark, data_dir, target)
-    report = loads.incremental_load(*inputs, now, hours_back, _stamped("incremental"))
-    return _logged(spark, target, report)
+    inputs = _load_inputs(spark, target, data_dir, tickets, clients)
+    loaded = loads.incremental_load(*inputs, now, hours_back, _stamped("incremental"))
+    return _logged(spark, target, loaded)
 
 
 def cycle(
     spark: SparkSession,
-    data_dir: str,
     target: str,
     first_run: datetime,
+    data_dir: str | None = None,
+    tickets: str | None = None,
+    clients: str | None = None,
     now: datetime | None = None,
     whole_hours: bool = False,
 ) -> list[LoadReport]:
@@ -90,34 +139,51 @@ def cycle(
     The refreshes merge by delete and insert, unless they are told to replace whole hours.
     """
     how = loads.window_refresh if whole_hours else loads.incremental_load
-    inputs = _load_inputs(spark, data_dir, target)
+    inputs = _load_inputs(spark, target, data_dir, tickets, clients, "stored")
     return run_due_loads(*inputs, _run_log(spark, target), first_run, now, refresh=how)
 
 
 def backfill(
     spark: SparkSession,
-    data_dir: str,
     target: str,
     first: date,
     last: date,
+    data_dir: str | None = None,
+    tickets: str | None = None,
+    clients: str | None = None,
     job_name: str | None = None,
-    layout: Layout = "stored",
 ) -> list[date]:
     """Rebuild a range of dates in the summary, resuming a stopped run."""
-    inputs = _load_inputs(spark, data_dir, target, layout)
+    inputs = _load_inputs(spark, target, data_dir, tickets, clients)
     return restate.backfill_dates(*inputs, first, last, job_name=job_name)
 
 
 def repair(
     spark: SparkSession,
-    data_dir: str,
     target: str,
+    data_dir: str | None = None,
+    tickets: str | None = None,
+    clients: str | None = None,
     last_load: datetime | None = None,
-    layout: Layout = "stored",
 ) -> dict:
-    """Restate the hours of the tickets that arrived since the last load or repair."""
-    hours = restate.repair_late_tickets(*_load_inputs(spark, data_dir, target, layout), last_load)
-    return {"hours_restated": len(hours.members)}
+    """Restate the hours of the tickets that arrived since the last load or repair.
+
+    Repair a streamed summary only while its stream is stopped, from the tickets that it has seen.
+    """
+    inputs = _load_inputs(spark, target, data_dir, tickets, clients)
+    return {"hours_restated": len(restate.repair_late_tickets(*inputs, last_load).members)}
+
+
+def publish(spark: SparkSession, summary: str, target: str, name: str | None = None) -> dict:
+    """Keep the summary's current rows as plain Parquet at a fixed path and catalog name."""
+    publication = Publication(loads.open_summary(spark, summary), target, name)
+    publication.publish()
+    return {"left_to_remove": publication.folder.retired_paths()}
+
+
+def report(spark: SparkSession, of: ReportName, summary: str) -> DataFrame:
+    """Report operating figures from a summary in the additive layout, without reading tickets."""
+    return _REPORTS[of](loads.summary_table(spark, summary, schemas.ADDITIVE_SUMMARY).read())
 
 
 def adopt_summary(spark: SparkSession, data_dir: str, target: str) -> dict:
@@ -135,9 +201,9 @@ def migrate_summary(spark: SparkSession, data_dir: str, target: str, quarantine:
     return _row_counts(migrated=migrated, quarantined=set_aside)
 
 
-def show_summary(spark: SparkSession, target: str, layout: Layout = "stored") -> DataFrame:
+def show_summary(spark: SparkSession, target: str) -> DataFrame:
     """Show the current rows of a summary table, or copy them out."""
-    return loads.summary_table(spark, target, _LAYOUTS[layout]).read()
+    return loads.open_summary(spark, target).read()
 
 
 def show_runs(spark: SparkSession, target: str) -> DataFrame:
@@ -145,6 +211,11 @@ def show_runs(spark: SparkSession, target: str) -> DataFrame:
     return _run_log(spark, target).read().orderBy("run_name", ascending=False)
 
 
+def show_superseded(spark: SparkSession, target: str, keep_versions: int = KEEP_VERSIONS) -> list:
+    """List the folders of a table that its latest versions do not need, for a retention job."""
+    return open_table(spark, target).superseded_paths(keep_versions)
+
+
 def daily_report(
     spark: SparkSession, data_dir: str, now: datetime | None = None, days_back: int = DAYS_BACK
 ) -> DataFrame:
@@ -160,6 +231,22 @@ def partition_inputs(spark: SparkSession, data_dir: str, target: str) -> None:
     tables.read_clients(spark, data_dir).write.parquet(f"{target}/client_accounts.parquet")
 
 
+def append_tickets(spark: SparkSession, tickets: str, data_dir: str) -> None:
+    """Add a table of new tickets to the date-partitioned tickets of a data folder."""
+    path = f"{data_dir}/call_tickets.parquet"
+    tables.write_by_date(read_ticket_table(spark, tickets), "start_time", path, append=True)
+
+
+def erase_expired(
+    spark: SparkSession,
+    target: str,
+    now: datetime | None = None,
+    retention_days: int = retention.RETENTION_DAYS,
+) -> retention.ErasureReport:
+    """Erase the numbers and notes of a table's tickets that are past their retention time."""
+    return retention.erase_expired(open_table(spark, target), now, retention_days)
+
+
 def load_exports(spark: SparkSession, files: str, target: str) -> dict:
     """Load a folder of exported text files into a ticket table, a quarantine and a manifest."""
     loaded = ExportTables.at(spark, target)
@@ -174,12 +261,12 @@ def merge_feed(spark: SparkSession, data_dir: str, target: str) -> dict:
     return _row_counts(ticket_states=states)
 
 
-def export(spark: SparkSession, data_dir: str, target: str) -> list[str]:
-    """Write the dashboard's CSV files, and list the client folders to import."""
+def export(spark: SparkSession, data_dir: str, target: str) -> dict:
+    """Replace the dashboard's CSV files at the target, which has one folder per client."""
     extract = extract_table(spark, target)
     measures = call_measures(tables.read_tickets(spark, data_dir))
     export_daily_figures(measures, tables.read_clients(spark, data_dir), extract)
-    return extract.paths()
+    return {"left_to_remove": extract.retired_paths()}
 
 
 def sketch_callers(spark: SparkSession, data_dir: str, target: str, first: date = date.min) -> dict:
@@ -214,7 +301,8 @@ def stream(
     wired = job_at(spark, job, target, clients)
     rows = read_inbox(spark, inbox, wired.input_schema, max_files_per_batch)
     interval = None if until_caught_up else interval_seconds * SECOND
-    await_all(wired.start(rows, checkpoint=f"{target}/checkpoint", interval=interval))
+    with running(wired.start(rows, checkpoint=f"{target}/checkpoint", interval=interval)) as query:
+        query.awaitTermination()
 
 
 def train(
@@ -238,17 +326,23 @@ def score(
 
 COMMANDS = (
     full_load,
+    combine,
     refresh,
     incremental_load,
     cycle,
     backfill,
     repair,
+    publish,
+    report,
     adopt_summary,
     migrate_summary,
     show_summary,
     show_runs,
+    show_superseded,
     daily_report,
     partition_inputs,
+    append_tickets,
+    erase_expired,
     load_exports,
     merge_feed,
     export,
@@ -261,12 +355,26 @@ COMMANDS = (
 
 
 def _load_inputs(
-    spark: SparkSession, data_dir: str, target: str, layout: Layout = "stored"
+    spark: SparkSession,
+    target: str,
+    data_dir: str | None,
+    tickets: str | None,
+    clients: str | None,
+    layout: Layout | None = None,
 ) -> tuple[DataFrame, DataFrame | None, VersionedTable]:
     """Tickets, clients and target. In the additive layout, every ticket counts exactly once."""
-    clients = None if layout == "additive" else tables.read_clients(spark, data_dir)
-    table = loads.summary_table(spark, target, _LAYOUTS[layout])
-    return tables.read_tickets(spark, data_dir), clients, table
+    if not (data_dir or tickets):
+        raise ValueError("give a data folder or a ticket table")
+    if layout:
+        table = loads.summary_table(spark, target, _LAYOUTS[layout])
+    else:
+        table = loads.open_summary(spark, target)
+    read = read_ticket_table(spark, tickets) if tickets else tables.read_tickets(spark, data_dir)
+    if table.schema == schemas.ADDITIVE_SUMMARY or not (data_dir or clients):
+        return read, None, table
+    if clients:
+        return read, read_table(spark, clients, schemas.CLIENT), table
+    return read, tables.read_clients(spark, data_dir), table
 
 
 def _run_log(spark: SparkSession, target: str) -> RunLog:
@@ -283,4 +391,4 @@ def _logged(spark: SparkSession, target: str, report: LoadReport) -> LoadReport:
 
 
 def _row_counts(**written: VersionedTable) -> dict[str, int]:
-    return {name: table.current().row_count for name, table in written.items()}
+    return {name: table.count() for name, table in written.items()}

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ringtally.functions.tickets import DELETE_OP
 from ringtally.operators.hours import Hours
+from ringtally.operators.id_ranges import within_ranges_of
 from ringtally.schemas import DATE, TICKET, TICKET_CHANGE, struct
 from ringtally.session import cached
 from ringtally.sources.versioned import Revision, VersionedTable
@@ -17,7 +18,7 @@ def ticket_state_table(spark: SparkSession, path: str) -> VersionedTable:
 
     Deletes are kept, so that an older change that arrives later cannot bring its ticket back.
     """
-    return VersionedTable(spark, path, TICKET_STATE, partition_by="call_date")
+    return VersionedTable(spark, path, TICKET_STATE, partition_by="call_date", sort_by="ticket_id")
 
 
 def live_tickets(states: DataFrame) -> DataFrame:
@@ -39,12 +40,14 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 def apply_changes(revision: Revision, changes: DataFrame) -> Hours:
     """Merge ``changes`` into a ticket state table; return the hours that tickets entered or left.
 
-    Finding the stored versions reads three narrow columns. Only the dates of those hours are read
-    in full and rewritten, and changes that are not newer than the stored ones touch nothing.
+    Finding the stored versions reads three narrow columns, and only around the delivered ids. Just
+    the dates of those hours are read in full and rewritten, and changes that are not newer than the
+    stored ones touch nothing.
     """
     # For a small delivery this semi join filters the table in place, instead of shuffling it.
     stored = (
         revision.read()
+        .where(within_ranges_of(changes, "ticket_id"))
         .join(changes.select("ticket_id").distinct(), "ticket_id", "left_semi")
         .selectExpr("ticket_id", "change_id AS stored_change", "start_time AS stored_start")
     )

@@ -1,17 +1,23 @@
-"""Loading export lines exactly once into a ticket table, a quarantine and a manifest."""
+"""Loading export lines exactly once into a ticket table, a quarantine and a manifest.
 
+The tables are divided into parts, each of which takes the new files of a few successive loads. The
+manifest says which part a file is in. So a load opens the newest part and those of files that it
+has seen before, and its cost does not grow with the history.
+"""
+
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringtally.schemas import BIGINT, EXPORT_LINE, LINE_ID, TEXT, TICKET, WALL_CLOCK, struct
+from ringtally.schemas import BIGINT, EXPORT_LINE, INT, LINE_ID, TEXT, TICKET, WALL_CLOCK, struct
 from ringtally.session import cached
 from ringtally.sources.exports import HEADER_LINE, parse_lines
 from ringtally.sources.versioned import VersionedTable
 
-EXPORTED_TICKET = struct(LINE_ID, TICKET)
-REJECTED_LINE = struct(EXPORT_LINE, reject_reason=TEXT)
+EXPORTED_TICKET = struct(LINE_ID, TICKET, part=INT)
+REJECTED_LINE = struct(EXPORT_LINE, reject_reason=TEXT, part=INT)
 MANIFEST = struct(
     file_name=TEXT,
     data_lines=BIGINT,
@@ -20,7 +26,9 @@ MANIFEST = struct(
     first_start=WALL_CLOCK,
     last_start=WALL_CLOCK,
     talk_sec=BIGINT,
+    part=INT,
 )
+LOADS_PER_PART = 8
 
 
 @dataclass(frozen=True)
@@ -35,15 +43,16 @@ class ExportTables:
     def at(cls, spark: SparkSession, path: str) -> "ExportTables":
         """The three tables inside the folder ``path``."""
         return cls(
-            VersionedTable(spark, f"{path}/tickets", EXPORTED_TICKET),
-            VersionedTable(spark, f"{path}/quarantine", REJECTED_LINE),
+            VersionedTable(spark, f"{path}/tickets", EXPORTED_TICKET, "part", "file_name"),
+            VersionedTable(spark, f"{path}/quarantine", REJECTED_LINE, "part", "file_name"),
             VersionedTable(spark, f"{path}/manifest", MANIFEST),
         )
 
-    def loaded_lines(self) -> DataFrame:
-        """Every loaded line: as a ticket, or with its ``reject_reason``."""
-        both = self.tickets.read().unionByName(self.quarantine.read(), allowMissingColumns=True)
-        return both.selectExpr(*LINE_ID.names, "reject_reason", *TICKET.names)
+    def loaded_lines(self, parts: Collection[int] | None = None) -> DataFrame:
+        """The loaded lines of some parts or of all: as a ticket, or with a ``reject_reason``."""
+        accepted, rejected = self.tickets.read(parts), self.quarantine.read(parts)
+        both = accepted.unionByName(rejected, allowMissingColumns=True)
+        return both.selectExpr(*LINE_ID.names, "reject_reason", *TICKET.names, "part")
 
 
 def load_export_lines(lines: DataFrame, tables: ExportTables) -> None:
@@ -52,32 +61,37 @@ def load_export_lines(lines: DataFrame, tables: ExportTables) -> None:
     The tables themselves say what is loaded, and the manifest is counted from them. So repeated
     deliveries add nothing, and a load that stopped between two tables is completed by the next.
     """
-    with cached(lines.select("file_name").distinct()) as files:
-        in_reach = _name_range(files)
-        known = tables.loaded_lines().where(in_reach).join(files, "file_name", "left_semi")
+    open_part = tables.manifest.current().number // LOADS_PER_PART
+    listed = tables.manifest.read()
+    delivered = listed.select("file_name", "part").join(
+        lines.select("file_name").distinct(), "file_name", "right"
+    )
+    with cached(delivered.fillna({"part": open_part})) as files:
+        parts, least, greatest = files.selectExpr(
+            "collect_set(part)", "min(file_name)", "max(file_name)"
+        ).first()
+        parts = {*parts, open_part}
+        # The range lets Parquet statistics skip other files. The open part is recounted whole,
+        # because a stopped load may have left lines there that the manifest does not know yet.
+        in_range = F.col("file_name").between(F.lit(least), F.lit(greatest))
         new_lines = (
             lines.where(F.col("line_no") != HEADER_LINE)
             .distinct()
-            .join(known, LINE_ID.names, "left_anti")
+            .join(tables.loaded_lines(parts).where(in_range), LINE_ID.names, "left_anti")
         )
         accepted = F.col("reject_reason").isNull()
-        with cached(parse_lines(new_lines)) as parsed:
+        with cached(parse_lines(files.join(new_lines, "file_name"))) as parsed:
             tables.tickets.append(parsed.where(accepted).selectExpr(*EXPORTED_TICKET.names))
             tables.quarantine.append(parsed.where(~accepted).selectExpr(*REJECTED_LINE.names))
 
-        recounted = _count_per_file(tables.loaded_lines().where(in_reach), files)
-        others = tables.manifest.read().join(files, "file_name", "left_anti")
-        tables.manifest.replace(others.unionByName(recounted))
-
-
-def _name_range(files: DataFrame) -> Column:
-    """A filter that lets Parquet statistics skip the earlier loads of other files."""
-    least, greatest = files.agg(F.min("file_name"), F.max("file_name")).first()
-    return F.col("file_name").between(F.lit(least), F.lit(greatest))
+        loaded = tables.loaded_lines(parts).where(in_range | (F.col("part") == open_part))
+        with cached(_count_per_file(loaded, files)) as recounted:
+            others = listed.join(recounted.select("file_name"), "file_name", "left_anti")
+            tables.manifest.replace(others.unionByName(recounted))
 
 
 def _count_per_file(loaded: DataFrame, files: DataFrame) -> DataFrame:
-    figures = loaded.groupBy("file_name").agg(
+    figures = loaded.groupBy("file_name", "part").agg(
         F.count("*").alias("data_lines"),
         F.count_if(F.col("reject_reason").isNull()).alias("accepted"),
         F.count("reject_reason").alias("rejected"),
@@ -85,4 +99,4 @@ def _count_per_file(loaded: DataFrame, files: DataFrame) -> DataFrame:
         F.max("start_time").alias("last_start"),
         F.sum("talk_time").alias("talk_sec"),
     )
-    return files.join(figures, "file_name", "left").fillna(0)
+    return files.join(figures, ["file_name", "part"], "full").fillna(0)

@@ -4,21 +4,22 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringtally.functions.clock import DAY
+from ringtally.functions.clock import DAY, WEEK
+from ringtally.ingest import retention
 from ringtally.ingest.changes import live_tickets, merge_changes, ticket_state_table
 from ringtally.ingest.dwell import status_stays
 from ringtally.ingest.exports import ExportTables, load_export_lines
 from ringtally.operators.time_filters import before, between_dates, since
 from ringtally.periods import AS_OF
 from ringtally.session import work_folder
-from ringtally.sources.tables import read_export_lines, read_ticket_changes
+from ringtally.sources.tables import read_export_lines, read_ticket_changes, read_tickets
 
 
 def ticket_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every export line after loading: a typed ticket, or the reason it was set aside."""
     tables = ExportTables.at(spark, work_folder(spark, "exports"))
     load_export_lines(read_export_lines(spark, data_dir), tables)
-    return tables.loaded_lines()
+    return tables.loaded_lines().drop("part")
 
 
 def ticket_change_merge(
@@ -42,3 +43,18 @@ def ticket_change_merge(
 def ticket_status_dwell(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """How long tickets stay in each status, and where they go from there."""
     return status_stays(read_ticket_changes(spark, data_dir), now)
+
+
+def ticket_retention_erasure(
+    spark: SparkSession,
+    data_dir: str,
+    earlier_run: datetime = AS_OF - WEEK,
+    now: datetime = AS_OF,
+    retention_days: int = retention.RETENTION_DAYS,
+) -> DataFrame:
+    """A copy of the tickets after two runs erased the numbers and notes of the expired ones."""
+    table = retention.retained_table(spark, work_folder(spark, "tickets"))
+    table.replace(retention.as_retained(read_tickets(spark, data_dir)))
+    for run_time in (earlier_run, now):
+        retention.erase_expired(table, run_time, retention_days)
+    return table.read().drop("ticket_date")

@@ -30,7 +30,7 @@ from ringtally.functions.tickets import (
 )
 from ringtally.operators.calls import finished_calls, with_date_hour, with_labels
 from ringtally.operators.clients import count_per_account
-from ringtally.schemas import FINE_SUMMARY, LABELS, SUMMARY_KEY
+from ringtally.schemas import FINE_SUMMARY, LABELS, SUMMARY_KEY, TICKET
 
 # Counts the averaged durations that are too large for decimal(10,2). Reported, never stored.
 OVERSIZED = "oversized_values"
@@ -46,6 +46,12 @@ _PER_CALL = {
     "acw_count": "int(_acw IS NOT NULL)",
 }
 MEASURES = (*_PER_CALL, OVERSIZED)
+# The ticket columns that the summary is made of.
+SUMMARY_INPUTS = (
+    *(name for name in SUMMARY_KEY if name in TICKET.names),
+    *("status", "start_time", "answer_time", "end_time"),
+    *("talk_time", "is_answered", "post_call_time"),
+)
 
 
 def call_measures(tickets: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -90,10 +96,12 @@ def hourly_summary(
     """One row per client, direction, dialing mode, agent, campaign and hour with calls.
 
     ``layout`` is one of the summary layouts in :mod:`ringtally.schemas`; ``extra`` names further
-    measures to keep. With ``clients``, a ticket counts once per account of its client.
+    measures to keep. Columns of a table's own, such as the ``copies`` of a migrated one, are left
+    out. With ``clients``, a ticket counts once per account of its client.
     """
-    totals = roll_up(call_measures(tickets), SUMMARY_KEY)
-    return finish_summary(totals, clients).selectExpr(*layout.names, *extra)
+    summary = finish_summary(roll_up(call_measures(tickets), SUMMARY_KEY), clients)
+    made = set(summary.columns)
+    return summary.selectExpr(*(name for name in layout.names if name in made), *extra)
 
 
 def case_blind_summary(

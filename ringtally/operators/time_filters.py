@@ -38,9 +38,12 @@ def on_dates(rows: DataFrame, time: str, dates: Collection[date | None]) -> Data
     return rows.where(f"{listed} OR {day} IS NULL" if None in dates else listed)
 
 
-def dates_in(rows: DataFrame, time: str) -> set[date | None]:
-    """The different dates that ``time`` falls on: one value per partition of a table by date."""
-    return {day for (day,) in rows.selectExpr(f"to_date({time})").distinct().collect()}
+def dates_in(rows: DataFrame, time: str) -> set[str | None]:
+    """The different dates that ``time`` falls on, as a table partitioned by date names them.
+
+    They are text because a window around a placeholder time can begin before Python's year 1.
+    """
+    return {day for (day,) in rows.selectExpr(f"string(to_date({time}))").distinct().collect()}
 
 
 def date_of(rows: DataFrame, time: str) -> str:

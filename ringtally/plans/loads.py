@@ -5,6 +5,7 @@ loses nothing and can be run again. Only the dates that a load changes are read
 """
 
 import logging
+from contextlib import AbstractContextManager
 from dataclasses import asdict
 from datetime import datetime
 
@@ -16,11 +17,19 @@ from ringtally.functions.clock import DAY, look_back
 from ringtally.functions.numeric import is_true
 from ringtally.operators.clients import count_per_account
 from ringtally.operators.joins import without_summary_keys
-from ringtally.operators.summary import OVERSIZED, hourly_summary
+from ringtally.operators.summary import OVERSIZED, SUMMARY_INPUTS, hourly_summary
 from ringtally.operators.time_filters import since
 from ringtally.plans.audit import LoadReport
-from ringtally.schemas import COARSE_SUMMARY, FINE_SUMMARY, STORED_SUMMARY
-from ringtally.sources.versioned import Revision, VersionedTable, Written
+from ringtally.schemas import (
+    ADDITIVE_SUMMARY,
+    BIGINT,
+    COARSE_SUMMARY,
+    FINE_SUMMARY,
+    STORED_SUMMARY,
+    struct,
+)
+from ringtally.session import cached
+from ringtally.sources.versioned import Revision, VersionedTable, Written, latest_version
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +44,16 @@ def summary_table(
     return VersionedTable(spark, path, layout, partition_by="call_date")
 
 
+def open_summary(spark: SparkSession, path: str) -> VersionedTable:
+    """The summary at ``path`` in whichever layout it has; a new one in the stored layout."""
+    columns = latest_version(spark, path).columns or STORED_SUMMARY.names
+    if "total_calls" not in columns:
+        raise ValueError(f"{path} is not a summary table")
+    # Whatever a summary holds beyond the additive layout is a count.
+    known = {field.name: field.dataType for field in ADDITIVE_SUMMARY}
+    return summary_table(spark, path, struct(**{name: known.get(name, BIGINT) for name in columns}))
+
+
 def full_load(
     tickets: DataFrame,
     clients: DataFrame | None,
@@ -66,10 +85,10 @@ def incremental_load(
     It fills only the coarse ranges, leaves the oldest hour partial, never matches a key that holds
     a null, and keeps groups that lost their calls. :func:`window_refresh` has none of these flaws.
     """
-    recent = since(tickets, "start_time", look_back(now, hours=hours_back))
-    rows_read = _count_read(recent, clients)
-    with target.revise() as revision:
-        if not rows_read:
+    if "handle_time_sum" in target.schema.names:
+        raise ValueError(f"{target.path} is in another layout, whose sums this load cannot fill")
+    with _window(tickets, look_back(now, hours=hours_back)) as recent, target.revise() as revision:
+        if not (rows_read := _count_read(recent, clients)):
             return _skipped(revision, run_name)
         fresh = _add_summary(revision, recent, clients, COARSE_SUMMARY)
         _delete_replaced(revision, fresh, null_safe=False)
@@ -90,10 +109,8 @@ def window_refresh(
     hours, duplicates or stale groups. It fills every column that the target has.
     """
     cutoff = look_back(now, hours=hours_back).replace(minute=0, second=0, microsecond=0)
-    recent = since(tickets, "start_time", cutoff)
-    rows_read = _count_read(recent, clients)
-    with target.revise() as revision:
-        if not rows_read:
+    with _window(tickets, cutoff) as recent, target.revise() as revision:
+        if not (rows_read := _count_read(recent, clients)):
             return _skipped(revision, run_name)
         in_window = is_true(F.col("call_hour") >= cutoff.hour)
         revision.retain([cutoff.date()], lambda stored: stored.where(~in_window))
@@ -117,6 +134,11 @@ def last_published_load(target: VersionedTable) -> LoadReport | None:
     return LoadReport(**record) if record else None
 
 
+def _window(tickets: DataFrame, cutoff: datetime) -> AbstractContextManager[DataFrame]:
+    """The tickets of a refresh, read once for the guard, the count and the summary."""
+    return cached(since(tickets, "start_time", cutoff).select(*SUMMARY_INPUTS))
+
+
 def _count_read(tickets: DataFrame, clients: DataFrame | None) -> int:
     """Reads a single column. Counting during the main scan would double up on a stage retry."""
     per_client = count_per_account(tickets.groupBy("client_id").count(), clients, ["count"])

@@ -4,13 +4,18 @@ Each works on a target of its own in the shared work folder, so the inputs are n
 returns the rows as read back from what it wrote.
 """
 
+import uuid
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ringtally.functions.clock import MINUTE, moment
 from ringtally.functions.numeric import is_true
+from ringtally.ingest.changes import merge_changes, ticket_state_table
+from ringtally.ingest.exports import ExportTables, load_export_lines
+from ringtally.ingest.landing import land_new_tickets, landed_table
 from ringtally.operators.clients import call_level_view
 from ringtally.operators.summary import case_blind_summary, hourly_summary
 from ringtally.operators.time_filters import on_dates
@@ -18,9 +23,18 @@ from ringtally.periods import AS_OF
 from ringtally.plans import loads, migration, restate
 from ringtally.plans.audit import RunLog
 from ringtally.plans.cycle import run_due_loads
+from ringtally.plans.multi_source import combined_table, load_from_sources
+from ringtally.plans.publication import Publication, control_totals
 from ringtally.schemas import ADDITIVE_SUMMARY, FINE_SUMMARY, STORED_SUMMARY
-from ringtally.session import work_folder
-from ringtally.sources.tables import read_clients, read_stored_summary, read_tickets
+from ringtally.session import cut_lineage, work_folder
+from ringtally.sources.references import read_ticket_table
+from ringtally.sources.tables import (
+    read_clients,
+    read_export_lines,
+    read_stored_summary,
+    read_ticket_changes,
+    read_tickets,
+)
 from ringtally.sources.versioned import VersionedTable
 
 # A time so far ahead that a refresh finds no calls.
@@ -153,5 +167,39 @@ def summary_layout_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return migrated.unionByName(quarantine.read())
 
 
+def summary_multi_source_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One summary from the tables in which the tickets of three platforms were landed."""
+    landed = landed_table(spark, work_folder(spark, "landed"))
+    feed = ticket_state_table(spark, work_folder(spark, "feed"))
+    exports = ExportTables.at(spark, work_folder(spark, "exports"))
+    land_new_tickets(read_tickets(spark, data_dir), landed)
+    merge_changes(read_ticket_changes(spark, data_dir), feed)
+    load_export_lines(read_export_lines(spark, data_dir), exports)
+
+    written = {"landed": landed, "feed": feed, "export": exports.tickets}
+    sources = {name: read_ticket_table(spark, table.path) for name, table in written.items()}
+    target = combined_table(spark, work_folder(spark, "summary"), sources)
+    load_from_sources(sources, read_clients(spark, data_dir), target)
+    return target.read()
+
+
+def summary_publication(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Control totals of the published summary: as stored, after a full load, after a refresh."""
+    target = copy_of_stored_summary(spark, data_dir)
+    name = f"call_summary_{uuid.uuid4().hex}"
+    publication = Publication(target, work_folder(spark, "published"), name)
+
+    def published_as(label: str) -> DataFrame:
+        publication.publish()
+        totals = control_totals(publication.folder.read())
+        return cut_lineage(totals.select(F.lit(label).alias("publication"), "*"))
+
+    stored = published_as("stored")
+    loads.full_load(*_sources(spark, data_dir), target)
+    rebuilt = published_as("full")
+    loads.incremental_load(*_sources(spark, data_dir), target, now)
+    return stored.union(rebuilt).union(published_as("incremental"))
+
+
 def _sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_tickets(spark, data_dir), read_clients(spark, data_dir)

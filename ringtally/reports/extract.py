@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ringtally.operators.clients import with_client_name
 from ringtally.operators.summary import roll_up
 from ringtally.schemas import BIGINT, DATE, TEXT, struct
-from ringtally.sources.versioned import VersionedTable
+from ringtally.sources.published import PublishedFolder
 
 _KEY = struct(client_id=BIGINT, call_date=DATE, campaign_name=TEXT, direction=TEXT)
 EXTRACT = struct(
@@ -30,11 +30,11 @@ _DIALECT = {
 }
 
 
-def extract_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The export at ``path``. Its ``paths()`` are the client folders of the latest export."""
+def extract_table(spark: SparkSession, path: str) -> PublishedFolder:
+    """The export at ``path``. It holds the client folders of the latest export, and no others."""
     # Spark reads a pair of quotes as null too, unless the null marker is some other text.
     unused_marker = uuid.uuid4().hex
-    return VersionedTable(
+    return PublishedFolder(
         spark,
         path,
         EXTRACT,
@@ -45,7 +45,7 @@ def extract_table(spark: SparkSession, path: str) -> VersionedTable:
     )
 
 
-def export_daily_figures(measures: DataFrame, clients: DataFrame, target: VersionedTable) -> None:
+def export_daily_figures(measures: DataFrame, clients: DataFrame, target: PublishedFolder) -> None:
     """Replace the export by the calls and handle time per client, day, campaign and direction."""
     figures = with_client_name(roll_up(measures, _KEY.names), clients)
     target.replace(figures.select(*EXTRACT.names))

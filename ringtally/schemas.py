@@ -9,6 +9,7 @@ INT = T.IntegerType()
 DOUBLE = T.DoubleType()
 TEXT = T.StringType()
 BINARY = T.BinaryType()
+BOOLEAN = T.BooleanType()
 DATE = T.DateType()
 WALL_CLOCK = T.TimestampNTZType()
 MEAN = T.DecimalType(38, 6)
@@ -54,6 +55,7 @@ CALL_LOG = struct(fecha=WALL_CLOCK, estado=TEXT, duracion_segundos=INT)
 TICKET_CHANGE = struct(
     struct(change_id=BIGINT, ticket_id=BIGINT, op=TEXT, changed_at=WALL_CLOCK), TICKET
 )
+AGENT_EVENT = struct(agent_id=TEXT, event_type=TEXT, event_time=WALL_CLOCK)
 LINE_ID = struct(file_name=TEXT, line_no=BIGINT)
 EXPORT_LINE = struct(LINE_ID, raw_line=TEXT)
 
@@ -92,11 +94,10 @@ FINE_SUMMARY = _summary_layout(FINE_RANGES)
 COARSE_SUMMARY = _summary_layout(COARSE_RANGES)
 # The table that both loads share.
 STORED_SUMMARY = _summary_layout(ALL_RANGES)
-# The same with the sum and count behind each average, so that rows can be rolled up exactly.
-ADDITIVE_SUMMARY = struct(
-    STORED_SUMMARY,
-    handle_time_sum=BIGINT,
-    handle_time_count=BIGINT,
-    acw_sum=BIGINT,
-    acw_count=BIGINT,
+_BEHIND_AVERAGES = struct(
+    handle_time_sum=BIGINT, handle_time_count=BIGINT, acw_sum=BIGINT, acw_count=BIGINT
 )
+# The same with the sum and count behind each average, so that rows can be rolled up exactly.
+ADDITIVE_SUMMARY = struct(STORED_SUMMARY, _BEHIND_AVERAGES)
+# What the ticket stream keeps: the coarse ranges, and the sums that each batch adds to.
+LIVE_SUMMARY = struct(COARSE_SUMMARY, _BEHIND_AVERAGES)

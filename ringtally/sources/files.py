@@ -4,18 +4,23 @@ import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import PurePosixPath
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on the local disk, HDFS or an object store. It need not exist yet."""
+    """A folder on the local disk, HDFS or an object store. It need not exist yet.
+
+    It removes only what was made through this very object, and so never anything that it found.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
         self._spark = spark
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._made: set[str] = set()
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -31,6 +36,10 @@ class Folder:
         matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def qualified(self, name: str) -> str:
+        """The absolute address of a file or folder in this one, with its scheme."""
+        return self._fs.makeQualified(self._child(name)).toString()
+
     def contains(self, name: str) -> bool:
         """Whether a file or folder of that name exists."""
         return self._fs.exists(self._child(name))
@@ -44,14 +53,37 @@ class Folder:
         self._fs.mkdirs(self._child(name))
         return self / name
 
+    def new_name(self, prefix: str) -> str:
+        """An unused name to write under, which :meth:`discard` may later remove."""
+        name = f"{prefix}{uuid.uuid4().hex}"
+        self._made.add(name)
+        return name
+
+    def made(self, name: str) -> bool:
+        """Whether a file or folder was made through this object, or lies in a folder that was."""
+        return any(str(path) in self._made for path in (name, *PurePosixPath(name).parents))
+
+    def discard(self, name: str) -> bool:
+        """Remove a file or folder if it was :meth:`made` here, and say whether it was."""
+        if not self.made(name):
+            return False
+        self._fs.delete(self._child(name), True)
+        self._made.discard(name)
+        return True
+
     def move(self, name: str, new_name: str) -> None:
         """Rename within this folder, refusing to replace anything."""
+        if self.made(str(PurePosixPath(new_name).parent)) and not self.made(name):
+            raise PermissionError(f"{self / name} would be removed together with its new folder")
         destination = self._child(new_name)
         self._fs.mkdirs(destination.getParent())
         if self._fs.exists(destination):
             raise FileExistsError(self / new_name)
         if not self._fs.rename(self._child(name), destination):
             raise OSError(f"could not move {self / name} to {self / new_name}")
+        if self.made(name):
+            self._made.discard(name)
+            self._made.add(new_name)
 
     def read_json(self, name: str) -> dict:
         """The content of a JSON file."""
@@ -63,7 +95,7 @@ class Folder:
 
     def create_json(self, name: str, content: dict) -> None:
         """Create a JSON file that readers see whole or not at all. It must not exist yet."""
-        draft = f"_draft-{uuid.uuid4().hex}"
+        draft = self.new_name("_draft-")
         stream = self._fs.create(self._child(draft), False)
         try:
             stream.write(json.dumps(content).encode())
@@ -74,12 +106,12 @@ class Folder:
     @contextmanager
     def temporary_child(self, prefix: str) -> Iterator["Folder"]:
         """Make a uniquely named subfolder, and remove just that one when the block ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
+        name = self.new_name(f"{prefix}-")
         child = Folder(self._spark, self.make_folder(name))
         try:
             yield child
         finally:
-            self._fs.delete(self._child(name), True)
+            self.discard(name)
 
     def _child(self, name: str):
         return self._hadoop_path(self / name)

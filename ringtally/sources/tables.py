@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ringtally import schemas
+from ringtally.sources.files import Folder
 
 
 def read_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +21,22 @@ def read_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "call_tickets", schemas.TICKET)
 
 
+def read_agency_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calls that a staffing agency's people took, which are in no other ticket table."""
+    return _read(spark, data_dir, "agency_tickets", schemas.TICKET)
+
+
+def read_all_agents_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The centre's own tickets together with the agency's."""
+    own, agency = read_tickets(spark, data_dir), read_agency_tickets(spark, data_dir)
+    return own.select(*schemas.TICKET.names).union(agency.select(*schemas.TICKET.names))
+
+
+def read_agent_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sign-in log: one row per login or logout."""
+    return _read(spark, data_dir, "agent_logins", schemas.AGENT_EVENT)
+
+
 def read_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The client dimension. An id may occur more than once."""
     return _read(spark, data_dir, "client_accounts", schemas.CLIENT)
@@ -60,11 +77,13 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*typed, *(day for day in dates if day in rows.columns))
 
 
-def write_by_date(rows: DataFrame, time: str, path: str) -> None:
-    """Write an input table to the new folder ``path``, partitioned by the date of ``time``."""
+def write_by_date(rows: DataFrame, time: str, path: str, append: bool = False) -> None:
+    """Write an input table partitioned by the date of ``time``, to a new folder or in addition."""
     day = schemas.DATE_OF[time]
+    if append and not Folder(rows.sparkSession, path).names(f"{day}=*"):
+        raise ValueError(f"{path} is not a table partitioned by {day}")
     dated = rows.withColumn(day, F.to_date(time))
-    dated.hint("rebalance", day).write.partitionBy(day).parquet(path)
+    dated.hint("rebalance", day).write.partitionBy(day).parquet(path, "append" if append else None)
 
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:

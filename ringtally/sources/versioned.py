@@ -8,14 +8,16 @@ make up the table::
     <path>/versions/00000007.json
 
 Until that file exists, readers see the earlier version. The file also carries the job's progress
-markers, so data and progress cannot disagree after a crash. Nothing is rewritten or deleted, and
-a table has one writer at a time.
+markers, so data and progress cannot disagree after a crash. A table has one writer at a time.
+
+A writer frees the folders and version files that it wrote itself once no kept version needs them,
+so a running stream or cycle takes constant room. What earlier runs wrote is only ever listed.
 """
 
-import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -27,6 +29,9 @@ from ringtally.sources.files import Folder
 # A value of the partition column, or its text. Results use the text, and None for null.
 Partition = date | int | str | None
 
+KEEP_VERSIONS = 3
+# A partition that appends have spread over more folders than this is compacted.
+_MAX_FOLDERS = 8
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -36,11 +41,14 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table. Number 0 is the empty table before any write."""
+    """One published state of a table. Number 0 is the empty table before any write.
+
+    ``row_count`` is None where knowing it would have taken a count that nobody asked for.
+    """
 
     number: int = 0
     columns: list[str] = field(default_factory=list)
-    row_count: int = 0
+    row_count: int | None = 0
     folders: list[str] = field(default_factory=list)
     progress: dict = field(default_factory=dict)
 
@@ -56,11 +64,22 @@ class Written:
     @property
     def partitions(self) -> set[str | None]:
         """The partitions that received rows."""
-        return {_partition_of(folder) for folder in self.folders}
+        return {partition_of(folder) for folder in self.folders}
+
+
+def latest_version(spark: SparkSession, path: str) -> Version:
+    """The latest published version at ``path``, whatever its layout."""
+    versions = Folder(spark, f"{path}/versions")
+    newest = versions.last("*.json")
+    return Version(**versions.read_json(newest)) if newest else Version()
 
 
 class VersionedTable:
-    """A table with a declared schema whose changes become visible all at once."""
+    """A table with a declared schema whose changes become visible all at once.
+
+    A reader is safe until ``keep_versions`` further versions are published. Files are sorted by
+    ``sort_by``, so that Parquet statistics can skip most of them for a filter on that column.
+    """
 
     def __init__(
         self,
@@ -68,27 +87,27 @@ class VersionedTable:
         path: str,
         schema: StructType,
         partition_by: str | None = None,
-        file_format: str = "parquet",
-        write_options: dict[str, str] | None = None,
-        read_options: dict[str, str] | None = None,
+        sort_by: str | None = None,
+        keep_versions: int = KEEP_VERSIONS,
     ):
+        if keep_versions < 1:
+            raise ValueError("the current version must be kept")
         self.spark = spark
         self.path = str(path)
         self.schema = schema
-        self._partition_by = [partition_by] if partition_by else []
-        self._file_format = file_format
-        self._write_options = write_options or {}
-        self._read_options = read_options or {}
+        self.partition_by = partition_by
+        self._partitioning = [partition_by] if partition_by else []
+        self._sort_by = sort_by
+        self._keep_versions = keep_versions
+        self._kept: list[Version] = []
+        self._own_folders: set[str] = set()
         self._data = Folder(spark, f"{path}/data")
         self._versions = Folder(spark, f"{path}/versions")
 
     def current(self) -> Version:
         """The latest published version, provided that it has the declared columns."""
-        newest = self._versions.last("*.json")
-        if newest is None:
-            return Version()
-        version = Version(**self._versions.read_json(newest))
-        if differing := set(version.columns) ^ set(self.schema.names):
+        version = latest_version(self.spark, self.path)
+        if version.number and (differing := set(version.columns) ^ set(self.schema.names)):
             raise ValueError(f"{self.path} was written in another layout: {sorted(differing)}")
         return version
 
@@ -96,6 +115,11 @@ class VersionedTable:
         """The current rows. Given ``partitions``, no other folder is even listed."""
         return self.read_folders(_within(self.current().folders, partitions))
 
+    def count(self) -> int:
+        """The number of current rows."""
+        known = self.current().row_count
+        return self.read().count() if known is None else known
+
     def paths(self) -> list[str]:
         """The folders that hold the current rows, for tools that read the files directly."""
         return [self._data / folder for folder in self.current().folders]
@@ -103,11 +127,11 @@ class VersionedTable:
     def superseded_paths(self, keep_versions: int = 1) -> list[str]:
         """The folders that none of the latest ``keep_versions`` versions reads.
 
-        A retention job may remove them while no writer is running; this library never does.
+        Those of earlier runs are left to a retention job, to remove while no writer is running.
         """
         if keep_versions < 1:
             raise ValueError("the current version must be kept")
-        pattern = "write=*/*=*" if self._partition_by else "write=*"
+        pattern = "write=*/*=*" if self._partitioning else "write=*"
         kept = self._versions.names("*.json")[-keep_versions:]
         in_use = {folder for name in kept for folder in self._versions.read_json(name)["folders"]}
         return [self._data / name for name in self._data.names(pattern) if name not in in_use]
@@ -136,28 +160,43 @@ class VersionedTable:
         yield revision
         if (revision.folders, revision.progress) == (base.folders, base.progress):
             return
+        revision.compact_crowded()
         revised = Version(
             number=base.number + 1,
             columns=self.schema.names,
-            row_count=revision.row_count,
+            row_count=revision.row_count if revision.is_counted else None,
             folders=revision.folders,
             progress=revision.progress,
         )
         try:
-            self._versions.create_json(f"{revised.number:08d}.json", asdict(revised))
+            if self.current().number != base.number:
+                raise FileExistsError(self._versions / _file_of(revised))
+            self._versions.create_json(_file_of(revised), asdict(revised))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{error} was published by another job") from error
+        self._remember(base)
+        self.free(self._keep_versions)
+
+    def free(self, keep_versions: int) -> None:
+        """Remove what this writer wrote and none of its last ``keep_versions`` versions needs."""
+        self._remember(self.current())
+        for version in self._kept[:-keep_versions]:
+            self._versions.discard(_file_of(version))
+        self._kept = self._kept[-keep_versions:]
+        needed = {folder for version in self._kept for folder in version.folders}
+        writes_needed = {_write_of(folder) for folder in needed}
+        unneeded = self._own_folders - needed
+        for name in {f if _write_of(f) in writes_needed else _write_of(f) for f in unneeded}:
+            self._data.discard(name)
+        self._own_folders -= unneeded
 
     def read_folders(self, folders: Sequence[str]) -> DataFrame:
         """The rows of some of the table's folders, published or not."""
         if not folders:
             return self._no_rows()
-        reader = self.spark.read.schema(self.schema).options(**self._read_options)
-        return (
-            reader.option("basePath", self._data.path)
-            .load([self._data / folder for folder in folders], self._file_format)
-            .selectExpr(*self.schema.names)
-        )
+        reader = self.spark.read.schema(self.schema).option("basePath", self._data.path)
+        paths = (self._data / folder for folder in folders)
+        return reader.parquet(*paths).selectExpr(*self.schema.names)
 
     def write_folders(self, rows: DataFrame, totals: Sequence[str] = ()) -> Written:
         """Write ``rows`` to new folders without publishing them.
@@ -171,20 +210,28 @@ class VersionedTable:
             raise ValueError(f"the table has no columns {sorted(unknown)}")
         # Starting from the table's own session also gives a stream's batch adaptive execution.
         padded = self._no_rows().unionByName(rows, allowMissingColumns=True)
-        write = f"write=w{uuid.uuid4().hex}"
-        observed = Observation()
-        (
-            # Rebalancing gives a small partition one file and splits a large one over many tasks.
-            padded.hint("rebalance", *self._partition_by)
+        write, observed = self._data.new_name("write=w"), Observation()
+        # Rebalancing gives a small partition one file and splits a large one over many tasks.
+        arranged = (
+            padded.hint("rebalance", *self._partitioning)
             .observe(observed, F.count("*").alias("_rows"), *(F.sum(n).alias(n) for n in totals))
             .to(self.schema)
-            .write.options(**self._write_options)
-            .save(self._data / write, self._file_format, partitionBy=self._partition_by)
         )
+        if self._sort_by:
+            arranged = arranged.sortWithinPartitions(*self._partitioning, self._sort_by)
+        arranged.write.parquet(self._data / write, partitionBy=self._partitioning)
         figures = {name: value or 0 for name, value in observed.get.items()}
         row_count = figures.pop("_rows")
-        folders = self._data.names(f"{write}/*=*") if self._partition_by else [write]
-        return Written(folders if row_count else [], row_count, figures)
+        if not row_count:
+            self._data.discard(write)
+            return Written([], 0, figures)
+        folders = self._data.names(f"{write}/*=*") if self._partitioning else [write]
+        self._own_folders.update(folders)
+        return Written(folders, row_count, figures)
+
+    def _remember(self, version: Version) -> None:
+        if version not in self._kept:
+            self._kept.append(version)
 
     def _no_rows(self) -> DataFrame:
         nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
@@ -201,27 +248,43 @@ class Revision:
     def __init__(self, table: VersionedTable, base: Version):
         self.schema = table.schema
         self.progress = dict(base.progress)
-        self.rows_deleted = 0
         self.rows_inserted = 0
         self._table = table
-        self._rows_before = base.row_count
+        self._base = base
         self._stored = list(base.folders)
         self._written: list[str] = []
+        # Folders that were taken out are counted only when somebody asks for a row count.
+        self._uncounted: list[str] = []
+        self._rows_deleted = 0
 
     @property
     def folders(self) -> list[str]:
         """The folders of the next version."""
         return self._stored + self._written
 
+    @property
+    def is_counted(self) -> bool:
+        """Whether :attr:`row_count` is known without reading anything."""
+        return self._base.row_count is not None and not self._uncounted
+
+    @property
+    def rows_deleted(self) -> int:
+        """The stored rows that the next version lacks."""
+        self._rows_deleted += self._count(self._uncounted)
+        self._uncounted = []
+        return self._rows_deleted
+
     @property
     def row_count(self) -> int:
         """The rows of the next version."""
-        return self._rows_before - self.rows_deleted + self.rows_inserted
+        if self._base.row_count is None:
+            self._base = replace(self._base, row_count=self._count(self._base.folders))
+        return self._base.row_count - self.rows_deleted + self.rows_inserted
 
-    def partitions_from(self, first: date) -> set[str]:
+    def partitions_from(self, first: date | str) -> set[str]:
         """In a table partitioned by date, the dates from ``first`` on that have stored rows."""
-        days = {_partition_of(folder) for folder in self._stored}
-        return {day for day in days if day and day >= first.isoformat()}
+        days = {partition_of(folder) for folder in self._stored}
+        return {day for day in days if day and day >= str(first)}
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The rows of the next version so far, optionally of some partitions only."""
@@ -243,31 +306,48 @@ class Revision:
     ) -> None:
         """Of the stored rows of these partitions, or of all, keep what ``select`` returns."""
         if folders := self._take_out(partitions):
-            stored = self._table.read_folders(folders)
-            kept = self._table.write_folders(select(stored))
+            kept = self._table.write_folders(select(self._table.read_folders(folders)))
             self._written += kept.folders
-            self.rows_deleted += stored.count() - kept.row_count
+            self._rows_deleted -= kept.row_count
 
     def drop(self, partitions: Iterable[Partition] | None) -> DataFrame:
         """Leave out the stored rows of these partitions, or of all, and return them."""
-        folders = self._take_out(partitions)
-        dropped = self._table.read_folders(folders)
-        self.rows_deleted += dropped.count() if folders else 0
-        return dropped
+        return self._table.read_folders(self._take_out(partitions))
 
     def clear(self) -> None:
         """Start from an empty table without progress markers."""
         self._stored, self._written, self.progress = [], [], {}
-        self.rows_deleted, self.rows_inserted = self._rows_before, 0
+        self._uncounted = list(self._base.folders) if self._base.row_count is None else []
+        self._rows_deleted, self.rows_inserted = self._base.row_count or 0, 0
+
+    def compact_crowded(self) -> None:
+        """Rewrite, each into one folder, the partitions that have come to lie in too many."""
+        spread = Counter(map(partition_of, self.folders))
+        if crowded := _within(self.folders, [p for p in spread if spread[p] > _MAX_FOLDERS]):
+            merged = self._table.write_folders(self._table.read_folders(crowded)).folders
+            self._stored = [folder for folder in self._stored if folder not in crowded]
+            self._written = [folder for folder in self._written if folder not in crowded] + merged
 
     def _take_out(self, partitions: Iterable[Partition] | None) -> list[str]:
         taken = set(_within(self._stored, partitions))
         self._stored = [folder for folder in self._stored if folder not in taken]
+        self._uncounted += taken
         return sorted(taken)
 
+    def _count(self, folders: list[str]) -> int:
+        return self._table.read_folders(folders).count() if folders else 0
+
+
+def _file_of(version: Version) -> str:
+    return f"{version.number:08d}.json"
+
+
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
 
-def _partition_of(folder: str) -> str | None:
-    """An unpartitioned table counts as having only the null partition."""
+def partition_of(folder: str) -> str | None:
+    """The partition that a folder belongs to. An unpartitioned table has only the null one."""
     value = folder.partition("/")[2].partition("=")[2]
     return None if value in ("", _NULL_PARTITION) else value
 
@@ -276,4 +356,4 @@ def _within(folders: list[str], partitions: Iterable[Partition] | None) -> list[
     if partitions is None:
         return folders
     wanted = {None if value is None else str(value) for value in partitions}
-    return [folder for folder in folders if _partition_of(folder) in wanted]
+    return [folder for folder in folders if partition_of(folder) in wanted]

@@ -10,14 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 from ringtally.functions.clock import MINUTE, slot_number, slot_start
 from ringtally.functions.tickets import was_answered
 from ringtally.operators.calls import inbound_calls
-from ringtally.operators.joins import join_null_safe
 from ringtally.operators.time_filters import dates_in
 from ringtally.plans.cycle import REFRESH_INTERVAL
 from ringtally.schemas import BIGINT, DATE, DOUBLE, WALL_CLOCK, struct
-from ringtally.session import staged
-from ringtally.sources.versioned import VersionedTable
-from ringtally.streaming.lateness import ALLOWED_LATENESS, arrived_on_time, group_while_open
-from ringtally.streaming.runtime import for_each_batch
+from ringtally.session import cached
+from ringtally.sources.versioned import Revision, VersionedTable
+from ringtally.streaming.lateness import ALLOWED_LATENESS, arrived_on_time
+from ringtally.streaming.runtime import once_per_batch
 
 ALERT = struct(
     client_id=BIGINT,
@@ -41,12 +40,13 @@ class AlertRule:
 
 
 def alert_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The table of alerts, partitioned by the date on which their window begins."""
+    """A table of alerts, or of all windows, by the date on which the window begins."""
     return VersionedTable(spark, path, ALERT, partition_by="window_date")
 
 
 def start_abandonment_alerts(
     tickets: DataFrame,
+    windows: VersionedTable,
     target: VersionedTable,
     checkpoint: str,
     interval: timedelta | None = REFRESH_INTERVAL,
@@ -55,30 +55,36 @@ def start_abandonment_alerts(
 ) -> StreamingQuery:
     """Keep in ``target`` the windows in which a client lost too many inbound calls.
 
-    A window is checked whenever it gets calls, not hours later when it closes. So an alert appears
-    at once, and is corrected or withdrawn if later tickets change the picture.
+    ``windows`` holds the counts of every window. A window is checked whenever it gets calls, not
+    hours later when it closes. So an alert appears at once, and is corrected or withdrawn if later
+    tickets change the picture.
     """
-    slot = slot_number("start_time", rule.step)
-    in_windows = (
-        inbound_calls(tickets.where(arrived_on_time(lateness)))
-        .withColumn("slot", F.explode(F.sequence(slot - (rule.steps - 1), slot)))
-        .withColumn("window_start", slot_start("slot", rule.step))
-    )
-    open_for = rule.steps * rule.step + lateness
-    windows = group_while_open(in_windows, "window_start", rule.step, open_for, *_KEY).agg(
-        F.count("*").alias("calls"), F.count_if(~was_answered()).alias("abandoned")
-    )
     alerting = (F.col("calls") >= rule.min_calls) & (
         F.col("abandoned") * 100 >= F.col("calls") * rule.min_abandoned_percent
     )
 
-    def update(batch: DataFrame) -> None:
-        with staged(target.spark, batch) as changed, target.revise() as revision:
-            stored = revision.drop(dates_in(changed, "window_start"))
-            unchanged = join_null_safe(stored, changed, _KEY, "left_anti")
-            revision.add(unchanged.unionByName(changed.where(alerting)))
+    def update(revision: Revision, calls: DataFrame) -> None:
+        with cached(_count_per_window(calls, rule)) as fresh:
+            dates = dates_in(fresh, "window_start")
+            counts = revision.drop(dates).select(fresh.columns).unionByName(fresh)
+            totals = counts.groupBy(*_KEY).agg(*(F.sum(n).alias(n) for n in ("calls", "abandoned")))
+            derived = ("abandoned / calls AS abandonment_rate", "date(window_start) AS window_date")
+            written = revision.add(totals.selectExpr("*", *derived))
+        # The alerts are published first: if the counts do not follow, the batch is simply redone.
+        with target.revise() as alerts:
+            alerts.drop(dates)
+            alerts.add(revision.read_back(written).where(alerting))
+
+    calls = inbound_calls(tickets.where(arrived_on_time(lateness)))
+    return once_per_batch(calls, update, windows, checkpoint, interval)
 
-    rated = windows.drop("window").selectExpr(
-        "*", "abandoned / calls AS abandonment_rate", "to_date(window_start) AS window_date"
+
+def _count_per_window(calls: DataFrame, rule: AlertRule) -> DataFrame:
+    """The counts of each step, once for every window that covers it."""
+    per_step = calls.groupBy("client_id", slot_number("start_time", rule.step).alias("step")).agg(
+        F.count("*").alias("calls"), F.count_if(~was_answered()).alias("abandoned")
+    )
+    covering = F.explode(F.sequence(F.col("step") - (rule.steps - 1), "step"))
+    return per_step.withColumn("step", covering).select(
+        "client_id", slot_start("step", rule.step).alias("window_start"), "calls", "abandoned"
     )
-    return for_each_batch(rated, update, checkpoint, interval)

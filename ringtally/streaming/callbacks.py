@@ -3,7 +3,7 @@
 A stream-stream join would compare every abandoned call of a switchboard with each of its answered
 ones. Instead, time is cut into slots as long as the grace period. An abandoned call is then reached
 exactly if the last answer of its own slot comes after it, or the first answer of the next slot
-comes soon enough, so the state is two times per caller and slot.
+comes soon enough, so only two times per caller and slot need to be remembered.
 """
 
 from datetime import timedelta
@@ -20,14 +20,22 @@ from ringtally.operators.joins import join_null_safe
 from ringtally.operators.time_filters import dates_in
 from ringtally.plans.cycle import REFRESH_INTERVAL
 from ringtally.schemas import BIGINT, DATE, TEXT, WALL_CLOCK, struct
-from ringtally.session import staged
+from ringtally.session import cached
 from ringtally.sources.versioned import VersionedTable
-from ringtally.streaming.lateness import ALLOWED_LATENESS, arrived_on_time, group_while_open
+from ringtally.streaming.lateness import ALLOWED_LATENESS, arrived_on_time
 from ringtally.streaming.runtime import for_each_batch
 
 CALLBACK = struct(
     client_id=BIGINT, caller=TEXT, start_time=WALL_CLOCK, due_at=WALL_CLOCK, slot_date=DATE
 )
+SLOT_ANSWERS = struct(
+    client_id=BIGINT,
+    caller=TEXT,
+    slot=WALL_CLOCK,
+    last_answer=WALL_CLOCK,
+    next_answer=WALL_CLOCK,
+    slot_date=DATE,
+)
 _SLOT_KEY = ("client_id", "caller", "slot")
 
 
@@ -36,8 +44,14 @@ def worklist_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, CALLBACK, partition_by="slot_date")
 
 
+def answer_table(spark: SparkSession, path: str) -> VersionedTable:
+    """Each caller's last answer in a slot and first answer in the next, partitioned by date."""
+    return VersionedTable(spark, path, SLOT_ANSWERS, partition_by="slot_date")
+
+
 def start_callback_worklist(
     tickets: DataFrame,
+    answers: VersionedTable,
     target: VersionedTable,
     checkpoint: str,
     interval: timedelta | None = REFRESH_INTERVAL,
@@ -46,23 +60,24 @@ def start_callback_worklist(
 ) -> StreamingQuery:
     """List the abandoned inbound calls that no answered call follows within ``grace``.
 
-    A call goes on the list as soon as it is seen, and comes off when the caller is reached.
+    A call goes on the list as soon as it is seen, and comes off when the caller is reached. The
+    order of the tickets does not matter, and neither does a repeated batch.
     """
 
     def update(batch: DataFrame) -> None:
-        with staged(target.spark, batch) as changed, target.revise() as revision:
-            listed = revision.drop(dates_in(changed, "slot"))
-            revision.add(_still_unreached(listed, changed, grace))
+        with cached(_per_slot(batch, "abandoned_at")) as fresh:
+            dates = dates_in(fresh, "slot")
+            answers.append(fresh.where("abandoned_at IS NULL").drop("abandoned_at"))
+            with target.revise() as revision:
+                listed = revision.drop(dates)
+                revision.add(_still_unreached(listed, fresh, answers.read(dates), grace))
 
-    return for_each_batch(_slot_states(tickets, grace, lateness), update, checkpoint, interval)
+    return for_each_batch(_slot_facts(tickets, grace, lateness), update, checkpoint, interval)
 
 
-def _slot_states(tickets: DataFrame, grace: timedelta, lateness: timedelta) -> DataFrame:
-    """A row per abandoned call and, where ``abandoned_at`` is null, the two answers of its slot.
-
-    Every call also touches its slot's row, so that row is in the same batch as a new abandonment.
-    """
-    facts = (
+def _slot_facts(tickets: DataFrame, grace: timedelta, lateness: timedelta) -> DataFrame:
+    """A row per abandoned call, and for each answered one a row in its slot and the slot before."""
+    return (
         with_known_caller(finished_calls(tickets.where(arrived_on_time(lateness))))
         .withColumns({"answered": was_answered(), "own_slot": floor_time("start_time", grace)})
         .withColumn("slot_before", F.col("own_slot") - F.lit(grace))
@@ -70,25 +85,26 @@ def _slot_states(tickets: DataFrame, grace: timedelta, lateness: timedelta) -> D
         .selectExpr(
             "client_id",
             "caller",
-            """stack(2,
-                own_slot, NULL, if(answered, start_time, NULL), NULL,
-                if(answered, slot_before, own_slot), if(answered, NULL, start_time),
-                NULL, if(answered, start_time, NULL)
-            ) AS (slot, abandoned_at, answer, next_answer)""",
+            """stack(3,
+                NOT answered, own_slot, start_time, NULL, NULL,
+                answered, own_slot, NULL, start_time, NULL,
+                answered, slot_before, NULL, NULL, start_time
+            ) AS (applies, slot, abandoned_at, last_answer, next_answer)""",
         )
+        .where("applies")
     )
-    return (
-        group_while_open(facts, "slot", grace, grace + lateness, *_SLOT_KEY, "abandoned_at")
-        .agg(F.max("answer").alias("last_answer"), F.min("next_answer").alias("next_answer"))
-        .drop("window")
-    )
 
 
-def _still_unreached(listed: DataFrame, changed: DataFrame, grace: timedelta) -> DataFrame:
+def _per_slot(facts: DataFrame, *keys: str) -> DataFrame:
+    answers = F.max("last_answer").alias("last_answer"), F.min("next_answer").alias("next_answer")
+    return facts.groupBy(*_SLOT_KEY, *keys).agg(*answers).withColumn("slot_date", F.to_date("slot"))
+
+
+def _still_unreached(
+    listed: DataFrame, fresh: DataFrame, answers: DataFrame, grace: timedelta
+) -> DataFrame:
     call = ("client_id", "caller", "start_time")
-    abandoned = changed.where("abandoned_at IS NOT NULL").withColumnRenamed(
-        "abandoned_at", "start_time"
-    )
+    abandoned = fresh.withColumnRenamed("abandoned_at", "start_time").dropna(subset="start_time")
     candidates = (
         listed.select(*call)
         .unionByName(abandoned.select(*call))
@@ -98,7 +114,7 @@ def _still_unreached(listed: DataFrame, changed: DataFrame, grace: timedelta) ->
     )
     reached = F.expr("last_answer > start_time OR next_answer <= due_at")
     return (
-        join_null_safe(candidates, changed.where("abandoned_at IS NULL"), _SLOT_KEY, "left")
+        join_null_safe(candidates, _per_slot(answers), _SLOT_KEY, "left")
         .where(~is_true(reached))
         .select(*call, "due_at", F.to_date("slot").alias("slot_date"))
     )

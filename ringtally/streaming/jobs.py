@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from ringtally import schemas
 from ringtally.ingest.changes import ticket_state_table
 from ringtally.ingest.exports import ExportTables
+from ringtally.ingest.landing import landed_table
 from ringtally.plans.loads import summary_table
 from ringtally.sources.versioned import VersionedTable
 from ringtally.streaming import alerts, callbacks, landing, sessions, summaries, wallboard
@@ -29,12 +30,12 @@ class Job:
 
 
 def _hourly_summary(spark: SparkSession, path: str, clients: DataFrame | None) -> Job:
-    target = summary_table(spark, f"{path}/summary", schemas.COARSE_SUMMARY)
+    target = summary_table(spark, f"{path}/summary", schemas.LIVE_SUMMARY)
     start = partial(
         summaries.start_hourly_summary,
         clients=clients,
         target=target,
-        late_tickets_path=f"{path}/late_tickets",
+        late_tickets=landed_table(spark, f"{path}/late_tickets"),
     )
     return Job(schemas.TICKET, start, target)
 
@@ -62,19 +63,22 @@ def _export_ingest(spark: SparkSession, path: str) -> Job:
 
 
 def _ticket_landing(spark: SparkSession, path: str) -> Job:
-    target = landing.landed_table(spark, f"{path}/tickets")
+    target = landed_table(spark, f"{path}/tickets")
     return Job(schemas.TICKET, partial(landing.start_ticket_landing, target=target), target)
 
 
 def _abandonment_alerts(spark: SparkSession, path: str) -> Job:
     target = alerts.alert_table(spark, f"{path}/alerts")
-    return _on_calls(alerts.start_abandonment_alerts, target, ["client_id", "direction"])
+    windows = alerts.alert_table(spark, f"{path}/windows")
+    start = partial(alerts.start_abandonment_alerts, windows=windows)
+    return _on_calls(start, target, ["client_id", "direction"])
 
 
 def _callback_worklist(spark: SparkSession, path: str) -> Job:
     target = callbacks.worklist_table(spark, f"{path}/worklist")
-    columns = ["client_id", "direction", "source_number"]
-    return _on_calls(callbacks.start_callback_worklist, target, columns)
+    answers = callbacks.answer_table(spark, f"{path}/answers")
+    start = partial(callbacks.start_callback_worklist, answers=answers)
+    return _on_calls(start, target, ["client_id", "direction", "source_number"])
 
 
 def _agent_sessions(spark: SparkSession, path: str) -> Job:

@@ -3,25 +3,15 @@
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ringtally.functions.clock import moment
 from ringtally.ingest.exports import ExportTables, load_export_lines
-from ringtally.operators.joins import join_null_safe
+from ringtally.ingest.landing import land_new_tickets
 from ringtally.plans.cycle import REFRESH_INTERVAL
-from ringtally.schemas import DATE, TICKET, struct
 from ringtally.sources.versioned import VersionedTable
 from ringtally.streaming.runtime import for_each_batch
 
-LANDED_TICKET = struct(TICKET, arrival_date=DATE)
-
-
-def landed_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The table that holds each ticket once, by the date on which it arrived."""
-    return VersionedTable(spark, path, LANDED_TICKET, partition_by="arrival_date")
-
 
 def start_ticket_landing(
     tickets: DataFrame,
@@ -37,22 +27,6 @@ def start_ticket_landing(
     return for_each_batch(tickets, partial(land_new_tickets, target=target), checkpoint, interval)
 
 
-def land_new_tickets(tickets: DataFrame, target: VersionedTable) -> None:
-    """Append the different tickets that ``target`` lacks.
-
-    Copies share their arrival time, so only the batch's own dates are read, and of those only
-    what arrived since the batch's earliest ticket enters the join.
-    """
-    dated = tickets.withColumn("arrival_date", F.to_date("create_date"))
-    earliest = dict(dated.groupBy("arrival_date").agg(F.min("create_date")).collect())
-    may_repeat = F.col("create_date").isNull()
-    if times := [time for time in earliest.values() if time]:
-        may_repeat |= F.col("create_date") >= moment(min(times))
-    with target.revise() as revision:
-        landed = revision.read(earliest).where(may_repeat)
-        revision.add(join_null_safe(dated.distinct(), landed, TICKET.names, "left_anti"))
-
-
 def start_export_ingest(
     lines: DataFrame,
     tables: ExportTables,

@@ -1,12 +1,17 @@
-"""How late a ticket may be, and letting go of state once no ticket can change it."""
+"""How late a ticket may be.
+
+The jobs use no watermark: it would silently drop a punctual ticket whose file is delayed, and one
+ticket from the far future would make all others late. Their running totals live in tables by date
+instead, so nothing is held between batches and a batch opens only the dates that it touches.
+"""
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ringtally.functions.clock import HOUR, SECOND, to_micros
-from ringtally.functions.numeric import at_least_zero, is_true
+from ringtally.functions.clock import HOUR
+from ringtally.functions.numeric import is_true
 
 ALLOWED_LATENESS = 2 * HOUR
 
@@ -14,24 +19,7 @@ ALLOWED_LATENESS = 2 * HOUR
 def arrived_on_time(lateness: timedelta = ALLOWED_LATENESS) -> Column:
     """Whether the ticket arrived between the start of its call and ``lateness`` after it.
 
-    Lateness follows from the ticket's own times and is not left to the watermark, so results
-    do not depend on batch boundaries, and a ticket dated in the future cannot make others late.
+    This follows from the ticket's own times, so results do not depend on when its file lands.
     """
     start = F.col("start_time")
     return is_true(F.col("create_date").between(start, start + F.lit(lateness)))
-
-
-def group_while_open(
-    rows: DataFrame, time: str, width: timedelta, delay: timedelta, *keys: str
-) -> GroupedData:
-    """Group by ``keys`` and by ``window``, the slot of ``width`` that ``time`` falls in.
-
-    A slot's state is dropped once ``time`` has moved ``delay`` beyond its end. Watermarks need an
-    instant, so the wall clock is read as UTC; earlier times share the slot at the epoch, where a
-    watermark starts.
-    """
-    return (
-        rows.withColumn("_event_time", F.timestamp_micros(at_least_zero(to_micros(time))))
-        .withWatermark("_event_time", f"{delay // SECOND} seconds")
-        .groupBy(F.window("_event_time", f"{width // SECOND} seconds"), *keys)
-    )

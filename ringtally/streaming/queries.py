@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ringtally.periods import AS_OF
+from ringtally.schemas import COARSE_SUMMARY
 from ringtally.session import work_folder
 from ringtally.sources import tables
 from ringtally.streaming.jobs import job_at
@@ -18,7 +19,8 @@ from ringtally.streaming.replay import replay
 
 def stream_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly summary of the tickets that arrived at most two hours after their start."""
-    return _replay_tickets(spark, data_dir, "hourly-summary", tables.read_clients(spark, data_dir))
+    clients = tables.read_clients(spark, data_dir)
+    return _replay_tickets(spark, data_dir, "hourly-summary", clients).select(*COARSE_SUMMARY.names)
 
 
 def stream_ticket_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +61,7 @@ def stream_daily_call_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of what each export file delivered."""
-    return _replayed(tables.read_export_lines(spark, data_dir), "export-ingest")
+    return _replayed(tables.read_export_lines(spark, data_dir), "export-ingest").drop("part")
 
 
 def _replay_tickets(

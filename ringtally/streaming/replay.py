@@ -37,8 +37,7 @@ def replay(
             for name in (f"delivery={number}" for number in range(deliveries)):
                 if folder.contains(f"pending/{name}"):
                     folder.move(f"pending/{name}", f"inbox/{name}")
-                    for query in job:
-                        query.processAllAvailable()
+                    job.processAllAvailable()
 
 
 def _delivery_number(rows: DataFrame, order_by: str | None, deliveries: int) -> Column:
@@ -53,8 +52,4 @@ def _delivery_number(rows: DataFrame, order_by: str | None, deliveries: int) ->
 def _stream_settings(spark: SparkSession, input_bytes: int) -> dict[str, str]:
     """State partitions never merge, so a small input gets no more of them than it can use."""
     useful = max(spark.sparkContext.defaultParallelism, input_bytes // _BYTES_PER_PARTITION)
-    return {
-        _PARTITIONS: str(min(useful, int(spark.conf.get(_PARTITIONS)))),
-        # An empty batch only evicts state, which the next delivery does anyway.
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }
+    return {_PARTITIONS: str(min(useful, int(spark.conf.get(_PARTITIONS))))}

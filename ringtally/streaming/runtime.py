@@ -1,6 +1,6 @@
 """Reading an inbox as a stream, and running a handler on its micro-batches."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import timedelta
 
@@ -10,10 +10,8 @@ from pyspark.sql.types import StructType
 
 from ringtally.sources.versioned import Revision, VersionedTable
 
-# What starting a job returns.
-Started = StreamingQuery | Sequence[StreamingQuery]
 # Takes the stream, and ``checkpoint`` and ``interval`` by name, like every ``start_`` function.
-StartJob = Callable[..., Started]
+StartJob = Callable[..., StreamingQuery]
 
 
 def read_inbox(
@@ -55,34 +53,29 @@ def once_per_batch(
     checkpoint: str,
     interval: timedelta | None,
 ) -> StreamingQuery:
-    """Like :func:`for_each_batch`, for a stateless stream and a handler that is not idempotent.
-
-    The batch's number is published with its changes to ``target``, and a repeat is skipped.
-    """
-    marker = f"last batch of {checkpoint}"
+    """Like :func:`for_each_batch`, for a stateless stream and a handler that is not idempotent."""
 
     def handle_once(batch: DataFrame, number: int) -> None:
-        with target.revise() as revision:
-            if revision.progress.get(marker) != number:
-                handle(revision, batch)
-                revision.progress[marker] = number
+        apply_once(target, checkpoint, number, lambda revision: handle(revision, batch))
 
     return stream_writer(rows, checkpoint, interval).foreachBatch(handle_once).start()
 
 
+def apply_once(
+    target: VersionedTable, checkpoint: str, number: int, change: Callable[[Revision], object]
+) -> None:
+    """Publish a batch's change together with the batch's number, and skip it if it is a repeat."""
+    marker = f"last batch of {checkpoint}"
+    with target.revise() as revision:
+        if revision.progress.get(marker) != number:
+            change(revision)
+            revision.progress[marker] = number
+
+
 @contextmanager
-def running(started: Started) -> Iterator[list[StreamingQuery]]:
-    """A job's queries, all of which are stopped when the block ends."""
-    queries = [started] if isinstance(started, StreamingQuery) else list(started)
+def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
+    """The query, which is stopped when the block ends."""
     try:
-        yield queries
+        yield query
     finally:
-        for query in queries:
-            query.stop()
-
-
-def await_all(started: Started) -> None:
-    """Wait until a job's queries have ended. If one fails, stop the others and raise its error."""
-    with running(started) as active:
-        while active:
-            active = [query for query in active if not query.awaitTermination(1)]
+        query.stop()

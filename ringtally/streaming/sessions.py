@@ -46,7 +46,29 @@ def start_agent_sessions(
     one agent id to one task. Here a batch is merged into the table, so open sessions are visible.
     Sessions that ended before the batch's reach are neither held nor read again.
     """
-    calls = answered_calls(tickets.where(arrived_on_time(lateness))).select(
+
+    def extend(revision: Revision, batch: DataFrame) -> None:
+        with cached(_pieces(batch, gap)) as pieces:
+            earliest = F.to_date(F.min("session_start") - F.lit(gap)).cast("string")
+            if reach := pieces.agg(earliest).first()[0]:
+                recent = revision.drop(revision.partitions_from(reach)).drop("end_date")
+                merged = _merge_adjacent(recent.unionByName(pieces), gap)
+                revision.add(merged.withColumn("end_date", F.to_date("session_end")))
+
+    return once_per_batch(_timed_calls(tickets, lateness), extend, target, checkpoint, interval)
+
+
+def sessions_of(
+    tickets: DataFrame, gap: timedelta = SESSION_GAP, lateness: timedelta = ALLOWED_LATENESS
+) -> DataFrame:
+    """The sessions that the stream would derive from a whole table."""
+    return _merge_adjacent(_pieces(_timed_calls(tickets, lateness), gap), gap)
+
+
+def _timed_calls(tickets: DataFrame, lateness: timedelta) -> DataFrame:
+    """The calls that count, each as a session of its own."""
+    calls = answered_calls(tickets.where(arrived_on_time(lateness)))
+    return calls.where("end_time >= start_time").select(
         "agent_id",
         F.col("start_time").alias("session_start"),
         F.col("end_time").alias("session_end"),
@@ -54,17 +76,10 @@ def start_agent_sessions(
         at_least_zero("talk_time").alias("talk_sec"),
     )
 
-    def extend(revision: Revision, batch: DataFrame) -> None:
-        # Calls that start within one gap of each other share a session whatever else happens.
-        with cached(_combine(batch, slot_number("session_start", gap))) as pieces:
-            reach = pieces.agg(F.to_date(F.min("session_start") - F.lit(gap))).first()[0]
-            if reach:
-                recent = revision.drop(revision.partitions_from(reach)).drop("end_date")
-                merged = _merge_adjacent(recent.unionByName(pieces), gap)
-                revision.add(merged.withColumn("end_date", F.to_date("session_end")))
 
-    timed = calls.where("session_end >= session_start")
-    return once_per_batch(timed, extend, target, checkpoint, interval)
+def _pieces(calls: DataFrame, gap: timedelta) -> DataFrame:
+    """Calls that start within one gap of each other share a session whatever else happens."""
+    return _combine(calls, slot_number("session_start", gap))
 
 
 def _merge_adjacent(pieces: DataFrame, gap: timedelta) -> DataFrame:

@@ -4,19 +4,22 @@ from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ringtally.functions.clock import HOUR
 from ringtally.ingest.changes import apply_changes, live_tickets
-from ringtally.operators.summary import call_measures, finish_summary, measure_sums
+from ringtally.operators.calls import finished_calls
+from ringtally.operators.clients import count_per_account
+from ringtally.operators.summary import MEASURES, call_measures, finish_summary, roll_up
+from ringtally.operators.time_filters import dates_in
 from ringtally.plans.cycle import REFRESH_INTERVAL
-from ringtally.plans.loads import upsert_summary
 from ringtally.plans.restate import restate_hours
 from ringtally.reports.call_log import daily_figures
 from ringtally.schemas import BIGINT, DATE, SUMMARY_KEY, struct
-from ringtally.sources.versioned import VersionedTable
-from ringtally.streaming.lateness import ALLOWED_LATENESS, arrived_on_time, group_while_open
-from ringtally.streaming.runtime import for_each_batch, stream_writer
+from ringtally.session import cached
+from ringtally.sources.versioned import Revision, VersionedTable
+from ringtally.streaming.lateness import ALLOWED_LATENESS, arrived_on_time
+from ringtally.streaming.runtime import apply_once, for_each_batch, stream_writer
 
 DAILY_FIGURES = struct(
     fecha_llamada=DATE, total_llamadas=BIGINT, llamadas_contestadas=BIGINT, duracion_promedio=BIGINT
@@ -27,31 +30,36 @@ def start_hourly_summary(
     tickets: DataFrame,
     clients: DataFrame | None,
     target: VersionedTable,
-    late_tickets_path: str,
+    late_tickets: VersionedTable,
     checkpoint: str,
     interval: timedelta | None = REFRESH_INTERVAL,
     lateness: timedelta = ALLOWED_LATENESS,
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Summarise a stream of finished calls that come in order of arrival.
+) -> StreamingQuery:
+    """Summarise a stream of finished calls into a table with the sums behind its averages.
 
-    Running totals are held only for the hours that can still get tickets, and changed rows are
-    upserted into ``target``. The second query appends the tickets that did not arrive on time to
-    the Parquet table at ``late_tickets_path``.
+    Each batch is read once and split: tickets that arrived on time are added to the rows of their
+    hours, however late their file lands, and all others are appended to ``late_tickets``.
     """
     on_time = arrived_on_time(lateness)
-    measures = call_measures(tickets.where(on_time), keep=["start_time"])
-    totals = group_while_open(measures, "start_time", HOUR, lateness, *SUMMARY_KEY).agg(
-        *measure_sums(measures)
-    )
 
-    def upsert(changed: DataFrame) -> None:
-        upsert_summary(finish_summary(changed, clients).selectExpr(*target.schema.names), target)
+    def split(batch: DataFrame, number: int) -> None:
+        with cached(batch):
+            late = batch.where(~on_time).withColumn("arrival_date", F.to_date("create_date"))
+            add_calls = partial(add_to_summary, tickets=batch.where(on_time), clients=clients)
+            apply_once(target, checkpoint, number, add_calls)
+            apply_once(late_tickets, checkpoint, number, lambda revision: revision.add(late))
+
+    return stream_writer(tickets, checkpoint, interval).foreachBatch(split).start()
+
 
-    set_aside = stream_writer(tickets.where(~on_time), f"{checkpoint}/late", interval)
-    return (
-        for_each_batch(totals, upsert, f"{checkpoint}/summary", interval),
-        set_aside.start(late_tickets_path, "parquet"),
-    )
+def add_to_summary(revision: Revision, tickets: DataFrame, clients: DataFrame | None) -> None:
+    """Add tickets that are not counted yet to their rows. Only their dates are rewritten."""
+    columns = revision.schema.names
+    kept = [*SUMMARY_KEY, *(name for name in columns if name in MEASURES)]
+    fresh = count_per_account(call_measures(tickets).selectExpr(*kept), clients, MEASURES)
+    stored = revision.drop(dates_in(finished_calls(tickets), "start_time")).selectExpr(*kept)
+    totals = roll_up(stored.unionByName(fresh), SUMMARY_KEY)
+    revision.add(finish_summary(totals).selectExpr(*columns))
 
 
 def start_restated_summary(

@@ -10,7 +10,7 @@ from ringtally.functions.clock import HOUR, SECOND, moment
 from ringtally.functions.tickets import DELETE_OP, IN_PROGRESS
 from ringtally.ingest.changes import latest_changes
 from ringtally.schemas import BIGINT, TICKET_CHANGE, WALL_CLOCK, struct, subset
-from ringtally.session import staged
+from ringtally.session import ROCKSDB_STATE, overridden, staged
 from ringtally.sources.versioned import VersionedTable
 from ringtally.streaming.runtime import for_each_batch
 
@@ -35,21 +35,24 @@ def start_wallboard(
 ) -> StreamingQuery:
     """Keep a table of :data:`OPEN_TICKET` rows and their :data:`BOARD` current from a change feed.
 
-    Changes may come in any order, so the state remembers a few columns of every ticket's latest
-    change; use the RocksDB state store. A batch costs only its changes and the open tickets.
-    Without ``now``, the clock is read for each batch.
+    Changes may come in any order, so the state remembers the id of every ticket's latest change,
+    and the other columns only while the ticket is open. It is kept in RocksDB, whatever the session
+    prefers. A batch costs only its changes and the open tickets. Without ``now``, the clock is read
+    for each batch.
     """
     is_open = (F.col("op") != DELETE_OP) & F.col("status").isin(*OPEN_STATUSES.values())
+    while_open = F.when(is_open, F.struct(*OPEN_TICKET.names)).alias("open")
 
     def update(batch: DataFrame) -> None:
         with staged(board.spark, batch) as changed:
             unchanged = open_tickets.read().join(changed, "ticket_id", "left_anti")
-            opened = changed.where(is_open).select(*OPEN_TICKET.names)
+            opened = changed.where("open IS NOT NULL").select("open.*")
             open_tickets.replace(unchanged.unionByName(opened))
         board.replace(count_open_tickets(open_tickets.read(), now or datetime.now()))
 
-    latest = latest_changes(changes.select(*STATUS_CHANGE.names))
-    return for_each_batch(latest, update, checkpoint, interval)
+    latest = latest_changes(changes.select("ticket_id", "change_id", while_open))
+    with overridden(changes.sparkSession, ROCKSDB_STATE):
+        return for_each_batch(latest, update, checkpoint, interval)
 
 
 def count_open_tickets(open_tickets: DataFrame, now: datetime) -> DataFrame:

@@ -13,6 +13,8 @@ TABLES = (
     "stored_summary",
     "ticket_changes",
     "ticket_export",
+    "agency_tickets",
+    "agent_logins",
 )
 
 
@@ -44,7 +46,12 @@ def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     ordered = table.sort_by([(field.name, "ascending") for field in exact_first])
-    return list(zip(*(column.to_pylist() for column in ordered.columns), strict=True))
+    return list(zip(*map(_values, ordered.columns), strict=True))
+
+
+def _values(column: pa.ChunkedArray) -> list:
+    """Times are compared as text, because Python's own end with the years 1 and 9999."""
+    return (column.cast(pa.string()) if pa.types.is_temporal(column.type) else column).to_pylist()
 
 
 def _close(found, wanted) -> bool:

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from ringtally import schemas
 from ringtally.functions.ranges import COARSE_RANGES, FINE_EDGES, FINE_RANGES
 from ringtally.functions.tickets import NO_AGENT, ZERO_DATE
+from tests.rows import call, change, missed
 
 SCHEMAS = {
     "call_tickets": schemas.TICKET,
@@ -23,6 +24,8 @@ SCHEMAS = {
     "stored_summary": schemas.STORED_SUMMARY,
     "ticket_changes": schemas.TICKET_CHANGE,
     "ticket_export": schemas.EXPORT_LINE,
+    "agency_tickets": schemas.TICKET,
+    "agent_logins": schemas.AGENT_EVENT,
 }
 
 _DAYS = [date(2024, 2, day) for day in (4, 5, 17, 19, 29)]
@@ -34,6 +37,7 @@ _FAR_TIMES = [
     datetime(1969, 12, 31, 23, 59, 58, 300000),
     datetime(9999, 12, 1),
 ]
+_PLACEHOLDER_TIMES = [datetime(1, 1, 1), datetime(9999, 12, 31, 23, 59, 59)]
 _NAMES = ["Ana", "ana ", "ANA", "Íñigo", "N/A", "", None, "📞" * 255 + "a", "📞" * 255 + "b"]
 _CAMPAIGNS = ["Sales", "Sales", "sales ", ' a,"b" ', "two\r\nlines\n", "\\", NO_AGENT, "", None]
 _NUMBERS = ["5550100"] * 4 + ["555-0100", "+5550101", "05550101", "5550102", "anonymous", "", None]
@@ -45,6 +49,7 @@ _BAD_TIMES = [
     "2024-03-10 10:00:60",
     "0000-01-01 00:00:00",
     "0001-01-01 00:00:00",
+    "9999-12-31 23:59:59",
     "2024-03-10T02:30:00",
     "2024-03-10 02:30:00.",
     "2024-03-10 02:30:00.1234567",
@@ -69,15 +74,33 @@ def write_rough_tables(folder: Path, seed: int) -> str:
     accounts = [(1, "One"), (1, ' A, "first" '), (2, None), (4, "Idle"), (5, ""), (None, "No id")]
     return write_tables(
         folder,
-        call_tickets=_with_repeats(rng, [_ticket(rng) for _ in range(2500)]),
+        call_tickets=_with_repeats(rng, [_ticket(rng) for _ in range(2500)]) + _placeholders(),
         client_accounts=[{"client_id": key, "name": name} for key, name in accounts],
-        call_log=_with_repeats(rng, [_log_row(rng) for _ in range(200)]),
+        call_log=_with_repeats(rng, [_log_row(rng) for _ in range(200)])
+        + [{"fecha": time} for time in _PLACEHOLDER_TIMES],
         stored_summary=_with_repeats(rng, [_summary_row(rng) for _ in range(1500)]),
-        ticket_changes=_with_repeats(rng, [_change(rng, number) for number in range(600)]),
+        ticket_changes=_with_repeats(rng, [_change(rng, number) for number in range(600)])
+        + [change(n, n, ticket) for n, ticket in enumerate(_placeholders(), 1000)],
         ticket_export=_with_repeats(rng, _export_lines(rng)),
+        agency_tickets=_with_repeats(rng, [_ticket(rng) for _ in range(300)]),
+        agent_logins=_with_repeats(rng, [_agent_event(rng) for _ in range(900)]),
     )
 
 
+def _placeholders():
+    """Punctual tickets at the first and the last second of the calendar, enough to raise alerts."""
+    answered = [call(time, 0, queue_date=time, queue_time=0) for time in _PLACEHOLDER_TIMES]
+    return answered + [missed(time, 0) for time in _PLACEHOLDER_TIMES] * 4
+
+
+def _agent_event(rng):
+    return {
+        "agent_id": _mostly(rng, f"A{rng.randrange(4)}", NO_AGENT, "", "never calls", None),
+        "event_type": _mostly(rng, rng.choice(["LOGIN", "LOGOUT"]), "login", "LOGOUT ", None),
+        "event_time": _mostly(rng, _time(rng), datetime(2024, 3, 18, 16, 20), None),
+    }
+
+
 def _with_repeats(rng, rows):
     rows = rows + rng.choices(rows, k=len(rows) // 5)
     rng.shuffle(rows)

@@ -4,10 +4,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from ringtally.cli import build_parser, main
-from ringtally.schemas import CALL_LOG, TICKET
+from ringtally.schemas import CALL_LOG, COARSE_SUMMARY, TICKET
 from ringtally.streaming.jobs import job_at
 from tests.rough_data import write_tables
-from tests.rows import at, call, change, to_arrow
+from tests.rows import at, call, change, frame, to_arrow, values
 from tests.worked_example import TICKETS
 
 
@@ -57,10 +57,66 @@ def test_the_cycle_runs_only_what_is_due(run):
     assert json.loads(run(line)) == []
 
 
-def test_an_additive_table_is_not_refreshed_in_the_wrong_layout(run):
-    run("full-load --data-dir @/data --target @/summary --layout additive")
+def test_reports_come_from_an_additive_summary_that_only_fitting_loads_change(run):
+    paths = "--data-dir @/data --target @/summary"
+    run(f"full-load {paths} --layout additive")
+    run(f"refresh {paths} --now 2024-03-05T12:30")
     with pytest.raises(ValueError, match="another layout"):
-        run("refresh --data-dir @/data --target @/summary --now 2024-03-05T12:30")
+        run(f"incremental-load {paths} --now 2024-03-05T12:30")
+    from_tickets = run("query campaign_analysis --data-dir @/data").splitlines()
+    assert set(run("report --of campaigns --summary @/summary").splitlines()) == set(from_tickets)
+
+
+def test_a_migrated_summary_can_be_refreshed_and_published(spark, tmp_path, run):
+    counts = [name for name in COARSE_SUMMARY.names if name.startswith(("total", "abandoned"))]
+    write_tables(tmp_path, stored_summary=[dict.fromkeys(counts, 0)])
+    run("migrate-summary --data-dir @ --target @/new --quarantine @/aside")
+    run("refresh --data-dir @/data --target @/new --now 2024-03-05T12:30")
+    assert "copies" in run("show-summary --target @/new")
+    run("publish --summary @/new --target @/current")
+    assert spark.read.parquet(str(tmp_path / "current")).count() == 5
+
+
+def test_a_repair_folds_the_late_tickets_into_a_streamed_summary(spark, tmp_path, run):
+    (tmp_path / "inbox").mkdir()
+    tickets = [call("10:00"), call("10:10", create_date=at("15:00"))]
+    pq.write_table(to_arrow(tickets, TICKET), tmp_path / "inbox" / "a.parquet")
+    summary = job_at(spark, "hourly-summary", str(tmp_path / "hourly-summary")).result
+    for job in ("hourly-summary", "ticket-landing"):
+        run(f"stream --job {job} --inbox @/inbox --target @/{job} --until-caught-up")
+    assert values(summary.read(), "total_calls") == [(1,)]
+    run(f"repair --tickets @/ticket-landing/tickets --target {summary.path} --last-load 2024-03-05")
+    assert values(summary.read(), "total_calls", "handle_time_sum") == [(2, 120)]
+
+
+def test_ingested_and_catalog_tables_feed_the_loads(spark, tmp_path, run):
+    run("merge-feed --data-dir @/data --target @/feed")
+    assert json.loads(run("full-load --tickets @/feed --target @/summary"))["rows_inserted"] == 1
+
+    frame(spark, [call("10:30", 30)] * 2).select(*TICKET.names[::-1]).createTempView("other")
+    line = "combine --target combined --sources feed=@/feed other="
+    counts = {"tickets_read": {"feed": 1, "other": 2}, "rows_inserted": 1}
+    assert json.loads(run(f"{line}other")) == counts
+    with pytest.raises(ValueError, match="lacks the columns"):
+        run(f"{line}@/data/call_log.parquet")
+    columns = ("feed_calls", "other_calls", "avg_handle_time_sec")
+    assert values(spark.table("combined"), *columns) == [(1, 2, 40)]
+
+    erased = json.loads(run("erase-expired --target @/feed --now 2025-01-01"))
+    assert erased["tickets_erased"] == 1
+    superseded = json.loads(run("show-superseded --target @/feed --keep-versions 1"))
+    assert erased["left_to_remove"] == superseded != []
+
+
+def test_a_refresh_opens_only_the_dates_of_appended_tickets(tmp_path, run):
+    run("partition-inputs --data-dir @/data --target @/dated")
+    for path in (tmp_path / "dated" / "call_tickets.parquet").rglob("part-*"):
+        # Corrupted on purpose for the test: a job that reads this file fails.
+        path.write_bytes(bytes(path.stat().st_size))
+    pq.write_table(to_arrow([call("2024-03-07 10:00")], TICKET), tmp_path / "new.parquet")
+    run("append-tickets --tickets @/new.parquet --data-dir @/dated")
+    report = run("refresh --data-dir @/dated --target @/summary --now 2024-03-07T11:00")
+    assert json.loads(report)["rows_read"] == 1
 
 
 def test_queries_take_their_parameters_as_options(run):
@@ -75,7 +131,8 @@ def test_ingest_and_export_commands(tmp_path, run):
     loaded = json.loads(run("load-exports --files @/files --target @/exports"))
     assert loaded == {"tickets": 1, "quarantined": 1, "files": 1}
     assert json.loads(run("merge-feed --data-dir @/data --target @/feed")) == {"ticket_states": 1}
-    assert len(json.loads(run("export --data-dir @/data --target @/extract"))) == 2
+    run("export --data-dir @/data --target @/extract")
+    assert len(list((tmp_path / "extract").glob("client_id=*"))) == 2
     migrated = run("migrate-summary --data-dir @/data --target @/new --quarantine @/aside")
     assert json.loads(migrated) == {"migrated": 0, "quarantined": 1}
 

@@ -1,14 +1,19 @@
+from functools import partial
 from itertools import permutations
 
 import pytest
+from pyspark.sql import functions as F
 
+from ringtally.ingest import exports
 from ringtally.ingest.changes import live_tickets, merge_changes, ticket_state_table
 from ringtally.ingest.exports import ExportTables, load_export_lines
+from ringtally.operators.id_ranges import within_ranges_of
 from ringtally.schemas import CALL_LOG, EXPORT_LINE, TICKET, TICKET_CHANGE
 from ringtally.session import overridden
 from ringtally.sources.exports import parse_lines, read_export_files
 from ringtally.sources.tables import conform
 from tests.faults import SimulatedStop, stopped_at_record
+from tests.metrics import rows_read
 from tests.rows import at, call, change, frame, values
 
 
@@ -108,3 +113,45 @@ def test_a_repeated_or_stopped_delivery_changes_nothing(spark, tmp_path):
         merge_changes(frame(spark, DELIVERIES[1], TICKET_CHANGE), states)
     assert states.current() == published
     assert live_tickets(states.read()).count() == 3
+
+
+def test_a_few_ranges_cover_any_ids(spark):
+    ids = [-(2**63), *(n**5 for n in range(-50, 3000, 7)), 2**63 - 1]
+    rows = spark.range(1).select(F.explode(F.lit(ids)).alias("id"))
+    assert rows.where(within_ranges_of(rows, "id")).count() == len(ids)
+    assert spark.range(2**62, 2**62 + 1).where(within_ranges_of(rows, "id")).isEmpty()
+
+
+def test_merging_a_delivery_reads_no_more_when_history_grows_tenfold(spark, tmp_path):
+    old = frame(spark, [change(1, 0, call("2024-02-01 10:00"))], TICKET_CHANGE)
+    corrected = [change(2, -1, call("09:00"))]
+    delivery = frame(spark, [change(3, -1, None), change(4, 10**9, call("10:00"))], TICKET_CHANGE)
+    read = []
+    for size in (2000, 20_000):
+        states = ticket_state_table(spark, tmp_path / str(size))
+        history = old.withColumn("ticket_id", F.explode(F.sequence(F.lit(1), F.lit(size))))
+        merge_changes(history.union(frame(spark, corrected, TICKET_CHANGE)), states)
+        read.append(rows_read(spark, partial(merge_changes, delivery, states)))
+        assert live_tickets(states.read()).count() == size + 1
+    assert read[1] <= read[0] < 2000
+
+
+def test_an_export_load_opens_only_the_parts_of_its_own_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exports, "LOADS_PER_PART", 1)
+    tables = ExportTables.at(spark, tmp_path)
+    history = numbered(spark, [line()] * 2000, "a.tsv")
+    load_export_lines(history.union(numbered(spark, [line()] * 2, "z.tsv")), tables)
+    for length in (3, 4):
+        delivery = numbered(spark, [line()] * length, "m.tsv")
+        assert rows_read(spark, partial(load_export_lines, delivery, tables)) < 200
+    assert values(tables.manifest.read(), "accepted", "part") == [(1, 0), (3, 1), (1999, 0)]
+
+
+def test_another_load_in_between_does_not_double_a_stopped_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exports, "LOADS_PER_PART", 1)
+    tables, stopped = ExportTables.at(spark, tmp_path), numbered(spark, [line()] * 3)
+    with pytest.raises(SimulatedStop), stopped_at_record(2):
+        load_export_lines(stopped, tables)
+    load_export_lines(numbered(spark, [line()] * 2, "b.tsv"), tables)
+    load_export_lines(stopped, tables)
+    assert tables.tickets.count() == 3

@@ -1,4 +1,5 @@
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -15,8 +16,12 @@ from ringtally.plans.loads import (
 )
 from ringtally.plans.restate import backfill_dates, repair_late_tickets
 from ringtally.schemas import STORED_SUMMARY
+from ringtally.sources.tables import read_tickets
+from ringtally.sources.versioned import KEEP_VERSIONS
 from tests.compare import assert_same_rows
 from tests.faults import SimulatedStop, stopped_at_record
+from tests.metrics import rows_read
+from tests.rough_data import write_tables
 from tests.rows import at, call, files_of, frame, values
 from tests.worked_example import TICKETS
 
@@ -112,6 +117,21 @@ def test_a_stopped_refresh_loses_no_rows(spark, target, refresh):
     assert_same_rows(target.read(), summary_of(spark, TICKETS))
 
 
+@pytest.mark.parametrize("refresh", [incremental_load, window_refresh])
+def test_a_refresh_scans_the_tickets_once(spark, target, tmp_path, refresh):
+    history = [call("2024-01-01 09:00")] * 5000
+    tickets = read_tickets(spark, write_tables(tmp_path, call_tickets=history + TICKETS))
+    assert 5000 <= rows_read(spark, lambda: refresh(tickets, None, target, NOW)) < 5100
+
+
+def test_storage_stays_level_over_twenty_refreshes(spark, target):
+    tickets, entries = frame(spark, TICKETS), []
+    for _ in range(20):
+        window_refresh(tickets, None, target, NOW)
+        entries.append(len(list(Path(target.path).rglob("*"))))
+    assert set(entries[KEEP_VERSIONS - 1 :]) == {entries[-1]}
+
+
 def test_an_upsert_can_be_replayed(spark, target):
     batch = summary_of(spark, [*TICKETS, call(None)])
     for _ in range(2):

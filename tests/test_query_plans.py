@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from ringtally.catalog import queries_of
+from ringtally.catalog import PACKAGES, queries_of
 from ringtally.operators.skew import HOT_KEY_ROWS
 from ringtally.operators.summary import hourly_summary
 from ringtally.session import overridden
@@ -12,7 +12,8 @@ from ringtally.sources.tables import read_tickets
 
 ANALYSES = {
     name: query
-    for package in ("quality", "reports", "queues", "callers")
+    for package in PACKAGES
+    if package != "streaming"
     for name, query in queries_of(package).items()
 }
 

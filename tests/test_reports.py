@@ -13,6 +13,7 @@ from ringtally.reports.trends import daily_trend
 from ringtally.schemas import CALL_LOG, CLIENT
 from ringtally.sources.tables import read_tickets
 from tests.compare import assert_same_rows
+from tests.faults import SimulatedStop, stopped_at_record
 from tests.rows import at, call, frame, values
 
 
@@ -58,20 +59,27 @@ def test_awkward_text_survives_the_export(spark, tmp_path):
     # These campaign names are made up to trip a CSV writer or reader.
     names = ["", " ", '""', ' a,"b" ', "\\N", '\\"', "a\nb", "a\r\nb", "a\rb", "#1", "null", "ñ📞\t"]
     tickets = [call("10:00", campaign_name=n, direction=d) for n in names for d in ("", None)]
-    export = extract_table(spark, tmp_path)
+    export = extract_table(spark, tmp_path / "export")
     export_daily_figures(call_measures(frame(spark, tickets)), frame(spark, [], CLIENT), export)
 
     expected = [(name, direction) for name in sorted(names) for direction in (None, "")]
     assert values(export.read(), "campaign_name", "direction") == expected
-    (path,) = Path(export.paths()[0]).glob("*.csv")
+    (path,) = Path(export.path).glob("*/*.csv")
     with path.open(encoding="utf-8", newline="") as text:
         assert sorted(row["campaign_name"] for row in csv.DictReader(text)) == sorted(names * 2)
 
 
-def test_a_new_export_replaces_the_earlier_one(spark, tmp_path):
-    export, clients = extract_table(spark, tmp_path), frame(spark, [], CLIENT)
-    for ids in ([1, 2], [2, 3]):
+def test_a_new_export_replaces_the_earlier_one_and_a_stopped_one_does_not(spark, tmp_path):
+    def export(*ids):
         tickets = frame(spark, [call("10:00", client_id=key) for key in ids])
-        export_daily_figures(call_measures(tickets), clients, export)
-    assert [Path(path).name for path in export.paths()] == ["client_id=2", "client_id=3"]
-    assert values(export.read(), "client_id", "total_calls") == [(2, 1), (3, 1)]
+        target = extract_table(spark, tmp_path / "export")
+        export_daily_figures(call_measures(tickets), frame(spark, [], CLIENT), target)
+
+    export(1, 2)
+    export(2, 3)
+    with pytest.raises(SimulatedStop), stopped_at_record(1):
+        export(4)
+    folders = sorted(path.name for path in (tmp_path / "export").glob("*/"))
+    assert folders == ["client_id=2", "client_id=3"]
+    plain = spark.read.csv(str(tmp_path / "export"), header=True)
+    assert values(plain, "client_id", "total_calls") == [(2, "1"), (3, "1")]

@@ -33,6 +33,7 @@ ORDERED = [
     "queues/queue_depth_abandonment",
     "workforce/agent_hourly_occupancy",
     "workforce/agent_overlapping_calls",
+    "workforce/agent_paid_time_utilisation",
 ]
 
 

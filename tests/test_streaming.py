@@ -1,4 +1,3 @@
-from datetime import datetime, timedelta
 from functools import partial
 from itertools import count
 
@@ -6,22 +5,22 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ringtally.ingest.landing import landed_table
 from ringtally.periods import AS_OF
 from ringtally.sources.tables import read_clients
 from ringtally.sqltext import load_sql
 from ringtally.streaming.jobs import JOB_NAMES, job_at
-from ringtally.streaming.runtime import await_all, read_inbox
+from ringtally.streaming.runtime import read_inbox, running
 from tests.compare import assert_same_rows, run_sql
 from tests.faults import stopped_at_record
 from tests.rows import at, call, change, missed, to_arrow, values
 
-IN_ARRIVAL_ORDER = "FROM call_tickets ORDER BY create_date"
-# Each job's input, and the statement that says what its table must hold afterwards.
+# Each job's input, which is in no order, and the statement of what its table must hold.
 CASES = {
-    "hourly-summary": (IN_ARRIVAL_ORDER, "stream_hourly_summary"),
+    "hourly-summary": ("FROM call_tickets", "stream_hourly_summary"),
     "ticket-landing": ("FROM call_tickets", "stream_ticket_dedup"),
-    "abandonment-alerts": (IN_ARRIVAL_ORDER, "stream_abandonment_alerts"),
-    "callback-worklist": (IN_ARRIVAL_ORDER, "stream_callback_worklist"),
+    "abandonment-alerts": ("FROM call_tickets", "stream_abandonment_alerts"),
+    "callback-worklist": ("FROM call_tickets", "stream_callback_worklist"),
     "agent-sessions": ("FROM call_tickets", "stream_agent_sessions"),
     "restated-summary": ("FROM ticket_changes", "stream_restate_summary"),
     "wallboard": ("FROM ticket_changes", "stream_live_wallboard"),
@@ -46,9 +45,10 @@ class Harness:
 
     def catch_up(self):
         stream = read_inbox(self.spark, str(self.folder / "inbox"), self.job.input_schema)
-        started = self.start(stream, checkpoint=str(self.folder / "checkpoint"), interval=None)
-        await_all(started)
-        return started[0] if isinstance(started, tuple) else started
+        checkpoint = str(self.folder / "checkpoint")
+        with running(self.start(stream, checkpoint=checkpoint, interval=None)) as query:
+            query.awaitTermination()
+        return query
 
     def result(self, *columns):
         return values(self.job.result.read(), *columns)
@@ -72,11 +72,28 @@ def test_crashes_and_restarts_do_not_change_the_result(spark, rough_dir, tmp_pat
 
 
 @pytest.mark.parametrize("name", ["hourly-summary", "abandonment-alerts", "callback-worklist"])
-def test_state_is_held_only_for_recent_hours(spark, tmp_path, name):
-    hourly = [missed(datetime(2024, 3, 5) + timedelta(hours=hour)) for hour in range(60)]
-    progress = Harness(spark, name, tmp_path).deliver(hourly).recentProgress
-    held = [batch.stateOperators[0].numRowsTotal for batch in progress]
-    assert 0 < held[-1] <= held[0] / 10
+def test_nothing_is_held_and_only_the_dates_of_a_batch_are_rewritten(spark, tmp_path, name):
+    harness = Harness(spark, name, tmp_path)
+    harness.deliver([missed(f"2024-03-0{day} 10:00") for day in (1, 2, 3)] * 5)
+    before = set(harness.job.result.paths())
+    (batch,) = harness.deliver([missed("2024-03-01 10:01")]).recentProgress
+    assert not batch.stateOperators
+    assert batch.numInputRows == 1
+    assert [path[-10:] for path in before - set(harness.job.result.paths())] == ["2024-03-01"]
+
+
+def test_a_punctual_ticket_counts_although_its_file_comes_hours_late(spark, tmp_path):
+    harness = Harness(spark, "hourly-summary", tmp_path)
+    for tickets in ([call("10:00", 10), call("15:00")], [call("15:10")], [call("10:30", 21)]):
+        harness.deliver(tickets)
+    figures = harness.result("call_hour", "total_calls", "avg_handle_time_sec")
+    assert figures == [(10, 2, 15.5), (15, 2, 60)]
+
+
+def test_the_wallboard_keeps_its_state_in_rocksdb_in_any_session(spark, tmp_path):
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    query = Harness(spark, "wallboard", tmp_path).deliver([change(1, 1, call("10:00"))])
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
 
 
 def test_tickets_that_are_not_on_time_are_set_aside_and_harm_no_others(spark, tmp_path):
@@ -86,7 +103,7 @@ def test_tickets_that_are_not_on_time_are_set_aside_and_harm_no_others(spark, tm
     just_in_time = call("10:59:59", create_date=at("12:59:59"))
     harness.deliver([just_in_time, call("10:59:58", create_date=at("12:59:59"))])
     assert harness.result("call_hour", "total_calls") == [(10, 2), (12, 1)]
-    set_aside = spark.read.parquet(str(tmp_path / "late_tickets"))
+    set_aside = landed_table(spark, tmp_path / "late_tickets").read()
     assert values(set_aside, "start_time") == [(at("10:59:58"),), (in_future["start_time"],)]
 
 

@@ -33,7 +33,7 @@ def test_round_trip_keeps_rows_types_and_column_order(table):
 def test_replacing_by_no_rows_leaves_an_empty_table(spark, table):
     table.replace(rows(spark, []))
     assert table.read().schema == SCHEMA
-    assert (table.read().count(), table.current().row_count) == (0, 0)
+    assert (table.read().count(), table.count()) == (0, 0)
 
 
 def test_a_reader_of_one_partition_opens_no_other(table):
@@ -56,7 +56,7 @@ def test_changes_appear_together_and_are_counted(spark, table):
         revision.retain([TUESDAY, None], lambda stored: stored.where("n = 3"))
         assert values(table.read(), "n", "day") == STORED
     assert values(table.read(), "n") == [(3,), (4,), (7,), (8,), (9,)]
-    assert (revision.rows_deleted, revision.rows_inserted, table.current().row_count) == (2, 3, 5)
+    assert (revision.rows_deleted, revision.rows_inserted, table.count()) == (2, 3, 5)
 
 
 def test_compaction_keeps_rows_and_progress(spark, table):
@@ -97,3 +97,31 @@ def test_replaced_files_stay_and_are_listed_for_retention(spark, table):
     assert table.superseded_paths() == sorted(earlier_paths)
     assert table.superseded_paths(keep_versions=2) == []
     assert all(Path(path).is_dir() for path in table.paths())
+
+
+def test_a_writer_that_fell_behind_freed_versions_is_refused_too(spark, table):
+    other = VersionedTable(spark, table.path, SCHEMA, "day", keep_versions=1)
+    with pytest.raises(ConcurrentWriteError), table.revise() as slower:
+        slower.clear()
+        for number in (5, 6):
+            other.append(rows(spark, [(number, MONDAY)]))
+    assert table.count() == 6
+
+
+def test_a_writer_frees_only_what_it_wrote_itself(spark, table):
+    found = files_of(table.path)
+    later_run = VersionedTable(spark, table.path, SCHEMA, "day", keep_versions=1)
+    later_run.replace(rows(spark, [(5, MONDAY)]))
+    (own,) = later_run.paths()
+    later_run.replace(rows(spark, [(6, MONDAY)]))
+    assert not Path(own).parent.exists()
+    assert found.items() <= files_of(table.path).items()
+
+
+def test_many_appends_are_compacted_on_the_way(spark, table):
+    untouched = table.read([TUESDAY]).inputFiles()
+    for _ in range(10):
+        table.append(rows(spark, [(1, MONDAY)]))
+    assert (table.read([MONDAY]).count(), table.count()) == (11, 14)
+    assert len(table.read([MONDAY]).inputFiles()) == 3
+    assert table.read([TUESDAY]).inputFiles() == untouched

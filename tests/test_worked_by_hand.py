@@ -155,8 +155,9 @@ def test_approx_wait_percentiles(run):
 
 
 def test_peak_concurrent_calls(run):
-    tickets = [call("10:00"), call("10:01"), call("10:01", 0), call("23:58", 300), call("23:59", 61)]
-    assert run("peak_concurrent_calls", [*tickets, call("23:59", 60, client_id=None)]) == [
+    tickets = [call("10:00"), call("10:01"), call("10:01", 0), call("23:58", 300)]
+    tickets += [call("23:59", 61), call("23:59", 60, client_id=None)]
+    assert run("peak_concurrent_calls", tickets) == [
         (None, march(5), 1, 1, at("23:59")),
         (1, march(5), 4, 2, at("23:59")),
         (1, march(6), 2, 2, at("2024-03-06 00:00")),
