@@ -20,7 +20,7 @@ def hourly_occupancy(tickets: DataFrame) -> DataFrame:
     happens before calls are split into hours, so stuck calls cannot multiply each other's rows.
     """
     wrapped_up = F.col("end") + at_least_zero("post_call_time")
-    busy = _talks(tickets).select("agent_id", "begin", wrapped_up.alias("end"))
+    busy = talk_spans(tickets).select("agent_id", "begin", wrapped_up.alias("end"))
     order = Ordering.of(busy, ["agent_id"], "begin")
     uncovered = (
         order.with_preceding(order.count_copies(busy), covered_until=Fold(F.max, "end"))
@@ -42,7 +42,7 @@ def overlapping_talks(tickets: DataFrame) -> DataFrame:
     Repeated tickets count once. No pair is ever formed: n open talks are n(n-1)/2 pairs, so one
     sweep over the beginnings and ends gives all figures.
     """
-    talks = _talks(tickets).select("agent_id", "begin", "end", *fingerprint(TICKET.names))
+    talks = talk_spans(tickets).select("agent_id", "begin", "end", *fingerprint(TICKET.names))
     boundaries = span_boundaries(talks.distinct(), ["agent_id"])
     order = Ordering.of(span_boundaries(talks, ["agent_id"]), ["agent_id"], "tick")
     swept = order.with_preceding(
@@ -70,7 +70,7 @@ def overlapping_talks(tickets: DataFrame) -> DataFrame:
     )
 
 
-def _talks(tickets: DataFrame) -> DataFrame:
+def talk_spans(tickets: DataFrame) -> DataFrame:
     """Answered calls with the span of their talk in seconds, counted back from the call's end."""
     return (
         answered_calls(tickets)

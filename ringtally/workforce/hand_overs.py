@@ -64,7 +64,7 @@ def find_hand_overs(
 
 
 def _blocks(logins: DataFrame, activity: DataFrame, rules: MatchingRules) -> DataFrame:
-    """Each login with its ``first`` and ``last`` day, in every ``block`` where it has a look-alike."""
+    """Each login with its ``first`` and ``last`` day, in each ``block`` of look-alikes."""
     shares = [rules.stray_share, 1 - rules.stray_share]
     days = F.percentile(F.unix_date("day"), shares, F.col("count")).cast("array<int>")
     spans = activity.groupBy("agent_id").agg(days[0].alias("first"), days[1].alias("last")).dropna()
@@ -127,4 +127,5 @@ def _with_credible_names(candidates: DataFrame, logins: DataFrame, aliases: Data
             .join(seen, [own, f"{other}_name"], "left")
         )
     return candidates.where("""earlier_shows_both OR later_shows_both OR (
-        right(earlier_word, 1) = right(later_word, 1) AND (earlier_usual AND later_usual) IS NULL)""")
+        right(earlier_word, 1) = right(later_word, 1)
+        AND (earlier_usual AND later_usual) IS NULL)""")

@@ -1,14 +1,15 @@
 """The workforce analyses, run on a data folder."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ringtally.operators.summary import call_measures
-from ringtally.periods import FIRST_DAY
+from ringtally.periods import AS_OF, FIRST_DAY
 from ringtally.session import work_folder
-from ringtally.sources.tables import read_tickets
-from ringtally.workforce import activity, identity, names, pools, rankings, staffing
+from ringtally.sources.tables import read_agent_events, read_all_agents_tickets, read_tickets
+from ringtally.streaming.sessions import sessions_of
+from ringtally.workforce import activity, identity, names, pools, rankings, shifts, staffing
 
 
 def agent_weekly_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +39,22 @@ def agent_overlapping_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.overlapping_talks(read_tickets(spark, data_dir))
 
 
+def agent_shift_timesheet(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """The agents' shifts from the sign-in log, with the working sessions that fall into each."""
+    timesheet = shifts.Timesheet.at(spark, work_folder(spark, "timesheet"))
+    sessions = sessions_of(read_all_agents_tickets(spark, data_dir))
+    shifts.write_timesheet(read_agent_events(spark, data_dir), sessions, now, timesheet)
+    return timesheet.shifts.read()
+
+
+def agent_paid_time_utilisation(
+    spark: SparkSession, data_dir: str, now: datetime = AS_OF
+) -> DataFrame:
+    """Per agent and day, the signed-in time that went into calls, and work while signed out."""
+    signed_in = shifts.shift_spans(read_agent_events(spark, data_dir), now)
+    return shifts.daily_utilisation(signed_in, read_all_agents_tickets(spark, data_dir))
+
+
 def agent_campaign_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of campaigns that are connected through shared agents."""
     return pools.campaign_pools(read_tickets(spark, data_dir))
