@@ -1,5 +1,6 @@
 """Operators that turn raw pages and documents into training data for language models.
 
 Every operator takes DataFrames and reads only the columns that its docstring names, so further
-columns may have any name. A word is a run of characters other than the space and ``\\t`` to ``\\r``.
+columns may have any name. A word is a run of characters other than the space and ``\\t`` to
+``\\r``.
 """

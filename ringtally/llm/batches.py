@@ -67,7 +67,7 @@ def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Words:
-    """The words of several texts: text ``i`` is ``vocabulary[codes[offsets[i]:offsets[i + 1]]]``."""
+    """Texts as words: text ``i`` is ``vocabulary[codes[offsets[i]:offsets[i + 1]]]``."""
 
     vocabulary: pa.Array
     codes: np.ndarray

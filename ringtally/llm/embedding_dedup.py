@@ -46,7 +46,7 @@ class PivotIndex:
 
 
 def find_similar_vectors(vectors: DataFrame, index: PivotIndex = PivotIndex()) -> DataFrame:
-    """Per row: ``vec_id``, its ``n_links``, its class as ``component_id``, and whether it is ``kept``.
+    """Per row: ``vec_id``, ``n_links``, its class ``component_id``, and whether it is ``kept``.
 
     Reads ``vec_id``, ``embedding`` and ``label``. Two rows are linked if their labels are equal and
     not null, their lengths are equal, and their cosine in double precision reaches the threshold. A
@@ -121,7 +121,8 @@ def _described(nodes: DataFrame, pivots: np.ndarray, index: PivotIndex) -> DataF
     @F.arrow_udf("order array<int>, core int")
     def describe(vectors: pa.Array) -> pa.Array:
         starts = range(0, len(vectors), _DESCRIBED_AT_ONCE)
-        return pa.concat_arrays([describe_part(vectors.slice(s, _DESCRIBED_AT_ONCE)) for s in starts])
+        parts = (vectors.slice(start, _DESCRIBED_AT_ONCE) for start in starts)
+        return pa.concat_arrays(list(map(describe_part, parts)))
 
     columns = ["node", "copies", "label", "vector", F.size("vector").alias("length")]
     return nodes.withColumn("about", describe("vector")).select(*columns, "about.*")
@@ -175,9 +176,10 @@ def _links_in_lists(described: DataFrame, index: PivotIndex) -> DataFrame:
 
 
 def _compare_tile(tile: pa.Table, index: PivotIndex) -> pa.Table:
-    """For each node with links in the tile: the rows that it links with, and a root that it reaches."""
+    """For each node with links here: how many rows it links with, and a root that it reaches."""
     node, copies, core, block = (tile[n].to_numpy() for n in ("node", "copies", "core", "block"))
-    left, right = (np.flatnonzero(block == tile[n][0].as_py()) for n in ("left_block", "right_block"))
+    left = np.flatnonzero(block == tile["left_block"][0].as_py())
+    right = np.flatnonzero(block == tile["right_block"][0].as_py())
     order = tile["order"].combine_chunks().flatten().to_numpy().reshape(len(node), -1)
     posted = order[:, : index.posted]
     # A pair that is in several lists belongs to the one with the lowest number.

@@ -2,7 +2,8 @@
 
 Paragraphs are set off by an empty line and other blocks by a line break. List items get markers and
 are indented, preformatted text keeps its spacing, and table cells are padded into columns. Nothing
-is judged to be boilerplate here: menus and footers are visible, and line deduplication removes them.
+is judged to be boilerplate here: menus and footers are visible, and line deduplication removes
+them.
 """
 
 import re

@@ -28,8 +28,9 @@ LISTS = frozenset("dir menu ol ul".split())
 CELLS = frozenset(["td", "th"])
 ROW_GROUPS = frozenset(["thead", "tbody", "tfoot"])
 BLOCKS = frozenset(
-    "address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure "
-    "footer form header hgroup hr li listing main nav p pre section summary table xmp".split()
+    """address article aside blockquote center dd details dialog div dl dt fieldset figcaption
+    figure footer form header hgroup hr li listing main nav p pre section summary table
+    xmp""".split()
 ).union(HEADINGS, LISTS)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title xmp".split())

@@ -136,7 +136,7 @@ def identify_languages(pages: DataFrame, model: TextModel, smoothing: float = 5.
 
 
 def _evidence(pages: DataFrame, model: TextModel) -> DataFrame:
-    """What each page shows by itself. ``declared`` numbers a known language from 1, and else is 0."""
+    """What each page shows by itself. ``declared`` numbers known languages from 1, others 0."""
     log_probs = pages.sparkSession.sparkContext.broadcast(model.log_probs)
 
     def weigh(texts: pa.Array) -> list:

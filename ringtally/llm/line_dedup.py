@@ -33,18 +33,19 @@ _CHAR_BYTES = 4
 
 
 def dedup_lines(docs: DataFrame, **options) -> DataFrame:
-    """Per document: ``doc_id``, the ``text`` that remains, its ``n_lines`` before and ``n_removed``.
+    """Per row: ``doc_id``, the ``text`` that remains, its ``n_lines`` before and ``n_removed``.
 
-    Reads ``doc_id`` and ``text``, and takes the options of `kept_lines`. Lines end at ``\\n``. Those
-    without a word are layout: they are neither counted nor removed. A null text stays null. Rows
-    that are equal in id and text are one document, and each gets its result.
+    Reads ``doc_id`` and ``text``, and takes the options of `kept_lines`. Lines end at ``\\n``.
+    Those without a word are layout: they are neither counted nor removed. A null text stays null.
+    Rows that are equal in id and text are one document, and each gets its result.
     """
     return _rewritten(docs, **options).select("doc.doc_id", "text", "n_lines", "n_removed")
 
 
 def drop_repeated_lines(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with the texts of `dedup_lines`, less the documents that lost every line."""
-    left = _rewritten(docs, **options).where(F.isnotnull("kept") | ~_has_word(valid_text("doc.text")))
+    wordless = ~_has_word(valid_text("doc.text"))
+    left = _rewritten(docs, **options).where(F.isnotnull("kept") | wordless)
     return left.select(F.col("doc").withField("text", F.col("text")).alias("doc")).select("doc.*")
 
 
@@ -53,10 +54,10 @@ def kept_lines(
 ) -> DataFrame:
     """``doc_id``, ``row_key`` and the numbers, from 0, of the lines that are ``kept`` there.
 
-    A line is compared as the set of its runs of ``shingle_chars`` code points; a shorter line is one
-    shingle. Of a class, the line with the least ``doc_id``, null last, and then the least number
-    stays. Lines of similarity ``s`` share a band with a chance of about ``1 - (1 - s**rows)**bands``:
-    by default 0.995 at the threshold, and 0.99998 at 0.9.
+    A line is compared as the set of its runs of ``shingle_chars`` code points; a shorter line is
+    one shingle. Of a class, the line with the least ``doc_id``, null last, and then the least
+    number stays. Lines of similarity ``s`` share a band with a chance of about ``1 - (1 -
+    s**rows)**bands``: by default 0.995 at the threshold, and 0.99998 at 0.9.
     """
     similarity = Similarity(partial(_shingles, width=shingle_chars), threshold)
     with workspace(docs.sparkSession, "line-dedup") as save:
@@ -130,10 +131,11 @@ def _rewritten(docs: DataFrame, **options) -> DataFrame:
     blank = F.transform("lines", lambda line, number: F.when(~_has_word(line), number))
     marked = split.withColumn("blank", F.array_compact(blank))
     staying = F.sort_array(F.concat("blank", F.coalesce("kept", F.array())))
+    text = F.array_join(F.transform(staying, lambda number: F.col("lines")[number]), "\n")
     return marked.select(
         "doc",
         "kept",
-        F.array_join(F.transform(staying, lambda number: F.col("lines")[number]), "\n").alias("text"),
+        text.alias("text"),
         F.zeroifnull(F.array_size("lines") - F.array_size("blank")).cast("long").alias("n_lines"),
         F.zeroifnull(F.array_size("lines") - F.array_size(staying)).cast("long").alias("n_removed"),
     )
@@ -162,7 +164,7 @@ def _hash_at(chars: Column, start: Column, width: int) -> Column:
 
 
 def _shingles(line: Column, width: int) -> Column:
-    """Every shingle as a 64-bit hash. Two of a pair of lines collide with a chance of about 1e-14."""
+    """Every shingle as a 64-bit hash. A pair of lines has a collision about once in 1e13."""
 
     def hashes(chars: Column) -> Column:
         return F.transform(_starts(chars, width), lambda start: _hash_at(chars, start, width))

@@ -84,7 +84,7 @@ def _shared_buckets(nodes: DataFrame, save: Save) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity, save: Save) -> DataFrame:
-    """The pairs whose full sets are similar. They are compared where ``b`` is, so ``a`` may be hot."""
+    """The pairs whose full sets are similar. They meet where ``b`` is, so ``a`` may be hot."""
     joined = pairs
     for side in ("a", "b"):
         joined = joined.join(texts.selectExpr(f"node AS {side}", f"text AS text_{side}"), side)
@@ -142,8 +142,8 @@ def _stray_pairs(mixed: DataFrame, bitmaps: DataFrame, similarity: Similarity) -
 
     strays = in_tiles(members.where("class <> major"), "row", "column").alias("b")
     others = in_tiles(members, "column", "row").alias("a")
-    differing_bits = F.expr("""if(size(a.bitmap) = size(b.bitmap),
-        aggregate(zip_with(a.bitmap, b.bitmap, (x, y) -> bit_count(x ^ y)), 0, (n, m) -> n + m), 0)""")
+    differing_bits = F.expr("""CASE WHEN size(a.bitmap) = size(b.bitmap) THEN aggregate(
+        zip_with(a.bitmap, b.bitmap, (x, y) -> bit_count(x ^ y)), 0, (n, m) -> n + m) END""")
     difference = F.greatest(differing_bits, F.abs(F.col("a.size") - F.col("b.size")))
     sizes = F.col("a.size") + F.col("b.size")
     possible = F.exists(F.array(difference), lambda d: similarity.reached(sizes - d, sizes + d))

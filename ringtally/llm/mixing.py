@@ -26,7 +26,7 @@ def plan_mix(
     max_epochs: float = 2,
     seed: int = 0,
 ) -> DataFrame:
-    """One row per document, with the ``copies`` of it that the mix takes and their words, ``taken``.
+    """Per document, the ``copies`` of it that the mix takes and their words, ``taken``.
 
     Reads ``doc_id``, ``text`` and ``source``; ``weights`` has one ``weight`` per ``source``. The
     budget is ``budget_share`` times the words of all documents. A source's taken words miss its

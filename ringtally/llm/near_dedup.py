@@ -1,9 +1,9 @@
 """Near-duplicate documents by circulant MinHash (Li and Li, "C-MinHash", 2022).
 
-Classic MinHash needs one permutation per coordinate. Here a first permutation scatters the shingles,
-and a second one, shifted by one more place for each coordinate, gives the whole signature. All
-coordinates of a shingle are thus one contiguous slice of a table. The signature is cut into bands,
-and documents that share a band are verified on their full shingle sets.
+Classic MinHash needs one permutation per coordinate. Here a first permutation scatters the
+shingles, and a second one, shifted by one more place for each coordinate, gives the whole
+signature. All coordinates of a shingle are thus one contiguous slice of a table. The signature is
+cut into bands, and documents that share a band are verified on their full shingle sets.
 """
 
 import math
@@ -35,13 +35,13 @@ def find_near_duplicates(
     miss_chance: float = 1e-5,
     seed: int = 0,
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles``, its class as ``component_id``, and whether it is ``kept``.
+    """Per row: ``doc_id``, ``n_shingles``, its class ``component_id``, and if it is ``kept``.
 
-    Reads ``doc_id`` and ``text``. A document is the set of its runs of ``shingle_words`` words, with
-    A-Z in lower case; a shorter one is a single shingle. Documents whose Jaccard similarity reaches
-    the threshold are linked, and a class is named after its least ``doc_id``, which is kept. There
-    are enough bands of ``rows`` coordinates to miss a link right at the threshold with no more than
-    ``miss_chance``.
+    Reads ``doc_id`` and ``text``. A document is the set of its runs of ``shingle_words`` words,
+    with A-Z in lower case; a shorter one is a single shingle. Documents whose Jaccard similarity
+    reaches the threshold are linked, and a class is named after its least ``doc_id``, which is
+    kept. There are enough bands of ``rows`` coordinates to miss a link right at the threshold with
+    no more than ``miss_chance``.
 
     Null and wordless texts link with nothing. A null id sorts last. Rows that are equal in id and
     text are one document, and each gets its result.
@@ -51,7 +51,8 @@ def find_near_duplicates(
 
     def fetch(suspects: DataFrame) -> DataFrame:
         wanted = suspects.select("node", "place.doc_id", "place.row_key")
-        return join_decisions(docs, wanted, _IDENTITY, "inner").select("node", "doc.text").distinct()
+        found = join_decisions(docs, wanted, _IDENTITY, "inner")
+        return found.select("node", "doc.text").distinct()
 
     with workspace(docs.sparkSession, "near-dedup") as save:
         signed = save(_signed(docs, shingle_words, bands, rows, seed))
@@ -80,7 +81,7 @@ def find_near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """One row of ``docs`` for each class of `find_near_duplicates`, even if that row is repeated."""
+    """One row of ``docs`` per class of `find_near_duplicates`, even if that row is repeated."""
     counted = find_near_duplicates(docs, **options).groupBy("doc_id", "row_key", "kept").count()
     affected = saved(counted.where("NOT kept OR count > 1"), "dropped-duplicates")
     repeated = join_decisions(docs, affected.where("kept"), _IDENTITY, "inner")

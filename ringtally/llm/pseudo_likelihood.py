@@ -181,8 +181,8 @@ def _train_and_average(model: MaskedModel, docs: DataFrame, rate: float, seed: i
         copy, seen = network.trained(map(examples, slices(batches)), rate, seed)
         if seen:
             weighted = np.pad(copy.weights.astype(float) * seen, (0, -size % _AVERAGED_TOGETHER))
-            rows = list(weighted.reshape(-1, _AVERAGED_TOGETHER))
-            yield pa.record_batch({"at": range(len(rows)), "sums": rows, "seen": [seen] * len(rows)})
+            blocks = enumerate(weighted.reshape(-1, _AVERAGED_TOGETHER))
+            yield pa.RecordBatch.from_pylist([dict(at=at, sums=b, seen=seen) for at, b in blocks])
 
     texts = docs.select(valid_text("text").alias("text"))
     copies = texts.mapInArrow(train, "at long, sums array<double>, seen long").groupBy("at")

@@ -111,9 +111,9 @@ def keep_good_documents(docs: DataFrame, **options) -> DataFrame:
 def measure_documents(docs: DataFrame) -> DataFrame:
     """The counts behind the signals, over each whole text.
 
-    ``n_dup_lines`` counts lines with a word that equal an earlier line, ``n_repeat_words`` the words
-    inside five-word windows that occur more than once, and ``n_doubled_words`` those that equal the
-    word before.
+    ``n_dup_lines`` counts lines with a word that equal an earlier line, ``n_repeat_words`` the
+    words inside five-word windows that occur more than once, and ``n_doubled_words`` those that
+    equal the word before.
     """
     schema = ", ".join(f"{name} long" for name in _COUNTS)
     return map_texts(docs, ["doc_id", *_GROUP, row_key(_IDENTITY)], _count, schema)
@@ -136,7 +136,8 @@ def adaptive_thresholds(sketches: DataFrame, spreads: float, min_group: int) ->
     def quartiles(keys: list[str], name: str, least: int) -> DataFrame:
         merged = quantile_sketch.merge(sketches, keys)
         found = quantile_sketch.quantiles(merged, keys, {"q1": 0.25, "q3": 0.75})
-        return found.select(*keys, F.when(F.col("count") >= least, F.struct("q1", "q3")).alias(name))
+        trusted = F.when(F.col("count") >= least, F.struct("q1", "q3"))
+        return found.select(*keys, trusted.alias(name))
 
     levels = quartiles([*_GROUP, "signal"], "own", min_group)
     for keys, name, least in (["lang", "signal"], "language", min_group), (["signal"], "corpus", 0):

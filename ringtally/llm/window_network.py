@@ -58,7 +58,7 @@ class WindowNetwork:
             order = random.permutation(len(classes))
             for start in range(0, len(order), _BATCH):
                 chosen = order[start : start + _BATCH]
-                # The small constant keeps unused weights' averages from decaying into slow subnormals.
+                # The constant keeps unused weights' averages from decaying into slow subnormals.
                 gradient = _gradient(layers, contexts.take(chosen, 0), classes[chosen]) + 1e-15
                 steps, seen = steps + 1, seen + len(chosen)
                 mean += (1 - _MOMENTUM) * (gradient - mean)

@@ -48,7 +48,8 @@ def documents(spark: SparkSession, rows: Sequence[tuple]) -> DataFrame:
 def table(spark: SparkSession, rows: Sequence[tuple], **types) -> DataFrame:
     """A table in three partitions with these Arrow types, plus columns with clashing names."""
     values = pa.Table.from_pylist([dict(zip(types, row)) for row in rows], pa.schema(types))
-    return spark.createDataFrame(values).repartition(3).withColumns(dict.fromkeys(CLASHING, F.lit("x")))
+    clashing = dict.fromkeys(CLASHING, F.lit("x"))
+    return spark.createDataFrame(values).repartition(3).withColumns(clashing)
 
 
 def words_of(text: str | None) -> list[str]:

@@ -13,7 +13,7 @@ def shingles(line):
 
 def by_all_pairs(rows):
     """Each document's remaining text, comparing every line with every other."""
-    lines = [(doc, n, line) for doc, text in sorted(rows) for n, line in enumerate(text.split("\n"))]
+    lines = [(doc, *line) for doc, text in sorted(rows) for line in enumerate(text.split("\n"))]
     worded = [entry for entry in lines if words_of(entry[2])]
     roots = least_reachable([shingles(line) for *_, line in worded], lambda a, b: alike(a, b, 80))
     removed = {entry for place, entry in enumerate(worded) if roots[place] != place}
@@ -42,7 +42,8 @@ def test_default_bands_find_pairs_just_over_the_threshold(spark):
     while len(pairs) < 400:
         line = prose.text(prose.random.randint(10, 80))
         copy = prose.edited(line, prose.random.randint(1, 3))
-        if alike(shingles(line), shingles(copy), 80) and not alike(shingles(line), shingles(copy), 83):
+        sets = shingles(line), shingles(copy)
+        if alike(*sets, 80) and not alike(*sets, 83):
             pairs.append(f"{line}\n{copy}")
 
     result = dedup_lines(documents(spark, list(enumerate(pairs)))).collect()

@@ -15,7 +15,8 @@ def weights(spark, rows):
 def rows():
     prose = Prose(1)
     sources = ["a"] * 30 + ["b"] * 200 + ["c"] * 400 + [None] * 60
-    ordinary = [(n, prose.text(prose.random.randint(1, 80)), "en", s) for n, s in enumerate(sources)]
+    texts = [prose.text(prose.random.randint(1, 80)) for _ in sources]
+    ordinary = [(n, texts[n], "en", source) for n, source in enumerate(sources)]
     odd = [(-1, None, None, "b"), (-2, " \n", "en", "blank"), (None, "a\x0bb\xa0c", "en", "c")]
     return [*ordinary, *odd, ordinary[100]]
 

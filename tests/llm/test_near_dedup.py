@@ -66,8 +66,8 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, monkeypatch):
 def test_exactly_one_row_of_each_class_stays(spark):
     prose = Prose(2)
     text, other, third = (prose.text(100) for _ in range(3))
-    rows = [(None, text), (3, text), (3, text), (4, prose.edited(text, 1)), (4, other), (None, third)]
-    docs = documents(spark, [*rows, (5, None), (6, None)])
+    rows = [(None, text), (3, text), (3, text), (4, prose.edited(text, 1)), (4, other)]
+    docs = documents(spark, [*rows, (None, third), (5, None), (6, None)])
 
     left = drop_near_duplicates(docs)
 

@@ -39,7 +39,8 @@ def test_gradient_matches_finite_differences():
     contexts, classes = random.integers(6, size=(40, 2)), random.integers(5, size=40)
 
     def loss(change):
-        return -replace(network, weights=network.weights + change).log_probs(contexts, classes).mean()
+        changed = replace(network, weights=network.weights + change)
+        return -changed.log_probs(contexts, classes).mean()
 
     expected = [(loss(step) - loss(-step)) / 2e-5 for step in np.eye(len(network.weights)) * 1e-5]
     found = _gradient(network._layers(network.weights), contexts, classes)

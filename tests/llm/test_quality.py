@@ -17,7 +17,7 @@ def plain_counts(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     seen = Counter(windows)
-    repeated = {start + n for start, window in enumerate(windows) if seen[window] > 1 for n in range(5)}
+    repeated = {at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(5)}
     return (
         len(words),
         sum(map(len, words)),
@@ -97,7 +97,7 @@ def test_filter_returns_the_kept_rows_whole(spark, rows):
 
 def test_merged_sketches_give_quantiles_within_their_error(spark):
     values = np.random.default_rng(0).lognormal(0, 2, 3000)
-    rows = table(spark, [(n % 7, value) for n, value in enumerate(values)], part="int8", x="float64")
+    rows = table(spark, [(n % 7, x) for n, x in enumerate(values)], part="int8", x="float64")
     merged = quantile_sketch.merge(quantile_sketch.sketch(rows, ["doc", "part"], "x"), ["doc"])
     ranks = {"low": 0.01, "middle": 0.5, "top": 1.0}
 
