@@ -99,7 +99,7 @@ def _count_notes(tickets: DataFrame) -> DataFrame:
 def _fit(notes: DataFrame) -> DataFrame:
     """Each note counts once per code: new notes resemble rare ones, not the stock wordings."""
     worded = notes.select(F.col("code").alias("guess"), words(fold_case(NOTE)).alias("words"))
-    counts = worded.select("guess", F.explode("words").alias("word")).groupBy("guess", "word").count()
+    counts = worded.withColumn("word", F.explode("words")).groupBy("guess", "word").count()
     vocabulary = max(counts.select("word").distinct().count(), 1)
     codes = worded.groupBy("guess").agg(
         F.ln(F.count("*")).alias("prior"),
