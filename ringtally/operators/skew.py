@@ -14,7 +14,8 @@ HOT_KEY_ROWS = "spark.ringtally.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 500_000
 # A key just at the limit shows up this often in the sample, and is flagged from half of that on.
 _EXPECTED_HITS = 40
-_MAX_LISTED_KEYS = 1000
+# Hot keys are listed by hash bucket, which bounds the list however many there are.
+_KEY_BUCKETS = 100_000
 _MAX_BLOCKS = 20_000
 
 
@@ -29,20 +30,19 @@ class HotKeys:
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], position: str) -> HotKeys | None:
     """The hot keys according to a thin sample, or None if there are none.
 
-    A few ordinary keys may be flagged too, and all are when the hot ones are too many to list, so
-    use the answer to choose a plan and never a result.
+    A few ordinary keys may be flagged too, so use the answer to choose a plan and never a result.
     """
     limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _EXPECTED_HITS / limit)
     enough = limit * fraction / 2
-    key_hash = F.xxhash64(*keys)
+    key_hash = f"xxhash64({', '.join(keys)})"
     with cached(rows.select(*keys, position).sample(fraction, seed=0)) as sample:
-        counts = sample.groupBy(key_hash.alias("key")).count()
-        hot = counts.where(F.col("count") >= enough).take(_MAX_LISTED_KEYS + 1)
-        if not hot:
+        counts = sample.groupBy(F.expr(f"{key_hash} AS key")).count()
+        hot = counts.where(F.col("count") >= enough).select(F.pmod("key", F.lit(_KEY_BUCKETS)))
+        buckets = ", ".join(str(bucket) for (bucket,) in hot.distinct().collect())
+        if not buckets:
             return None
-        too_many = len(hot) > _MAX_LISTED_KEYS
-        condition = F.lit(True) if too_many else key_hash.isin([row.key for row in hot])
+        condition = F.expr(f"pmod({key_hash}, {_KEY_BUCKETS}) IN ({buckets})")
         flagged = sample.where(condition)
         blocks = min(int(flagged.count() / enough) + 1, _MAX_BLOCKS)
         shares = [block / blocks for block in range(1, blocks)]
