@@ -20,9 +20,9 @@ _READERS = {str: str, int: int, date: date.fromisoformat, datetime: datetime.fro
 _ROWS_SHOWN = 40
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run one command. A table is shown or written; any other result is printed as JSON."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars((parser or build_parser()).parse_args(argv))
     function, output = options.pop("function"), options.pop("output", None)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("ringtally").setLevel(logging.INFO)
@@ -41,16 +41,17 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ringtally", description="Call-centre analytics.")
     commands = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:
-        _add_function(commands, command.__name__.replace("_", "-"), command)
+        add_function(commands, command.__name__.replace("_", "-"), command)
     query = commands.add_parser("query", help="Run a ready-made query on a data folder.")
     queries = query.add_subparsers(required=True, metavar="name")
     for package in PACKAGES:
         for name, function in queries_of(package).items():
-            _add_function(queries, name, function)
+            add_function(queries, name, function)
     return parser
 
 
-def _add_function(subparsers, name: str, function: Callable) -> None:
+def add_function(subparsers, name: str, function: Callable) -> None:
+    """Make a function of a session a subcommand, with an option for each further parameter."""
     description = inspect.getdoc(function)
     summary = description.splitlines()[0].replace("%", "%%")
     parser = subparsers.add_parser(name, help=summary, description=description)
