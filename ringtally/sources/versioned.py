@@ -154,11 +154,14 @@ class VersionedTable:
 
     @contextmanager
     def revise(self) -> Iterator["Revision"]:
-        """Collect changes and publish them together, unless the block fails or changes nothing."""
+        """Collect changes and publish them together, unless the block fails or changes nothing.
+
+        A new table gets its first version even without rows, so that it exists for other jobs.
+        """
         base = self.current()
         revision = Revision(self, base)
         yield revision
-        if (revision.folders, revision.progress) == (base.folders, base.progress):
+        if base.number and (revision.folders, revision.progress) == (base.folders, base.progress):
             return
         revision.compact_crowded()
         revised = Version(
