@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ringtally.llm.batches import offsets_of
 from ringtally.llm.columns import fingerprint
 from ringtally.llm.staging import saved, workspace
-from ringtally.operators.components import with_component
+from ringtally.llm.union_find import find_roots
 from ringtally.operators.joins import join_null_safe
 
 _LIST = ["label", "length", "pivot"]
@@ -74,8 +74,9 @@ def find_similar_vectors(vectors: DataFrame, index: PivotIndex = PivotIndex()) -
         found = save(_links_in_lists(described, index).unionByName(_links_in_cores(described)))
 
         counts = found.groupBy("node").agg(F.sum("links").alias("links"))
-        classes = with_component(nodes, "node", found.select("node", "root"), "class")
-        classes = save(classes.drop("label", "vector").join(counts, "node", "left"))
+        roots = find_roots(found.select("node", "root"), save)
+        rooted = nodes.drop("vector").join(roots, "node", "left").join(counts, "node", "left")
+        classes = save(rooted.withColumn("class", F.coalesce("root", "node")))
         names = classes.groupBy("class").agg(F.min("least_id").alias("class_id"))
         named = save(join_null_safe(classes, names, ["class"]))
         component = F.coalesce("class_id", "vec_id")

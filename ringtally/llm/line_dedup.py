@@ -25,7 +25,7 @@ from ringtally.llm.columns import (
     valid_text,
 )
 from ringtally.llm.linking import Similarity, find_classes
-from ringtally.llm.staging import Save, saved, workspace
+from ringtally.llm.staging import Save, broadcast_if_small, saved, workspace
 
 _IDENTITY = ["text"]
 # Spark finds a character of a string by walking up to it, but any byte of UTF-32 at once.
@@ -62,8 +62,8 @@ def kept_lines(
     similarity = Similarity(partial(_shingles, width=shingle_chars), threshold)
     with workspace(docs.sparkSession, "line-dedup") as save:
         nodes = save(_with_bands(_distinct_lines(docs), shingle_chars, bands, rows))
-        classes = find_classes(nodes, partial(_fetch_lines, docs, save), similarity, save)
-        leading = nodes.join(classes, "node", "left").where("leader IS NULL OR leader = place")
+        followers = find_classes(nodes, partial(_fetch_lines, docs, save), similarity, save)
+        leading = nodes.join(broadcast_if_small(followers.select("node")), "node", "left_anti")
         per_document = leading.select("place.*").groupBy("doc_id", "row_key")
         return saved(per_document.agg(F.collect_list("line_no").alias("kept")), "kept-lines")
 

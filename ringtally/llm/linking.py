@@ -18,8 +18,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringtally.llm.staging import Save, broadcast_if_small
-from ringtally.operators.components import with_component
+from ringtally.llm.staging import Save, broadcast_if_small, join_side_bounded_by
+from ringtally.llm.union_find import find_roots
 from ringtally.operators.joins import join_null_safe
 
 _TILE_SIDE = 256
@@ -46,45 +46,51 @@ class Similarity:
 def find_classes(
     nodes: DataFrame, fetch: Callable[[DataFrame], DataFrame], similarity: Similarity, save: Save
 ) -> DataFrame:
-    """``node`` and ``leader`` for every node that shares a band: the least ``place`` of its class.
+    """The ``leader``, the least ``place`` of its class, for each ``node`` that is not that one.
 
     ``nodes`` is a saved table of distinct texts: a unique ``node`` number, its ``place``, how many
     ``copies`` of it exist, and its ``bands``. ``fetch`` turns rows of ``node`` and ``place`` into
     ``node`` and ``text``; it is asked only for texts that share a band.
     """
-    members = _shared_buckets(nodes, save)
-    suspects = save(nodes.select("node", "place").join(members.select("node").distinct(), "node"))
-    texts = save(fetch(suspects))
+    entries = nodes.select("node", "copies", F.explode("bands").alias("bucket"))
+    shared = save(entries.groupBy("bucket").count().where("count > 1").select("bucket"))
+    members = save(entries.join(broadcast_if_small(shared), "bucket"))
+    as_side = join_side_bounded_by(members)
+
+    def join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        return join_null_safe(rows, as_side(lookup), [key], how)
 
-    spokes = members.where("node <> hub")
-    pairs = spokes.selectExpr("hub AS a", "node AS b").distinct()
-    links = _verified(pairs, texts, similarity, save)
-    classes = save(with_component(suspects, "node", links, "class"))
+    def with_class(rows: DataFrame, links: DataFrame) -> DataFrame:
+        rooted = join(rows, find_roots(links, save), "node", "left")
+        return save(rooted.withColumn("class", F.coalesce("root", "node")).drop("root"))
 
-    labelled = spokes.where("size > 2").select("bucket", "node").join(classes.drop("place"), "node")
-    mixed = save(_mixed_buckets(labelled))
+    suspects = save(join(nodes.select("node", "place"), members.select("node").distinct(), "node"))
+    texts = save(fetch(suspects))
+    spokes = save(join(members, _hubs(members), "bucket").where("node <> hub"))
+    to_hubs = spokes.groupBy("node").agg(F.explode(F.collect_set("hub"))).toDF("a", "b")
+    classes = with_class(suspects, _verified(to_hubs, texts, similarity, save))
+
+    labelled = join(spokes.where("size > 2")["bucket", "node"], classes.drop("place"), "node")
+    mixed = save(join(labelled, _mixed_buckets(labelled), "bucket"))
     if not mixed.isEmpty():
         doubtful = texts.join(mixed.select("node").distinct(), "node")
-        pairs = _stray_pairs(mixed, save(_bitmaps(doubtful, similarity)), similarity)
-        links = _verified(pairs, texts, similarity, save).select("class_a", "class_b")
-        merged = with_component(classes, "class", links, "merged")
-        classes = merged.selectExpr("node", "place", "merged AS class")
+        bitmaps = broadcast_if_small(save(_bitmaps(doubtful, similarity)))
+        pairs = _stray_pairs(mixed.join(bitmaps, "node"), similarity)
+        links = classes.drop("place").union(_verified(pairs, texts, similarity, save))
+        classes = with_class(suspects, links)
+
     leaders = classes.groupBy("class").agg(F.min("place").alias("leader"))
-    return save(join_null_safe(classes, leaders, ["class"]).select("node", "leader"))
+    return save(join(classes, leaders, "class").where("leader <> place").select("node", "leader"))
 
 
-def _shared_buckets(nodes: DataFrame, save: Save) -> DataFrame:
-    """The members of buckets that have several. The hub is the most copied: likely the original."""
-    entries = nodes.select("node", "copies", F.explode("bands").alias("bucket"))
-    shared = save(entries.groupBy("bucket").count().where("count > 1").select("bucket"))
-    members = save(entries.join(broadcast_if_small(shared), "bucket"))
+def _hubs(members: DataFrame) -> DataFrame:
+    """Each bucket's ``size`` and ``hub``: its most copied text, which is likely the original."""
     hub = F.max_by("node", F.struct("copies", "node")).alias("hub")
-    hubs = members.groupBy("bucket").agg(hub, F.count("*").alias("size"))
-    return save(join_null_safe(members.drop("copies"), hubs, ["bucket"]))
+    return members.groupBy("bucket").agg(hub, F.count("*").alias("size"))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity, save: Save) -> DataFrame:
-    """The pairs whose full sets are similar. They meet where ``b`` is, so ``a`` may be hot."""
+    """The pairs of nodes ``a`` and ``b`` whose full sets are similar."""
     joined = pairs
     for side in ("a", "b"):
         joined = joined.join(texts.selectExpr(f"node AS {side}", f"text AS text_{side}"), side)
@@ -95,19 +101,19 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity, save:
     exactly = F.size(F.array_union("set_a", "set_b"))
     surely, truly = (similarity.reached(F.col("shared"), total) for total in (at_most, exactly))
     # Filtering before the write would move the shingling into the join, and repeat it there.
-    judged = save(counted.select(*pairs.columns, (surely | truly).alias("similar")))
+    judged = save(counted.select("a", "b", (surely | truly).alias("similar")))
     return judged.where("similar").drop("similar")
 
 
 def _mixed_buckets(labelled: DataFrame) -> DataFrame:
-    """The members of buckets with several classes, with the ``major`` class and the tile grid."""
+    """The buckets with several classes, each with its ``major`` class and its grid of tiles."""
     per_class = labelled.groupBy("bucket", "class").count()
     grids = per_class.groupBy("bucket").agg(
         F.max_by("class", F.struct("count", "class")).alias("major"),
         F.ceil((F.sum("count") - F.max("count")) / _TILE_SIDE).alias("rows"),
         F.ceil(F.sum("count") / _TILE_SIDE).alias("columns"),
     )
-    return join_null_safe(labelled, grids.where("rows > 0"), ["bucket"])
+    return grids.where("rows > 0")
 
 
 def _bitmaps(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -132,9 +138,8 @@ def _bitmaps(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return words.groupBy("node", "size", "words").agg(bitmap.alias("bitmap")).drop("words")
 
 
-def _stray_pairs(mixed: DataFrame, bitmaps: DataFrame, similarity: Similarity) -> DataFrame:
+def _stray_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of a bucket that lie in different classes and that the bitmaps cannot rule out."""
-    members = mixed.join(bitmaps, "node")
 
     def in_tiles(rows: DataFrame, own: str, every: str) -> DataFrame:
         placed = rows.withColumn(own, F.pmod(F.xxhash64("node"), F.col(f"{own}s")))
@@ -150,11 +155,6 @@ def _stray_pairs(mixed: DataFrame, bitmaps: DataFrame, similarity: Similarity) -
     return (
         strays.join(others, ["bucket", "row", "column"])
         .where(F.expr("a.class = a.major OR a.class < b.class") & possible)
-        .selectExpr(
-            "least(a.node, b.node) AS a",
-            "greatest(a.node, b.node) AS b",
-            "least(a.class, b.class) AS class_a",
-            "greatest(a.class, b.class) AS class_b",
-        )
+        .selectExpr("least(a.node, b.node) AS a", "greatest(a.node, b.node) AS b")
         .distinct()
     )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ringtally.llm.batches import Words, map_texts, window_hashes
 from ringtally.llm.columns import WORD, join_decisions, let, reading_order, row_key, valid_text
 from ringtally.llm.linking import Similarity, find_classes
-from ringtally.llm.staging import saved, workspace
+from ringtally.llm.staging import broadcast_if_small, saved, workspace
 
 UNIVERSE = 1 << 20
 _IDENTITY = ["text"]
@@ -66,11 +66,11 @@ def find_near_duplicates(
             )
         )
         nodes = save(distinct.withColumn("node", F.monotonically_increasing_id()))
-        classes = nodes.join(find_classes(nodes, fetch, similarity, save), "node", "left")
-        shared = classes.where("copies > 1 OR leader <> place")
+        followers = broadcast_if_small(find_classes(nodes, fetch, similarity, save))
+        shared = nodes.join(followers, "node", "left").where("copies > 1 OR leader IS NOT NULL")
         leaders = save(shared.select("set_hash", F.coalesce("leader", "place").alias("leader")))
         leader = F.coalesce("leader", reading_order())
-        result = signed.join(leaders, "set_hash", "left").select(
+        result = signed.join(broadcast_if_small(leaders), "set_hash", "left").select(
             "doc_id",
             "n_shingles",
             leader["doc_id"].alias("component_id"),

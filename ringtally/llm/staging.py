@@ -34,20 +34,27 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Save]:
 
 
 def is_small(table: DataFrame) -> bool:
-    """Whether a saved table of plain values and number arrays is within `BROADCAST_BYTES`."""
+    """Whether a saved table of values, and arrays or structs of numbers, fits `BROADCAST_BYTES`."""
     row_bytes = F.lit(8 * (len(table.columns) + 1))
     for name, kind in table.dtypes:
         if kind in ("string", "binary"):
             row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
         elif kind.startswith("array"):
             row_bytes += 8 * F.coalesce(F.array_size(name), F.lit(0))
+        elif kind.startswith("struct"):
+            row_bytes += 8 * (len(table.schema[name].dataType) + 1)
     limit = int(table.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """A saved table as a join side: broadcast if it measures small, and else left to a shuffle."""
-    return F.broadcast(table) if is_small(table) else table
+    return join_side_bounded_by(table)(table)
+
+
+def join_side_bounded_by(table: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """`broadcast_if_small` for all join sides that cannot be larger than this saved table."""
+    return F.broadcast if is_small(table) else lambda side: side
 
 
 def _write(rows: DataFrame, path: str) -> DataFrame:
