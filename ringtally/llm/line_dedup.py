@@ -92,25 +92,27 @@ def _with_bands(lines: DataFrame, width: int, bands: int, rows: int) -> DataFram
     wide = lines.select("high", "low", "copies", "place.*", _widened(F.col("line")).alias("chars"))
     starts = wide.select("*", F.explode(_starts(F.col("chars"), width)).alias("start"))
     hashed = starts.withColumn("hash", _hash_at(F.col("chars"), F.col("start"), width))
-    binned = hashed.selectExpr(
-        "*", f"pmod(hash, {bands}) AS bin", f"pmod(shiftright(hash, 16), {rows}) AS row"
-    )
-    carried = ["copies", "doc_id", "row_key", "line_no"]
-    minima = binned.groupBy("high", "low", "row").agg(
-        *(F.expr(f"min(hash) FILTER (WHERE bin = {band}) AS bin_{band}") for band in range(bands)),
+    binned = hashed.selectExpr("*", f"int(pmod(hash, {bands * rows})) AS bin")
+    minima = ", ".join(f"min(hash) FILTER (WHERE bin = {n})" for n in range(bands * rows))
+    carried = ("copies", "doc_id", "row_key", "line_no")
+    signed = binned.groupBy("high", "low").agg(
+        F.expr(f"array({minima}) AS minima"),
         *(F.expr(f"min({name}) FILTER (WHERE start = 1) AS {name}") for name in carried),
     )
 
-    def key(band: int) -> Column:
+    def coordinate(band: int, row: int) -> str:
         lenders = [other for other in range(bands) if other != band]
-        random.Random(band).shuffle(lenders)
-        coordinate = F.coalesce(*(f"bin_{number}" for number in (band, *lenders)))
-        return F.bit_xor(F.xxhash64(F.lit(band), coordinate))
-
-    keys = F.array(*map(key, range(bands))).alias("bands")
-    signed = minima.groupBy("high", "low").agg(keys, *(F.min(name).alias(name) for name in carried))
-    node, place = F.monotonically_increasing_id(), reading_order("line_no")
-    return signed.select(node.alias("node"), place.alias("place"), "copies", "bands")
+        random.Random(row * bands + band).shuffle(lenders)
+        return f"coalesce({', '.join(f'bins[{row * bands + at}]' for at in (band, *lenders))})"
+
+    def key(band: int) -> str:
+        return f"xxhash64({band}, {', '.join(coordinate(band, row) for row in range(rows))})"
+
+    # Inside a lambda, these many terms do not bloat the generated code beyond what the JIT takes.
+    keys = f"transform(array(minima), bins -> array({', '.join(map(key, range(bands)))}))[0]"
+    numbered = signed.withColumn("node", F.monotonically_increasing_id())
+    place = reading_order("line_no").alias("place")
+    return numbered.select("node", place, "copies", F.expr(keys).alias("bands"))
 
 
 def _fetch_lines(docs: DataFrame, save: Save, suspects: DataFrame) -> DataFrame:

@@ -1,8 +1,11 @@
+import re
+
 import pytest
 
-from ringtally.llm import linking
+from ringtally.llm import line_dedup, linking
 from ringtally.llm.line_dedup import dedup_lines, drop_repeated_lines
 from ringtally.llm.staging import BROADCAST_BYTES
+from ringtally.llm.tables import read_documents
 from ringtally.session import overridden
 from tests.llm.corpus import Prose, alike, documents, least_reachable, words_of
 
@@ -101,6 +104,15 @@ def test_only_emptied_documents_are_dropped_also_without_broadcasts(spark, odd_r
     assert texts == {None: "without an id", -5: "shared line\n", 1: None, 2: "", 3: " \n\t"}
 
 
+def test_shingles_stream_through_generated_code_after_a_single_shuffle(spark, sample_dir, capsys):
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+        lines = line_dedup._distinct_lines(read_documents(spark, sample_dir))
+        line_dedup._with_bands(lines, width=8, bands=10, rows=4).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1
+    assert len(re.findall(r"\*\(\d+\) HashAggregate", plan)) == 2
+
+
 def test_threshold_must_be_a_share(spark):
     with pytest.raises(ValueError, match="threshold"):
         dedup_lines(documents(spark, []), threshold=80)
