@@ -73,9 +73,9 @@ def find_classes(
     labelled = join(spokes.where("size > 2")["bucket", "node"], classes.drop("place"), "node")
     mixed = save(join(labelled, _mixed_buckets(labelled), "bucket"))
     if not mixed.isEmpty():
-        doubtful = texts.join(mixed.select("node").distinct(), "node")
-        bitmaps = broadcast_if_small(save(_bitmaps(doubtful, similarity)))
-        pairs = _stray_pairs(mixed.join(bitmaps, "node"), similarity)
+        doubtful = mixed.groupBy("node").agg(F.collect_list("bucket").alias("buckets"))
+        bitmaps = save(_bitmaps(texts.join(doubtful, "node"), similarity).join(doubtful, "node"))
+        pairs = _stray_pairs(mixed.join(broadcast_if_small(bitmaps), "node"), similarity)
         links = classes.drop("place").union(_verified(pairs, texts, similarity, save))
         classes = with_class(suspects, links)
 
@@ -132,14 +132,17 @@ def _bitmaps(texts: DataFrame, similarity: Similarity) -> DataFrame:
     )
     # Words that no shingle touched are missing, and are filled in as zeros.
     touched = F.collect_list(F.struct("word", "bits"))
-    untouched = F.array_except(F.sequence(F.lit(0), F.col("words") - 1), touched["word"])
+    untouched = F.array_except(F.sequence(F.lit(0), F.first("words") - 1), touched["word"])
     zeros = F.transform(untouched, lambda w: F.struct(w.alias("word"), F.lit(0).alias("bits")))
     bitmap = F.sort_array(F.concat(touched, zeros))["bits"]
-    return words.groupBy("node", "size", "words").agg(bitmap.alias("bitmap")).drop("words")
+    return words.groupBy("node").agg(F.first("size").alias("size"), bitmap.alias("bitmap"))
 
 
 def _stray_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of a bucket that lie in different classes and that the bitmaps cannot rule out."""
+    """The pairs of a bucket that lie in different classes and that the bitmaps cannot rule out.
+
+    A pair that shares several ``buckets`` comes from the least of them only.
+    """
 
     def in_tiles(rows: DataFrame, own: str, every: str) -> DataFrame:
         placed = rows.withColumn(own, F.pmod(F.xxhash64("node"), F.col(f"{own}s")))
@@ -147,14 +150,18 @@ def _stray_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
 
     strays = in_tiles(members.where("class <> major"), "row", "column").alias("b")
     others = in_tiles(members, "column", "row").alias("a")
-    differing_bits = F.expr("""CASE WHEN size(a.bitmap) = size(b.bitmap) THEN aggregate(
-        zip_with(a.bitmap, b.bitmap, (x, y) -> bit_count(x ^ y)), 0, (n, m) -> n + m) END""")
+    # A bitmap of twice the length is folded in half, which gives the bitmap of the shorter length.
+    folded = "transform({0}, (x, i) -> bit_count(x ^ {1}[i] ^ {1}[i + size({0})]))"
+    differing_bits = F.expr(f"""aggregate(CASE size(a.bitmap) / size(b.bitmap)
+        WHEN 1 THEN zip_with(a.bitmap, b.bitmap, (x, y) -> bit_count(x ^ y))
+        WHEN 2 THEN {folded.format("b.bitmap", "a.bitmap")}
+        WHEN 0.5 THEN {folded.format("a.bitmap", "b.bitmap")} END, 0, (n, m) -> n + m)""")
     difference = F.greatest(differing_bits, F.abs(F.col("a.size") - F.col("b.size")))
     sizes = F.col("a.size") + F.col("b.size")
     possible = F.exists(F.array(difference), lambda d: similarity.reached(sizes - d, sizes + d))
     return (
         strays.join(others, ["bucket", "row", "column"])
         .where(F.expr("a.class = a.major OR a.class < b.class") & possible)
-        .selectExpr("least(a.node, b.node) AS a", "greatest(a.node, b.node) AS b")
-        .distinct()
+        .where("bucket = array_min(array_intersect(a.buckets, b.buckets))")
+        .selectExpr("a.node AS a", "b.node AS b")
     )
