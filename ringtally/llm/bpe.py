@@ -1,14 +1,14 @@
 """Byte-level BPE encoding and decoding by batched merge rounds.
 
 The distinct words of a few megabytes of text lie in one flat array of symbols. In each round every
-word merges its lowest-ranked pair, all at once. Ranks come from a binary search over the sorted keys
-of the vocabulary's pairs, and a word that has no pair left drops out of the array.
+word merges its lowest-ranked pair, all at once. Ranks come from a binary search over the sorted
+keys of the vocabulary's pairs, and a word that has no pair left drops out of the array.
 """
 
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 
 from ringtally.llm.batches import as_bytes, map_texts, offsets_of
 
-# The pattern by which byte-level tokenizers cut a text into words.
+# The pattern by which byte-level tokenizers cut a text into words. Which code points are letters
+# follows the Unicode version of the regex package.
 _WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The bytes that a vocabulary file writes as themselves. The others follow from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _NO_PAIR = np.iinfo(np.int32).max
-_DECODED_AT_ONCE = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -50,7 +50,7 @@ class BytePairTokenizer:
         others = sorted(set(range(256)) - set(_PRINTABLE))
         byte_of = {chr(byte): byte for byte in _PRINTABLE}
         byte_of |= {chr(256 + place): byte for place, byte in enumerate(others)}
-        spelled = {number: bytes(map(byte_of.get, t)) for t, number in ids.items() if t not in added}
+        spelled = {ids[token]: bytes(map(byte_of.get, token)) for token in ids.keys() - added}
         spelled |= {number: token.encode() for token, number in added.items()}
         # One more, empty, token stands for every id outside the vocabulary.
         spellings = [spelled.get(number, b"") for number in range(max(spelled) + 2)]
@@ -69,39 +69,40 @@ class BytePairTokenizer:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text. An added token that is spelled out in a text becomes its own id."""
-        words = self._split(texts.to_pylist())
-        encoded = pa.array(list(chain.from_iterable(words)), pa.string()).dictionary_encode()
+        words = [pa.array(own, pa.string()) for own in self._split(texts)]
+        encoded = pa.chunked_array(words, pa.string()).combine_chunks().dictionary_encode()
         ids, starts = self._merge(*self._symbols(encoded.dictionary))
-        ids, word_offsets = _concatenate(ids, starts, encoded.indices.to_numpy())
-        return pa.ListArray.from_arrays(word_offsets[offsets_of([len(own) for own in words])], ids)
+        codes, spans = encoded.indices.to_numpy(), pairwise(offsets_of(list(map(len, words))))
+        per_text = [_concatenate(ids, starts, codes[start:end]) for start, end in spans]
+        return pa.array(per_text, pa.list_(pa.int32()))
 
     def decode(self, ids: pa.Array) -> list[str]:
         """The text of each list of ids. Unknown ids are skipped, and broken UTF-8 is replaced."""
-        flat, unknown = ids.flatten().fill_null(-1).to_numpy(), len(self.starts) - 2
-        flat = np.where((flat < 0) | (flat > unknown), unknown, flat)
-        spelled, token_offsets = _concatenate(self.spellings, self.starts, flat)
-        offsets = token_offsets[offsets_of(ids.value_lengths().fill_null(0).to_numpy())]
-        return [str(spelled[start:end], "utf-8", "replace") for start, end in pairwise(offsets)]
-
-    def _split(self, texts: list[str]) -> list[list[str]]:
+        unknown, texts = len(self.starts) - 2, []
+        flat = ids.flatten().fill_null(-1).to_numpy()
+        for start, end in pairwise(offsets_of(ids.value_lengths().fill_null(0).to_numpy())):
+            own = flat[start:end]
+            known = np.where((own < 0) | (own > unknown), unknown, own)
+            texts.append(str(_concatenate(self.spellings, self.starts, known), "utf-8", "replace"))
+        return texts
+
+    def _split(self, texts: pa.Array) -> Iterator[list[str]]:
         """The words of each text. Added tokens are cut out first and are words of their own."""
         find_words = regex.compile(_WORDS).findall
         cut_added = regex.compile(r"(\L<added>)", added=list(self.added_ids)).split
-        result = []
-        for text in texts:
+        for text in map(str, texts):
             parts = cut_added(text) if any(token in text for token in self.added_ids) else [text]
             words = []
             for place, part in enumerate(parts):
                 words += [part] if place % 2 else find_words(part, concurrent=False)
-            result.append(words)
-        return result
+            yield words
 
     def _symbols(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The symbols that the words start from, and the word that each belongs to."""
         spelled = as_bytes(words)
         symbols = self.byte_ids[np.frombuffer(b"".join(spelled), np.uint8)]
         lengths = np.fromiter(map(len, spelled), np.int64)
-        owners = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
+        owners = np.repeat(np.arange(len(spelled), dtype=np.int32), lengths)
         keep, starts = np.ones(len(symbols), bool), offsets_of(lengths)
         for token, number in self.added_ids.items():
             if (word := words.index(token).as_py()) >= 0:
@@ -147,32 +148,52 @@ def encode_documents(docs: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame
     return map_texts(docs, ["doc_id"], lambda t: [tokenizer.encode(t)], "token_ids array<int>")
 
 
+def encode_and_decode(docs: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
+    """Like `encode_documents`, with the text ``decoded`` from the ids in the same pass.
+
+    The ids are packed as the little-endian 32-bit integers that trainers read, which Spark also
+    moves much faster than arrays.
+    """
+
+    def both_ways(texts: pa.Array) -> list:
+        ids = tokenizer.encode(texts)
+        return [_pack(ids), tokenizer.decode(ids)]
+
+    return map_texts(docs, ["doc_id"], both_ways, "token_ids binary, decoded string")
+
+
 def decoded_text(token_ids: str | Column, tokenizer: BytePairTokenizer) -> Column:
-    """The text that a column of ids spells, added tokens included. Null spells the empty text."""
+    """The text that plain or packed ids spell, added tokens included. Null spells nothing."""
 
     @F.arrow_udf("string")
-    def decode(ids: pa.Array) -> pa.Array:
-        parts = np.cumsum(ids.value_lengths().fill_null(0).to_numpy()) // _DECODED_AT_ONCE
-        cuts = [0, *np.flatnonzero(np.diff(parts)) + 1, len(ids)]
-        texts = (tokenizer.decode(ids[start:end]) for start, end in pairwise(cuts))
-        return pa.concat_arrays([pa.array(part, pa.string()) for part in texts])
+    def decode(column: pa.Array) -> pa.Array:
+        ids = column if pa.types.is_list(column.type) else _unpack(column)
+        return pa.array(tokenizer.decode(ids), pa.string())
 
     return decode(token_ids)
 
 
+def _pack(ids: pa.Array) -> list[bytes]:
+    flat = ids.values.to_numpy().astype("<u4")
+    return [flat[start:end].tobytes() for start, end in pairwise(ids.offsets.to_pylist())]
+
+
+def _unpack(packed: pa.Array) -> pa.Array:
+    return pa.array([np.frombuffer(ids or b"", "<i4") for ids in as_bytes(packed)])
+
+
 def _without_overlaps(at: np.ndarray) -> np.ndarray:
     """Every other position of each run of neighbours: in ``aaa``, only the left pair merges."""
     run_starts = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, at, 0))
     return at[(at - run_starts) % 2 == 0]
 
 
-def _concatenate(
-    values: np.ndarray, starts: np.ndarray, chosen: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The runs ``values[starts[i]:starts[i + 1]]`` for ``i`` in ``chosen``, and their offsets."""
-    lengths = np.diff(starts)[chosen]
+def _concatenate(values: np.ndarray, starts: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The runs ``values[starts[i]:starts[i + 1]]`` for each ``i`` in ``chosen``, end to end."""
+    firsts = starts[chosen]
+    lengths = starts[chosen + 1] - firsts
     offsets = offsets_of(lengths)
-    return values[np.repeat(starts[chosen] - offsets[:-1], lengths) + np.arange(offsets[-1])], offsets
+    return values[np.repeat(firsts - offsets[:-1], lengths) + np.arange(offsets[-1])]
 
 
 def _require_plain_byte_level(spec: dict) -> None:

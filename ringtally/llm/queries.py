@@ -1,14 +1,12 @@
 """Each corpus operator applied, with its production settings, to a whole table of a data folder."""
 
-import hashlib
 import os
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringtally.llm.bpe import BytePairTokenizer, decoded_text, encode_documents
+from ringtally.llm.bpe import BytePairTokenizer, encode_and_decode
 from ringtally.llm.embedding_dedup import find_similar_vectors
 from ringtally.llm.html_text import extract_text
 from ringtally.llm.language import identify_languages, train_text_model
@@ -79,7 +77,7 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a mix of one and a half times the corpus, in at most two epochs, takes of each document."""
+    """What a mix of 150% of the corpus, in at most two epochs, takes of each document."""
     docs = read_documents(spark, data_dir)
     return plan_mix(docs, cyclic_weights(docs)).drop("row_key")
 
@@ -96,23 +94,16 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokenize_and_check(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """The ``token_ids`` of each document, with digests by which a reader of them can check both ways.
+    """The packed ``token_ids`` of each document, with digests of them and of the text they spell.
 
-    ``ids_sha256`` covers the ids as little-endian 32-bit integers, and ``decoded_sha256`` the text
-    decoded from them. The default file is ``byte_bpe_50k.json`` in the folder ``TOKENIZER_DIR``.
+    The default file is ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
     """
     path = tokenizer_file or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = BytePairTokenizer.from_file(path)
-
-    @F.arrow_udf("string")
-    def digest(ids: pa.Array) -> pa.Array:
-        packed = (own.values.to_numpy().astype("<u4") for own in ids)
-        return pa.array([hashlib.sha256(own).hexdigest() for own in packed], pa.string())
-
-    return encode_documents(docs, tokenizer).select(
+    return encode_and_decode(docs, tokenizer).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        digest("token_ids").alias("ids_sha256"),
-        F.sha2(decoded_text("token_ids", tokenizer), 256).alias("decoded_sha256"),
+        F.expr("length(token_ids) div 4 AS n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
     )

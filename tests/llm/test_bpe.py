@@ -9,12 +9,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from ringtally.llm.bpe import BytePairTokenizer
+from ringtally.llm.bpe import BytePairTokenizer, decoded_text, encode_and_decode, encode_documents
 from ringtally.llm.queries import tokenize_and_check
 from tests.llm.corpus import GERMAN, Prose, documents
 
-FRAGMENTS = st.sampled_from(["<|endoftext|>", "<|end", " ", "  ", "\n", "'s", "'LL", "a", "aaa", "0"])
-TEXTS = st.lists(FRAGMENTS | st.text(st.characters(exclude_categories=["Cn", "Cs"]))).map("".join)
+PIECES = st.sampled_from(["<|endoftext|>", "<|end", " ", "  ", "\n", "'s", "'LL", "a", "aaa", "0"])
+TEXTS = st.lists(PIECES | st.text(st.characters(exclude_categories=["Cn", "Cs"]))).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -54,7 +54,8 @@ def test_other_kinds_of_tokenizer_are_refused(folder):
 
 def test_documents_with_odd_rows(spark, library):
     prose = Prose(1, GERMAN)
-    texts = [None, "", " \r\n", "x<|endoftext|> y\0", "=" * 9999, prose.word(3000), prose.text(50_000)]
+    texts = [None, "", " \r\n", "x<|endoftext|> y\0", "=" * 9999]
+    texts += [prose.word(3000), prose.text(50_000)]
     rows = [*enumerate(texts), (3, texts[3]), (None, "no id")]
 
     result = tokenize_and_check(documents(spark, rows)).collect()
@@ -62,6 +63,15 @@ def test_documents_with_odd_rows(spark, library):
     expected = []
     for doc, text in rows:
         ids = library.encode(text or "", add_special_tokens=False).ids
-        digested = struct.pack(f"<{len(ids)}I", *ids), (text or "").encode()
-        expected.append((doc, len(ids), *(hashlib.sha256(d).hexdigest() for d in digested), ids))
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        digests = (hashlib.sha256(data).hexdigest() for data in (packed, (text or "").encode()))
+        expected.append((doc, len(ids), *digests, packed))
     assert sorted(map(tuple, result), key=repr) == sorted(expected, key=repr)
+
+
+def test_stored_ids_decode_as_arrays_and_packed(spark, tokenizer):
+    docs = documents(spark, [(1, "Hello world")])
+    assert encode_documents(docs, tokenizer).collect() == [(1, [15496, 995])]
+    for encode in (encode_documents, encode_and_decode):
+        decoded = encode(docs, tokenizer).select(decoded_text("token_ids", tokenizer))
+        assert decoded.collect() == [("Hello world",)]

@@ -9,7 +9,7 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark):
     prose = Prose(1)
     footer = prose.text(12)
     clean = {doc: f"{prose.text(60)}\n{prose.text(60)}" for doc in range(40)}
-    rows = [(doc, f"{text}\n{footer}", "en", ["a", "b", None][doc % 3]) for doc, text in clean.items()]
+    rows = [(doc, f"{clean[doc]}\n{footer}", "en", ["a", "b", None][doc % 3]) for doc in clean]
     rows += [
         (50, None),
         (51, ""),
@@ -36,7 +36,7 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark):
     assert all(row.n_chars == len(row.text) for row in results["near_dedup"])
     assert set(ids["source_mix"].values()) == {1, 2}
     assert ids["bpe_encoding"] == ids["source_mix"]
-    assert all(row.n_tokens == len(row.token_ids) > 0 for row in results["bpe_encoding"])
+    assert all(4 * row.n_tokens == len(row.token_ids) > 0 for row in results["bpe_encoding"])
 
 
 def test_no_documents(spark, tmp_path):
