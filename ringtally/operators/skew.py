@@ -14,7 +14,8 @@ HOT_KEY_ROWS = "spark.ringtally.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 500_000
 # A key just at the limit shows up this often in the sample, and is flagged from half of that on.
 _EXPECTED_HITS = 40
-# Hot keys are listed by hash bucket, which bounds the list however many there are.
+_MAX_LISTED_KEYS = 1000
+# More hot keys than that are listed by hash bucket, which bounds the list however many there are.
 _KEY_BUCKETS = 100_000
 _MAX_BLOCKS = 20_000
 
@@ -38,11 +39,14 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], position: str) -> HotKey
     key_hash = f"xxhash64({', '.join(keys)})"
     with cached(rows.select(*keys, position).sample(fraction, seed=0)) as sample:
         counts = sample.groupBy(F.expr(f"{key_hash} AS key")).count()
-        hot = counts.where(F.col("count") >= enough).select(F.pmod("key", F.lit(_KEY_BUCKETS)))
-        buckets = ", ".join(str(bucket) for (bucket,) in hot.distinct().collect())
-        if not buckets:
+        hot = counts.where(F.col("count") >= enough)
+        listed = hot.take(_MAX_LISTED_KEYS + 1)
+        if not listed:
             return None
-        condition = F.expr(f"pmod({key_hash}, {_KEY_BUCKETS}) IN ({buckets})")
+        if len(listed) > _MAX_LISTED_KEYS:
+            key_hash = f"pmod({key_hash}, {_KEY_BUCKETS})"
+            listed = hot.selectExpr(f"pmod(key, {_KEY_BUCKETS}) AS key").distinct().collect()
+        condition = F.expr(f"{key_hash} IN ({', '.join(f'{row.key}L' for row in listed)})")
         flagged = sample.where(condition)
         blocks = min(int(flagged.count() / enough) + 1, _MAX_BLOCKS)
         shares = [block / blocks for block in range(1, blocks)]
