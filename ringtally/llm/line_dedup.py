@@ -6,7 +6,8 @@ the first occurrence stays.
 
 The signature uses one-permutation hashing (Li et al., 2012): a shingle is hashed once and competes
 in one bin, so a character costs one hash instead of one per coordinate. An empty bin borrows from
-the others of its row, in a fixed random order (Shrivastava, 2017).
+the others of its row, in a fixed random order (Shrivastava, 2017). Only a low hash can be the least
+of its bin, so in a long line most shingles lose after a single comparison (Christiani, 2020).
 """
 
 import random
@@ -30,6 +31,8 @@ from ringtally.llm.staging import Save, broadcast_if_small, saved, workspace
 _IDENTITY = ["text"]
 # Spark finds a character of a string by walking up to it, but any byte of UTF-32 at once.
 _CHAR_BYTES = 4
+# With this many hashes expected in a bin, its minimum is among them 98 times in 100.
+_CONTENDERS_PER_BIN = 4
 
 
 def dedup_lines(docs: DataFrame, **options) -> DataFrame:
@@ -70,7 +73,8 @@ def kept_lines(
 
 def _distinct_lines(docs: DataFrame) -> DataFrame:
     """Each line with a word once, with its first ``place`` and its number of ``copies``."""
-    keyed = docs.select("doc_id", row_key(_IDENTITY), "text")
+    # Generated code would put off a plain hash of the text, and compute it again for every line.
+    keyed = docs.select("doc_id", F.explode(F.array(row_key(_IDENTITY))).alias("row_key"), "text")
     lines = keyed.select("doc_id", "row_key", F.posexplode(_lines("text")).alias("line_no", "line"))
     return (
         lines.where(_has_word(F.col("line")))
@@ -90,9 +94,7 @@ def _with_bands(lines: DataFrame, width: int, bands: int, rows: int) -> DataFram
     through generated code into the minima and are never stored or shuffled.
     """
     wide = lines.select("high", "low", "copies", "place.*", _widened(F.col("line")).alias("chars"))
-    starts = wide.select("*", F.explode(_starts(F.col("chars"), width)).alias("start"))
-    hashed = starts.withColumn("hash", _hash_at(F.col("chars"), F.col("start"), width))
-    binned = hashed.selectExpr("*", f"int(pmod(hash, {bands * rows})) AS bin")
+    binned = _contenders(wide, width, bands * rows)
     minima = ", ".join(f"min(hash) FILTER (WHERE bin = {n})" for n in range(bands * rows))
     carried = ("copies", "doc_id", "row_key", "line_no")
     signed = binned.groupBy("high", "low").agg(
@@ -115,6 +117,19 @@ def _with_bands(lines: DataFrame, width: int, bands: int, rows: int) -> DataFram
     return numbered.select("node", place, "copies", F.expr(keys).alias("bands"))
 
 
+def _contenders(lines: DataFrame, width: int, bins: int) -> DataFrame:
+    """The ``start``, ``hash`` and ``bin`` of the shingles that are low enough to win a bin.
+
+    Every shingle is hashed. The first of a line always stays, so that no line is lost.
+    """
+    chars = F.col("chars")
+    starts = lines.select("*", F.explode(_starts(chars, width)).alias("start"))
+    hashed = starts.withColumn("hash", F.hash(_shingle_at(chars, F.col("start"), width)))
+    expected_rank = (F.col("hash") * 2.0**-32 + 0.5) * F.length(chars) * (1 / _CHAR_BYTES)
+    contends = (expected_rank < _CONTENDERS_PER_BIN * bins) | (F.col("start") == 1)
+    return hashed.where(contends).withColumn("bin", F.pmod("hash", F.lit(bins)))
+
+
 def _fetch_lines(docs: DataFrame, save: Save, suspects: DataFrame) -> DataFrame:
     listed = F.collect_list(F.struct("node", "line_no"))
     per_document = suspects.select("node", "place.*").groupBy("doc_id", "row_key")
@@ -161,14 +176,15 @@ def _starts(chars: Column, width: int) -> Column:
     return F.sequence(F.lit(1), last, F.lit(_CHAR_BYTES))
 
 
-def _hash_at(chars: Column, start: Column, width: int) -> Column:
-    return F.xxhash64(F.substring(chars, start, width * _CHAR_BYTES))
+def _shingle_at(chars: Column, start: Column, width: int) -> Column:
+    return F.substring(chars, start, width * _CHAR_BYTES)
 
 
 def _shingles(line: Column, width: int) -> Column:
     """Every shingle as a 64-bit hash. A pair of lines has a collision about once in 1e13."""
 
     def hashes(chars: Column) -> Column:
-        return F.transform(_starts(chars, width), lambda start: _hash_at(chars, start, width))
+        starts = _starts(chars, width)
+        return F.transform(starts, lambda start: F.xxhash64(_shingle_at(chars, start, width)))
 
     return let(_widened(line), hashes)
