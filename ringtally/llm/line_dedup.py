@@ -21,6 +21,7 @@ from ringtally.llm.columns import (
     fingerprint,
     join_decisions,
     let,
+    pinned,
     reading_order,
     row_key,
     valid_text,
@@ -124,7 +125,7 @@ def _contenders(lines: DataFrame, width: int, bins: int) -> DataFrame:
     """
     chars = F.col("chars")
     starts = lines.select("*", F.explode(_starts(chars, width)).alias("start"))
-    hashed = starts.withColumn("hash", F.hash(_shingle_at(chars, F.col("start"), width)))
+    hashed = starts.withColumn("hash", pinned(F.hash(_shingle_at(chars, F.col("start"), width))))
     expected_rank = (F.col("hash") * 2.0**-32 + 0.5) * F.length(chars) * (1 / _CHAR_BYTES)
     contends = (expected_rank < _CONTENDERS_PER_BIN * bins) | (F.col("start") == 1)
     return hashed.where(contends).withColumn("bin", F.pmod("hash", F.lit(bins)))
