@@ -54,6 +54,17 @@ def test_default_bands_find_pairs_just_over_the_threshold(spark):
     assert sum(row.n_removed for row in result) >= 0.98 * len(pairs)
 
 
+def test_long_lines_of_unequal_length_are_found_just_over_the_threshold(spark):
+    prose = Prose(4)
+    lines = [prose.text(prose.random.randint(150, 400)) for _ in range(300)]
+    cut = [(line, line[: len(line) * 82 // 100]) for line in lines]
+    pairs = ["\n".join(pair) for pair in cut if alike(*map(shingles, pair), 80)]
+
+    result = dedup_lines(documents(spark, list(enumerate(pairs)))).collect()
+
+    assert sum(row.n_removed for row in result) >= 0.98 * len(pairs) > 250
+
+
 @pytest.fixture(scope="module")
 def odd_rows():
     long_line = Prose(3).text(40_000)
