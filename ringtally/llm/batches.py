@@ -16,7 +16,10 @@ from pyspark.sql.types import StructType
 
 from ringtally.llm.columns import valid_text
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SLICE_BYTES = 4 << 20
+# Spark ends a batch with the row that passes this size, so most batches are a single slice.
+_BATCH_BYTES = 2 << 20
 
 # Tasks carry this package's code with them, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
@@ -32,7 +35,12 @@ def map_texts(
     """The columns ``keep``, and the columns ``added`` that ``function`` makes of an array of texts.
 
     The function sees no nulls: a null text reaches it as an empty one.
+
+    Executors and their reused Python workers hold on to buffers as large as the largest batch, all
+    outside the heap. A session that leaves `ARROW_BATCH_BYTES` unset therefore gets a small value.
     """
+    if rows.sparkSession.conf.get(ARROW_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(ARROW_BATCH_BYTES, _BATCH_BYTES)
     narrow = rows.select(*keep, valid_text(text).alias("text"))
     new_fields = StructType.fromDDL(added)
     arrow_fields = to_arrow_schema(new_fields)
@@ -43,6 +51,7 @@ def map_texts(
             for field, values in zip(arrow_fields, function(batch["text"]), strict=True):
                 result = result.append_column(field, pa.array(values, field.type))
             yield result
+        pa.default_memory_pool().release_unused()
 
     return narrow.mapInArrow(apply, StructType(narrow.schema.fields[:-1] + new_fields.fields))
 
