@@ -20,11 +20,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def pinned(number: Column) -> Column:
-    """The same number, in a form that the optimizer cannot copy into a filter and compute twice."""
-    return F.when(F.spark_partition_id() >= 0, number).otherwise(0)
-
-
 def fingerprint(*columns: str | Column) -> list[Column]:
     """The columns ``high`` and ``low`` of a 128-bit hash, by which equal values are recognised."""
     return [F.xxhash64(F.lit(name), *columns).alias(name) for name in ("high", "low")]

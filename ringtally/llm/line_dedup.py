@@ -6,8 +6,8 @@ the first occurrence stays.
 
 The signature uses one-permutation hashing (Li et al., 2012): a shingle is hashed once and competes
 in one bin, so a character costs one hash instead of one per coordinate. An empty bin borrows from
-the others of its row, in a fixed random order (Shrivastava, 2017). Only a low hash can be the least
-of its bin, so in a long line most shingles lose after a single comparison (Christiani, 2020).
+the others of its row, in a fixed random order (Shrivastava, 2017). Every shingle competes, so the
+signature depends on a line's set of shingles alone, whatever its length or repetitions.
 """
 
 import random
@@ -21,7 +21,6 @@ from ringtally.llm.columns import (
     fingerprint,
     join_decisions,
     let,
-    pinned,
     reading_order,
     row_key,
     valid_text,
@@ -32,8 +31,6 @@ from ringtally.llm.staging import Save, broadcast_if_small, saved, workspace
 _IDENTITY = ["text"]
 # Spark finds a character of a string by walking up to it, but any byte of UTF-32 at once.
 _CHAR_BYTES = 4
-# With this many hashes expected in a bin, its minimum is among them 98 times in 100.
-_CONTENDERS_PER_BIN = 4
 
 
 def dedup_lines(docs: DataFrame, **options) -> DataFrame:
@@ -95,7 +92,7 @@ def _with_bands(lines: DataFrame, width: int, bands: int, rows: int) -> DataFram
     through generated code into the minima and are never stored or shuffled.
     """
     wide = lines.select("high", "low", "copies", "place.*", _widened(F.col("line")).alias("chars"))
-    binned = _contenders(wide, width, bands * rows)
+    binned = _binned_shingles(wide, width, bands * rows)
     minima = ", ".join(f"min(hash) FILTER (WHERE bin = {n})" for n in range(bands * rows))
     carried = ("copies", "doc_id", "row_key", "line_no")
     signed = binned.groupBy("high", "low").agg(
@@ -118,17 +115,12 @@ def _with_bands(lines: DataFrame, width: int, bands: int, rows: int) -> DataFram
     return numbered.select("node", place, "copies", F.expr(keys).alias("bands"))
 
 
-def _contenders(lines: DataFrame, width: int, bins: int) -> DataFrame:
-    """The ``start``, ``hash`` and ``bin`` of the shingles that are low enough to win a bin.
-
-    Every shingle is hashed. The first of a line always stays, so that no line is lost.
-    """
+def _binned_shingles(lines: DataFrame, width: int, bins: int) -> DataFrame:
+    """The ``start``, ``hash`` and ``bin`` of every shingle."""
     chars = F.col("chars")
     starts = lines.select("*", F.explode(_starts(chars, width)).alias("start"))
-    hashed = starts.withColumn("hash", pinned(F.hash(_shingle_at(chars, F.col("start"), width))))
-    expected_rank = (F.col("hash") * 2.0**-32 + 0.5) * F.length(chars) * (1 / _CHAR_BYTES)
-    contends = (expected_rank < _CONTENDERS_PER_BIN * bins) | (F.col("start") == 1)
-    return hashed.where(contends).withColumn("bin", F.pmod("hash", F.lit(bins)))
+    hashed = starts.withColumn("hash", F.hash(_shingle_at(chars, F.col("start"), width)))
+    return hashed.withColumn("bin", F.pmod("hash", F.lit(bins)))
 
 
 def _fetch_lines(docs: DataFrame, save: Save, suspects: DataFrame) -> DataFrame:

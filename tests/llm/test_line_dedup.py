@@ -65,6 +65,18 @@ def test_long_lines_of_unequal_length_are_found_just_over_the_threshold(spark):
     assert sum(row.n_removed for row in result) >= 0.98 * len(pairs) > 250
 
 
+def test_a_line_is_found_in_its_own_repetitions(spark):
+    prose = Prose(5)
+    lines = [prose.text(80)[:300] for _ in range(90)]
+    pairs = [(line, " ".join([line] * times)) for line, times in zip(lines, [5, 10, 20] * 30)]
+    assert all(alike(*map(shingles, pair), 95) for pair in pairs)
+
+    result = dedup_lines(documents(spark, list(enumerate(map("\n".join, pairs))))).collect()
+
+    assert sum(row.n_removed for row in result) == len(pairs)
+    assert [row.text for row in sorted(result)] == lines
+
+
 @pytest.fixture(scope="module")
 def odd_rows():
     long_line = Prose(3).text(40_000)
