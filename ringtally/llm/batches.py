@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -35,12 +35,8 @@ def map_texts(
     """The columns ``keep``, and the columns ``added`` that ``function`` makes of an array of texts.
 
     The function sees no nulls: a null text reaches it as an empty one.
-
-    Executors and their reused Python workers hold on to buffers as large as the largest batch, all
-    outside the heap. A session that leaves `ARROW_BATCH_BYTES` unset therefore gets a small value.
     """
-    if rows.sparkSession.conf.get(ARROW_BATCH_BYTES, None) is None:
-        rows.sparkSession.conf.set(ARROW_BATCH_BYTES, _BATCH_BYTES)
+    limit_batches(rows.sparkSession)
     narrow = rows.select(*keep, valid_text(text).alias("text"))
     new_fields = StructType.fromDDL(added)
     arrow_fields = to_arrow_schema(new_fields)
@@ -56,6 +52,16 @@ def map_texts(
     return narrow.mapInArrow(apply, StructType(narrow.schema.fields[:-1] + new_fields.fields))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Give a session that leaves `ARROW_BATCH_BYTES` unset a small value.
+
+    Executors and their reused Python workers hold on to buffers as large as the largest batch, all
+    outside the heap.
+    """
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, _BATCH_BYTES)
+
+
 def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The batches, cut between rows into parts with a few megabytes of ``text`` each."""
     for batch in batches:

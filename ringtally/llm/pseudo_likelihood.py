@@ -2,11 +2,12 @@
 
 Each word in turn is hidden and predicted from the words on both sides of it:
 
-    P(word | context) = P(class of word | context) * count(word) / count(class)
+    P(word | context) = P(class | context) * P(token | class, context) * count(word) / count(token)
 
-The commonest words are classes of their own, and the others are classed by their shape. The network
-gives the first factor. The second comes from a table with the count of every word of the corpus, so
-rare words are not lumped together. A document's score is the sum of the logarithms.
+The network gives the first two factors, as a hierarchical softmax. The commonest words are classes
+of their own, and the others are classed by their shape. Every word of the lexicon is a token of its
+own, so that the last factor is 1. Words that the lexicon has no room for are hashed to tokens, and
+those that share one divide it by their exact counts. A document scores the sum of the logarithms.
 """
 
 from collections.abc import Iterator
@@ -17,38 +18,57 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringtally.llm.batches import Words, map_texts, slices
-from ringtally.llm.columns import sum_arrays, valid_text
-from ringtally.llm.staging import saved
+from ringtally.llm.batches import Words, limit_batches, map_texts, slices
+from ringtally.llm.columns import valid_text
+from ringtally.llm.staging import saved, workspace
+from ringtally.llm.token_tree import TokenTree, table_rows
 from ringtally.llm.window_network import WindowNetwork
 
 _SHAPES = 32
 _OWN_CLASSES = 32
-_OWN_INPUTS = 1024
+_BUCKETS_PER_SHAPE = 1 << 14
 # The input that stands for positions before and after a document.
-_OUTSIDE = _SHAPES + _OWN_INPUTS
-_AVERAGED_TOGETHER = 32
+_OUTSIDE = 0
+_AVERAGED_TOGETHER = 1 << 15
 _SLICES_PER_TALLY = 8
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """What every task holds: the sorted hashes, ranks and counts of the commonest words."""
+    """What every task holds. The tokens are the listed words, and then the buckets of the others.
 
-    words: Broadcast
-    class_counts: np.ndarray
+    ``tables`` has the words' sorted hashes, the sorted buckets, and each token's count and input.
+    """
+
+    tables: Broadcast
+
+    def tokens(self, hashes: np.ndarray, shapes: np.ndarray) -> np.ndarray:
+        """The token of each word. An unseen word whose bucket is empty takes the one before."""
+        listed, buckets, *_ = self.tables.value
+        # A search for sorted values stays in the cache.
+        order, tokens = np.argsort(hashes), np.empty(len(hashes), np.int32)
+        tokens[order] = np.searchsorted(listed, hashes[order])
+        rare = listed.take(tokens, mode="clip") != hashes if len(listed) else slice(None)
+        own = shapes[rare] * _BUCKETS_PER_SHAPE + hashes[rare] % _BUCKETS_PER_SHAPE
+        tokens[rare] = len(listed) + np.searchsorted(buckets, own, side="right") - 1
+        return tokens
+
+    def is_bucket(self, tokens: np.ndarray) -> np.ndarray:
+        """Whether each token stands for words that are not listed."""
+        return tokens >= len(self.tables.value[0])
+
+    @property
+    def counts(self) -> np.ndarray:
+        """How often each token occurs."""
+        return self.tables.value[2]
 
-    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rank by frequency and the count of each word. A word that is not here counts 0."""
-        known, ranks, counts = self.words.value
-        if not len(known):
-            return np.full(len(hashes), _OWN_INPUTS), np.zeros(len(hashes), np.int64)
-        at = np.searchsorted(known, hashes) % len(known)
-        found = known[at] == hashes
-        return np.where(found, ranks[at], _OWN_INPUTS), counts[at] * found
+    @property
+    def inputs(self) -> np.ndarray:
+        """The row of the embedding for each token."""
+        return self.tables.value[3]
 
 
 @dataclass(frozen=True)
@@ -71,20 +91,25 @@ def train_masked_model(
     rate: float = 0.01,
     lexicon_words: int = 500_000,
     seed: int = 0,
+    vectors: int = 1 << 17,
 ) -> MaskedModel:
     """Count and train on every word of every ``text``, with ``radius`` words of context each side.
 
     An epoch deals the documents into ``averagings`` shares. For each share, every task trains a
-    copy of the network on its part, and Spark averages the copies by their numbers of words. The
-    weights therefore depend a little on how the input is partitioned. At most ``lexicon_words``
-    counts are sent to the tasks, and the others are joined when documents are scored.
+    copy of the network on its part, and Spark averages each weight over the copies that changed
+    it, by their numbers of words. The weights therefore depend on how the input is partitioned.
+
+    Two settings bound a task's memory. At most ``lexicon_words`` words are listed; the others are
+    hashed, and their counts are joined when documents are scored. The embedding and the softmax
+    have at most ``vectors`` vectors each, which the rarer tokens of a larger vocabulary share.
     """
+    limit_batches(docs.sparkSession)
     texts = docs.select(valid_text("text").alias("text"))
     counts = saved(_count_words(texts), "word-counts")
     least = _least_count(counts, lexicon_words)
-    lexicon = _lexicon(counts, least)
-    shares = lexicon.class_counts / lexicon.class_counts.sum()
-    network = WindowNetwork.initial(_OUTSIDE + 1, 2 * radius, width, hidden, shares, seed)
+    lexicon, tree = _lexicon_and_tree(counts, least, vectors)
+    inputs, shares = lexicon.inputs.max() + 1, lexicon.counts / lexicon.counts.sum()
+    network = WindowNetwork.initial(inputs, 2 * radius, width, hidden, shares, seed, tree)
     model = MaskedModel(network, radius, lexicon, counts.where(F.col("count") < least))
     for step in range(epochs * averagings):
         share = docs.where(F.pmod(F.xxhash64("text"), F.lit(averagings)) == step % averagings)
@@ -99,16 +124,17 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     that training never saw counts as if seen once. A null or empty text has a log-likelihood of 0
     and no perplexity. Repeated rows get equal scores.
     """
-    network, radius, lexicon = model.network, model.radius, model.lexicon
+    sent, radius, lexicon = _send(docs.sparkSession, model.network), model.radius, model.lexicon
 
     def score(texts: pa.Array) -> list:
         words = Words.of(texts)
-        hashes = words.hashes().view(np.int64)
-        ranks, counts = lexicon.look_up(hashes)
-        contexts, classes = _examples(words, ranks, radius)
-        scores = network.log_probs(contexts, classes) - np.log(lexicon.class_counts)[classes]
-        scores += np.log(np.maximum(counts, 1))[words.codes]
-        rare = [hashes[own[counts[own] == 0]] for own in words.per_text(words.codes)]
+        hashes, shapes = words.hashes().view(np.int64), _shapes(words.vocabulary)
+        tokens = lexicon.tokens(hashes, shapes)
+        contexts = _contexts(words, lexicon.inputs[tokens], radius)
+        scores = _receive(sent).log_probs(contexts, tokens[words.codes])
+        hashed = lexicon.is_bucket(tokens)
+        scores -= (np.log(lexicon.counts[tokens]) * hashed)[words.codes]
+        rare = [hashes[own[hashed[own]]] for own in words.per_text(words.codes)]
         return [np.diff(words.offsets), [own.sum() for own in words.per_text(scores)], rare]
 
     scored = map_texts(docs, ["doc_id"], score, "n_words long, partial double, rare array<long>")
@@ -153,57 +179,84 @@ def _least_count(counts: DataFrame, room: int) -> int:
     return 1
 
 
-def _lexicon(counts: DataFrame, least: int) -> Lexicon:
-    common = counts.where(F.col("count") >= least).toArrow()
-    common = common.sort_by([("count", "descending"), ("word", "ascending")])
+def _lexicon_and_tree(counts: DataFrame, least: int, vectors: int) -> tuple[Lexicon, TokenTree]:
+    common = counts.where(F.col("count") >= least).toArrow().sort_by("word")
     hashes, shapes, numbers = (common[name].to_numpy() for name in ("word", "shape", "count"))
-    class_counts = np.zeros(_SHAPES + _OWN_CLASSES, np.int64)
-    for shape, total in counts.groupBy("shape").sum("count").collect():
-        class_counts[shape] = total
-    for rank, (shape, number) in enumerate(zip(shapes[:_OWN_CLASSES], numbers)):
-        class_counts[shape] -= number
-        class_counts[_SHAPES + rank] = number
-    order = np.argsort(hashes)
-    words = counts.sparkSession.sparkContext.broadcast((hashes[order], order, numbers[order]))
-    return Lexicon(words, np.maximum(class_counts, 1))
+    bucket = F.col("shape") * _BUCKETS_PER_SHAPE + F.pmod("word", F.lit(_BUCKETS_PER_SHAPE))
+    rare = counts.where(F.col("count") < least).groupBy(bucket).sum("count").toArrow()
+    per_bucket = np.zeros(_SHAPES * _BUCKETS_PER_SHAPE, np.int64)
+    per_bucket[rare[0].to_numpy()] = rare[1].to_numpy()
+    # Every shape needs a token for the words that training never saw.
+    per_bucket[::_BUCKETS_PER_SHAPE] += 1
+    buckets = np.flatnonzero(per_bucket)
+    totals = np.append(numbers, per_bucket[buckets])
+    classes = np.append(shapes, buckets // _BUCKETS_PER_SHAPE)
+    commonest = np.argsort(-numbers, kind="stable")[:_OWN_CLASSES]
+    classes[commonest] = _SHAPES + np.arange(len(commonest))
+    inputs = _OUTSIDE + 1 + table_rows(totals, vectors)
+    tables = counts.sparkSession.sparkContext.broadcast((hashes, buckets, totals, inputs))
+    return Lexicon(tables), TokenTree.of(totals, classes, vectors)
+
+
+def _send(spark: SparkSession, network: WindowNetwork) -> Broadcast:
+    """The network as plain arrays, which executors can read without having this package."""
+    return spark.sparkContext.broadcast((network.shapes, network.weights, vars(network.tree)))
+
+
+def _receive(sent: Broadcast) -> WindowNetwork:
+    shapes, weights, tree = sent.value
+    return WindowNetwork(shapes, weights, TokenTree(**tree))
 
 
 def _train_and_average(model: MaskedModel, docs: DataFrame, rate: float, seed: int) -> MaskedModel:
-    network, radius, lexicon = model.network, model.radius, model.lexicon
-    size = len(network.weights)
+    sent, radius, lexicon = _send(docs.sparkSession, model.network), model.radius, model.lexicon
 
     def examples(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         words = Words.of(batch["text"])
-        ranks, _ = lexicon.look_up(words.hashes().view(np.int64))
-        return _examples(words, ranks, radius)
+        shapes = _shapes(words.vocabulary)
+        tokens = lexicon.tokens(words.hashes().view(np.int64), shapes)
+        return _contexts(words, lexicon.inputs[tokens], radius), tokens[words.codes]
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        network = _receive(sent)
         copy, seen = network.trained(map(examples, slices(batches)), rate, seed)
-        if seen:
-            weighted = np.pad(copy.weights.astype(float) * seen, (0, -size % _AVERAGED_TOGETHER))
-            blocks = enumerate(weighted.reshape(-1, _AVERAGED_TOGETHER))
-            yield pa.RecordBatch.from_pylist([dict(at=at, sums=b, seen=seen) for at, b in blocks])
+        for at in range(0, len(copy.weights), _AVERAGED_TOGETHER):
+            block = slice(at, at + _AVERAGED_TOGETHER)
+            if (change := copy.weights[block] - network.weights[block]).any():
+                yield pa.RecordBatch.from_pylist([dict(at=at, change=change.tobytes(), seen=seen)])
 
     texts = docs.select(valid_text("text").alias("text"))
-    copies = texts.mapInArrow(train, "at long, sums array<double>, seen long").groupBy("at")
-    blocks = sorted(copies.agg(sum_arrays("sums", _AVERAGED_TOGETHER), F.sum("seen")).collect())
-    if not blocks:
-        return model
-    weights = np.concatenate([np.divide(sums, seen) for _, sums, seen in blocks], dtype=np.float32)
-    return replace(model, network=replace(network, weights=weights[:size]))
-
-
-def _examples(words: Words, ranks: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """For every word, the inputs around it within its own text, and its class."""
-    shapes = _shapes(words.vocabulary)
-    inputs = np.where(ranks < _OWN_INPUTS, _SHAPES + ranks, shapes).astype(np.int16)
-    classes = np.where(ranks < _OWN_CLASSES, _SHAPES + ranks, shapes).astype(np.int16)
+    copies = texts.mapInArrow(train, "at long, change binary, seen long").groupBy("at")
+    weights = model.network.weights.copy()
+    # Saving the means frees the shuffle, which holds a copy of the weights from every task.
+    with workspace(docs.sparkSession, "mean-changes") as save:
+        means = save(copies.applyInArrow(_mean_change, "at long, change binary"))
+        for at, change in means.toLocalIterator():
+            weights[at : at + _AVERAGED_TOGETHER] += np.frombuffer(change, np.float32)
+    sent.destroy()
+    return replace(model, network=replace(model.network, weights=weights))
+
+
+def _mean_change(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The mean change of one block of weights. A task that never met a word has no say in it."""
+    sums = votes = 0
+    for batch in batches:
+        for copy in batch.to_pylist():
+            change = np.frombuffer(copy["change"], np.float32).astype(float)
+            sums += copy["seen"] * change
+            votes += copy["seen"] * (change != 0)
+    mean = (sums / np.maximum(votes, 1)).astype(np.float32)
+    yield pa.RecordBatch.from_pylist([dict(at=copy["at"], change=mean.tobytes())])
+
+
+def _contexts(words: Words, inputs: np.ndarray, radius: int) -> np.ndarray:
+    """For every word, the inputs around it within its own text."""
     lengths = np.diff(words.offsets)
     places = np.arange(len(words.codes)) + radius * np.repeat(np.arange(len(lengths)) + 1, lengths)
-    padded = np.full(len(places) + radius * (len(lengths) + 1), _OUTSIDE, np.int16)
+    padded = np.full(len(places) + radius * (len(lengths) + 1), _OUTSIDE, np.int32)
     padded[places] = inputs[words.codes]
     around = [padded[places + step] for step in range(-radius, radius + 1) if step]
-    return np.stack(around, axis=1), classes[words.codes]
+    return np.stack(around, axis=1)
 
 
 def _shapes(words: pa.Array) -> np.ndarray:

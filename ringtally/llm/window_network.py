@@ -1,70 +1,103 @@
-"""A small network that predicts the class of a hidden token from the tokens on both sides of it."""
+"""A small network that predicts a hidden token from the tokens on both sides of it."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 
+from ringtally.llm.token_tree import TokenTree
+
 _BATCH = 1024
 # Adam's decay rates for the gradient and its square.
 _MOMENTUM, _SCALE_MOMENTUM = 0.9, 0.99
+# A row of a table is met far less often than the dense layers, so it takes longer steps.
+_EMBEDDING_PACE, _FORK_PACE = 20, 5
 # Logits are clipped to this, so that their exponentials stay finite in single precision.
 _LARGEST_LOGIT = 40
 
+# Rows of a table, which may repeat, and the gradient of each as a vector and a factor.
+RowGradients = tuple[np.ndarray, np.ndarray, np.ndarray | int]
+
 
 @dataclass(frozen=True)
 class WindowNetwork:
-    """Embeds each context token, joins them, and applies a tanh layer and a softmax.
+    """Embeds each context token, joins them, and applies a tanh layer and a hierarchical softmax.
 
+    The hidden layer chooses a class, and then a turn at every fork of the ``tree`` down to a token.
     All parameters lie in the one vector ``weights``, so networks average like vectors.
     """
 
     shapes: tuple[tuple[int, ...], ...]
     weights: np.ndarray
+    tree: TokenTree
 
     @classmethod
     def initial(
-        cls, inputs: int, window: int, width: int, hidden: int, class_shares: np.ndarray, seed: int
+        cls,
+        inputs: int,
+        window: int,
+        width: int,
+        hidden: int,
+        shares: np.ndarray,
+        seed: int,
+        tree: TokenTree | None = None,
     ) -> "WindowNetwork":
-        """An untrained network, which predicts ``class_shares`` whatever the context."""
+        """An untrained network, which predicts the tokens' ``shares`` whatever the context.
+
+        Without a ``tree`` made of those shares, every token is a class of its own.
+        """
+        tree = tree or TokenTree.of(shares, np.arange(len(shares)), vectors=1)
         random, joined = np.random.default_rng(seed), window * width
         layers = [
             random.normal(0, 0.3, (inputs, width)),
+            np.zeros((tree.rows.max() + 1, hidden)),
             random.normal(0, joined**-0.5, (joined, hidden)),
             np.zeros(hidden),
-            np.zeros((hidden, len(class_shares))),
-            np.log(class_shares),
+            np.zeros((hidden, len(tree.roots))),
+            np.log(np.bincount(tree.classes, shares)),
         ]
         weights = np.concatenate([layer.ravel() for layer in layers], dtype=np.float32)
-        return cls(tuple(layer.shape for layer in layers), weights)
-
-    def log_probs(self, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """The log-probability of each class, given its row of context tokens."""
-        layers, result = self._layers(self.weights), np.empty(len(classes))
-        for start in range(0, len(classes), _BATCH):
-            part = slice(start, start + _BATCH)
-            *_, odds, totals = _forward(layers, contexts[part])
-            result[part] = np.log(odds[np.arange(len(odds)), classes[part]] / totals)
+        return cls(tuple(layer.shape for layer in layers), weights, tree)
+
+    def log_probs(self, contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """The log-probability of each token, given its row of context tokens."""
+        layers, result = self._layers(self.weights), np.empty(len(tokens))
+        # Neighbours in the tree have paths of like length, through the same vectors.
+        for chosen, paths in self._batches(tokens, np.argsort(self.tree.places[tokens])):
+            own = tokens[chosen]
+            _, hidden, odds, totals = _forward(layers, contexts.take(chosen, 0))
+            *_, against = self._descend(layers[1], hidden, own, paths)
+            of_class = np.log(odds[np.arange(len(own)), self.tree.classes[own]] / totals)
+            result[chosen] = of_class - np.log(1 + against).sum(axis=1)
         return result
 
     def trained(
         self, examples: Iterable[tuple[np.ndarray, np.ndarray]], rate: float, seed: int
     ) -> tuple["WindowNetwork", int]:
-        """The network after one pass of Adam over contexts and classes, and their number."""
+        """The network after one pass over contexts and tokens, and their number.
+
+        The dense layers follow Adam. The two tables follow AdaGrad, in the rows that a batch used.
+        """
         weights, random = self.weights.copy(), np.random.default_rng(seed)
-        layers, mean, scale = self._layers(weights), np.zeros_like(weights), np.zeros_like(weights)
+        layers = self._layers(weights)
+        embedding, forks = layers[:2]
+        embedding_scale, fork_scale = (np.full(len(t), 0.1, np.float32) for t in (embedding, forks))
+        dense = weights[embedding.size + forks.size :]
+        mean, scale = np.zeros_like(dense), np.zeros_like(dense)
         steps = seen = 0
-        for contexts, classes in examples:
-            order = random.permutation(len(classes))
-            for start in range(0, len(order), _BATCH):
-                chosen = order[start : start + _BATCH]
+        for contexts, tokens in examples:
+            for chosen, paths in self._batches(tokens, random.permutation(len(tokens))):
+                batch = contexts.take(chosen, 0), tokens[chosen], paths
+                at_embedding, at_forks, at_dense = self._gradient(layers, *batch)
+                _step_rows(embedding, embedding_scale, at_embedding, rate * _EMBEDDING_PACE)
+                _step_rows(forks, fork_scale, at_forks, rate * _FORK_PACE)
                 # The constant keeps unused weights' averages from decaying into slow subnormals.
-                gradient = _gradient(layers, contexts.take(chosen, 0), classes[chosen]) + 1e-15
+                gradient = at_dense / len(chosen) + 1e-15
                 steps, seen = steps + 1, seen + len(chosen)
                 mean += (1 - _MOMENTUM) * (gradient - mean)
                 scale += (1 - _SCALE_MOMENTUM) * (gradient * gradient - scale)
                 step = rate * (1 - _SCALE_MOMENTUM**steps) ** 0.5 / (1 - _MOMENTUM**steps)
-                weights -= step * mean / (np.sqrt(scale) + 1e-6)
+                dense -= step * mean / (np.sqrt(scale) + 1e-6)
         return replace(self, weights=weights), seen
 
     def _layers(self, weights: np.ndarray) -> list[np.ndarray]:
@@ -72,9 +105,48 @@ class WindowNetwork:
         ends = np.cumsum([np.prod(shape) for shape in self.shapes])
         return [part.reshape(shape) for part, shape in zip(np.split(weights, ends), self.shapes)]
 
+    def _batches(self, tokens: np.ndarray, order: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The positions in ``order`` a batch at a time, with the paths of their tokens."""
+        distinct, codes = np.unique(tokens, return_inverse=True)
+        paths = self.tree.paths(distinct)
+        depths = np.count_nonzero(paths, axis=1)
+        for start in range(0, len(order), _BATCH):
+            chosen = order[start : start + _BATCH]
+            own = codes[chosen]
+            yield chosen, paths.take(own, 0)[:, : depths[own].max()].astype(np.intp)
+
+    def _descend(
+        self, forks: np.ndarray, hidden: np.ndarray, tokens: np.ndarray, paths: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """At each fork of the paths: its row and vector, the turn, and the odds against it."""
+        rows, turns = self.tree.rows.take(paths), self.tree.turns(tokens, paths)
+        vectors = forks.take(rows, axis=0)
+        logits = (vectors @ hidden[:, :, None])[:, :, 0] + self.tree.log_odds.take(paths)
+        against = np.exp(-turns * logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT)) * np.abs(turns)
+        return rows, vectors, turns, against
+
+    def _gradient(
+        self, layers: list[np.ndarray], contexts: np.ndarray, tokens: np.ndarray, paths: np.ndarray
+    ) -> tuple[RowGradients, RowGradients, np.ndarray]:
+        """The gradient of the summed cross-entropy at the embedding, the forks and the rest."""
+        _, forks, into_hidden, _, into_classes, _ = layers
+        joined, hidden, at_classes, totals = _forward(layers, contexts)
+        at_classes /= totals[:, None]
+        at_classes[np.arange(len(tokens)), self.tree.classes[tokens]] -= 1
+        rows, vectors, turns, against = self._descend(forks, hidden, tokens, paths)
+        at_logits = -turns * against / (1 + against)
+        at_hidden = at_classes @ into_classes.T + (at_logits[:, None] @ vectors)[:, 0]
+        at_hidden *= 1 - hidden * hidden
+        at_inputs = (at_hidden @ into_hidden.T).reshape(contexts.size, -1)
+        passed, ones = paths > 0, np.ones_like(totals)
+        at_forks = rows[passed], hidden.repeat(passed.sum(axis=1), axis=0), at_logits[passed]
+        parts = joined.T @ at_hidden, ones @ at_hidden, hidden.T @ at_classes, ones @ at_classes
+        at_dense = np.concatenate([part.ravel() for part in parts])
+        return (contexts.ravel(), at_inputs, 1), at_forks, at_dense
+
 
 def _forward(layers: list[np.ndarray], contexts: np.ndarray) -> tuple[np.ndarray, ...]:
-    embedding, into_hidden, hidden_bias, into_classes, class_bias = layers
+    embedding, _, into_hidden, hidden_bias, into_classes, class_bias = layers
     joined = embedding.take(contexts, axis=0).reshape(len(contexts), -1)
     hidden = np.tanh(joined @ into_hidden + hidden_bias)
     odds = hidden @ into_classes
@@ -83,16 +155,17 @@ def _forward(layers: list[np.ndarray], contexts: np.ndarray) -> tuple[np.ndarray
     return joined, hidden, odds, odds @ np.ones_like(class_bias)
 
 
-def _gradient(layers: list[np.ndarray], contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """The gradient of the mean cross-entropy, laid out like the weights."""
-    embedding, into_hidden, _, into_classes, _ = layers
-    joined, hidden, at_classes, totals = _forward(layers, contexts)
-    at_classes /= totals[:, None]
-    at_classes[np.arange(len(classes)), classes] -= 1
-    at_hidden = (at_classes @ into_classes.T) * (1 - hidden * hidden)
-    at_tokens = (at_hidden @ into_hidden.T).reshape(contexts.size, -1)
-    tokens, ones = contexts.ravel().astype(np.intp), np.ones_like(totals)
-    at_embedding = np.stack([np.bincount(tokens, own, len(embedding)) for own in at_tokens.T], 1)
-    parts = at_embedding, joined.T @ at_hidden, ones @ at_hidden, hidden.T @ at_classes
-    flat = [part.ravel() for part in (*parts, ones @ at_classes)]
-    return np.concatenate(flat, dtype=np.float32) / len(classes)
+def _step_rows(table: np.ndarray, scale: np.ndarray, gradients: RowGradients, rate: float) -> None:
+    """One step of AdaGrad in place, with one sum of squares per row. Overwrites the gradients."""
+    rows, steps, factors = gradients
+    rows, width = rows.astype(np.intp), table.shape[1]
+    before = scale[rows]
+    np.add.at(scale, rows, np.einsum("ij,ij->i", steps, steps) * factors**2 / width)
+    # The steps of a repeated row add up. Unbounded, their sum would saturate the hidden layer.
+    bound = before + (scale[rows] - before) * np.bincount(rows)[rows].astype(scale.dtype)
+    steps *= (-rate * factors / np.sqrt(bound))[:, None]
+    # numpy scatters quickly only in one dimension, and a complex number carries two weights.
+    if width % 2 == 0:
+        pair = np.result_type(table, np.complex64)
+        table, steps, width = table.view(pair), steps.view(pair), width // 2
+    np.add.at(table.ravel(), (rows[:, None] * width + np.arange(width)).ravel(), steps.ravel())

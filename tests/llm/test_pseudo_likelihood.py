@@ -2,10 +2,12 @@ import math
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from ringtally.llm.pseudo_likelihood import score_documents, train_masked_model
-from ringtally.llm.window_network import WindowNetwork, _gradient
+from ringtally.llm.pseudo_likelihood import _mean_change, score_documents, train_masked_model
+from ringtally.llm.token_tree import TokenTree
+from ringtally.llm.window_network import WindowNetwork
 from tests.llm.corpus import Prose, documents
 
 SLOTS = (["The", "A"], ["cat", "dog", "hen"], ["sees", "likes"], ["red", "old"], ["toys.", "hats."])
@@ -32,9 +34,11 @@ def model(corpus):
     return train_masked_model(corpus)
 
 
-def test_gradient_matches_finite_differences():
+@pytest.mark.parametrize("grouping", [[0, 1, 2, 3, 4], [0, 1, 0, 0, 0]], ids=["flat", "tree"])
+def test_gradient_matches_finite_differences(grouping):
     random = np.random.default_rng(0)
-    network = WindowNetwork.initial(6, 2, 3, 4, np.full(5, 0.2), seed=0)
+    tree = TokenTree.of(np.ones(5), np.array(grouping), vectors=2)
+    network = WindowNetwork.initial(6, 2, 3, 4, np.full(5, 0.2), seed=0, tree=tree)
     network = replace(network, weights=random.normal(0, 0.5, len(network.weights)))
     contexts, classes = random.integers(6, size=(40, 2)), random.integers(5, size=40)
 
@@ -43,8 +47,36 @@ def test_gradient_matches_finite_differences():
         return -changed.log_probs(contexts, classes).mean()
 
     expected = [(loss(step) - loss(-step)) / 2e-5 for step in np.eye(len(network.weights)) * 1e-5]
-    found = _gradient(network._layers(network.weights), contexts, classes)
-    assert found == pytest.approx(expected, abs=1e-5)
+    layers, found = network._layers(network.weights), np.zeros_like(network.weights)
+    *at_tables, at_dense = network._gradient(layers, contexts, classes, tree.paths(classes))
+    for table, (rows, vectors, factors) in zip(network._layers(found), at_tables):
+        np.add.at(table, rows, (vectors.T * factors).T)
+    found[-len(at_dense) :] = at_dense
+    assert found / len(classes) == pytest.approx(expected, abs=1e-5)
+
+
+def test_token_probabilities_add_up_to_one_and_each_follows_the_context_in_its_own_way():
+    random, tokens = np.random.default_rng(0), np.arange(3000)
+    counts = random.integers(1, 1000, len(tokens))
+    tree = TokenTree.of(counts, tokens % 3, vectors=500)
+    untrained = WindowNetwork.initial(2, 2, 3, 4, counts / counts.sum(), seed=0, tree=tree)
+    network = replace(untrained, weights=random.normal(0, 0.5, len(untrained.weights)))
+    contexts = [np.full((len(tokens), 2), neighbour) for neighbour in (0, 1)]
+
+    here, there = (network.log_probs(context, tokens) for context in contexts)
+
+    assert np.exp([here, there]).sum(axis=1) == pytest.approx([1, 1])
+    assert len(np.unique((here - there).round(11))) == len(tokens)
+    assert untrained.log_probs(contexts[0], tokens) == pytest.approx(np.log(counts / counts.sum()))
+
+
+def test_a_weight_is_averaged_over_the_copies_that_changed_it():
+    changes = {900: [1, 0, 0], 100: [11, 5, 0]}
+    rows = [dict(at=0, change=np.float32(c).tobytes(), seen=n) for n, c in changes.items()]
+
+    (mean,) = _mean_change(pa.RecordBatch.from_pylist([row]) for row in rows)
+
+    assert np.frombuffer(mean["change"][0].as_py(), np.float32).tolist() == [2, 5, 0]
 
 
 def test_held_out_text_scores_near_its_entropy_and_shuffled_text_far_below(spark, model):
@@ -58,6 +90,26 @@ def test_held_out_text_scores_near_its_entropy_and_shuffled_text_far_below(spark
     assert scrambled < 3 * ordinary
 
 
+@pytest.mark.parametrize("options", [{}, {"lexicon_words": 0}], ids=["listed", "hashed"])
+def test_rare_words_of_one_shape_are_told_apart_by_their_context(spark, options):
+    random = Prose(6).random
+    # Made-up phrases of 6,000 words in all. The first third of them is twice as common as the rest.
+    phrases = [(f"left{n:04}", f"middle{n:04}", f"right{n:04}") for n in range(2000)]
+    common, rare = phrases[:700], phrases[700:]
+
+    def text(chosen):
+        return " ".join(word for phrase in chosen for word in phrase)
+
+    rows = [(n, text(random.choices(2 * common + rare, k=100))) for n in range(3000)]
+    model = train_masked_model(documents(spark, rows), **options)
+    fluent = [random.sample(rare, 30) for _ in range(20)]
+    swapped = [[(a, own[n - 1][1], c) for n, (a, _, c) in enumerate(own)] for own in fluent]
+
+    found = np.reshape(scores(spark, model, map(text, fluent + swapped)), (2, -1))
+
+    assert (found[0] - found[1]).min() > 90 * math.log(2)
+
+
 def test_words_on_both_sides_inform_a_prediction():
     random = np.random.default_rng(0)
     contexts = random.integers(2, size=(200_000, 2))
