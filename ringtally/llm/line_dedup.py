@@ -6,8 +6,8 @@ the first occurrence stays.
 
 The signature uses one-permutation hashing (Li et al., 2012): a shingle is hashed once and competes
 in one bin, so a character costs one hash instead of one per coordinate. An empty bin borrows from
-the others of its row, in a fixed random order (Shrivastava, 2017). Every shingle competes, so the
-signature depends on a line's set of shingles alone, whatever its length or repetitions.
+all the others, in a fixed random order of its own (Shrivastava, 2017). Every shingle competes, so
+the signature depends on a line's set of shingles alone, whatever its length or repetitions.
 """
 
 import random
@@ -58,7 +58,8 @@ def kept_lines(
     A line is compared as the set of its runs of ``shingle_chars`` code points; a shorter line is
     one shingle. Of a class, the line with the least ``doc_id``, null last, and then the least
     number stays. Lines of similarity ``s`` share a band with a chance of about ``1 - (1 -
-    s**rows)**bands``: by default 0.995 at the threshold, and 0.99998 at 0.9.
+    s**rows)**bands``: by default 0.995 at the threshold, and 0.99998 at 0.9. Lines with fewer
+    than about 25 shingles fill few bins, and get about 0.992 at the threshold.
     """
     similarity = Similarity(partial(_shingles, width=shingle_chars), threshold)
     with workspace(docs.sparkSession, "line-dedup") as save:
@@ -101,9 +102,10 @@ def _with_bands(lines: DataFrame, width: int, bands: int, rows: int) -> DataFram
     )
 
     def coordinate(band: int, row: int) -> str:
-        lenders = [other for other in range(bands) if other != band]
-        random.Random(row * bands + band).shuffle(lenders)
-        return f"coalesce({', '.join(f'bins[{row * bands + at}]' for at in (band, *lenders))})"
+        own = row * bands + band
+        lenders = [other for other in range(bands * rows) if other != own]
+        random.Random(own).shuffle(lenders)
+        return f"coalesce({', '.join(f'bins[{at}]' for at in (own, *lenders))})"
 
     def key(band: int) -> str:
         return f"xxhash64({band}, {', '.join(coordinate(band, row) for row in range(rows))})"

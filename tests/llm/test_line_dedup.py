@@ -1,4 +1,5 @@
 import re
+import string
 
 import pytest
 
@@ -54,6 +55,19 @@ def test_default_bands_find_pairs_just_over_the_threshold(spark):
     assert sum(row.n_removed for row in result) >= 0.98 * len(pairs)
 
 
+@pytest.mark.parametrize("length", [15, 20, 27, 40])
+def test_default_bands_find_short_lines_just_over_the_threshold(spark, length):
+    prose = Prose(length, string.ascii_lowercase)
+    lines = [prose.word(length + (length - 7) // 4) for _ in range(2000)]
+    pairs = [(line[:length], line) for line in lines]
+    sets = [tuple(map(shingles, pair)) for pair in pairs]
+    assert all(alike(*pair, 80) and not alike(*pair, 82) for pair in sets)
+
+    result = dedup_lines(documents(spark, list(enumerate(map("\n".join, pairs))))).collect()
+
+    assert sum(row.n_removed for row in result) >= 0.99 * len(pairs)
+
+
 def test_long_lines_of_unequal_length_are_found_just_over_the_threshold(spark):
     prose = Prose(4)
     lines = [prose.text(prose.random.randint(150, 400)) for _ in range(300)]
