@@ -4,6 +4,27 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# The paths of so many tokens stay in the cache while they are laid out.
+_LAID_OUT_TOGETHER = 2048
+
+
+@dataclass(frozen=True)
+class Paths:
+    """A line per token for the forks that lead to it, of which there are ``depths``.
+
+    Each fork has one of the ``rows`` of the table of vectors, and the ``log_odds`` of its upper
+    child. The ``turns`` are 1 for the upper child and -1 for the lower; 0 past the end.
+    """
+
+    rows: np.ndarray
+    log_odds: np.ndarray
+    turns: np.ndarray
+    depths: np.ndarray
+
+    def take(self, lines: np.ndarray) -> "Paths":
+        """The paths on these lines, in that order."""
+        return Paths(*(part.take(lines, axis=0) for part in vars(self).values()))
+
 
 @dataclass(frozen=True)
 class TokenTree:
@@ -45,17 +66,22 @@ class TokenTree:
         places, rows = np.argsort(order).astype(np.int32), table_rows(visits, vectors)
         return cls(classes.astype(np.int32), places, roots, children, log_odds, rows)
 
-    def paths(self, tokens: np.ndarray) -> np.ndarray:
-        """A row per token with the forks that lead to it, filled up with zeros."""
+    def paths(self, tokens: np.ndarray) -> Paths:
+        """The way from its class to each token."""
         places, levels = self.places[tokens], [self.roots[self.classes[tokens]]]
         while (forks := self.children.take(2 * levels[-1] + (places >= levels[-1]))).any():
             levels.append(forks)
-        return np.stack(levels, axis=1)
-
-    def turns(self, tokens: np.ndarray, paths: np.ndarray) -> np.ndarray:
-        """At each fork of the paths, 1 for the upper child and -1 for the lower; 0 past the end."""
-        upper = self.places[tokens][:, None] >= paths
-        return (2 * upper.astype(np.float32) - 1) * (paths > 0)
+        shape, kinds = (len(tokens), len(levels)), (np.int32, np.float32, np.int8)
+        paths = Paths(*(np.empty(shape, kind) for kind in kinds), np.empty(len(tokens), np.int16))
+        for start in range(0, len(tokens), _LAID_OUT_TOGETHER):
+            part = slice(start, start + _LAID_OUT_TOGETHER)
+            forks = np.array([level[part] for level in levels])
+            passed, upper = forks > 0, places[part] >= forks
+            paths.turns[part] = ((2 * upper.view(np.int8) - 1) * passed).T
+            paths.depths[part] = passed.sum(axis=0, dtype=np.int16)
+            forks = forks.T.astype(np.intp, order="C")
+            paths.rows[part], paths.log_odds[part] = self.rows[forks], self.log_odds[forks]
+        return paths
 
 
 def table_rows(counts: np.ndarray, size: int) -> np.ndarray:

@@ -5,18 +5,19 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-from ringtally.llm.token_tree import TokenTree
+from ringtally.llm.row_updates import RowGradients, step_rows
+from ringtally.llm.token_tree import Paths, TokenTree
 
 _BATCH = 1024
+# So many paths are followed at once, as far as the longest. Their vectors stay in the cache.
+_DESCENDED_TOGETHER = 128
 # Adam's decay rates for the gradient and its square.
 _MOMENTUM, _SCALE_MOMENTUM = 0.9, 0.99
 # A row of a table is met far less often than the dense layers, so it takes longer steps.
 _EMBEDDING_PACE, _FORK_PACE = 20, 5
 # Logits are clipped to this, so that their exponentials stay finite in single precision.
 _LARGEST_LOGIT = 40
-
-# Rows of a table, which may repeat, and the gradient of each as a vector and a factor.
-RowGradients = tuple[np.ndarray, np.ndarray, np.ndarray | int]
+_CACHE_LINE_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -62,13 +63,15 @@ class WindowNetwork:
     def log_probs(self, contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """The log-probability of each token, given its row of context tokens."""
         layers, result = self._layers(self.weights), np.empty(len(tokens))
+        known, codes = self._paths(tokens)
         # Neighbours in the tree have paths of like length, through the same vectors.
-        for chosen, paths in self._batches(tokens, np.argsort(self.tree.places[tokens])):
-            own = tokens[chosen]
+        for chosen in _batches(np.argsort(codes)):
             _, hidden, odds, totals = _forward(layers, contexts.take(chosen, 0))
-            *_, against = self._descend(layers[1], hidden, own, paths)
-            of_class = np.log(odds[np.arange(len(own)), self.tree.classes[own]] / totals)
-            result[chosen] = of_class - np.log(1 + against).sum(axis=1)
+            of_class = odds.take(self._own_classes(tokens[chosen])) / totals
+            scores = np.log(of_class)
+            for part, _, _, against in _descend(layers[1], hidden, known.take(codes[chosen])):
+                scores[part] -= np.einsum("ij->i", np.log(1 + against))
+            result[chosen] = scores
         return result
 
     def trained(
@@ -78,7 +81,7 @@ class WindowNetwork:
 
         The dense layers follow Adam. The two tables follow AdaGrad, in the rows that a batch used.
         """
-        weights, random = self.weights.copy(), np.random.default_rng(seed)
+        weights, random = _aligned_copy(self.weights), np.random.default_rng(seed)
         layers = self._layers(weights)
         embedding, forks = layers[:2]
         embedding_scale, fork_scale = (np.full(len(t), 0.1, np.float32) for t in (embedding, forks))
@@ -86,11 +89,14 @@ class WindowNetwork:
         mean, scale = np.zeros_like(dense), np.zeros_like(dense)
         steps = seen = 0
         for contexts, tokens in examples:
-            for chosen, paths in self._batches(tokens, random.permutation(len(tokens))):
-                batch = contexts.take(chosen, 0), tokens[chosen], paths
+            known, codes = self._paths(tokens)
+            depths = known.depths.take(codes)
+            for chosen in _batches(random.permutation(len(tokens))):
+                chosen = chosen[depths[chosen].argsort(kind="stable")]
+                batch = contexts.take(chosen, 0), tokens[chosen], known.take(codes[chosen])
                 at_embedding, at_forks, at_dense = self._gradient(layers, *batch)
-                _step_rows(embedding, embedding_scale, at_embedding, rate * _EMBEDDING_PACE)
-                _step_rows(forks, fork_scale, at_forks, rate * _FORK_PACE)
+                step_rows(forks, fork_scale, at_forks, rate * _FORK_PACE)
+                step_rows(embedding, embedding_scale, at_embedding, rate * _EMBEDDING_PACE)
                 # The constant keeps unused weights' averages from decaying into slow subnormals.
                 gradient = at_dense / len(chosen) + 1e-15
                 steps, seen = steps + 1, seen + len(chosen)
@@ -105,67 +111,79 @@ class WindowNetwork:
         ends = np.cumsum([np.prod(shape) for shape in self.shapes])
         return [part.reshape(shape) for part, shape in zip(np.split(weights, ends), self.shapes)]
 
-    def _batches(self, tokens: np.ndarray, order: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """The positions in ``order`` a batch at a time, with the paths of their tokens."""
-        distinct, codes = np.unique(tokens, return_inverse=True)
-        paths = self.tree.paths(distinct)
-        depths = np.count_nonzero(paths, axis=1)
-        for start in range(0, len(order), _BATCH):
-            chosen = order[start : start + _BATCH]
-            own = codes[chosen]
-            yield chosen, paths.take(own, 0)[:, : depths[own].max()].astype(np.intp)
-
-    def _descend(
-        self, forks: np.ndarray, hidden: np.ndarray, tokens: np.ndarray, paths: np.ndarray
-    ) -> tuple[np.ndarray, ...]:
-        """At each fork of the paths: its row and vector, the turn, and the odds against it."""
-        rows, turns = self.tree.rows.take(paths), self.tree.turns(tokens, paths)
-        vectors = forks.take(rows, axis=0)
-        logits = (vectors @ hidden[:, :, None])[:, :, 0] + self.tree.log_odds.take(paths)
-        against = np.exp(-turns * logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT)) * np.abs(turns)
-        return rows, vectors, turns, against
+    def _paths(self, tokens: np.ndarray) -> tuple[Paths, np.ndarray]:
+        """The paths of the distinct tokens in the tree's order, and each token's line in them."""
+        places = self.tree.places.take(tokens)
+        at_place = np.full(len(self.tree.places), -1, np.int32)
+        at_place[places] = tokens
+        met = np.flatnonzero(at_place >= 0)
+        paths = self.tree.paths(at_place[met])
+        at_place[met] = np.arange(len(met))
+        return paths, at_place.take(places)
+
+    def _own_classes(self, tokens: np.ndarray) -> np.ndarray:
+        """Where each token's class lies in flattened odds, which have a line per class."""
+        return self.tree.classes.take(tokens) * np.intp(len(tokens)) + np.arange(len(tokens))
 
     def _gradient(
-        self, layers: list[np.ndarray], contexts: np.ndarray, tokens: np.ndarray, paths: np.ndarray
+        self, layers: list[np.ndarray], contexts: np.ndarray, tokens: np.ndarray, paths: Paths
     ) -> tuple[RowGradients, RowGradients, np.ndarray]:
         """The gradient of the summed cross-entropy at the embedding, the forks and the rest."""
         _, forks, into_hidden, _, into_classes, _ = layers
         joined, hidden, at_classes, totals = _forward(layers, contexts)
-        at_classes /= totals[:, None]
-        at_classes[np.arange(len(tokens)), self.tree.classes[tokens]] -= 1
-        rows, vectors, turns, against = self._descend(forks, hidden, tokens, paths)
-        at_logits = -turns * against / (1 + against)
-        at_hidden = at_classes @ into_classes.T + (at_logits[:, None] @ vectors)[:, 0]
+        at_classes *= 1 / totals
+        at_classes.ravel()[self._own_classes(tokens)] -= 1
+        at_hidden = at_classes.T @ into_classes.T
+        at_logits = np.zeros(paths.rows.shape, hidden.dtype)
+        for part, vectors, away, against in _descend(forks, hidden, paths):
+            at_logits[part, : away.shape[1]] = own = away * against / (1 + against)
+            at_hidden[part] += (own[:, None] @ vectors)[:, 0]
         at_hidden *= 1 - hidden * hidden
-        at_inputs = (at_hidden @ into_hidden.T).reshape(contexts.size, -1)
-        passed, ones = paths > 0, np.ones_like(totals)
-        at_forks = rows[passed], hidden.repeat(passed.sum(axis=1), axis=0), at_logits[passed]
-        parts = joined.T @ at_hidden, ones @ at_hidden, hidden.T @ at_classes, ones @ at_classes
+        at_inputs = (at_hidden @ into_hidden.T).reshape(contexts.size, 1, -1)
+        at_embedding = contexts.reshape(-1, 1), at_inputs, np.ones((1, contexts.size), hidden.dtype)
+        ones = np.ones_like(totals)
+        parts = joined.T @ at_hidden, ones @ at_hidden, (at_classes @ hidden).T, at_classes @ ones
         at_dense = np.concatenate([part.ravel() for part in parts])
-        return (contexts.ravel(), at_inputs, 1), at_forks, at_dense
+        return at_embedding, (paths.rows, hidden[:, None], at_logits.T), at_dense
+
+
+def _aligned_copy(weights: np.ndarray) -> np.ndarray:
+    """A copy that begins on a cache line, so that a row of a table spans as few as it can."""
+    room = np.empty(weights.nbytes + _CACHE_LINE_BYTES, np.uint8)
+    copy = room[-room.ctypes.data % _CACHE_LINE_BYTES :][: weights.nbytes].view(weights.dtype)
+    copy[:] = weights
+    return copy
+
+
+def _batches(order: np.ndarray) -> Iterator[np.ndarray]:
+    return (order[start : start + _BATCH] for start in range(0, len(order), _BATCH))
 
 
 def _forward(layers: list[np.ndarray], contexts: np.ndarray) -> tuple[np.ndarray, ...]:
     embedding, _, into_hidden, hidden_bias, into_classes, class_bias = layers
     joined = embedding.take(contexts, axis=0).reshape(len(contexts), -1)
-    hidden = np.tanh(joined @ into_hidden + hidden_bias)
-    odds = hidden @ into_classes
-    odds += class_bias
-    np.exp(odds.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=odds), out=odds)
-    return joined, hidden, odds, odds @ np.ones_like(class_bias)
-
-
-def _step_rows(table: np.ndarray, scale: np.ndarray, gradients: RowGradients, rate: float) -> None:
-    """One step of AdaGrad in place, with one sum of squares per row. Overwrites the gradients."""
-    rows, steps, factors = gradients
-    rows, width = rows.astype(np.intp), table.shape[1]
-    before = scale[rows]
-    np.add.at(scale, rows, np.einsum("ij,ij->i", steps, steps) * factors**2 / width)
-    # The steps of a repeated row add up. Unbounded, their sum would saturate the hidden layer.
-    bound = before + (scale[rows] - before) * np.bincount(rows)[rows].astype(scale.dtype)
-    steps *= (-rate * factors / np.sqrt(bound))[:, None]
-    # numpy scatters quickly only in one dimension, and a complex number carries two weights.
-    if width % 2 == 0:
-        pair = np.result_type(table, np.complex64)
-        table, steps, width = table.view(pair), steps.view(pair), width // 2
-    np.add.at(table.ravel(), (rows[:, None] * width + np.arange(width)).ravel(), steps.ravel())
+    hidden = joined @ into_hidden
+    hidden += hidden_bias
+    np.tanh(hidden, out=hidden)
+    odds = into_classes.T @ hidden.T
+    odds += class_bias[:, None]
+    # The hidden layer lies within -1 and 1, which bounds the logits.
+    if (np.abs(into_classes).sum(axis=0) + np.abs(class_bias)).max() > _LARGEST_LOGIT:
+        odds.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=odds)
+    np.exp(odds, out=odds)
+    return joined, hidden, odds, np.ones_like(class_bias) @ odds
+
+
+def _descend(forks: np.ndarray, hidden: np.ndarray, paths: Paths) -> Iterator[tuple]:
+    """Part by part, at each fork of the paths: its vector, the turn not taken, and its odds."""
+    starts = np.arange(0, len(hidden), _DESCENDED_TOGETHER)
+    for start, depth in zip(starts.tolist(), np.maximum.reduceat(paths.depths, starts).tolist()):
+        if depth:
+            part = slice(start, start + _DESCENDED_TOGETHER)
+            vectors = forks.take(paths.rows[part, :depth], axis=0)
+            away = -paths.turns[part, :depth].astype(hidden.dtype)
+            logits = (vectors @ hidden[part, :, None])[:, :, 0]
+            logits += paths.log_odds[part, :depth]
+            logits *= away
+            np.maximum(np.minimum(logits, _LARGEST_LOGIT), -_LARGEST_LOGIT, out=logits)
+            yield part, vectors, away, np.exp(logits) * np.abs(away)

@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -6,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from ringtally.llm.pseudo_likelihood import _mean_change, score_documents, train_masked_model
+from ringtally.llm.row_updates import step_rows
 from ringtally.llm.token_tree import TokenTree
 from ringtally.llm.window_network import WindowNetwork
 from tests.llm.corpus import Prose, documents
@@ -70,6 +72,42 @@ def test_token_probabilities_add_up_to_one_and_each_follows_the_context_in_its_o
     assert untrained.log_probs(contexts[0], tokens) == pytest.approx(np.log(counts / counts.sum()))
 
 
+@pytest.mark.parametrize("size", [1, 300, 1 << 20])
+def test_rows_step_as_if_every_gradient_were_added_on_its_own(size):
+    random = np.random.default_rng(0)
+    table, scale = random.normal(size=(size, 3)), random.uniform(0.1, 1, size)
+    rows, vectors = -random.zipf(1.1, (1000, 9)) % size, random.normal(size=(1000, 1, 3))
+    factors = random.normal(size=rows.shape) * (random.random(rows.shape) < 0.8)
+    used, steps = rows[factors != 0], (vectors * factors[:, :, None])[factors != 0]
+    squares = np.bincount(used, (steps * steps).mean(axis=1), size)
+    bounds = scale + squares * np.bincount(used, minlength=size)
+    expected_table, expected_scale = table.copy(), scale + squares
+    np.add.at(expected_table, used, -0.5 * steps / np.sqrt(bounds[used, None]))
+
+    step_rows(table, scale, (rows, vectors, factors.T), rate=0.5)
+
+    assert np.abs(table - expected_table).max() < 1e-9
+    assert np.abs(scale - expected_scale).max() < 1e-9
+
+
+def test_a_training_step_never_holds_a_vector_for_every_fork_that_its_words_pass():
+    random, hidden = np.random.default_rng(0), 256
+    shares = np.full(1 << 16, 0.5**16)
+    tree = TokenTree.of(shares, np.zeros(len(shares), int), vectors=16)
+    network = WindowNetwork.initial(2, 2, 2, hidden, shares, seed=0, tree=tree)
+    contexts, tokens = random.integers(2, size=(1024, 2)), random.integers(len(shares), size=1024)
+
+    tracemalloc.start()
+    try:
+        network.trained([(contexts, tokens)], rate=0.01, seed=0)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+
+    # Telling 65,536 tokens apart takes 16 forks.
+    assert peak < len(tokens) * 16 * hidden * network.weights.itemsize
+
+
 def test_a_weight_is_averaged_over_the_copies_that_changed_it():
     changes = {900: [1, 0, 0], 100: [11, 5, 0]}
     rows = [dict(at=0, change=np.float32(c).tobytes(), seen=n) for n, c in changes.items()]
