@@ -12,7 +12,7 @@ those that share one divide it by their exact counts. A document scores the sum
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import batched
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +21,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringtally.llm.batches import Words, limit_batches, map_texts, slices
+from ringtally.llm.batches import limit_batches, map_texts, slices
 from ringtally.llm.columns import valid_text
 from ringtally.llm.staging import saved, workspace
 from ringtally.llm.token_tree import TokenTree, table_rows
 from ringtally.llm.window_network import WindowNetwork
+from ringtally.llm.word_spans import WordSpans
 
 _SHAPES = 32
 _OWN_CLASSES = 32
@@ -40,20 +41,27 @@ _SLICES_PER_TALLY = 8
 class Lexicon:
     """What every task holds. The tokens are the listed words, and then the buckets of the others.
 
-    ``tables`` has the words' sorted hashes, the sorted buckets, and each token's count and input.
+    ``tables`` has the words' sorted hashes, the token of every bucket, each token's count and
+    input, and for the last bits of a hash, the commonest listed word that has them.
     """
 
     tables: Broadcast
 
-    def tokens(self, hashes: np.ndarray, shapes: np.ndarray) -> np.ndarray:
+    def tokens(self, words: WordSpans, hashes: np.ndarray) -> np.ndarray:
         """The token of each word. An unseen word whose bucket is empty takes the one before."""
-        listed, buckets, *_ = self.tables.value
-        # A search for sorted values stays in the cache.
-        order, tokens = np.argsort(hashes), np.empty(len(hashes), np.int32)
-        tokens[order] = np.searchsorted(listed, hashes[order])
-        rare = listed.take(tokens, mode="clip") != hashes if len(listed) else slice(None)
-        own = shapes[rare] * _BUCKETS_PER_SHAPE + hashes[rare] % _BUCKETS_PER_SHAPE
-        tokens[rare] = len(listed) + np.searchsorted(buckets, own, side="right") - 1
+        listed, of_bucket, _, _, guesses = self.tables.value
+        tokens = guesses.take(hashes & len(guesses) - 1)
+        if len(listed):
+            rare = (listed.take(tokens) != hashes).nonzero()[0]
+            # A search for sorted values stays in the cache.
+            rare = rare[hashes[rare].argsort()]
+            tokens[rare] = found = listed.searchsorted(hashes[rare])
+            rare = rare[listed.take(found, mode="clip") != hashes[rare]]
+        else:
+            rare = np.arange(len(hashes))
+        rare.sort()
+        own = _shapes(words.take(rare)) * _BUCKETS_PER_SHAPE + hashes[rare] % _BUCKETS_PER_SHAPE
+        tokens[rare] = of_bucket.take(own)
         return tokens
 
     def is_bucket(self, tokens: np.ndarray) -> np.ndarray:
@@ -127,15 +135,15 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     sent, radius, lexicon = _send(docs.sparkSession, model.network), model.radius, model.lexicon
 
     def score(texts: pa.Array) -> list:
-        words = Words.of(texts)
-        hashes, shapes = words.hashes().view(np.int64), _shapes(words.vocabulary)
-        tokens = lexicon.tokens(hashes, shapes)
-        contexts = _contexts(words, lexicon.inputs[tokens], radius)
-        scores = _receive(sent).log_probs(contexts, tokens[words.codes])
-        hashed = lexicon.is_bucket(tokens)
-        scores -= (np.log(lexicon.counts[tokens]) * hashed)[words.codes]
-        rare = [hashes[own[hashed[own]]] for own in words.per_text(words.codes)]
-        return [np.diff(words.offsets), [own.sum() for own in words.per_text(scores)], rare]
+        words = WordSpans.of(texts)
+        tokens = lexicon.tokens(words, hashes := words.hashes())
+        contexts = _contexts(words, lexicon.inputs.take(tokens), radius)
+        scores = _receive(sent).log_probs(contexts, tokens)
+        hashed = lexicon.is_bucket(tokens).nonzero()[0]
+        scores[hashed] -= np.log(lexicon.counts[tokens[hashed]])
+        sums = [scores[start:end].sum() for start, end in pairwise(words.offsets.tolist())]
+        rare = pa.ListArray.from_arrays(hashed.searchsorted(words.offsets), hashes[hashed])
+        return [np.diff(words.offsets), sums, rare]
 
     scored = map_texts(docs, ["doc_id"], score, "n_words long, partial double, rare array<long>")
     scored = saved(scored.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
@@ -156,8 +164,12 @@ def _count_words(texts: DataFrame) -> DataFrame:
     """The ``count`` and ``shape`` of every ``word``, which is known by its 64-bit hash."""
 
     def tally(batch: pa.RecordBatch) -> pa.Table:
-        words = Words.of(batch["text"])
-        columns = words.hashes().view(np.int64), _shapes(words.vocabulary), np.bincount(words.codes)
+        words = WordSpans.of(batch["text"])
+        encoded = pa.array(words.hashes()).dictionary_encode()
+        hashes, codes = encoded.dictionary, encoded.indices.to_numpy()
+        specimens = np.empty(len(hashes), np.intp)
+        specimens[codes] = np.arange(len(codes))
+        columns = hashes, _shapes(words.take(specimens)), np.bincount(codes)
         return pa.table(list(columns), names=["word", "shape", "count"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,8 +206,12 @@ def _lexicon_and_tree(counts: DataFrame, least: int, vectors: int) -> tuple[Lexi
     commonest = np.argsort(-numbers, kind="stable")[:_OWN_CLASSES]
     classes[commonest] = _SHAPES + np.arange(len(commonest))
     inputs = _OUTSIDE + 1 + table_rows(totals, vectors)
-    tables = counts.sparkSession.sparkContext.broadcast((hashes, buckets, totals, inputs))
-    return Lexicon(tables), TokenTree.of(totals, classes, vectors)
+    of_bucket = (len(hashes) + np.cumsum(per_bucket > 0) - 1).astype(np.int32)
+    guesses, rising = np.zeros(2 << len(hashes).bit_length(), np.int32), np.argsort(numbers)
+    guesses[hashes[rising] & len(guesses) - 1] = rising
+    tables = hashes, of_bucket, totals, inputs, guesses
+    lexicon = Lexicon(counts.sparkSession.sparkContext.broadcast(tables))
+    return lexicon, TokenTree.of(totals, classes, vectors)
 
 
 def _send(spark: SparkSession, network: WindowNetwork) -> Broadcast:
@@ -212,10 +228,9 @@ def _train_and_average(model: MaskedModel, docs: DataFrame, rate: float, seed: i
     sent, radius, lexicon = _send(docs.sparkSession, model.network), model.radius, model.lexicon
 
     def examples(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        words = Words.of(batch["text"])
-        shapes = _shapes(words.vocabulary)
-        tokens = lexicon.tokens(words.hashes().view(np.int64), shapes)
-        return _contexts(words, lexicon.inputs[tokens], radius), tokens[words.codes]
+        words = WordSpans.of(batch["text"])
+        tokens = lexicon.tokens(words, words.hashes())
+        return _contexts(words, lexicon.inputs.take(tokens), radius), tokens
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = _receive(sent)
@@ -249,14 +264,18 @@ def _mean_change(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pylist([dict(at=copy["at"], change=mean.tobytes())])
 
 
-def _contexts(words: Words, inputs: np.ndarray, radius: int) -> np.ndarray:
-    """For every word, the inputs around it within its own text."""
-    lengths = np.diff(words.offsets)
-    places = np.arange(len(words.codes)) + radius * np.repeat(np.arange(len(lengths)) + 1, lengths)
-    padded = np.full(len(places) + radius * (len(lengths) + 1), _OUTSIDE, np.int32)
-    padded[places] = inputs[words.codes]
-    around = [padded[places + step] for step in range(-radius, radius + 1) if step]
-    return np.stack(around, axis=1)
+def _contexts(words: WordSpans, inputs: np.ndarray, radius: int) -> np.ndarray:
+    """For every word, the ``inputs`` of those around it within its own text."""
+    contexts = np.empty((len(inputs), 2 * radius), np.int32)
+    for step in range(1, radius + 1):
+        left, right = contexts[:, radius - step], contexts[:, radius + step - 1]
+        left[step:], right[:-step] = inputs[:-step], inputs[step:]
+    starts, ends = words.offsets[:-1], words.offsets[1:]
+    for inside in range(radius):
+        reached = ends - starts > inside
+        contexts[starts[reached] + inside, : radius - inside] = _OUTSIDE
+        contexts[ends[reached] - 1 - inside, radius + inside :] = _OUTSIDE
+    return contexts
 
 
 def _shapes(words: pa.Array) -> np.ndarray:

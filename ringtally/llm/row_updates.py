@@ -1,82 +1,81 @@
 """AdaGrad for a large table of vectors, of which a batch uses a few rows, some of them often."""
 
-from collections.abc import Iterator
-from itertools import pairwise
-
 import numpy as np
 
 # For ``n`` vectors that each bear on ``k`` rows of a table: the rows ``(n, k)``, which may repeat,
 # the vectors ``(n, 1, width)`` and their factors ``(k, n)``. A factor of 0 marks an unused place.
+# For ``n`` bundles of ``g < 256`` vectors that bear on the same rows, the shapes are ``(n, g, k)``,
+# ``(n, g, 1, width)`` and ``(k, g, n)``.
 RowGradients = tuple[np.ndarray, np.ndarray, np.ndarray]
 
-# Up to this many terms, a sum is cheaper than the call of a matrix product.
-_FEW_TERMS = 4
-# The vectors of so many terms stay in the cache.
-_SUMMED_TOGETHER = 1536
+# Steps are held for at most so many weights at once.
+_STEPPED_TOGETHER = 1 << 18
+
 
+def step_rows(
+    table: np.ndarray,
+    scale: np.ndarray,
+    gradients: RowGradients,
+    rate: float,
+    current: np.ndarray | None = None,
+) -> None:
+    """One step in place, with one sum of squares per row in ``scale``.
 
-def step_rows(table: np.ndarray, scale: np.ndarray, gradients: RowGradients, rate: float) -> None:
-    """One step in place, with one sum of squares per row in ``scale``."""
-    rows, vectors, factors = gradients[0], gradients[1][:, 0], gradients[2].T.ravel()
-    used = (factors != 0).nonzero()[0]
-    if not len(used):
+    A caller that has read the ``(n, k)`` rows already can give them up as ``current``.
+    """
+    rows, vectors, factors = gradients
+    if not rows.size:
         return
-    distinct, counts, used = _grouped(rows, used, len(table))
-    owners, factors = used // rows.shape[1], factors.take(used)
-    groups = np.arange(len(counts)).repeat(counts)
-    norms = np.einsum("ij,ij->i", vectors, vectors) / table.shape[1]
-    squares = np.bincount(groups, norms.take(owners) * factors * factors).astype(scale.dtype)
-    before = scale.take(distinct)
-    scale[distinct] = before + squares
+    n, k, width = len(rows), rows.shape[-1], table.shape[1]
+    rows = rows.reshape(n, -1, k)[:, 0].ravel()
+    vectors, factors = vectors.reshape(n, -1, width), factors.T.reshape(n, -1, k)
+    norms = np.einsum("ngw,ngw->ng", vectors, vectors) / width
+    squares = _products(norms[:, None], factors * factors).ravel()
+    counts = np.einsum("ngk->nk", (factors != 0).view(np.uint8)).ravel().astype(scale.dtype)
+    repeats, lasts = _repeats(rows, counts > 0, len(table))
+    for totals in squares, counts:
+        np.add.at(totals, lasts, totals[repeats])
+        totals[repeats] = totals[lasts]
+    before = scale.take(rows)
+    scale[rows] = before + squares
     # The steps of a repeated row add up. Unbounded, their sum would saturate the hidden layer.
-    factors *= (-rate / np.sqrt(before + squares * counts.astype(scale.dtype))).take(groups)
-    # Seen as a single value, a row is copied whole instead of weight by weight.
-    whole_rows = table.view((np.void, table.strides[0]))
-    for chosen, sums in _group_sums(vectors, owners, factors, groups, counts):
-        own = distinct.take(chosen)
-        sums += table.take(own, axis=0)
-        whole_rows.put(own, sums.view(whole_rows.dtype))
+    factors = factors * (-rate / np.sqrt(before + squares * counts)).reshape(n, 1, k)
+    current = table.take(rows, axis=0) if current is None else current.reshape(-1, width)
+    together = max(_STEPPED_TOGETHER // (k * width), 1)
+    for start in range(0, n, together):
+        part, first, end = slice(start, start + together), start * k, (start + together) * k
+        steps = _products(factors[part].swapaxes(1, 2), vectors[part]).reshape(-1, width)
+        current[first:end] += steps
+        own = slice(*repeats.searchsorted((first, end)))
+        _add_at(current, lasts[own], steps.take(repeats[own] - first, axis=0))
+    # Seen as a single value, a row is copied whole. Its last place, which has all its steps, stays.
+    whole_rows = table.view(f"V{table.strides[0]}")
+    whole_rows.put(rows, current.view(whole_rows.dtype))
+
+
+def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``left @ right``, without a call per matrix where there is nothing to sum."""
+    if left.shape[1:] == right.shape[1:] == (1, 1):
+        return left * right
+    if left.shape[2] == 1:
+        return np.einsum("ni,nj->nij", left[:, :, 0], right[:, 0])
+    return left @ right
 
 
-def _grouped(rows: np.ndarray, used: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
-    """The distinct rows at the ``used`` places, their counts, and the places in order of row."""
-    bits = rows.size.bit_length()
-    # Sorting keys that carry their places is several times quicker than an argsort.
-    kind = np.uint32 if size << bits <= 1 << 32 else np.uint64
-    keys = rows.take(used).astype(kind) << bits | used.astype(kind)
-    keys.sort()
-    ordered, is_edge = keys >> bits, np.ones(len(keys) + 1, bool)
-    np.not_equal(ordered[1:], ordered[:-1], out=is_edge[1:-1])
-    edges = is_edge.nonzero()[0]
-    places = (keys & (1 << bits) - 1).astype(np.intp)
-    return ordered.take(edges[:-1]).astype(np.intp), edges[1:] - edges[:-1], places
+def _repeats(rows: np.ndarray, used: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``used`` places whose row comes again, and the last place of the row of each."""
+    places = np.arange(len(rows), dtype=np.min_scalar_type(len(rows)))
+    last_of_row = np.empty(size, places.dtype)
+    last_of_row[rows] = places
+    lasts = last_of_row.take(rows)
+    repeats = ((lasts != places) & used).nonzero()[0]
+    return repeats, lasts.take(repeats).astype(np.intp)
 
 
-def _group_sums(
-    vectors: np.ndarray,
-    owners: np.ndarray,
-    factors: np.ndarray,
-    groups: np.ndarray,
-    counts: np.ndarray,
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Some of the sorted ``groups`` at a time, with their sums of ``factors * vectors[owners]``."""
-    # Groups are filled up to a power of two of terms, so that those of one size are summed at once.
-    powers = np.frexp(counts.astype(np.float32) - 1)[1].astype(np.uint8)
-    order, ends = powers.argsort(kind="stable"), np.empty_like(counts)
-    powers = powers.take(order).astype(np.intp)
-    ends[order] = (1 << powers).cumsum()
-    slots = (ends - counts.cumsum()).take(groups) + np.arange(len(groups))
-    all_owners, all_factors = (np.zeros(ends[order[-1]], x.dtype) for x in (owners, factors))
-    all_owners[slots], all_factors[slots] = owners, factors
-    edges, slot = powers.searchsorted(np.arange(powers[-1] + 2)).tolist(), 0
-    for power, (first, last) in enumerate(pairwise(edges)):
-        size, together = 1 << power, max(_SUMMED_TOGETHER >> power, 1)
-        for start in range(first, last, together):
-            chosen = order[start : min(start + together, last)]
-            own = slice(slot, slot + len(chosen) * size)
-            terms = vectors.take(all_owners[own].reshape(-1, size), axis=0)
-            shares, slot = all_factors[own].reshape(-1, size), own.stop
-            if size <= _FEW_TERMS:
-                yield chosen, np.einsum("ik,ikj->ij", shares, terms)
-            else:
-                yield chosen, (shares[:, None] @ terms)[:, 0]
+def _add_at(table: np.ndarray, rows: np.ndarray, steps: np.ndarray) -> None:
+    """`np.add.at`, which is quick only in one dimension, and as quick for a pair as for one."""
+    if table.shape[1] % 2 == 0:
+        pair = f"c{2 * table.itemsize}"
+        table, steps = table.view(pair), steps.view(pair)
+    cells = np.arange(table.shape[1])[:, None] + rows * table.shape[1]
+    np.add.at(table.ravel(), cells.ravel(), steps.T.ravel())

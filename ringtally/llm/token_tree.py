@@ -1,29 +1,44 @@
 """The binary trees of a hierarchical softmax (Morin and Bengio, 2005), one per class of tokens."""
 
 from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
-# The paths of so many tokens stay in the cache while they are laid out.
-_LAID_OUT_TOGETHER = 2048
+# What is looked up together lies together, in records of a size that numpy copies quickly.
+_SPLIT = np.dtype([("row", "i4"), ("log_odds", "f4")])
+_FORK = np.dtype([("parent", "i8"), *_SPLIT.descr])
+_LEAF = np.dtype([("turns", "<u8"), ("parent", "i4"), ("depth", "i4")])
+_MOST_TURNS = 64
 
 
-@dataclass(frozen=True)
-class Paths:
-    """A line per token for the forks that lead to it, of which there are ``depths``.
+class Paths(NamedTuple):
+    """The ways to some tokens, in bundles of neighbours that list the forks they share only once.
+
+    Each bundle has a line of ``members``, which are tokens by position, and a line of the ``rows``
+    of its forks, which each member views. Both are filled up with 0. Each token has one of the
+    ``seats`` among the flattened members, or -1 if it passes no fork.
 
-    Each fork has one of the ``rows`` of the table of vectors, and the ``log_odds`` of its upper
-    child. The ``turns`` are 1 for the upper child and -1 for the lower; 0 past the end.
+    A token's visit to a fork has one of the ``cells`` of the flattened rows, the ``log_odds`` of
+    the upper child, and the turn ``away`` from the token: 1 to the upper child and -1 to the lower.
+    ``edges`` counts the bundles and the visits that begin before each token, and in all.
     """
 
+    members: np.ndarray
     rows: np.ndarray
+    seats: np.ndarray
+    cells: np.ndarray
     log_odds: np.ndarray
-    turns: np.ndarray
-    depths: np.ndarray
+    away: np.ndarray
+    edges: np.ndarray
 
-    def take(self, lines: np.ndarray) -> "Paths":
-        """The paths on these lines, in that order."""
-        return Paths(*(part.take(lines, axis=0) for part in vars(self).values()))
+    def batch(self, tokens: slice) -> "Paths":
+        """The paths of one of the batches that these were made for."""
+        edges = self.edges[:, tokens.start : tokens.stop + 1]
+        bundles, visits = map(slice, edges[:, 0].tolist(), edges[:, -1].tolist())
+        visited = self.cells[visits], self.log_odds[visits], self.away[visits]
+        return Paths(self.members[bundles], self.rows[bundles], self.seats[tokens], *visited, edges)
 
 
 @dataclass(frozen=True)
@@ -31,57 +46,142 @@ class TokenTree:
     """Leads from each class to its tokens through forks that halve the counts below them.
 
     Tokens have ``places`` in order of class and falling count, and fork ``n`` parts the places
-    below ``n`` from the others. Fork 0 stands for the end of a path. Each fork has two
-    ``children``, the ``log_odds`` of the upper one, and one of the ``rows`` of a table of vectors.
+    below ``n`` from the others. Fork 0 stands for none. Each of the ``forks`` has a ``parent``, the
+    ``log_odds`` of its upper child, and a ``row`` of a table of vectors. Each place has one of the
+    ``leaves``, with its ``parent``, its ``depth``, and a bit for each of its ``turns``.
     """
 
     classes: np.ndarray
     places: np.ndarray
-    roots: np.ndarray
-    children: np.ndarray
-    log_odds: np.ndarray
-    rows: np.ndarray
+    leaves: np.ndarray
+    forks: np.ndarray
 
     @classmethod
     def of(cls, counts: np.ndarray, classes: np.ndarray, vectors: int) -> "TokenTree":
         """The tree of tokens with these positive counts, whose forks use at most ``vectors``."""
         order = np.lexsort((-counts, classes))
-        below = np.concatenate([[0], np.cumsum(counts[order])])
-        children = np.zeros((len(counts), 2), np.int32)
-        log_odds, visits = np.zeros(len(counts), np.float32), np.zeros(len(counts))
-
-        def split(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-            forks, wide = np.zeros(len(starts), np.int32), ends - starts > 1
-            if wide.any():
-                starts, ends = starts[wide], ends[wide]
-                middles = np.searchsorted(below, (below[starts] + below[ends]) / 2)
-                forks[wide] = at = middles.clip(starts + 1, ends - 1)
-                lower, upper = below[at] - below[starts], below[ends] - below[at]
-                log_odds[at], visits[at] = np.log(upper / lower), lower + upper
-                children[at] = split(np.append(starts, at), np.append(at, ends)).reshape(2, -1).T
-            return forks
-
+        below, visits = np.concatenate([[0], np.cumsum(counts[order])]), np.zeros(len(counts))
+        leaves, forks = np.zeros(len(counts), _LEAF), np.zeros(len(counts), _FORK)
         edges = np.searchsorted(classes[order], np.arange(classes.max() + 2))
-        roots = split(edges[:-1], edges[1:])
-        places, rows = np.argsort(order).astype(np.int32), table_rows(visits, vectors)
-        return cls(classes.astype(np.int32), places, roots, children, log_odds, rows)
-
-    def paths(self, tokens: np.ndarray) -> Paths:
-        """The way from its class to each token."""
-        places, levels = self.places[tokens], [self.roots[self.classes[tokens]]]
-        while (forks := self.children.take(2 * levels[-1] + (places >= levels[-1]))).any():
-            levels.append(forks)
-        shape, kinds = (len(tokens), len(levels)), (np.int32, np.float32, np.int8)
-        paths = Paths(*(np.empty(shape, kind) for kind in kinds), np.empty(len(tokens), np.int16))
-        for start in range(0, len(tokens), _LAID_OUT_TOGETHER):
-            part = slice(start, start + _LAID_OUT_TOGETHER)
-            forks = np.array([level[part] for level in levels])
-            passed, upper = forks > 0, places[part] >= forks
-            paths.turns[part] = ((2 * upper.view(np.int8) - 1) * passed).T
-            paths.depths[part] = passed.sum(axis=0, dtype=np.int16)
-            forks = forks.T.astype(np.intp, order="C")
-            paths.rows[part], paths.log_odds[part] = self.rows[forks], self.log_odds[forks]
-        return paths
+        starts, ends, nodes = edges[:-1], edges[1:], np.zeros(len(edges) - 1, _LEAF)
+        for depth in range(_MOST_TURNS):
+            single, wide = ends - starts == 1, ends - starts > 1
+            leaves[starts[single]] = nodes[single]
+            starts, ends, nodes = starts[wide], ends[wide], nodes[wide]
+            middles = np.searchsorted(below, (below[starts] + below[ends]) / 2)
+            at = middles.clip(starts + 1, ends - 1)
+            lower, upper = below[at] - below[starts], below[ends] - below[at]
+            forks["log_odds"][at], visits[at] = np.log(upper / lower), lower + upper
+            forks["parent"][at] = nodes["parent"]
+            nodes["parent"], nodes["depth"] = at, depth + 1
+            starts, ends, nodes = np.append(starts, at), np.append(at, ends), np.tile(nodes, 2)
+            nodes["turns"][len(at) :] |= np.uint64(1 << depth)
+        if len(nodes):
+            raise ValueError(f"counts so uneven need paths of {_MOST_TURNS} forks or more")
+        forks["row"] = table_rows(visits, vectors)
+        return cls(classes.astype(np.int32), np.argsort(order).astype(np.int32), leaves, forks)
+
+    def paths(
+        self, tokens: np.ndarray, batch: int | None = None, size: int = 12, width: int = 64
+    ) -> Paths:
+        """The way from its class to each token, in bundles of ``size`` tokens and ``width`` forks.
+
+        Each run of ``batch`` tokens has bundles of its own, and counts its positions, seats and
+        cells from 0. Any order of tokens will do, but in that of their places they share the most.
+        """
+        leaves, batch = self.leaves.take(self.places.take(tokens)), batch or max(len(tokens), 1)
+        deep = (leaves["depth"] > 0).nonzero()[0]
+        leaves, classes, batches = leaves.take(deep), self.classes.take(tokens[deep]), deep // batch
+        depths, shared = leaves["depth"].astype(np.intp), _shared(leaves, classes)
+        width = max(width, int(depths.max(initial=0)))
+        firsts = _firsts(depths, shared, batches, size, width)
+        sizes, shared[firsts] = np.diff(firsts, append=len(deep)), 0
+        bundles, added = np.arange(len(firsts)).repeat(sizes), depths - shared
+        lanes = np.arange(len(deep)) - firsts.take(bundles)
+        # To its bundle's line, a token appends the forks that the one before it does not pass.
+        ends, lines = added.cumsum(), bundles * width
+        ends -= (ends - added).take(firsts).take(bundles)
+        listed = self._listed(leaves["parent"], added, lines + ends, len(firsts) * width)
+        rows = listed["row"].astype(np.intp).reshape(-1, 1, width)
+        slots, away = _visits(leaves, shared, ends - depths, bundles, lanes)
+        members, seats = np.zeros((len(firsts), size), np.intp), np.full(len(tokens), -1)
+        members.ravel()[bundles * size + lanes] = deep - batches * batch
+        of_batch = batches.take(firsts).searchsorted(np.arange(len(tokens) // batch + 1))
+        seats[deep] = taken = (bundles - of_batch.take(batches)) * size + lanes
+        edges = np.zeros((2, len(tokens) + 1), np.intp)
+        edges[0, 1:][deep.take(firsts)], edges[1, 1:][deep] = 1, depths
+        visited, cells = lines.repeat(depths), (taken * width).repeat(depths)
+        visited += slots
+        cells += slots
+        log_odds = listed["log_odds"].take(visited)
+        rows = np.broadcast_to(rows, (len(firsts), size, width))
+        return Paths(members, rows, seats, cells, log_odds, away, edges.cumsum(axis=1))
+
+    def _listed(
+        self, lowest: np.ndarray, lengths: np.ndarray, ends: np.ndarray, size: int
+    ) -> np.ndarray:
+        """``size`` splits, in runs of these lengths and ends that lead down to ``lowest``."""
+        listed, order = np.zeros(size, np.int64), lengths.astype(np.uint8).argsort(kind="stable")
+        pairs, forks, ends = self.forks.view(np.int64).reshape(-1, 2), lowest[order], ends[order]
+        for done in np.bincount(lengths)[:-1].tolist():
+            ends = ends[done:] - 1
+            forks, listed[ends] = pairs.take(forks[done:], axis=0).T
+        return listed.view(_SPLIT)
+
+
+def _shared(leaves: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """How many forks each leaf has in common with the one before it."""
+    differing = leaves["turns"][1:] ^ leaves["turns"][:-1]
+    until_parting = np.frexp((differing & -differing).astype(np.float32))[1]
+    shared = np.zeros(len(leaves), np.intp)
+    shared[1:] = np.where(differing, until_parting, leaves["depth"][1:])
+    shared[1:] *= classes[1:] == classes[:-1]
+    return shared
+
+
+def _firsts(
+    depths: np.ndarray, shared: np.ndarray, batches: np.ndarray, size: int, width: int
+) -> np.ndarray:
+    """The first token of each bundle, when each takes as many of its batch as it has room for."""
+    listed = (depths - shared).cumsum()
+    ends = listed.searchsorted(listed + width - depths, side="right")
+    np.minimum(ends, np.arange(size, size + len(ends)), out=ends)
+    np.minimum(ends, np.bincount(batches).cumsum().take(batches), out=ends)
+    firsts, first, following = [], 0, ends.data
+    while first < len(following):
+        firsts.append(first)
+        first = following[first]
+    return np.array(firsts, np.intp)
+
+
+def _visits(
+    leaves: np.ndarray,
+    shared: np.ndarray,
+    shifts: np.ndarray,
+    bundles: np.ndarray,
+    lanes: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Leaf by leaf and fork by fork: where that lies in the bundle's line, and the turn not taken.
+
+    A fork lies at its level plus the shift of the token that listed it. Shifts rise along the
+    ``lanes`` of a bundle, so a shared fork has the largest one that its level has had so far.
+    """
+    levels, count = int(leaves["depth"].max(initial=1)), bundles.max(initial=0) + 1
+    kind = np.min_scalar_type(shifts.max(initial=0) + levels)
+    below, own = np.tri(levels + 1, levels, -1, dtype=bool), lanes * count + bundles
+    lines = np.zeros((len(leaves) + 1, levels), kind)
+    lines[:-1] = shifts.astype(kind)[:, None]
+    lines[:-1] *= (~below).astype(kind).take(shared, axis=0)
+    at_seat = np.full((lanes.max(initial=0) + 1, count), -1)
+    at_seat.ravel()[own] = np.arange(len(leaves))
+    slots = lines.take(at_seat, axis=0)
+    for before, lane in pairwise(slots):
+        np.maximum(before, lane, out=lane)
+    slots += np.tile(np.arange(levels, dtype=kind), (count, 1))
+    turns = leaves["turns"].copy().view(np.uint8).reshape(-1, _MOST_TURNS // 8)
+    upper = np.unpackbits(turns, axis=1, count=levels, bitorder="little").view(np.int8)
+    passed = below.take(leaves["depth"], axis=0).ravel().nonzero()[0]
+    return slots.reshape(-1, levels).take(own, axis=0).take(passed), 1 - 2 * upper.take(passed)
 
 
 def table_rows(counts: np.ndarray, size: int) -> np.ndarray:

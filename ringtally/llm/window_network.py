@@ -9,8 +9,12 @@ from ringtally.llm.row_updates import RowGradients, step_rows
 from ringtally.llm.token_tree import Paths, TokenTree
 
 _BATCH = 1024
-# So many paths are followed at once, as far as the longest. Their vectors stay in the cache.
-_DESCENDED_TOGETHER = 128
+# The paths of so many tokens are looked up at once.
+_TRACED_TOGETHER = 16 * _BATCH
+# The tokens and forks of a bundle. Scoring sorts far more tokens, so neighbours share more forks.
+_TRAINING_BUNDLE, _SCORING_BUNDLE = (12, 64), (48, 40)
+# BLAS multiplies a matrix of so many rows as it lies, and a larger one only after repacking it.
+_MULTIPLIED_TOGETHER = 256
 # Adam's decay rates for the gradient and its square.
 _MOMENTUM, _SCALE_MOMENTUM = 0.9, 0.99
 # A row of a table is met far less often than the dense layers, so it takes longer steps.
@@ -51,10 +55,10 @@ class WindowNetwork:
         random, joined = np.random.default_rng(seed), window * width
         layers = [
             random.normal(0, 0.3, (inputs, width)),
-            np.zeros((tree.rows.max() + 1, hidden)),
+            np.zeros((tree.forks["row"].max() + 1, hidden)),
             random.normal(0, joined**-0.5, (joined, hidden)),
             np.zeros(hidden),
-            np.zeros((hidden, len(tree.roots))),
+            np.zeros((hidden, tree.classes.max() + 1)),
             np.log(np.bincount(tree.classes, shares)),
         ]
         weights = np.concatenate([layer.ravel() for layer in layers], dtype=np.float32)
@@ -63,14 +67,14 @@ class WindowNetwork:
     def log_probs(self, contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """The log-probability of each token, given its row of context tokens."""
         layers, result = self._layers(self.weights), np.empty(len(tokens))
-        known, codes = self._paths(tokens)
-        # Neighbours in the tree have paths of like length, through the same vectors.
-        for chosen in _batches(np.argsort(codes)):
-            _, hidden, odds, totals = _forward(layers, contexts.take(chosen, 0))
-            of_class = odds.take(self._own_classes(tokens[chosen])) / totals
-            scores = np.log(of_class)
-            for part, _, _, against in _descend(layers[1], hidden, known.take(codes[chosen])):
-                scores[part] -= np.einsum("ij->i", np.log(1 + against))
+        order = _ordered(self.tree.places.take(tokens), np.arange(len(tokens)))
+        for chosen, around, own, paths in self._batches(contexts, tokens, order, _SCORING_BUNDLE):
+            joined, vectors = _used_rows(layers, around, paths)
+            hidden, odds, totals = _forward(layers, joined)
+            against = _odds_against(hidden.take(paths.members, axis=0), vectors, paths)
+            scores = np.log(odds.take(self._own_classes(own, odds)) / totals)
+            deep, visits = paths.seats >= 0, paths.edges[1]
+            scores[deep] -= np.add.reduceat(np.log(1 + against), visits[:-1][deep] - visits[0])
             result[chosen] = scores
         return result
 
@@ -89,17 +93,19 @@ class WindowNetwork:
         mean, scale = np.zeros_like(dense), np.zeros_like(dense)
         steps = seen = 0
         for contexts, tokens in examples:
-            known, codes = self._paths(tokens)
-            depths = known.depths.take(codes)
-            for chosen in _batches(random.permutation(len(tokens))):
-                chosen = chosen[depths[chosen].argsort(kind="stable")]
-                batch = contexts.take(chosen, 0), tokens[chosen], known.take(codes[chosen])
-                at_embedding, at_forks, at_dense = self._gradient(layers, *batch)
-                step_rows(forks, fork_scale, at_forks, rate * _FORK_PACE)
-                step_rows(embedding, embedding_scale, at_embedding, rate * _EMBEDDING_PACE)
+            order = random.permutation(len(tokens))
+            places = self.tree.places.take(tokens).take(order)
+            for start in range(0, len(order), _BATCH):
+                part = slice(start, start + _BATCH)
+                order[part] = _ordered(places[part], order[part])
+            for _, around, own, paths in self._batches(contexts, tokens, order, _TRAINING_BUNDLE):
+                joined, vectors = used = _used_rows(layers, around, paths)
+                at_embedding, at_forks, at_dense = self._gradient(layers, around, own, paths, used)
+                step_rows(embedding, embedding_scale, at_embedding, rate * _EMBEDDING_PACE, joined)
+                step_rows(forks, fork_scale, at_forks, rate * _FORK_PACE, vectors)
                 # The constant keeps unused weights' averages from decaying into slow subnormals.
-                gradient = at_dense / len(chosen) + 1e-15
-                steps, seen = steps + 1, seen + len(chosen)
+                gradient = at_dense / len(own) + 1e-15
+                steps, seen = steps + 1, seen + len(own)
                 mean += (1 - _MOMENTUM) * (gradient - mean)
                 scale += (1 - _SCALE_MOMENTUM) * (gradient * gradient - scale)
                 step = rate * (1 - _SCALE_MOMENTUM**steps) ** 0.5 / (1 - _MOMENTUM**steps)
@@ -111,40 +117,45 @@ class WindowNetwork:
         ends = np.cumsum([np.prod(shape) for shape in self.shapes])
         return [part.reshape(shape) for part, shape in zip(np.split(weights, ends), self.shapes)]
 
-    def _paths(self, tokens: np.ndarray) -> tuple[Paths, np.ndarray]:
-        """The paths of the distinct tokens in the tree's order, and each token's line in them."""
-        places = self.tree.places.take(tokens)
-        at_place = np.full(len(self.tree.places), -1, np.int32)
-        at_place[places] = tokens
-        met = np.flatnonzero(at_place >= 0)
-        paths = self.tree.paths(at_place[met])
-        at_place[met] = np.arange(len(met))
-        return paths, at_place.take(places)
-
-    def _own_classes(self, tokens: np.ndarray) -> np.ndarray:
-        """Where each token's class lies in flattened odds, which have a line per class."""
-        return self.tree.classes.take(tokens) * np.intp(len(tokens)) + np.arange(len(tokens))
+    def _batches(
+        self, contexts: np.ndarray, tokens: np.ndarray, order: np.ndarray, bundle: tuple[int, int]
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, Paths]]:
+        """Batch by batch: a part of ``order``, and the contexts, tokens and paths it points to."""
+        for first in range(0, len(order), _TRACED_TOGETHER):
+            chosen = order[first : first + _TRACED_TOGETHER]
+            around, own = contexts.take(chosen, axis=0).astype(np.intp), tokens.take(chosen)
+            paths = self.tree.paths(own, _BATCH, *bundle)
+            for start in range(0, len(chosen), _BATCH):
+                part = slice(start, start + _BATCH)
+                yield chosen[part], around[part], own[part], paths.batch(part)
+
+    def _own_classes(self, tokens: np.ndarray, odds: np.ndarray) -> np.ndarray:
+        """Where each token's class lies in the flattened odds, which have a line per token."""
+        return self.tree.classes.take(tokens) + np.arange(0, odds.size, odds.shape[1])
 
     def _gradient(
-        self, layers: list[np.ndarray], contexts: np.ndarray, tokens: np.ndarray, paths: Paths
+        self,
+        layers: list[np.ndarray],
+        contexts: np.ndarray,
+        tokens: np.ndarray,
+        paths: Paths,
+        used: tuple[np.ndarray, np.ndarray] | None = None,
     ) -> tuple[RowGradients, RowGradients, np.ndarray]:
         """The gradient of the summed cross-entropy at the embedding, the forks and the rest."""
-        _, forks, into_hidden, _, into_classes, _ = layers
-        joined, hidden, at_classes, totals = _forward(layers, contexts)
-        at_classes *= 1 / totals
-        at_classes.ravel()[self._own_classes(tokens)] -= 1
-        at_hidden = at_classes.T @ into_classes.T
-        at_logits = np.zeros(paths.rows.shape, hidden.dtype)
-        for part, vectors, away, against in _descend(forks, hidden, paths):
-            at_logits[part, : away.shape[1]] = own = away * against / (1 + against)
-            at_hidden[part] += (own[:, None] @ vectors)[:, 0]
-        at_hidden *= 1 - hidden * hidden
-        at_inputs = (at_hidden @ into_hidden.T).reshape(contexts.size, 1, -1)
-        at_embedding = contexts.reshape(-1, 1), at_inputs, np.ones((1, contexts.size), hidden.dtype)
-        ones = np.ones_like(totals)
-        parts = joined.T @ at_hidden, ones @ at_hidden, (at_classes @ hidden).T, at_classes @ ones
-        at_dense = np.concatenate([part.ravel() for part in parts])
-        return at_embedding, (paths.rows, hidden[:, None], at_logits.T), at_dense
+        _, _, into_hidden, _, into_classes, _ = layers
+        joined, vectors = used or _used_rows(layers, contexts, paths)
+        hidden, at_classes, totals = _forward(layers, joined)
+        at_classes *= (1 / totals)[:, None]
+        at_classes.ravel()[self._own_classes(tokens, at_classes)] -= 1
+        ones = np.ones(contexts.size, hidden.dtype)
+        at_output = _summed_outer(hidden, at_classes), ones[: len(tokens)] @ at_classes
+        at_forks, at_hidden = _through_forks(hidden, vectors, paths)
+        at_hidden += _times(at_classes, into_classes.T.copy())
+        at_hidden *= 1 - np.square(hidden, out=hidden)
+        parts = _summed_outer(joined, at_hidden), ones[: len(tokens)] @ at_hidden, *at_output
+        at_inputs = _times(at_hidden, into_hidden.T.copy()).reshape(contexts.size, 1, -1)
+        at_embedding = contexts.reshape(-1, 1), at_inputs, ones[None]
+        return at_embedding, at_forks, np.concatenate(parts, axis=None)
 
 
 def _aligned_copy(weights: np.ndarray) -> np.ndarray:
@@ -155,35 +166,71 @@ def _aligned_copy(weights: np.ndarray) -> np.ndarray:
     return copy
 
 
-def _batches(order: np.ndarray) -> Iterator[np.ndarray]:
-    return (order[start : start + _BATCH] for start in range(0, len(order), _BATCH))
+def _ordered(places: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """The numbers of some examples, in order of their tokens' places in the tree."""
+    # Sorting keys that carry their numbers is several times quicker than an argsort.
+    return np.sort(places.astype(np.int64) << 32 | numbers) & (1 << 32) - 1
+
+
+def _used_rows(
+    layers: list[np.ndarray], contexts: np.ndarray, paths: Paths
+) -> tuple[np.ndarray, np.ndarray]:
+    """The joined embeddings of the contexts, and the vectors of the bundles' forks."""
+    joined = layers[0].take(contexts, axis=0).reshape(len(contexts), -1)
+    return joined, layers[1].take(paths.rows[:, 0], axis=0)
+
 
+def _odds_against(seated: np.ndarray, vectors: np.ndarray, paths: Paths) -> np.ndarray:
+    """The odds against the turn of every visit, given the hidden layers of the bundles' members."""
+    logits = (seated @ vectors.swapaxes(1, 2)).take(paths.cells)
+    logits += paths.log_odds
+    logits *= paths.away
+    return _exp(logits)
 
-def _forward(layers: list[np.ndarray], contexts: np.ndarray) -> tuple[np.ndarray, ...]:
-    embedding, _, into_hidden, hidden_bias, into_classes, class_bias = layers
-    joined = embedding.take(contexts, axis=0).reshape(len(contexts), -1)
-    hidden = joined @ into_hidden
+
+def _through_forks(
+    hidden: np.ndarray, vectors: np.ndarray, paths: Paths
+) -> tuple[RowGradients, np.ndarray]:
+    """The gradient of the turns' cross-entropy at the forks, and at the hidden layer."""
+    seated = hidden.take(paths.members, axis=0)
+    against = _odds_against(seated, vectors, paths)
+    at_logits = np.zeros(paths.rows.shape, hidden.dtype)
+    at_logits.ravel()[paths.cells] = paths.away * against / (1 + against)
+    # Tokens without a seat find zeros at the end.
+    at_seats = np.zeros((len(seated) + 1, *seated.shape[1:]), hidden.dtype)
+    np.matmul(at_logits, vectors, out=at_seats[:-1])
+    at_hidden = at_seats.reshape(-1, hidden.shape[1]).take(paths.seats, axis=0)
+    return (paths.rows, seated[:, :, None], at_logits.T), at_hidden
+
+
+def _forward(layers: list[np.ndarray], joined: np.ndarray) -> tuple[np.ndarray, ...]:
+    _, _, into_hidden, hidden_bias, into_classes, class_bias = layers
+    hidden = _times(joined, into_hidden)
     hidden += hidden_bias
     np.tanh(hidden, out=hidden)
-    odds = into_classes.T @ hidden.T
-    odds += class_bias[:, None]
-    # The hidden layer lies within -1 and 1, which bounds the logits.
-    if (np.abs(into_classes).sum(axis=0) + np.abs(class_bias)).max() > _LARGEST_LOGIT:
-        odds.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=odds)
-    np.exp(odds, out=odds)
-    return joined, hidden, odds, np.ones_like(class_bias) @ odds
-
-
-def _descend(forks: np.ndarray, hidden: np.ndarray, paths: Paths) -> Iterator[tuple]:
-    """Part by part, at each fork of the paths: its vector, the turn not taken, and its odds."""
-    starts = np.arange(0, len(hidden), _DESCENDED_TOGETHER)
-    for start, depth in zip(starts.tolist(), np.maximum.reduceat(paths.depths, starts).tolist()):
-        if depth:
-            part = slice(start, start + _DESCENDED_TOGETHER)
-            vectors = forks.take(paths.rows[part, :depth], axis=0)
-            away = -paths.turns[part, :depth].astype(hidden.dtype)
-            logits = (vectors @ hidden[part, :, None])[:, :, 0]
-            logits += paths.log_odds[part, :depth]
-            logits *= away
-            np.maximum(np.minimum(logits, _LARGEST_LOGIT), -_LARGEST_LOGIT, out=logits)
-            yield part, vectors, away, np.exp(logits) * np.abs(away)
+    logits = _times(hidden, into_classes)
+    logits += class_bias
+    odds = _exp(logits)
+    return hidden, odds, odds @ np.ones_like(class_bias)
+
+
+def _exp(logits: np.ndarray) -> np.ndarray:
+    """The exponentials of the clipped logits, in their place."""
+    if max(logits.max(initial=0), -logits.min(initial=0)) > _LARGEST_LOGIT:
+        logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits)
+    return np.exp(logits, out=logits)
+
+
+def _stacked(rows: np.ndarray) -> np.ndarray:
+    height = len(rows) if len(rows) % _MULTIPLIED_TOGETHER else _MULTIPLIED_TOGETHER
+    return rows.reshape(-1, height, rows.shape[1])
+
+
+def _times(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """``rows @ matrix``."""
+    return (_stacked(rows) @ matrix).reshape(len(rows), -1)
+
+
+def _summed_outer(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``left.T @ right``."""
+    return (_stacked(left).swapaxes(1, 2) @ _stacked(right)).sum(axis=0)

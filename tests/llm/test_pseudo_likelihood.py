@@ -6,10 +6,16 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ringtally.llm.pseudo_likelihood import _mean_change, score_documents, train_masked_model
+from ringtally.llm.pseudo_likelihood import (
+    _contexts,
+    _mean_change,
+    score_documents,
+    train_masked_model,
+)
 from ringtally.llm.row_updates import step_rows
 from ringtally.llm.token_tree import TokenTree
 from ringtally.llm.window_network import WindowNetwork
+from ringtally.llm.word_spans import WordSpans
 from tests.llm.corpus import Prose, documents
 
 SLOTS = (["The", "A"], ["cat", "dog", "hen"], ["sees", "likes"], ["red", "old"], ["toys.", "hats."])
@@ -108,6 +114,70 @@ def test_a_training_step_never_holds_a_vector_for_every_fork_that_its_words_pass
     assert peak < len(tokens) * 16 * hidden * network.weights.itemsize
 
 
+def test_a_training_step_reads_fewer_vectors_than_its_words_pass_forks(monkeypatch):
+    random, shares, read = np.random.default_rng(0), np.full(1 << 12, 0.5**12), []
+    tree = TokenTree.of(shares, np.zeros(len(shares), int), vectors=len(shares))
+    network, plain = WindowNetwork.initial(2, 2, 2, 8, shares, 0, tree), WindowNetwork._layers
+
+    class Counted(np.ndarray):
+        def take(self, rows, axis):
+            read.append(rows.size)
+            return np.asarray(self).take(rows, axis)
+
+    def layers(self, weights):
+        embedding, forks, *dense = plain(self, weights)
+        return [embedding, forks.view(Counted), *dense]
+
+    monkeypatch.setattr(WindowNetwork, "_layers", layers)
+    contexts, tokens = random.integers(2, size=(1024, 2)), random.integers(len(shares), size=1024)
+
+    network.trained([(contexts, tokens)], rate=0.01, seed=0)
+
+    # Telling 4,096 tokens apart takes 12 forks.
+    assert 0 < sum(read) < len(tokens) * 12 / 2
+
+
+@pytest.mark.parametrize("bundle", [(1, 1), (3, 20), (16, 96), (100, 400)])
+@pytest.mark.parametrize("in_order", [False, True])
+def test_bundled_paths_lead_each_token_through_its_own_forks(bundle, in_order):
+    random = np.random.default_rng(0)
+    classes = np.append(np.arange(5, 50), random.integers(5, size=955))
+    tree = TokenTree.of(random.zipf(1.5, len(classes)), classes, vectors=300)
+    tokens = random.integers(len(classes), size=700)
+    tokens = tokens[tree.places[tokens].argsort()] if in_order else tokens
+
+    def way(token):
+        place, steps = tree.places[token], []
+        fork = tree.leaves["parent"][place]
+        while fork:
+            parent, row, log_odds = tree.forks[fork]
+            steps, fork = [(row, log_odds, 1 if place < fork else -1), *steps], parent
+        return steps
+
+    whole = tree.paths(tokens, 256, *bundle)
+
+    for part in (slice(start, start + 256) for start in range(0, len(tokens), 256)):
+        paths = whole.batch(part)
+        seats = paths.cells // paths.rows.shape[2]
+        owners, rows = paths.members.take(seats), paths.rows.take(paths.cells)
+        expected = [(n, *step) for n, token in enumerate(tokens[part]) for step in way(token)]
+        assert list(zip(owners, rows, paths.log_odds, paths.away)) == expected
+        assert paths.seats[owners].tolist() == seats.tolist()
+
+
+@pytest.mark.parametrize("radius", [1, 2, 20])
+def test_contexts_end_where_their_text_ends(radius):
+    texts = [[], [1], [2, 3], [], [4, 5, 6, 7, 8, 9], [10]]
+    words = WordSpans.of(pa.array([" ".join(map(str, text)) for text in texts]))
+    padded = [[0] * radius + text + [0] * radius for text in texts]
+
+    assert _contexts(words, np.arange(1, 11), radius).tolist() == [
+        text[n - radius : n] + text[n + 1 : n + 1 + radius]
+        for text in padded
+        for n in range(radius, len(text) - radius)
+    ]
+
+
 def test_a_weight_is_averaged_over_the_copies_that_changed_it():
     changes = {900: [1, 0, 0], 100: [11, 5, 0]}
     rows = [dict(at=0, change=np.float32(c).tobytes(), seen=n) for n, c in changes.items()]
